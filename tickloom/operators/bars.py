@@ -68,7 +68,7 @@ def merge_levels(
     )
 
 
-def bars_from_levels(
+def assemble_bars(
     levels: DataFrame, key: Sequence[str] = MINUTE_KEY, extra: Sequence[Column] = ()
 ) -> DataFrame:
     """Every bar measure except cumulative delta. Spark drops those that a caller does not select.
@@ -101,7 +101,34 @@ def bars_from_levels(
 
 def minute_bars(ticks: DataFrame) -> DataFrame:
     """One-minute bars without cumulative delta."""
-    return bars_from_levels(price_levels(ticks))
+    return assemble_bars(price_levels(ticks))
+
+
+def ohlc(ticks: DataFrame) -> DataFrame:
+    """First, highest, lowest and last price per minute. The first and the last may be null."""
+    return minute_bars(ticks).select(*MINUTE_KEY, *PRICES)
+
+
+def bar_volumes(ticks: DataFrame) -> DataFrame:
+    """Volumes, trade count and delta per minute. The total includes trades of unknown side."""
+    return minute_bars(ticks).select(*MINUTE_KEY, *VOLUMES)
+
+
+def volume_at_high(ticks: DataFrame) -> DataFrame:
+    return minute_bars(ticks).select(*MINUTE_KEY, *AT_HIGH)
+
+
+def volume_at_low(ticks: DataFrame) -> DataFrame:
+    return minute_bars(ticks).select(*MINUTE_KEY, *AT_LOW)
+
+
+def point_of_control(levels: DataFrame) -> DataFrame:
+    return assemble_bars(levels).select(*MINUTE_KEY, *POINT_OF_CONTROL)
+
+
+def tpo_levels(levels: DataFrame) -> DataFrame:
+    """The number of prices traded in each minute."""
+    return assemble_bars(levels).select(*MINUTE_KEY, "tpo_levels")
 
 
 def minute_flow(ticks: DataFrame) -> DataFrame:
@@ -144,7 +171,7 @@ def multi_timeframe_bars(ticks: DataFrame, widths: Sequence[int] = TIMEFRAMES) -
         .withColumn("width_minutes", F.explode(F.lit(list(widths)).cast("array<bigint>")))
         .withColumn("bucket_start", bucket_of("bucket_start", F.col("width_minutes")))
     )
-    bars = bars_from_levels(merge_levels(levels, key), key)
+    bars = assemble_bars(merge_levels(levels, key), key)
     return business_columns(cumulative_delta(bars, key), key)
 
 

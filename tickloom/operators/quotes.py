@@ -104,9 +104,14 @@ def pressure_from_sums(sums: DataFrame) -> DataFrame:
     return sums.withColumns(means).select(*MINUTE_KEY, *PRESSURE_MEASURES)
 
 
-def quote_pressure_1m(quotes: DataFrame, symbol: str | None = None) -> DataFrame:
+def quote_pressure(quotes: DataFrame) -> DataFrame:
     """Spread, imbalance and depth per symbol and minute with quotes.
 
     Every quote weighs the same. Unreadable ones count in ``quotes_count`` and nowhere else.
     """
-    return pressure_from_sums(pressure_sums(filter_symbol(quotes, symbol)))
+    return pressure_from_sums(pressure_sums(quotes))
+
+
+def quote_pressure_1m(quotes: DataFrame, symbol: str | None = None) -> DataFrame:
+    """The quote pressure table of all symbols, or of one."""
+    return quote_pressure(filter_symbol(quotes, symbol))

@@ -62,6 +62,14 @@ def trade_speed_1m(
     return speed_from_sums(speed_sums(filter_symbol(ticks, symbol), large_trade))
 
 
+def trade_speed(ticks: DataFrame) -> DataFrame:
+    return trade_speed_1m(ticks).drop("large_trades_count")
+
+
+def large_trades(ticks: DataFrame, large_trade: float = LARGE_TRADE) -> DataFrame:
+    return speed_sums(ticks, large_trade).select(*MINUTE_KEY, "large_trades_count")
+
+
 def rolling_speed_sums(
     ticks: DataFrame, window_minutes: int, large_trade: float = LARGE_TRADE
 ) -> DataFrame:

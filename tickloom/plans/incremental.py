@@ -89,7 +89,7 @@ def _merge_bars(tables: PeriodTables, load: int, ticks: DataFrame, touched: list
     fresh = bars.price_levels(ticks).withColumn("last_load", F.lit(load).cast("bigint"))
     combine = partial(bars.merge_levels, extra=[last_load])
     levels = tables.merge("levels", fresh, combine, "minute", touched)
-    revised = bars.bars_from_levels(levels, extra=[last_load])
+    revised = bars.assemble_bars(levels, extra=[last_load])
 
     settled, affected = _from_first(tables.periods("bars"), touched)
     if tables.has("bars"):

@@ -148,6 +148,12 @@ def ingest_logs(logs: LogSource, lake: Lake, policy: IngestPolicy, compression:
     return load
 
 
+def dry_run(logs: LogSource, lake: Lake, policy: IngestPolicy) -> DataFrame:
+    """The outcome that each log would have in a run. Nothing is written to the lake."""
+    audit, _ = _audit_due_logs(logs, lake, policy)
+    return ingest_status(audit, policy).select("file_name", "kind", "status", "csv_rows")
+
+
 def preview_ingest(logs: LogSource, lake: Lake, policies: Mapping[str, IngestPolicy]) -> DataFrame:
     """The totals that a run would have under each named policy, from one reading of the logs."""
     widest = max(policies.values(), key=lambda policy: policy.idle_since)
@@ -161,3 +167,16 @@ def preview_ingest(logs: LogSource, lake: Lake, policies: Mapping[str, IngestPol
 def quarantine_bad_lines(logs: LogSource, out: str) -> DataFrame:
     """Write every line that blocks a conversion, with the reason, and return the stored table."""
     return export_parquet(logs.bad_lines(), out)
+
+
+def compact_to_parquet(logs: LogSource, out: str, compression: str = CODEC) -> Lake:
+    """Copy every good record of every log, idle or not, into a lake of its own.
+
+    This keeps no ledger and accepts damaged logs, so it suits a look at today's data or a salvage.
+    """
+
+    def convert(kind: LogKind) -> None:
+        export_parquet(logs.records(kind), f"{out}/{kind.table}.parquet", compression)
+
+    run_together(logs.spark, *(partial(convert, kind) for kind in KINDS))
+    return Lake(logs.spark, out)

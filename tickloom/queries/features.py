@@ -166,12 +166,14 @@ LEFT JOIN ({TRADE_SPEED_SQL}) AS speed USING (symbol, minute)
 """
 
 
-def single_symbol_run(spark: SparkSession, folder: str, symbol: str = "/KZQ:XAURA") -> DataFrame:
+def single_symbol_run(
+    spark: SparkSession, folder: str, symbol: str = inputs.LEAD_SYMBOL
+) -> DataFrame:
     """Write one instrument's features, dataset and reports, and return its dataset."""
     return analyse_lake(Lake(spark, folder), inputs.output(spark, "analysis"), symbol).dataset
 
 
-SINGLE_SYMBOL_DATASET_SQL = f"SELECT * FROM ({DATASET_SQL}) WHERE symbol = '/KZQ:XAURA'"
+SINGLE_SYMBOL_DATASET_SQL = f"SELECT * FROM ({DATASET_SQL}) WHERE symbol = '{inputs.LEAD_SYMBOL}'"
 
 
 def peak_trade_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,9 @@ from tickloom.sources.tables import read_table
 # The Sunday run at which the log folder in the tables was listed.
 LISTING_RUN = IngestPolicy(as_of=datetime(2025, 3, 9, 12))
 
+# The instrument that single-symbol queries look at unless they are given another.
+LEAD_SYMBOL = "/KZQ:XAURA"
+
 
 def ticks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ticks")

@@ -1,6 +1,7 @@
 """Writers for results. Each replaces an earlier result at its path and loses nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.sources.folder import Folder, escape_glob
 
@@ -38,3 +39,14 @@ def load_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     """Read a stored result; a missing one is an error that says ``what`` was expected."""
     Folder(spark, path).require(what)
     return spark.read.parquet(escape_glob(path))
+
+
+def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``export_csv`` wrote. Spark's reader takes empty text for null."""
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST")
+    return reader.csv(escape_glob(path), schema)
+
+
+def load_ndjson(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``export_ndjson`` wrote."""
+    return spark.read.options(**JSON_OPTIONS, mode="FAILFAST").json(escape_glob(path), schema)

@@ -10,7 +10,7 @@ from tickloom.functions.text import file_name_of, log_name_parts
 from tickloom.operators import log_lines
 from tickloom.operators.catalog import session_catalog
 from tickloom.operators.frames import earlier
-from tickloom.runtime import broadcast_if_small, empty_frame, materialize, scratch_folder
+from tickloom.runtime import broadcast_if_small, empty_frame, materialize
 from tickloom.schemas import DEFAULT_PREFIX, EVENTS, QUOTES, TABLE_SCHEMAS, TICKS, LogKind
 from tickloom.sources.folder import Folder, escape_glob
 from tickloom.sources.tables import read_table
@@ -142,8 +142,8 @@ def read_csv_inferred(spark: SparkSession, path: str, sample_records: int = 1000
     A later value that does not fit is an error. ``infer_log_types`` finds such values beforehand.
     """
     options = {"header": True, "escape": '"'}
-    head = spark.read.text(escape_glob(path)).limit(sample_records + 1)
-    sample = f"{scratch_folder(spark, 'sample')}/lines"
-    head.write.text(sample)
+    head = spark.read.text(escape_glob(path)).head(sample_records + 1)
+    sample = spark.sparkContext.parallelize([line.value for line in head], 1)
     schema = spark.read.csv(sample, inferSchema=True, **options).schema
-    return spark.read.csv(escape_glob(path), schema, mode="FAILFAST", **options)
+    reader = spark.read.option("timeZone", "UTC")
+    return reader.csv(escape_glob(path), schema, mode="FAILFAST", **options)
