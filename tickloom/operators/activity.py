@@ -8,7 +8,7 @@ from tickloom.functions.columns import named
 from tickloom.functions.numbers import total
 from tickloom.functions.trades import BUY, SELL, side_volume, signed_volume
 from tickloom.operators.frames import earlier, so_far, stack
-from tickloom.operators.quotes import BOOK, two_sided_quotes
+from tickloom.operators.quotes import BOOK, parse_quotes
 from tickloom.operators.ticks import minute_bucket
 from tickloom.schemas import MINUTE_KEY, TAPE_ORDER
 
@@ -54,11 +54,11 @@ def feed_bars(merged: DataFrame) -> DataFrame:
 
 
 def board_updates(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
-    """What each tick and each two-sided quote has to say about its symbol."""
+    """What each record has to say about its symbol. An unreadable quote only names it."""
     trade = F.when(F.col("price").isNotNull(), F.struct(*TAPE_ORDER, "price"))
     traded = named(trade=trade, trades_count=F.lit(1), cvd_contracts=signed_volume())
-    quote = F.struct(*TAPE_ORDER, *BOOK).alias("quote")
-    return stack([ticks.select("symbol", *traded), two_sided_quotes(quotes).select("symbol", quote)])
+    quote = F.when(F.col("spread").isNotNull(), F.struct(*TAPE_ORDER, *BOOK)).alias("quote")
+    return stack([ticks.select("symbol", *traded), parse_quotes(quotes).select("symbol", quote)])
 
 
 def merge_board(updates: DataFrame) -> DataFrame:

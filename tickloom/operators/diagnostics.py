@@ -88,9 +88,9 @@ def _measure(
     features: DataFrame, wanted: Sequence[str], limits: Thresholds, by: Sequence[str]
 ) -> DataFrame:
     """The wanted measures per group, skipping any pass over the dataset that none of them needs."""
-    parts = []
-    if totals := {name: measure for name, measure in _totals().items() if name in wanted}:
-        parts.append(features.groupBy(*by).agg(*named(**totals)))
+    # Rows are always counted, so that a group without any values still gets its verdict.
+    totals = {name: total for name, total in _totals().items() if name in (*wanted, "row_count")}
+    parts = [features.groupBy(*by).agg(*named(**totals))]
     if tails := {name: tail for name, tail in _tails(limits).items() if name in wanted}:
         counts = value_counts(features, sorted({column for column, _, _ in tails.values()}), by)
         ranked = rank_counts(counts, [*by, "measure"], (limits.low_quantile, limits.high_quantile))

@@ -4,3 +4,24 @@ A query that stands for a job runs that job into a scratch folder and returns wh
 Where SQL can state a result, a DuckDB statement over the same tables stands beside the query.
 It is written in the plainest form, without regard for scale, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name."""
+    topics = (module.name for module in pkgutil.iter_modules(__path__) if module.name != "inputs")
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in topics)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
+    }

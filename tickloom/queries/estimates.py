@@ -26,3 +26,11 @@ def approx_price_levels(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The prices at which each symbol trades most often."""
     return sketches.heavy_levels(inputs.ticks(spark, folder))
+
+
+HEAVY_LEVELS_SQL = """
+SELECT symbol, price, (sum(count(*)) OVER (PARTITION BY symbol))::BIGINT AS symbol_trades,
+       count(*) AS trades_estimate
+FROM ticks WHERE price IS NOT NULL GROUP BY symbol, price
+QUALIFY trades_estimate / symbol_trades >= 0.015
+"""

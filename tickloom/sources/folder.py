@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -61,9 +62,14 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_text(self) -> str:
+        """The file's content. One that fails its checksum is a ``ValueError``."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                raise ValueError(f"damaged file: {self.path}") from error
+            raise
         finally:
             stream.close()
 

@@ -44,10 +44,14 @@ class PeriodTables:
         # The state file has two slots as well: if writing one was cut short, the other still holds.
         states = []
         for name in self.folder.find("_state-[01].json"):
-            with suppress(json.JSONDecodeError):
+            with suppress(ValueError):
                 states.append(json.loads((self.folder / name).read_text()))
         return max(states, key=lambda state: state["version"], default=None)
 
+    def _require_sole_writer(self) -> None:
+        if (self._read_state() or self._committed)["version"] != self._committed["version"]:
+            raise RuntimeError(f"another job has written to {self.folder.path}")
+
     @property
     def last_load(self) -> int | None:
         """The load number given with the latest commit."""
@@ -87,6 +91,7 @@ class PeriodTables:
         """Replace the periods that ``rows`` fall in, empty those in ``clear`` that get no rows, and
         return the rows as stored. ``order`` sorts them within each file.
         """
+        self._require_sole_writer()
         current = self._committed["tables"].get(table, {}).get("slots", {})
         in_slot_zero = [period for period, slot in current.items() if slot == 0]
         written = Observation()
@@ -122,9 +127,8 @@ class PeriodTables:
 
     def commit(self, load: int | None = None) -> None:
         """Show all changes to readers at once."""
+        self._require_sole_writer()
         version = self._committed["version"]
-        if (self._read_state() or self._committed)["version"] != version:
-            raise RuntimeError(f"another job has written to {self.folder.path}")
         self._state.update(version=version + 1, load=load)
         (self.folder / f"_state-{version % 2}.json").write_text(json.dumps(self._state))
         self._committed = deepcopy(self._state)
