@@ -43,8 +43,10 @@ def test_bar_measures_that_need_no_order_need_no_sort(spark, market, plan):
 
 
 def test_filtering_parsed_quotes_does_not_parse_them_again(spark, market, plan):
-    text = plan(quotes.two_sided_quotes(inputs.quotes(spark, market)).where("symbol = 'A'"))
-    assert len(re.findall(r"regexp_\w+\(quote_dump", text)) == 1
+    dumps = inputs.quotes(spark, market)
+    text = plan(quotes.two_sided_quotes(dumps).where("symbol = 'A'"))
+    assert text.count("regexp_") == plan(quotes.parse_book(dumps)).count("regexp_")
+    assert not any("quote_dump" in line for line in text.splitlines() if "Condition" in line)
     assert "EqualTo(symbol,A)" in text
 
 

@@ -88,6 +88,8 @@ JOBS = {
     learning.price_impact_fit: learning.PRICE_IMPACT_SQL,
 }
 STEPS = {
+    capture.write_sessions: capture.TRADES_PER_SESSION_SQL,
+    capture.capture_to_lake: capture.CAPTURED_LAKE_TICKS_SQL,
     record_steps.label_side: record_steps.LABELLED_TRADES_SQL,
     record_steps.mask_non_finite: record_steps.FINITE_TRADES_SQL,
     record_steps.flatten_text: record_steps.ONE_LINE_SETTINGS_SQL,
@@ -118,6 +120,7 @@ STEPS = {
     feature_steps.volume_delta: feature_steps.LEVEL_DELTAS_SQL,
     feature_steps.assemble_bars: feature_steps.STANDALONE_BARS_SQL,
     feature_steps.cumulative_delta: feature_steps.CUMULATIVE_DELTA_SQL,
+    feature_steps.business_columns: features.BARS_SQL,
     feature_steps.quote_pressure: features.QUOTE_PRESSURE_SQL,
     feature_steps.trade_speed: feature_steps.TRADE_RATE_SQL,
     feature_steps.large_trades: feature_steps.LARGE_TRADES_SQL,

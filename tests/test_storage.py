@@ -166,7 +166,14 @@ def test_the_highlow_report_accepts_bars_without_prices(spark, tmp_path):
 
 
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
-    one, other = scratch_folder(spark, "test"), scratch_folder(spark, "test")
+    one, other = (scratch_folder(spark, "test").path for _ in range(2))
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     assert one != other
     assert one.startswith(shared)
+
+
+def test_an_export_does_not_replace_a_folder_with_other_content(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        exports.export_parquet(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()

@@ -1,34 +1,42 @@
 """Streaming jobs give their batch results across restarts and repeated batches."""
 
 import uuid
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from math import inf
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same
+from tests.compare import assert_rows, assert_same
 from tests.rows import at, frame
 from tickloom.operators import feed
+from tickloom.operators.catalog import IngestPolicy
 from tickloom.operators.dataset import minute_features
 from tickloom.operators.quotes import quote_pressure_1m
 from tickloom.plans import incremental
+from tickloom.plans.ingest import ingest_logs
 from tickloom.schemas import EVENTS, KINDS, QUOTES, TABLE_SCHEMAS, TICKS
 from tickloom.sources.lake import Lake
-from tickloom.sources.logs import ShippedLogs
+from tickloom.sources.logs import CapturedLogs, ShippedLogs
 from tickloom.sources.periods import PeriodTables
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.capture import SessionLogs
 from tickloom.streaming.control import await_all
 from tickloom.streaming.live import keep_current
-from tickloom.streaming.log_ingest import LiveLogTables
+from tickloom.streaming.log_ingest import load_lines
 
 FEED_TABLES = ("trade_feed", "quote_feed", "logger_settings")
 
 
 def deliver(inbox: Path, name: str, table) -> None:
+    """Add a file to a table's folder, all at once as a running stream needs it."""
+    written = inbox / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(table, written)
     (inbox / f"{name}.parquet").mkdir(exist_ok=True)
-    pq.write_table(table, inbox / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+    written.rename(inbox / f"{name}.parquet" / written.name)
 
 
 def deliver_half(inbox: Path, market: str, name: str, half: int) -> None:
@@ -39,7 +47,7 @@ def deliver_half(inbox: Path, market: str, name: str, half: int) -> None:
 
 def forget_last_batches(checkpoints: Path) -> None:
     """Leave checkpoints as a stop would between writing a batch and noting that it is done."""
-    for commits in checkpoints.glob("*/commits"):
+    for commits in checkpoints.glob("**/commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
@@ -48,42 +56,63 @@ def forget_last_batches(checkpoints: Path) -> None:
 def test_the_logger_resumes_without_losing_or_doubling_records(spark, odd_market, tmp_path):
     logs = SessionLogs(spark, f"{tmp_path}/logs")
     trades, quotes, settings = (read_table(spark, odd_market, name) for name in FEED_TABLES)
+    deliver(tmp_path, "logger_settings", settings.toArrow())
     for half in (0, 1):
-        for name in FEED_TABLES:
+        for name in ("trade_feed", "quote_feed"):
             deliver_half(tmp_path, odd_market, name, half)
-        streams = [stream_table(spark, tmp_path, name) for name in FEED_TABLES]
-        await_all(logs.capture_all(*streams, settings))
+        await_all(logs.capture_all(tmp_path))
         forget_last_batches(tmp_path / "logs" / "_checkpoints")
     assert_same(logs.read(TICKS), feed.capture_ticks(trades, settings))
     assert_same(logs.read(QUOTES), feed.capture_quotes(quotes, settings))
     assert_same(logs.read(EVENTS), feed.capture_events(settings))
 
 
-def test_a_tick_log_has_a_header_and_one_line_per_trade(spark, tmp_path):
-    started = (1, 1, at(0.5), "INIT", None, "/A:X", True, True, None, 0)
-    settings = frame(spark, TABLE_SCHEMAS["logger_settings"], [started])
-    handed = [(1, at(1.000001), ' a,"b"\n', float("inf"), 2, "Sell")]
-    deliver(tmp_path, "trade_feed", frame(spark, TABLE_SCHEMAS["trade_feed"], handed).toArrow())
-    logs = SessionLogs(spark, f"{tmp_path}/logs")
-    await_all([logs.capture_ticks(stream_table(spark, tmp_path, "trade_feed"), settings)])
-    (part,) = tmp_path.glob("logs/**/*mdlog___A_X__20240101_235700__ticks_simple.csv/part-*")
-    assert part.read_text().splitlines() == [
-        "utc_now,symbol,price,size,side",
+def test_a_running_logger_follows_new_settings_and_its_logs_can_be_ingested(spark, tmp_path):
+    def hand(table: str, *rows: tuple) -> None:
+        deliver(tmp_path, table, frame(spark, TABLE_SCHEMAS[table], rows).toArrow())
+
+    def change_settings(change_id: int, seconds: float) -> None:
+        hand("logger_settings", (change_id, 1, at(seconds), "INIT", None, "/A:X", True, True, None, 0))
+
+    change_settings(1, 0.5)
+    hand("trade_feed", (1, at(2), None, 7, 1, "Buy"), (1, at(1.000001), ' a,"b"\n', inf, 2, "Sell"))
+    logs = SessionLogs(spark, f"{tmp_path}/logs", every="100 milliseconds")
+    settings = partial(read_table, spark, tmp_path, "logger_settings")
+    query = logs.capture_ticks(stream_table(spark, tmp_path, "trade_feed"), settings)
+    try:
+        query.processAllAvailable()
+        change_settings(2, 10)
+        hand("trade_feed", (1, at(10), "A", 8, 1, "Buy"), (1, at(1), "late", 9, 1, "Buy"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    first, second = (f"mdlog___A_X__20240101_2357{s}__ticks_simple.csv" for s in ("00", "10"))
+    parts = sorted(tmp_path.glob(f"logs/*/batch=0/*/*{first}/part-*"))
+    assert {part.read_text().splitlines()[0] for part in parts} == {TICKS.header}
+    assert [line for part in parts for line in part.read_text().splitlines()[1:]] == [
         '2024-01-01T23:57:01.0000010Z," a,""b"" ",NA,2,SELL',
+        "2024-01-01T23:57:02.0000000Z,_A_X,7,1,BUY",
     ]
 
+    lake, tomorrow = Lake(spark, tmp_path / "lake"), datetime.now(UTC) + timedelta(days=1)
+    ingest_logs(CapturedLogs(spark, tmp_path / "logs"), lake, IngestPolicy(tomorrow))
+    assert_rows(
+        lake.records(TICKS).select("source_file", "seq", "price"),
+        [(first, 1, None), (first, 2, 7), (first, 3, 9), (second, 1, 8)],
+    )
+
 
-def test_live_log_tables_equal_the_batch_readers(spark, odd_market, tmp_path):
-    tables = LiveLogTables(spark, f"{tmp_path}/tables")
+def test_lines_loaded_live_equal_the_batch_readers(spark, odd_market, tmp_path):
+    lake = Lake(spark, tmp_path / "lake")
     for half in (0, 1):
         deliver_half(tmp_path, odd_market, "log_lines", half)
-        await_all(tables.load(stream_table(spark, tmp_path, "log_lines")))
-        forget_last_batches(tmp_path / "tables" / "_checkpoints")
+        await_all([load_lines(stream_table(spark, tmp_path, "log_lines"), lake)])
+        forget_last_batches(tmp_path / "lake")
     shipped = ShippedLogs(spark, odd_market)
     for kind in KINDS:
-        loaded = Lake(spark, tables.folder).records(kind)
-        assert_same(loaded, shipped.records(kind).select(kind.lake_columns))
-    assert_same(tables.read("quarantine"), shipped.bad_lines())
+        assert_same(lake.records(kind), shipped.records(kind).select(kind.lake_columns))
+    assert_same(lake.table("quarantine"), shipped.bad_lines())
 
 
 def test_a_live_table_skips_a_batch_that_it_committed_just_before_a_stop(

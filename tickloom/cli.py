@@ -7,12 +7,12 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tickloom.operators.catalog import IDLE_MINUTES, IngestPolicy
 from tickloom.operators.diagnostics import Thresholds
-from tickloom.operators.feed import capture_ticks
 from tickloom.operators.speed import LARGE_TRADE
 from tickloom.plans import end_to_end, features, incremental, ingest, maintenance, reports
 from tickloom.queries import find_queries
@@ -20,16 +20,18 @@ from tickloom.runtime import build_session
 from tickloom.schemas import DEFAULT_PREFIX, KINDS
 from tickloom.sources.exports import CODEC, export_parquet
 from tickloom.sources.lake import Lake
-from tickloom.sources.logs import LogFolder, LogSource, ShippedLogs
+from tickloom.sources.logs import CapturedLogs, LogFolder, LogSource, ShippedLogs
 from tickloom.sources.periods import GRAINS
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.capture import SessionLogs
 from tickloom.streaming.control import await_all
-from tickloom.streaming.live import keep_current
-from tickloom.streaming.log_ingest import LiveLogTables
+from tickloom.streaming.live import keep_current, keep_feed_bars_current
+from tickloom.streaming.log_ingest import load_lines
 
 MISSING_INPUT = 1
 
+LOG_SOURCES = {"files": LogFolder, "captured": CapturedLogs, "shipped": ShippedLogs}
+
 INCREMENTAL_TABLES = {
     "bars": incremental.Bars,
     "quote-pressure": incremental.QuotePressure,
@@ -55,7 +57,7 @@ _ARGUMENTS = {
     "query": {"choices": sorted(find_queries()), "metavar": "query", "help": "%(choices)s"},
     "out": {"help": "where to write"},
     "--prefix": {"default": DEFAULT_PREFIX, "help": "first part of the log names"},
-    "--shipped": {**_FLAG, "help": "the logs are held as the tables log_files and log_lines"},
+    "--source": {"choices": LOG_SOURCES, "default": "files", "help": "how the logs are held"},
     "--base": {"help": "an older lake that this one continues; it is only read"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time of the run, in UTC (default: now)"},
     "--idle-minutes": {"type": float, "default": IDLE_MINUTES},
@@ -71,7 +73,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running, for example every '10 seconds' (default: catch up and end)"},
     **_THRESHOLDS,
 }
-_LOGS = ("logs", "--prefix", "--shipped")
+_LOGS = ("logs", "--prefix", "--source")
 _LAKE = ("lake", "--base")
 _POLICY = ("--as-of", "--idle-minutes", "--keep-csv", "--any-day")
 _REPORT = ("--by-symbol", *_THRESHOLDS)
@@ -88,7 +90,7 @@ def _command(name: str, *arguments: str) -> Callable:
 
 
 def _logs(spark: SparkSession, args: Namespace) -> LogSource:
-    return (ShippedLogs if args.shipped else LogFolder)(spark, args.logs, args.prefix)
+    return LOG_SOURCES[args.source](spark, args.logs, args.prefix)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -111,10 +113,7 @@ def _by(args: Namespace) -> list[str]:
 @_command("capture", "tables", "out", "--every")
 def _capture(spark: SparkSession, args: Namespace) -> None:
     """Record trade_feed, quote_feed and logger_settings as session logs."""
-    names = ("trade_feed", "quote_feed", "logger_settings")
-    streams = [stream_table(spark, args.tables, name) for name in names]
-    settings = read_table(spark, args.tables, "logger_settings")
-    await_all(SessionLogs(spark, args.out, args.every).capture_all(*streams, settings))
+    await_all(SessionLogs(spark, args.out, args.every).capture_all(args.tables))
 
 
 @_command("ingest", *_LOGS, *_LAKE, *_POLICY, "--codec")
@@ -226,17 +225,17 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 @_command("live-feed-bars", "tables", "out", "--grain", "--every")
 def _live_feed_bars(spark: SparkSession, args: Namespace) -> None:
     """Keep one-minute bars current straight from trade_feed."""
-    settings = read_table(spark, args.tables, "logger_settings")
-    trades = capture_ticks(stream_table(spark, args.tables, "trade_feed"), settings)
+    trades = stream_table(spark, args.tables, "trade_feed")
+    settings = partial(read_table, spark, args.tables, "logger_settings")
     table = incremental.FeedBars(spark, args.out, args.grain)
-    await_all([keep_current(table, trades, every=args.every)])
+    await_all([keep_feed_bars_current(table, trades, settings, args.every)])
 
 
 @_command("live-ingest", "tables", "out", "--prefix", "--every")
 def _live_ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load the lines that arrive in log_lines into typed tables and a quarantine."""
+    """Load the lines that arrive in log_lines into a lake, setting bad ones aside."""
     lines = stream_table(spark, args.tables, "log_lines")
-    await_all(LiveLogTables(spark, args.out, args.prefix).load(lines, args.every))
+    await_all([load_lines(lines, Lake(spark, args.out), args.prefix, args.every)])
 
 
 @_command("query", "query", "tables", "out")

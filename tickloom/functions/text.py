@@ -45,6 +45,11 @@ def log_name_parts(file_name: ColumnLike, prefix: str) -> dict[str, Column]:
     return {part: F.regexp_extract(file_name, pattern, group) for part, group in groups.items()}
 
 
+def log_session(file_name: ColumnLike) -> Column:
+    """The session in a log's name, whatever its prefix."""
+    return F.substring_index(F.substring_index(file_name, "__", -2), "__", 1)
+
+
 def file_name_of(uri: ColumnLike) -> Column:
     """The plain name at the end of a percent-encoded file URI."""
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))

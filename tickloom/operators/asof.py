@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import SECOND_MICROS, interval, micros_between
 from tickloom.operators.frames import stack
-from tickloom.operators.slices import Slicing, carry_forward
+from tickloom.operators.slices import Slicing, carry_forward, latest
 from tickloom.operators.ticks import minute_bucket
 from tickloom.schemas import MINUTE_KEY, TAPE_ORDER
 
@@ -49,10 +49,10 @@ def asof_join(
     packed = states.select("symbol", *TAPE_ORDER, F.struct(*values).alias("_state"))
     sliced = Slicing(timeline(keys), MINUTE_KEY, _ORDER).assign(timeline(packed))
     offered = {
-        name: F.when(F.col("_ahead") == round(s * SECOND_MICROS), F.struct(*TAPE_ORDER, "_state"))
+        name: F.when(F.col("_ahead") == round(s * SECOND_MICROS), F.struct("utc_now", "_state"))
         for name, s in seconds_ahead.items()
     }
-    carried = carry_forward(sliced, ["symbol"], ["minute", "slice"], _ORDER, F.max, **offered)
+    carried = carry_forward(sliced, ["symbol"], ["minute", "slice"], _ORDER, latest, **offered)
 
     found = []
     for name in seconds_ahead:

@@ -21,6 +21,7 @@ from tickloom.functions.text import (
 )
 from tickloom.operators.frames import with_columns_once
 from tickloom.operators.leaderboards import first_rows
+from tickloom.runtime import broadcast_if_small, materialize
 from tickloom.schemas import DEFAULT_PREFIX, KINDS, LogKind
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -32,7 +33,8 @@ _WHOLE_NUMBER = r"^[+-]?\d{1,18}\z"
 _DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def _for_kind(value_of: Callable[[LogKind], Column]) -> Column:
+def for_kind(value_of: Callable[[LogKind], Column]) -> Column:
+    """An expression that differs with the row's ``kind``."""
     return F.coalesce(*(F.when(F.col("kind") == kind.name, value_of(kind)) for kind in KINDS))
 
 
@@ -50,8 +52,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     no logged time). An unreadable number or quote dump does not make a line bad.
     """
     record = F.col("record")
-    is_header = _for_kind(lambda kind: record.isin(kind.header, BYTE_ORDER_MARK + kind.header))
-    well_formed = _for_kind(lambda kind: has_csv_fields(record, len(kind.fields)))
+    is_header = for_kind(lambda kind: record.isin(kind.header, BYTE_ORDER_MARK + kind.header))
+    well_formed = for_kind(lambda kind: has_csv_fields(record, len(kind.fields)))
     reason = (
         F.when(~F.col("line").endswith("\n"), "torn")
         .when(F.col("line_no") == 0, F.when(~is_header, "header"))
@@ -117,7 +119,7 @@ def infer_log_types(judged: DataFrame, sample_records: int = 1000) -> DataFrame:
     This shows what a reader that infers types would get wrong; the lake uses declared types.
     """
     records = _record_fields(good_lines(judged))
-    sample_ends = (
+    sample_ends = materialize(
         first_rows(records.select("file_name", "line_no"), ["line_no"], sample_records, ["file_name"])
         .where(F.col("rank") == sample_records)
         .select("file_name", F.col("line_no").alias("sample_end"))
@@ -130,7 +132,7 @@ def infer_log_types(judged: DataFrame, sample_records: int = 1000) -> DataFrame:
         .when(value.isNotNull(), "string")
     )
     fits = (
-        records.join(sample_ends, "file_name", "left")
+        records.join(broadcast_if_small(sample_ends), "file_name", "left")
         .withColumn("sampled", F.col("line_no") <= F.coalesce("sample_end", "line_no"))
         .select("file_name", "kind", "sampled", F.posexplode("fields").alias("position", "field"))
         .withColumn("value", csv_value(F.col("field")))
@@ -153,7 +155,7 @@ def infer_log_types(judged: DataFrame, sample_records: int = 1000) -> DataFrame:
         .agg(first_fitting.alias("verdict"))
         .select(
             "file_name",
-            _for_kind(lambda kind: F.lit(kind.columns))[F.col("position")].alias("column_name"),
+            for_kind(lambda kind: F.lit(kind.columns))[F.col("position")].alias("column_name"),
             F.coalesce("verdict.inferred_type", F.lit("string")).alias("inferred_type"),
             F.zeroifnull("verdict.misfits").alias("misfits"),
         )

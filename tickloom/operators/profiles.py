@@ -1,15 +1,18 @@
 """Where a day's volume traded. Only trades with a price and a positive size take part."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import day_of
+from tickloom.functions.columns import named
 from tickloom.functions.trades import has_priced_volume
 from tickloom.operators.bars import minute_ranges, volume_by_price, volume_delta
-from tickloom.operators.frames import earlier, so_far
+from tickloom.operators.frames import so_far
 from tickloom.operators.ranges import points_in_ranges
+from tickloom.operators.slices import Slicing, running_before
 from tickloom.operators.ticks import minute_bucket
 from tickloom.runtime import materialize
 from tickloom.schemas import MINUTE_KEY
@@ -34,9 +37,24 @@ def _level_rank(volume: Column) -> Column:
     return F.struct(volume.alias("vol"), (-F.col("price")).alias("cheapness"), "price")
 
 
+def _has_crowded_day(ticks: DataFrame) -> bool:
+    """Whether some symbol traded more distinct prices in a day than one task should sort."""
+    return Slicing(ticks.withColumn("day", day_of("utc_now")), DAY_KEY, ["price"]).needed
+
+
+def _with_day_figures(levels: DataFrame, crowded: bool) -> DataFrame:
+    """Add ``day_contracts`` and ``poc_price`` to a day's levels. Spark can split a day in a join."""
+    figures = {"day_contracts": F.sum("vol"), "poc": F.max(_level_rank(F.col("vol")))}
+    if crowded:
+        levels = levels.join(levels.groupBy(*DAY_KEY).agg(*named(**figures)), list(DAY_KEY))
+    else:
+        day = Window.partitionBy(*DAY_KEY)
+        levels = levels.withColumns({name: figure.over(day) for name, figure in figures.items()})
+    return levels.withColumn("poc_price", F.col("poc.price")).drop("poc")
+
+
 def daily_volume_profile(ticks: DataFrame) -> DataFrame:
     """Each day's volume and minutes traded at every price, with its point of control marked."""
-    day = Window.partitionBy(*DAY_KEY)
     levels = (
         _minute_levels(ticks)
         .groupBy(*DAY_KEY, "price")
@@ -45,10 +63,10 @@ def daily_volume_profile(ticks: DataFrame) -> DataFrame:
             F.count("*").alias("minutes_traded"),
         )
     )
-    return volume_delta(levels).select(
+    return _with_day_figures(volume_delta(levels), _has_crowded_day(ticks)).select(
         *(*DAY_KEY, "price", "vol", "vol_buy", "vol_sell", "delta", "minutes_traded"),
-        (F.col("vol") / F.sum("vol").over(day)).alias("volume_share"),
-        (F.col("price") == F.max(_level_rank(F.col("vol"))).over(day)["price"]).alias("is_poc"),
+        (F.col("vol") / F.col("day_contracts")).alias("volume_share"),
+        (F.col("price") == F.col("poc_price")).alias("is_poc"),
     )
 
 
@@ -121,24 +139,20 @@ def value_area(ticks: DataFrame, share: float = 0.7) -> DataFrame:
     walk needs no loop: a level is reached once the lightest level on the way to it has been taken,
     so sorting by that bottleneck gives the very order in which the walk takes the levels.
     """
+    crowded = _has_crowded_day(ticks)
+    running = partial(running_before, known_small=not crowded)
+    levels = _with_day_figures(_day_levels(ticks), crowded)
+    vol, direction = F.col("vol"), F.when(F.col("price") > F.col("poc_price"), 1).otherwise(-1)
+    sides = (materialize(levels) if crowded else levels).withColumns(
+        {"direction": direction, "outwards": direction * F.col("price")}
+    )
+    reached = running(sides, [*DAY_KEY, "direction"], ["outwards"], F.min, lightest_before=vol)
+    reached = reached.withColumn("hindrance", -F.least("lightest_before", vol))
+    walked = running(reached, DAY_KEY, ["hindrance", "direction", "outwards"], F.sum, held=vol)
     wanted = Fraction(str(share))
-    day = Window.partitionBy(*DAY_KEY)
-    price, poc_price = F.col("price"), F.col("poc_price")
-    direction = F.when(price > poc_price, 1).otherwise(-1)
-    walk = [F.desc("bottleneck"), "direction", "outwards"]
-    held_before = F.zeroifnull(F.sum("vol").over(earlier(DAY_KEY, walk)))
+    still_short = F.zeroifnull("held") * wanted.denominator < F.col("day_contracts") * wanted.numerator
     return (
-        _day_levels(ticks)
-        .withColumns(
-            {
-                "day_contracts": F.sum("vol").over(day),
-                "poc_price": F.max(_level_rank(F.col("vol"))).over(day)["price"],
-            }
-        )
-        .withColumns({"direction": direction, "outwards": direction * price})
-        .withColumn("bottleneck", F.min("vol").over(so_far([*DAY_KEY, "direction"], ["outwards"])))
-        .withColumn("held_before", held_before)
-        .where(F.col("held_before") * wanted.denominator < F.col("day_contracts") * wanted.numerator)
+        walked.where(still_short)
         .groupBy(*DAY_KEY, "day_contracts", "poc_price")
         .agg(
             F.min("price").alias("area_low"),

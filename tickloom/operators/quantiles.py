@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnLike, as_column
 from tickloom.operators.frames import as_measures, so_far
 from tickloom.operators.slices import Slicing
+from tickloom.runtime import materialize
 
 DECILES = (0.1, 0.5, 0.9)
 
@@ -66,7 +67,7 @@ def rank_counts(counts: DataFrame, group: Sequence[str], qs: Sequence[float]) ->
         return _accumulate(counts, group, "value")
 
     # Rank whole slices first, then only the values of the slices that hold a quantile.
-    counts = slicing.assign(counts).withColumn("_key", F.struct(*group, "slice"))
+    counts = materialize(slicing.assign(counts)).withColumn("_key", F.struct(*group, "slice"))
     slices = counts.groupBy(*group, "slice", "_key").agg(F.sum("count").alias("count"))
     wanted = (
         _accumulate(slices, group, "slice")

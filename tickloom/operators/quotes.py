@@ -1,9 +1,9 @@
 """Reading quote dumps, and one-minute spread, imbalance and depth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import DECIMAL_CHARACTERS, finite, parse_decimal
+from tickloom.functions.numbers import DECIMAL_CHARACTERS, finite
 from tickloom.operators.frames import with_columns_once
 from tickloom.operators.ticks import filter_symbol, minute_bucket
 from tickloom.schemas import MINUTE_KEY
@@ -24,8 +24,13 @@ PRESSURE_MEASURES = (
 _AVERAGED = ("spread", "imbalance", "bid_size", "ask_size")
 
 
-def _book_pattern(value: str) -> str:
-    return r",\s*+".join(f"{name}={value}++" for name in BOOK.values())
+def _values_pattern(character: str) -> str:
+    """The book's values and the names between them, all after the first ``Bid=``."""
+    return r",\s*+".join(f"{name}={character}++" for name in BOOK.values()).removeprefix("Bid=")
+
+
+_ANY_VALUES = _values_pattern("[^,]")
+_NUMERIC_VALUES = _values_pattern(f"[{DECIMAL_CHARACTERS}]")
 
 
 def parse_book(quotes: DataFrame) -> DataFrame:
@@ -35,18 +40,22 @@ def parse_book(quotes: DataFrame) -> DataFrame:
     to the next comma. Without such a place all four are null; a value that is not a finite decimal
     number is null by itself. No row is dropped.
     """
-    run = F.col("_run")
-    found = quotes.withColumn("_run", F.regexp_extract("quote_dump", _book_pattern("[^,]"), 0))
-    # One test clears all four values of nearly every dump; only the rest are checked one by one.
-    tidy = run.rlike(rf"^{_book_pattern(f'[{DECIMAL_CHARACTERS}]')}\z")
-    values = {}
-    for position, column in enumerate(BOOK, start=1):
-        through_value = F.substring_index(run, ",", position)
-        quick = F.substring_index(through_value, "=", -1).try_cast("double")
-        text = F.regexp_extract(F.substring_index(through_value, ",", -1), "(?s)=(.*)", 1)
-        values[column] = F.when(F.col("_tidy"), quick).when(run != "", parse_decimal(text))
-    parsed = found.withColumn("_tidy", tidy).withColumns(values).drop("quote_dump", "_run", "_tidy")
-    return with_columns_once(parsed, **{column: finite(column) for column in BOOK})
+    # One search settles nearly every dump: it captures the values only if all look like numbers.
+    numeric = F.regexp_extract("quote_dump", f"Bid=(?:({_NUMERIC_VALUES})(?![^,])|{_ANY_VALUES})", 1)
+    # In the other dumps, the values that do not are overwritten first.
+    damaged = F.regexp_extract("quote_dump", f"Bid=({_ANY_VALUES})", 1)
+    mended = F.regexp_replace(damaged, f"(^|=)[{DECIMAL_CHARACTERS}]*+[^,]++", "=NaN")
+    text = F.col("_values")
+    found = quotes.withColumn("_values", numeric)
+    found = found.withColumn("_values", F.when(text != "", text).otherwise(mended))
+
+    def number(position: int) -> Column:
+        value = F.substring_index(F.substring_index(text, ",", position), "=", -1)
+        return F.when(text != "", value.try_cast("double"))
+
+    parsed = found.withColumns({name: number(i) for i, name in enumerate(BOOK, start=1)})
+    book = {name: finite(name) for name in BOOK}
+    return with_columns_once(parsed.drop("quote_dump", "_values"), **book)
 
 
 def quote_mid(book: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.frames import stack
-from tickloom.operators.slices import carry_forward, with_slices
+from tickloom.operators.slices import running_before
 from tickloom.runtime import materialize, spread
 
 # At equal values a range opens before a point and closes after it, so both ends are included.
@@ -37,14 +37,9 @@ def points_in_ranges(
     )
     order = ("mark", "role", "point", "range")
     role = F.col("role")
-    counted = carry_forward(
-        with_slices(materialize(line), by, order),
-        by,
-        ["slice"],
-        order,
-        F.sum,
-        number=(role == _POINT).cast("bigint"),
-    ).fillna(0, subset=["number"])
+    is_point = (role == _POINT).cast("bigint")
+    counted = running_before(materialize(line), by, order, F.sum, number=is_point)
+    counted = counted.fillna(0, subset=["number"])
     covered = (
         spread(counted.where(role != _POINT).select(*by, "range", "number"), *by, "range")
         .groupBy(*by, "range")

@@ -9,7 +9,7 @@ from tickloom.functions.trades import signed_volume
 from tickloom.operators.bars import cumulative_delta
 from tickloom.operators.frames import earlier, stack, with_columns_once
 from tickloom.operators.ranges import points_in_ranges
-from tickloom.operators.slices import carry_forward, with_slices
+from tickloom.operators.slices import running_before
 from tickloom.operators.ticks import minute_bucket
 from tickloom.runtime import broadcast_if_small, materialize
 from tickloom.schemas import KINDS, MINUTE_KEY, TAPE_ORDER
@@ -91,14 +91,7 @@ def single_source_bars(ticks: DataFrame) -> DataFrame:
     spans = materialize(session_spans(ticks))
     rank = ("started_at", "source_file")
     shadowed = (
-        carry_forward(
-            with_slices(spans, ["symbol"], rank),
-            ["symbol"],
-            ["slice"],
-            rank,
-            F.max,
-            covered_until=F.col("ended_at"),
-        )
+        running_before(spans, ["symbol"], rank, F.max, covered_until=F.col("ended_at"))
         .where(F.col("covered_until") >= F.col("started_at"))
         .select("symbol", "source_file", "covered_until")
     )

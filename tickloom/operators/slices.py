@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnLike
 from tickloom.operators.frames import earlier, stack, with_columns_once
 from tickloom.operators.ticks import minute_bucket
-from tickloom.runtime import broadcast_if_small
+from tickloom.runtime import broadcast_if_small, materialize
 from tickloom.schemas import MINUTE_KEY, TAPE_ORDER
 
 SLICE_ROWS = "spark.tickloom.sliceRows"
@@ -26,7 +26,7 @@ DEFAULT_SLICE_ROWS = 250_000
 # A small group draws one or two cuts by chance. It is left whole.
 MIN_CUTS = 3
 
-TAPE_SLICE = (*MINUTE_KEY, "slice")
+TAPE_SLICE = ("minute", "symbol", "slice")
 
 
 class Slicing:
@@ -48,7 +48,8 @@ class Slicing:
         )
         self._longest, count = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
         self.needed = count is not None
-        self._cuts = broadcast_if_small(cuts, count or 0)
+        # Stored, so that every use of the cuts sees the same ones without another pass.
+        self._cuts = broadcast_if_small(materialize(cuts), count) if self.needed else cuts
 
     def oversized(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that are cut."""
@@ -72,9 +73,14 @@ def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return Slicing(rows, group, order).assign(rows)
 
 
+def tape_slicing(records: DataFrame) -> Slicing:
+    """The cuts in the busy minutes of ticks or quotes."""
+    return Slicing(minute_bucket(records), MINUTE_KEY, TAPE_ORDER)
+
+
 def tape_slices(records: DataFrame) -> DataFrame:
     """Add ``minute`` and ``slice`` to ticks or quotes."""
-    return with_slices(minute_bucket(records), MINUTE_KEY, TAPE_ORDER)
+    return tape_slicing(records).assign(minute_bucket(records))
 
 
 def inside_slice() -> WindowSpec:
@@ -82,6 +88,11 @@ def inside_slice() -> WindowSpec:
     return Window.partitionBy(*TAPE_SLICE).orderBy(*TAPE_ORDER)
 
 
+def latest(value: ColumnLike) -> Column:
+    """The last non-null value, as a ``combine`` for ``carry_forward``."""
+    return F.last(value, ignorenulls=True)
+
+
 def carry_forward(
     rows: DataFrame,
     by: Sequence[str],
@@ -92,13 +103,20 @@ def carry_forward(
 ) -> DataFrame:
     """Add each value combined over all earlier rows of the ``by`` group; null if there are none.
 
-    ``combine`` is an aggregate that can be applied to its own results, such as a sum or a maximum.
-    The ``slices`` columns must rise with ``order``. Each slice gets a leading seed row that stands
-    for everything before it, so the rows themselves are shuffled and sorted only once.
+    ``combine`` is an aggregate that can be applied to its own results: a sum, an extreme or
+    ``latest``. The ``slices`` columns must rise with ``order``. Each slice gets a leading seed row
+    that stands for everything before it, so the rows themselves are shuffled and sorted only once.
     """
-    key = [*by, *slices]
+
+    def summary(name: str) -> Column:
+        if combine is latest:
+            return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
+        return combine(name)
+
+    # Sorting goes faster when the key starts with a column that tells many rows apart.
+    key = [*slices, *by]
     rows = rows.withColumns({**values, "_seed": F.lit(False)})
-    per_slice = rows.groupBy(*key).agg(*(combine(name).alias(name) for name in values))
+    per_slice = rows.groupBy(*key).agg(*(summary(name).alias(name) for name in values))
     seeds = per_slice.withColumns({n: combine(n).over(earlier(by, slices)) for n in values})
     before = earlier(key, [F.desc("_seed"), *order])
     return (
@@ -107,3 +125,19 @@ def carry_forward(
         .where(~F.col("_seed"))
         .drop("_seed")
     )
+
+
+def running_before(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    combine: Callable[[ColumnLike], Column],
+    known_small: bool = False,
+    **values: Column,
+) -> DataFrame:
+    """``carry_forward`` for groups without natural slices: a plain window unless one is too large."""
+    if not known_small and (slicing := Slicing(rows, by, order)).needed:
+        sliced = slicing.assign(rows)
+        return carry_forward(sliced, by, ["slice"], order, combine, **values).drop("slice")
+    before = earlier(by, order)
+    return rows.withColumns({name: combine(value).over(before) for name, value in values.items()})

@@ -14,6 +14,7 @@ from tickloom.functions.clock import (
     minute_of,
 )
 from tickloom.functions.numbers import total
+from tickloom.operators.slices import tape_slicing
 from tickloom.operators.ticks import filter_symbol, minute_bucket
 from tickloom.schemas import MINUTE_KEY
 
@@ -23,9 +24,6 @@ WINDOW_KEY = ("symbol", "window_start")
 
 _ADDITIVE = ("trades_count", "sized_trades", "contracts_total", "large_trades_count")
 
-# Peaks are found per block of this length, which divides a minute.
-_BLOCK_MICROS = 10 * SECOND_MICROS
-
 
 def speed_sums(ticks: DataFrame, large_trade: float = LARGE_TRADE) -> DataFrame:
     """Per-minute counts and volume, which can be merged with later trades."""
@@ -96,15 +94,16 @@ def rolling_speed_from_sums(sums: DataFrame, window_minutes: int) -> DataFrame:
 def peak_trade_rate(ticks: DataFrame) -> DataFrame:
     """Each minute's busiest trailing second, by trades and by volume, and its longest pause.
 
-    Trades of one instant are added up first, so a ten-second block is bounded by the resolution of
-    the clock. The last second of a block is also copied to the next, whose first seconds reach
-    back into it.
+    Trades of one instant are added up first. The instants are then cut into blocks of a minute, or
+    of five seconds if some minute is very busy, which the clock's resolution keeps bounded. The
+    last second of a block is also copied to the next, whose first trades look back into it.
     """
+    width = (5 if tape_slicing(ticks).needed else 60) * SECOND_MICROS
     at, block = F.col("at"), F.col("block")
     instants = ticks.groupBy("symbol", epoch_micros("utc_now").alias("at")).agg(
         F.count("*").alias("trades"), total("size").alias("contracts")
     )
-    reached = F.sequence(floor_div(at, _BLOCK_MICROS), floor_div(at + SECOND_MICROS, _BLOCK_MICROS))
+    reached = F.sequence(floor_div(at, width), floor_div(at + SECOND_MICROS, width))
     in_block = Window.partitionBy("block", "symbol").orderBy("at")
     through_now = in_block.rangeBetween(Window.unboundedPreceding, 0)
     expired = in_block.rangeBetween(Window.unboundedPreceding, -SECOND_MICROS)
@@ -113,7 +112,7 @@ def peak_trade_rate(ticks: DataFrame) -> DataFrame:
         f"peak_{name}": F.sum(name).over(through_now) - F.zeroifnull(F.sum(name).over(expired))
         for name in ("trades", "contracts")
     }
-    start = block * _BLOCK_MICROS
+    start = block * width
     blocks = (
         instants.withColumn("block", F.explode(reached))
         .withColumns({**trailing, "previous_at": F.lag("at").over(in_block)})

@@ -7,7 +7,14 @@ from tickloom.functions.clock import interval
 from tickloom.functions.numbers import total
 from tickloom.functions.trades import BUY, SELL, has_priced_volume, signed_volume, tape_position
 from tickloom.operators.frames import earlier, so_far
-from tickloom.operators.slices import TAPE_SLICE, carry_forward, inside_slice, tape_slices
+from tickloom.operators.slices import (
+    TAPE_SLICE,
+    carry_forward,
+    inside_slice,
+    tape_slices,
+    tape_slicing,
+)
+from tickloom.operators.ticks import minute_bucket
 from tickloom.schemas import MINUTE_KEY, TAPE_ORDER
 
 
@@ -65,22 +72,35 @@ def volume_bars(ticks: DataFrame, contracts: float = 500) -> DataFrame:
 def aggressor_runs(ticks: DataFrame, max_gap_millis: float = 100, min_trades: int = 3) -> DataFrame:
     """Bursts of consecutive buys or sells, where one large order may hide in several prints.
 
-    Runs are first found inside each slice. Only a slice's first and last can go on in another, so
-    only those two are lined up along the symbol and joined up.
+    Runs are first found inside each slice. Only a piece at a slice's edge can go on in another, so
+    only those are lined up along the symbol and joined up.
     """
+    time, gap = F.col("utc_now"), interval(milliseconds=max_gap_millis)
 
     def continues(side_before: Column, time_before: Column, time: Column) -> Column:
-        soon = time <= time_before + interval(milliseconds=max_gap_millis)
-        return ((F.col("side") == side_before) & soon).eqNullSafe(True)
+        return ((F.col("side") == side_before) & (time - time_before <= gap)).eqNullSafe(True)
 
+    slicing = tape_slicing(ticks)
     side_before, time_before = (F.lag(name).over(inside_slice()) for name in ("side", "utc_now"))
-    at_edge = time_before.isNull() | F.lead("utc_now").over(inside_slice()).isNull()
+    is_first, is_last = F.col("is_first"), F.col("ends").isNull()
+    if not slicing.needed:
+        # Slices are whole minutes, so a trade far from either end of its minute joins nothing.
+        is_first &= time - F.col("minute") <= gap
+        is_last &= time - F.col("minute") >= interval(minutes=1) - gap
+    alone = F.col("starts") & F.coalesce("ends", F.lit(True))
     pieces = (
-        tape_slices(ticks)
+        slicing.assign(minute_bucket(ticks))
+        .withColumns(
+            {"starts": ~continues(side_before, time_before, time), "is_first": time_before.isNull()}
+        )
         .withColumns(
-            {"starts": ~continues(side_before, time_before, F.col("utc_now")), "at_edge": at_edge}
+            {
+                "piece": F.count_if("starts").over(so_far(TAPE_SLICE, TAPE_ORDER)),
+                "ends": F.lead("starts").over(inside_slice()),
+            }
         )
-        .withColumn("piece", F.count_if("starts").over(so_far(TAPE_SLICE, TAPE_ORDER)))
+        .withColumn("at_edge", is_first | is_last)
+        .where(F.col("at_edge") | ~alone | F.lit(min_trades <= 1))
         .groupBy(*TAPE_SLICE, "piece", "side")
         .agg(
             F.min(tape_position()).alias("first"),

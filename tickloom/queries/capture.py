@@ -1,9 +1,18 @@
 """Capturing the live feed into session logs. Each query streams its tables to their end."""
 
+from datetime import UTC, datetime, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.operators.catalog import IngestPolicy
+from tickloom.operators.feed import SESSION_KEY
+from tickloom.plans.ingest import ingest_logs
 from tickloom.queries import inputs
 from tickloom.schemas import EVENTS, QUOTES, TICKS
+from tickloom.sources.lake import Lake
+from tickloom.sources.logs import CapturedLogs
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.capture import SessionLogs
 from tickloom.streaming.control import await_all
@@ -48,23 +57,25 @@ _LOGGED_QUOTES_SQL = _logged_sql("quote_feed", "log_quotes")
 def capture_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Record the trade feed under each logger's settings, and read the tick logs back."""
     logs = SessionLogs(spark, inputs.output(spark, "logs"))
-    settings = read_table(spark, folder, "logger_settings")
+    settings = partial(read_table, spark, folder, "logger_settings")
     await_all([logs.capture_ticks(stream_table(spark, folder, "trade_feed"), settings)])
     return logs.read(TICKS).drop("file_name")
 
 
-CAPTURED_TICKS_SQL = f"""
-SELECT symbol_key, session, utc_now, symbol, CASE WHEN isfinite(price) THEN price END AS price,
+_TICK_RECORDS_SQL = f"""
+SELECT prefix, symbol_key, session, utc_now, symbol,
+       CASE WHEN isfinite(price) THEN price END AS price,
        CASE WHEN isfinite(size) THEN size END AS size,
        CASE aggressor WHEN 'Buy' THEN 'BUY' WHEN 'Sell' THEN 'SELL' ELSE 'UNKNOWN' END AS side
 FROM ({_LOGGED_TRADES_SQL})
 """
+CAPTURED_TICKS_SQL = f"SELECT * EXCLUDE (prefix) FROM ({_TICK_RECORDS_SQL})"
 
 
 def capture_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Record the quote feed as one-line dumps, and read the quote logs back."""
     logs = SessionLogs(spark, inputs.output(spark, "logs"))
-    settings = read_table(spark, folder, "logger_settings")
+    settings = partial(read_table, spark, folder, "logger_settings")
     await_all([logs.capture_quotes(stream_table(spark, folder, "quote_feed"), settings)])
     return logs.read(QUOTES).drop("file_name")
 
@@ -107,8 +118,7 @@ FROM ({SESSION_KEYS_SQL}) WHERE enable_logging
 def capture_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole logger, and count the records of every log that it opened."""
     logs = SessionLogs(spark, inputs.output(spark, "logs"))
-    streams = (stream_table(spark, folder, t) for t in ("trade_feed", "quote_feed", "logger_settings"))
-    await_all(logs.capture_all(*streams, read_table(spark, folder, "logger_settings")))
+    await_all(logs.capture_all(folder))
     return logs.summary()
 
 
@@ -123,3 +133,30 @@ SELECT concat_ws('__', prefix, symbol_key, session, kind) || '.csv' AS file_name
        count(utc_now) AS records, min(utc_now) AS first_utc, max(utc_now) AS last_utc
 FROM records GROUP BY ALL
 """
+
+
+def write_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Route the trade feed to its sessions' logs, and count what each session received."""
+    return capture_ticks(spark, folder).groupBy(*SESSION_KEY).agg(F.count("*").alias("trades"))
+
+
+TRADES_PER_SESSION_SQL = f"""
+SELECT symbol_key, session, count(*) AS trades FROM ({CAPTURED_TICKS_SQL}) GROUP BY ALL
+"""
+
+
+def capture_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the trade feed all the way: capture it, convert the logs and return the lake's ticks."""
+    captured = SessionLogs(spark, inputs.output(spark, "logs"))
+    settings = partial(read_table, spark, folder, "logger_settings")
+    await_all([captured.capture_ticks(stream_table(spark, folder, "trade_feed"), settings)])
+    lake, next_day = Lake(spark, inputs.output(spark, "lake")), datetime.now(UTC) + timedelta(days=1)
+    ingest_logs(CapturedLogs(spark, captured.folder.path), lake, IngestPolicy(next_day))
+    return lake.records(TICKS).drop("seq")
+
+
+CAPTURED_LAKE_TICKS_SQL = f"""
+SELECT utc_now, nullif(symbol, '') AS symbol, price, size, side,
+       concat_ws('__', prefix, symbol_key, session, 'ticks_simple.csv') AS source_file
+FROM ({_TICK_RECORDS_SQL}) WHERE prefix = 'mdlog'
+"""

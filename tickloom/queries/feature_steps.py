@@ -95,6 +95,11 @@ def cumulative_delta(spark: SparkSession, folder: str) -> DataFrame:
 CUMULATIVE_DELTA_SQL = _of_bars_sql("delta_contracts", "cvd_contracts")
 
 
+def business_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars under their published names and in their published order, without storing them."""
+    return bars.business_columns(bars.cumulative_delta(assemble_bars(spark, folder)))
+
+
 def quote_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Each minute's spread, imbalance and depth, without storing them."""
     return quotes.quote_pressure(inputs.quotes(spark, folder))

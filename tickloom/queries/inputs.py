@@ -36,7 +36,7 @@ def stored_dataset(spark: SparkSession, folder: str, *columns: str) -> DataFrame
 
 def output(spark: SparkSession, name: str) -> str:
     """A fresh path for a job's result."""
-    return f"{scratch_folder(spark, 'query')}/{name}"
+    return f"{scratch_folder(spark, 'query').path}/{name}"
 
 
 def working_lake(spark: SparkSession, folder: str) -> Lake:

@@ -1,7 +1,6 @@
 """Session set-up and the few execution helpers that all jobs share."""
 
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.folder import Folder
+from tickloom.sources.folder import Folder, TemporaryFolder
 
 T = TypeVar("T")
 
@@ -35,7 +34,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
@@ -43,15 +42,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
         shared = spark.sparkContext.getCheckpointDir()
-    folder = Folder(spark, shared) / f"{label}-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return folder.path
+    return TemporaryFolder(Folder(spark, shared), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared scratch table, which outlives any lost executor."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    path = f"{scratch_folder(spark, 'table').path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -67,9 +64,13 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle over all partitions, for rows that are small but cause much work downstream."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -1,6 +1,6 @@
 """Writers for results. Each replaces an earlier result at its path and loses nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.sources.folder import Folder, escape_glob
@@ -19,20 +19,28 @@ CSV_OPTIONS = {
 JSON_OPTIONS = {"ignoreNullFields": False, "timestampNTZFormat": TIME_FORMAT}
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result, but no folder that holds anything else."""
+    names = Folder(rows.sparkSession, path).find("[!_.]*")
+    if foreign := [name for name in names if not name.startswith("part-")]:
+        raise FileExistsError(f"{path} is not an earlier result: it holds {foreign[0]}")
+    return rows.write.mode("overwrite")
+
+
 def export_parquet(rows: DataFrame, path: str, compression: str = CODEC) -> DataFrame:
     """Write Parquet and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path, compression=compression)
+    _replacing(rows, path).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write CSV with a header in every part. Null is an empty field and empty text is ``""``."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _replacing(rows, path).options(**CSV_OPTIONS).csv(path)
 
 
 def export_ndjson(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, null fields included."""
-    rows.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    _replacing(rows, path).options(**JSON_OPTIONS).json(path)
 
 
 def load_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Paths on whichever file system the session can reach: local, HDFS or an object store."""
 
 import re
+import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -46,21 +47,6 @@ class Folder:
             if status.isFile()
         ]
 
-    def make_temporary(self) -> None:
-        """Create this folder and have it removed when the application ends. It must be new."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
-
-    def rename(self, target: "Folder") -> None:
-        """Move to a path that does not exist yet."""
-        if target.exists():
-            raise FileExistsError(target.path)
-        self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not rename {self.path} to {target.path}")
-
     def read_text(self) -> str:
         """The file's content. One that fails its checksum is a ``ValueError``."""
         stream = self._fs.open(self._path)
@@ -79,3 +65,25 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A new folder inside ``parent``. Unless it is published, it is removed when the application ends."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def publish(self, target: Folder) -> None:
+        """Show the whole content at once under a path that must not exist yet, by one rename."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+        self._fs.cancelDeleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -8,7 +8,6 @@ A lake folder may hold any mix of these, and is read as one table per kind:
 - ``*__<kind>.parquet``: one file per log, as older tools wrote them.
 """
 
-import uuid
 from collections.abc import Iterator, Sequence
 from datetime import date
 
@@ -20,7 +19,7 @@ from tickloom.operators.frames import stack
 from tickloom.runtime import broadcast_if_small, empty_frame
 from tickloom.schemas import TABLE_SCHEMAS, LogKind
 from tickloom.sources.exports import CODEC
-from tickloom.sources.folder import Folder, escape_glob
+from tickloom.sources.folder import Folder, TemporaryFolder, escape_glob
 from tickloom.sources.periods import PeriodTables
 from tickloom.sources.session_files import read_session_files, session_file_pattern
 from tickloom.sources.tables import read_table
@@ -34,9 +33,8 @@ class Load:
     """
 
     def __init__(self, lake_folder: Folder, number: int):
-        self._staging = lake_folder / f"_staging/{uuid.uuid4().hex}"
+        self._staging = TemporaryFolder(lake_folder / "_staging", "load")
         self._target = lake_folder / f"loads/load={number}"
-        self._staging.make_temporary()
         self._folder = self._staging
 
     def write(self, table: str, rows: DataFrame, compression: str = CODEC) -> DataFrame:
@@ -53,7 +51,7 @@ class Load:
         return reader.parquet(f"{escape_glob(self._folder.path)}/table={table}").drop("day")
 
     def publish(self) -> None:
-        self._staging.rename(self._target)
+        self._staging.publish(self._target)
         self._folder = self._target
 
 
@@ -64,9 +62,15 @@ class Lake:
         self.spark, self.folder = spark, Folder(spark, folder)
         self._base = Lake(spark, base) if base else None
 
-    def begin_load(self) -> Load:
-        numbers = [int(path.rpartition("=")[2]) for path in self.folder.find("loads/load=*")]
-        return Load(self.folder, max(numbers, default=0) + 1)
+    def has_load(self, number: int) -> bool:
+        return (self.folder / f"loads/load={number}").exists()
+
+    def begin_load(self, number: int | None = None) -> Load:
+        """Start the load with the given number, or else the next one."""
+        if number is None:
+            taken = [int(path.rpartition("=")[2]) for path in self.folder.find("loads/load=*")]
+            number = max(taken, default=0) + 1
+        return Load(self.folder, number)
 
     def daily_tables(self) -> PeriodTables:
         return PeriodTables(self.spark, f"{self.folder.path}/daily")
@@ -122,13 +126,17 @@ class Lake:
             raise FileNotFoundError(f"no {kind.name} files in {self.folder.path}")
         return self._or_empty(rows, kind.table).select(kind.lake_columns)
 
+    def table(self, name: str) -> DataFrame:
+        """A table that loads write beside their records; it is empty until one has."""
+        return self._or_empty(self._table(name), name)
+
     def files(self) -> DataFrame:
         """The logs that have a converted copy, and when it was written."""
-        return self._or_empty(self._table("lake_files"), "lake_files")
+        return self.table("lake_files")
 
     def ledger(self) -> DataFrame:
         """The outcome of every log in every conversion run."""
-        return self._or_empty(self._table("ledger"), "ledger")
+        return self.table("ledger")
 
 
 def scan_lake(spark: SparkSession, folder: str, kind: LogKind) -> DataFrame:

@@ -1,17 +1,18 @@
-"""Where CSV logs are read from: a real folder, or tables that a log shipper has filled."""
+"""Where CSV logs are read from: plain files, the streaming logger's output or a shipper's tables."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import from_epoch_micros
+from tickloom.functions.clock import from_epoch_micros, instant_as_utc
+from tickloom.functions.columns import named
 from tickloom.functions.text import file_name_of, log_name_parts
 from tickloom.operators import log_lines
 from tickloom.operators.catalog import session_catalog
 from tickloom.operators.frames import earlier
 from tickloom.runtime import broadcast_if_small, empty_frame, materialize
-from tickloom.schemas import DEFAULT_PREFIX, EVENTS, QUOTES, TABLE_SCHEMAS, TICKS, LogKind
+from tickloom.schemas import DEFAULT_PREFIX, EVENTS, KINDS, QUOTES, TABLE_SCHEMAS, TICKS, LogKind
 from tickloom.sources.folder import Folder, escape_glob
 from tickloom.sources.tables import read_table
 
@@ -87,39 +88,75 @@ class LogFolder(LogSource):
         # A file that vanishes or breaks off ends up without a header or with a torn last line.
         reader = self.spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
         paths = [escape_glob(f"{self.folder.path}/{name}") for name in names]
-        scanned = reader.text(paths, lineSep="\n").select(
-            *("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "value"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-        # Stored once, so that every later step sees the same lines even if a file grows.
-        return _numbered(materialize(scanned))
-
-
-def _numbered(scanned: DataFrame) -> DataFrame:
-    """Restore line numbers and line ends from per-block counts, without shuffling the lines."""
-    blocks = materialize(
-        scanned.groupBy("file_path", "file_size", "file_block_start").agg(
-            F.min("row_id").alias("first_id"),
-            F.count("*").alias("lines"),
-            F.sum(F.octet_length("value") + 1).alias("bytes"),
-        )
-    )
-    whole_file = Window.partitionBy("file_path")
-    lines_before = F.zeroifnull(F.sum("lines").over(earlier(["file_path"], ["file_block_start"])))
-    # The reader drops each LF and a byte-order mark. Any other difference means a missing last LF.
-    unaccounted = F.col("file_size") - F.sum("bytes").over(whole_file)
-    is_torn = ~unaccounted.isin(0, len(log_lines.BYTE_ORDER_MARK.encode()))
-    offsets = blocks.select(
-        *("file_path", "file_block_start"),
-        file_name_of("file_path").alias("file_name"),
-        (lines_before - F.col("first_id")).alias("offset"),
-        F.when(is_torn, F.sum("lines").over(whole_file) - 1).alias("torn_line"),
+        scanned, blocks = _scan(reader.text(paths, lineSep="\n"))
+
+        whole_file = Window.partitionBy("file_path")
+        # The reader drops each LF and a byte-order mark. Any other difference is a missing last LF.
+        unaccounted = F.col("file_size") - F.sum("bytes").over(whole_file)
+        is_torn = ~unaccounted.isin(0, len(log_lines.BYTE_ORDER_MARK.encode()))
+        places = {
+            "file_name": file_name_of("file_path"),
+            "lines_before": F.sum("lines").over(earlier(["file_path"], ["file_block_start"])),
+            "torn_line": F.when(is_torn, F.sum("lines").over(whole_file) - 1),
+        }
+        return _numbered(scanned, blocks.withColumns(places))
+
+
+class CapturedLogs(LogSource):
+    """The logs that the streaming logger has written. All parts of a log count as one file."""
+
+    def _parts(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        log = file_name_of(F.regexp_extract("path", r"/file_name=([^/]*)/[^/]*\z", 1))
+        parts = reader.load(escape_glob(self.folder.path)).withColumn("file_name", log)
+        return log_lines.with_kind(parts.drop("content"), self.prefix)
+
+    def listing(self) -> DataFrame:
+        mtime = instant_as_utc(F.max("modificationTime"))
+        return self._parts().groupBy("file_name").agg(*named(length=F.sum("length"), mtime=mtime))
+
+    def raw_lines(self, files: DataFrame) -> DataFrame:
+        parts = self._parts().join(files, "file_name", "left_semi")
+        paths = [escape_glob(row.path) for row in parts.select("path").collect()]
+        if not paths:
+            return empty_frame(self.spark, TABLE_SCHEMAS["log_lines"])
+        text = self.spark.read.option("basePath", self.folder.path).text(paths)
+        records = text.where(~F.col("value").isin([kind.header for kind in KINDS]))
+        scanned, blocks = _scan(records, "file_name", "batch")
+
+        records_before = F.sum("lines").over(earlier(["file_name"], ["batch", *_BLOCK]))
+        places = {"lines_before": F.zeroifnull(records_before) + 1, "torn_line": F.lit(None)}
+        header = F.concat(log_lines.for_kind(lambda kind: F.lit(kind.header)), F.lit("\n"))
+        first_lines = parts.select("file_name", *named(line_no=F.lit(0), line=header)).distinct()
+        return _numbered(scanned, blocks.withColumns(places)).unionByName(first_lines)
+
+
+_BLOCK = ["file_path", "file_block_start"]
+
+
+def _scan(text: DataFrame, *labels: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of text files, and one row with the counts of each block that a task read.
+
+    The lines are stored once, so that every later step sees the same ones even if a file grows.
+    """
+    origin = [f"_metadata.{name}" for name in (*_BLOCK, "file_size")]
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    scanned = materialize(text.select(*origin, *labels, "value", row_id))
+    blocks = scanned.groupBy(*_BLOCK, "file_size", *labels).agg(
+        F.min("row_id").alias("first_id"),
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
     )
-    line_no = F.col("row_id") + F.col("offset")
+    return scanned.select(*_BLOCK, "value", "row_id"), materialize(blocks)
+
+
+def _numbered(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Restore line numbers and line ends from the blocks' places, without shuffling the lines."""
+    line_no = F.zeroifnull("lines_before") + F.col("row_id") - F.col("first_id")
     line_end = F.when(line_no == F.col("torn_line"), "").otherwise("\n")
-    return scanned.join(
-        broadcast_if_small(offsets, blocks.count()), ["file_path", "file_block_start"]
-    ).select("file_name", line_no.alias("line_no"), F.concat("value", line_end).alias("line"))
+    return scanned.join(broadcast_if_small(blocks), _BLOCK).select(
+        "file_name", line_no.alias("line_no"), F.concat("value", line_end).alias("line")
+    )
 
 
 def read_ticks_csv(logs: LogSource) -> DataFrame:

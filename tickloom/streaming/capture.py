@@ -1,65 +1,106 @@
 """The logger: record the live feed as CSV logs, three for each session of each instrument.
 
-A log is the folder ``<kind>/file_name=<log name>``. Every micro-batch appends parts to it, each with
-a header. Spark's file sink lists finished parts in a manifest, so a capture that is stopped at any
-moment resumes without losing or doubling a record.
+Every micro-batch appends a part, with a header and in time order, to each log that it has records
+for: ``kind=<kind>/batch=<n>/symbol_key=<key>/file_name=<log name>/part-*.csv``. A batch is written
+out of sight and published by one rename, and skipped if it is already there, so a capture that is
+stopped at any moment resumes without losing or doubling a record.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import LOG_TIME_FORMAT
 from tickloom.functions.numbers import MISSING, plain_decimal
+from tickloom.functions.text import log_session
 from tickloom.operators import feed
 from tickloom.operators.frames import stack
 from tickloom.operators.log_lines import with_declared_types
+from tickloom.runtime import empty_frame, shuffle_partitions
 from tickloom.schemas import EVENTS, KINDS, QUOTES, TICKS, LogKind
 from tickloom.sources.exports import CSV_OPTIONS
+from tickloom.sources.folder import Folder, TemporaryFolder, escape_glob
+from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.control import start
 
+# Reads the loggers' settings. It is called for every batch, so changes take effect while running.
+Settings = Callable[[], DataFrame]
+
 _LOG_OPTIONS = {**CSV_OPTIONS, "timestampNTZFormat": LOG_TIME_FORMAT, "emptyValue": ""}
-_LOG_FOLDERS = (*feed.SESSION_KEY, "file_name")
+_LOG_FOLDERS = ("symbol_key", "file_name")
+_OPENED = "_index/opened"
+
+
+def _log_writer(records: DataFrame, kind: LogKind) -> DataFrameWriter:
+    numbers = [name for name, data_type in kind.fields if data_type == "double"]
+    texts = {name: F.coalesce(plain_decimal(name), F.lit(MISSING)) for name in numbers}
+    order = (*_LOG_FOLDERS, "utc_now")
+    # Ranges give a quiet log one part per batch, and share a busy one among tasks.
+    return (
+        records.select(*_LOG_FOLDERS, *kind.columns)
+        .repartitionByRange(shuffle_partitions(records.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .withColumns(texts)
+        .write.partitionBy(*_LOG_FOLDERS)
+    )
 
 
 class SessionLogs:
     """The logs captured into one folder. With ``every`` set, queries run until they are stopped."""
 
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
-        self.spark, self.folder, self.every = spark, folder, every
-
-    def write_sessions(self, records: DataFrame, kind: LogKind) -> StreamingQuery:
-        """Append a stream of captured records to their sessions' logs."""
-        numbers = [name for name, data_type in kind.fields if data_type == "double"]
-        texts = {name: F.coalesce(plain_decimal(name), F.lit(MISSING)) for name in numbers}
-        # Rebalancing gives a quiet log one part per batch and shares a busy one among tasks.
-        writer = (
-            records.hint("rebalance", "file_name")
-            .withColumns(texts)
-            .writeStream.format("csv")
-            .partitionBy(*_LOG_FOLDERS)
-            .options(path=f"{self.folder}/{kind.name}", **_LOG_OPTIONS)
+        self.spark, self.folder, self.every = spark, Folder(spark, folder), every
+
+    def _append(
+        self, stream: DataFrame, table: str, writer_of: Callable[[DataFrame], DataFrameWriter]
+    ) -> StreamingQuery:
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            target = self.folder / f"{table}/batch={batch_id}"
+            if not target.exists():
+                staging = TemporaryFolder(self.folder / "_staging", "batch")
+                writer_of(batch).options(**_LOG_OPTIONS).csv(staging.path, "append")
+                staging.publish(target)
+
+        return start(stream, write_batch, f"{self.folder.path}/_checkpoints/{table}", self.every)
+
+    def _stored(self, table: str, columns: tuple[str, ...]) -> DataFrame:
+        schema, folder = ", ".join(f"{name} string" for name in columns), self.folder / table
+        if not folder.exists():
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(**CSV_OPTIONS)
+        return reader.csv(escape_glob(folder.path)).select(*columns)
+
+    def write_sessions(
+        self, stream: DataFrame, kind: LogKind, records_of: Callable[[DataFrame], DataFrame]
+    ) -> StreamingQuery:
+        """Turn each batch of a stream into records, and append them to their sessions' logs."""
+        return self._append(
+            stream, f"kind={kind.name}", lambda batch: _log_writer(records_of(batch), kind)
         )
-        return start(writer, f"{self.folder}/_checkpoints/{kind.name}", self.every)
 
-    def capture_ticks(self, trades: DataFrame, settings: DataFrame) -> StreamingQuery:
-        return self.write_sessions(feed.capture_ticks(trades, settings), TICKS)
+    def capture_ticks(self, trades: DataFrame, settings: Settings) -> StreamingQuery:
+        return self.write_sessions(trades, TICKS, lambda rows: feed.capture_ticks(rows, settings()))
 
-    def capture_quotes(self, quotes: DataFrame, settings: DataFrame) -> StreamingQuery:
-        return self.write_sessions(feed.capture_quotes(quotes, settings), QUOTES)
+    def capture_quotes(self, quotes: DataFrame, settings: Settings) -> StreamingQuery:
+        return self.write_sessions(
+            quotes, QUOTES, lambda rows: feed.capture_quotes(rows, settings())
+        )
 
     def capture_events(self, changes: DataFrame) -> StreamingQuery:
-        return self.write_sessions(feed.capture_events(changes), EVENTS)
+        return self.write_sessions(changes, EVENTS, feed.capture_events)
 
     def register_logs(self, changes: DataFrame) -> StreamingQuery:
         """Keep a list of all opened logs, since one that gets no record has no folder."""
-        writer = feed.opened_logs(changes).writeStream.option("path", f"{self.folder}/opened")
-        return start(writer.format("parquet"), f"{self.folder}/_checkpoints/opened", self.every)
+        return self._append(changes, _OPENED, lambda rows: feed.opened_logs(rows).write)
 
-    def capture_all(
-        self, trades: DataFrame, quotes: DataFrame, changes: DataFrame, settings: DataFrame
-    ) -> list[StreamingQuery]:
-        """Start the whole logger. ``changes`` is the table ``settings`` read as a stream."""
+    def capture_all(self, tables: str) -> list[StreamingQuery]:
+        """Start the whole logger on ``trade_feed``, ``quote_feed`` and ``logger_settings``."""
+        names = ("trade_feed", "quote_feed", "logger_settings")
+        trades, quotes, changes = (stream_table(self.spark, tables, name) for name in names)
+        settings = partial(read_table, self.spark, tables, "logger_settings")
         return [
             self.capture_ticks(trades, settings),
             self.capture_quotes(quotes, settings),
@@ -69,10 +110,9 @@ class SessionLogs:
 
     def read(self, kind: LogKind) -> DataFrame:
         """The records written so far, typed. The logger writes no null text, so none is read."""
-        texts = ", ".join(f"{name} string" for name in (*kind.columns, *_LOG_FOLDERS))
-        reader = self.spark.read.schema(texts).options(**CSV_OPTIONS)
-        records = reader.csv(f"{self.folder}/{kind.name}").fillna("")
-        return with_declared_types(records, kind).select("file_name", *feed.SESSION_KEY, *kind.columns)
+        texts = self._stored(f"kind={kind.name}", (*kind.columns, *_LOG_FOLDERS)).fillna("")
+        typed = with_declared_types(texts, kind).withColumn("session", log_session("file_name"))
+        return typed.select("file_name", *feed.SESSION_KEY, *kind.columns)
 
     def summary(self) -> DataFrame:
         """Every opened log with the number and the time range of its written records."""
@@ -80,9 +120,8 @@ class SessionLogs:
             self.read(kind).select("file_name", F.lit(kind.name).alias("kind"), "utc_now")
             for kind in KINDS
         ]
-        opened = self.spark.read.schema("file_name string, kind string")
         return (
-            stack([*written, opened.parquet(f"{self.folder}/opened")])
+            stack([*written, self._stored(_OPENED, ("file_name", "kind"))])
             .groupBy("file_name", "kind")
             .agg(
                 F.count("utc_now").alias("records"),

@@ -1,14 +1,24 @@
 """Starting and finishing streaming queries."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs ``every`` so often, or else takes in what is there now and ends."""
+def start(
+    stream: DataFrame,
+    take_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Start a query that runs ``every`` so often, or else takes in what is there now and ends.
+
+    After a stop, ``take_batch`` may be given the same batch under the same number again.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(take_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

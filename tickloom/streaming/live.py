@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.operators.feed import capture_ticks
 from tickloom.operators.frames import stack
-from tickloom.plans.incremental import IncrementalTable
+from tickloom.plans.incremental import FeedBars, IncrementalTable
+from tickloom.streaming.capture import Settings
 from tickloom.streaming.control import start
 
 
@@ -26,4 +28,15 @@ def keep_current(
         table.apply(batch_id, *parts)
 
     tagged = stack(stream.withColumn("_input", F.lit(name)) for name, stream in inputs.items())
-    return start(tagged.writeStream.foreachBatch(apply_batch), f"{table.folder}/_checkpoint", every)
+    return start(tagged, apply_batch, f"{table.folder}/_checkpoint", every)
+
+
+def keep_feed_bars_current(
+    table: FeedBars, trades: DataFrame, settings: Settings, every: str | None = None
+) -> StreamingQuery:
+    """Go straight from the trade feed to bars, keeping the trades that the loggers would keep."""
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        table.apply(batch_id, capture_ticks(batch, settings()))
+
+    return start(trades, apply_batch, f"{table.folder}/_checkpoint", every)

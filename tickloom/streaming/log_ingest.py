@@ -1,67 +1,62 @@
 """Load shipped log lines as they come, instead of waiting for whole files to fall idle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.operators import log_lines
 from tickloom.operators.frames import stack
-from tickloom.operators.log_lines import (
-    bad_lines,
-    good_lines,
-    judge_lines,
-    typed_records,
-    with_kind,
-)
-from tickloom.schemas import DEFAULT_PREFIX, KINDS, TABLE_SCHEMAS
-from tickloom.sources.exports import CODEC
+from tickloom.runtime import run_together
+from tickloom.schemas import DEFAULT_PREFIX, KINDS
+from tickloom.sources.lake import Lake
 from tickloom.streaming.control import start
 
 
-class LiveLogTables:
-    """One table per kind, a ``quarantine`` for bad lines and the list of ``headers`` seen.
+def load_lines(
+    lines: DataFrame, lake: Lake, prefix: str = DEFAULT_PREFIX, every: str | None = None
+) -> StreamingQuery:
+    """Load a stream of ``file_name``, ``line_no`` and ``line`` into a lake of its own.
 
-    Each table has its own file sink and checkpoint, so each resumes exactly where it stopped. The
-    folder can be read as a lake.
+    Each micro-batch becomes one load, with a table per kind, a ``quarantine`` for bad lines and the
+    list of ``headers`` seen. Its tables appear together, and a batch that is run again is skipped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX):
-        self.spark, self.folder, self.prefix = spark, folder, prefix
-
-    def load(self, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start loading a stream of ``file_name``, ``line_no`` and ``line``."""
-        judged = judge_lines(with_kind(lines, self.prefix))
-        tables = {kind.table: typed_records(good_lines(judged), kind) for kind in KINDS}
-        tables["quarantine"] = bad_lines(judged)
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        if lake.has_load(batch_id):
+            return
+        judged = log_lines.judge_lines(log_lines.with_kind(batch, prefix)).persist()
+        good = log_lines.good_lines(judged)
+        tables = {kind.table: log_lines.typed_records(good, kind) for kind in KINDS}
         tables["headers"] = judged.where(F.col("line_no") <= 0).select("file_name")
-        return [
-            start(
-                rows.writeStream.format("parquet").options(path=self._path(name), compression=CODEC),
-                f"{self.folder}/_checkpoints/{name}",
-                every,
-            )
-            for name, rows in tables.items()
-        ]
-
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table))
-
-    def summary(self) -> DataFrame:
-        """Every log seen so far, with what has been loaded and what has been set aside."""
-        loaded = [
-            self.read(kind.table).select(F.col("source_file").alias("file_name"), "utc_now")
-            for kind in KINDS
-        ]
-        per_log = (
-            stack([*loaded, self.read("quarantine"), self.read("headers")])
-            .groupBy("file_name")
-            .agg(
-                F.count("utc_now").alias("loaded_rows"),
-                F.count("reason").alias("quarantined_lines"),
-                F.min("utc_now").alias("first_utc"),
-                F.max("utc_now").alias("last_utc"),
-            )
+        load = lake.begin_load(batch_id)
+        try:
+            load.write("quarantine", log_lines.bad_lines(judged))
+            run_together(lake.spark, *(partial(load.write, *table) for table in tables.items()))
+        finally:
+            judged.unpersist()
+        load.publish()
+
+    if not lake.ledger().isEmpty():
+        raise ValueError(f"{lake.folder.path} is filled by conversion runs; use a lake of its own")
+    return start(lines, load_batch, f"{lake.folder.path}/_checkpoint", every)
+
+
+def loaded_logs(lake: Lake, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Every log that ``load_lines`` has seen, with what was loaded and what was set aside."""
+    loaded = [
+        lake.table(kind.table).select(F.col("source_file").alias("file_name"), "utc_now")
+        for kind in KINDS
+    ]
+    per_log = (
+        stack([*loaded, lake.table("quarantine"), lake.table("headers")])
+        .groupBy("file_name")
+        .agg(
+            F.count("utc_now").alias("loaded_rows"),
+            F.count("reason").alias("quarantined_lines"),
+            F.min("utc_now").alias("first_utc"),
+            F.max("utc_now").alias("last_utc"),
         )
-        return with_kind(per_log, self.prefix).select("file_name", "kind", *per_log.columns[1:])
+    )
+    return log_lines.with_kind(per_log, prefix).select("file_name", "kind", *per_log.columns[1:])
