@@ -22,7 +22,7 @@ def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [round(value, 6) for value in row if isinstance(value, float)]
     nulls = [value is None for value in row]
-    return nulls, exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in floats]
+    return nulls, exact, [(1, 0) if math.isnan(value) else (0, value) for value in floats]
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -43,7 +43,10 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     doubles = [pa.types.is_floating(field.type) for field in table.schema]
     typed = [
-        tuple(float(v) if is_double and v is not None else v for v, is_double in zip(row, doubles, strict=True))
+        tuple(
+            float(value) if is_double and value is not None else value
+            for value, is_double in zip(row, doubles, strict=True)
+        )
         for row in expected
     ]
     found = rows_of(table)

@@ -7,15 +7,17 @@ from tests.odd_market import write_odd_market
 from tickloom.operators.slices import SLICE_ROWS
 from tickloom.runtime import build_session
 
+# Tests run many short jobs, for which quick compilation matters more than fast code.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Tests run many short jobs, for which quick compilation matters more than fast code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             # Not UTC, and its clocks skip an hour on 2025-03-09: no result may depend on the zone.
             "spark.sql.session.timeZone": "America/New_York",

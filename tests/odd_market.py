@@ -1,4 +1,4 @@
-"""Small market tables full of hard cases. All of it, the corrupted text too, is made up for tests."""
+"""Small market tables full of hard cases. All is made up for the tests, the corrupted text too."""
 
 import math
 import random
@@ -19,7 +19,7 @@ PRICES = [None, 0.0, -1.5, 99.75, 100.0, 100.0, 100.25, 100.5, 101.0, 100.01]
 SIZES = [None, 0.0, 0.125, 1.0, 1.0, 2.0, 5.0, 7.5, 24.0, 49.0, 600.0, -2.0]
 SIDES = ["BUY", "BUY", "BUY", "SELL", "SELL", "UNKNOWN", "buy"]
 STEPS_MICROS = [0, 0, 1, 100_000, 100_001, 999_999, 10**6, 7 * 10**6, 20 * 10**6, 60 * 10**6]
-ODD_NUMBERS = ["null", "NaN", "∞", "1e999", " 7 ", "+.5", "5.", "1E+1", "1d", "0x1p3", "a=3", "\t2", "-", "e"]
+ODD_NUMBERS = "null|NaN|∞|1e999| 7 |+.5|5.|1E+1|1d|0x1p3|a=3|\t2|-|e".split("|")
 ODD_DUMPS = [
     None,
     "null",
@@ -60,7 +60,8 @@ def _dump(rng: random.Random) -> str | None:
     if rng.random() < 0.1:
         return rng.choice(ODD_DUMPS)
     prices, sizes = ["100", "100.25", "100.5", "103"], ["0", "0", "1", "4", "2.5"]
-    values = [rng.choice(ODD_NUMBERS if rng.random() < 0.05 else pool) for pool in (prices, sizes) * 2]
+    pools = (prices, sizes, prices, sizes)
+    values = [rng.choice(ODD_NUMBERS if rng.random() < 0.05 else pool) for pool in pools]
     return "Quote {{Bid={}, BidSize={}, Ask={}, AskSize={}, Id=1 }}".format(*values)
 
 
@@ -75,7 +76,7 @@ def _lake(rng: random.Random) -> dict[str, list[dict]]:
         # One instant of one session holds far more ticks than any other.
         times = _times(rng, start, 130) + [start] * (150 if number == 0 else 0)
         for seq, time in enumerate(times):
-            trade = {"price": rng.choice(PRICES), "size": rng.choice(SIZES), "side": rng.choice(SIDES)}
+            trade = dict(price=rng.choice(PRICES), size=rng.choice(SIZES), side=rng.choice(SIDES))
             if symbol == "NA":
                 trade |= {"price": None, "size": None}
             if symbol == " A:XAURA":
@@ -88,7 +89,8 @@ def _lake(rng: random.Random) -> dict[str, list[dict]]:
             tables["quotes"].append({**quote, "source_file": names["quotes"], "seq": seq})
         for seq, event in enumerate(["SETTINGS_UPDATED", "INIT"][: number % 3], start=1):
             logged = {"utc_now": start, "event": event, "details": rng.choice([None, 'a "b"'])}
-            tables["session_events"].append({**logged, "source_file": names["session_events"], "seq": seq})
+            place = {"source_file": names["session_events"], "seq": seq}
+            tables["session_events"].append(logged | place)
         for name in names.values():
             if number < 3 or rng.random() < 0.9:
                 converted_at = datetime(2025, 3, rng.choice([3, 4, 6, 7, 9]), 16, 2)
@@ -102,7 +104,8 @@ def _log_line(rng: random.Random, kind: str, time: datetime) -> str:
         return '"' + text.replace('"', '""') + '"' if "," in text or '"' in text else text
 
     if kind == "ticks_simple":
-        numbers = [rng.choice(["1", "2.5", "100.25", "NA", "", '"3"', *ODD_NUMBERS]) for _ in range(2)]
+        pool = ["1", "2.5", "100.25", "NA", "", '"3"', *ODD_NUMBERS]
+        numbers = [rng.choice(pool), rng.choice(pool)]
         rest = [field(rng.choice(SYMBOLS)), *numbers, rng.choice([*SIDES, "", '""'])]
     elif kind == "quotes":
         rest = [field(rng.choice(SYMBOLS)), field(_dump(rng))]
@@ -146,10 +149,11 @@ def _log_folder(rng: random.Random) -> dict[str, list[dict]]:
             lines = _DAMAGE[(number - 10) // 3](lines)
         idle_seconds = 86400 if number < 45 else rng.choice([-60, 5399, 5400, 20_000, 27_000])
         mtime = datetime(2025, 3, 9, 12) - timedelta(seconds=idle_seconds)
-        after = mtime if number < 45 else rng.choice([mtime] * 4 + [None, mtime + timedelta(hours=1)])
+        fates = [mtime] * 4 + [None, mtime + timedelta(hours=1)]
+        after = mtime if number < 45 else rng.choice(fates)
         length = len("".join(lines).encode())
         files.append({"file_name": name, "length": length, "mtime": mtime, "mtime_after": after})
-        all_lines += [{"file_name": name, "line_no": i, "line": line} for i, line in enumerate(lines)]
+        all_lines += [dict(file_name=name, line_no=i, line=line) for i, line in enumerate(lines)]
     return {"log_files": files, "log_lines": all_lines}
 
 

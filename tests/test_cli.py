@@ -19,13 +19,14 @@ def run(spark, tmp_path):
 
 def test_from_logs_to_reports(spark, run, tmp_path, capsys):
     write_log(tmp_path / "logs", "A", tick_log(3))
-    write_log(tmp_path / "logs", "A", f'{QUOTES.header}\n{LOG_TIME},A,"{dump(1, 3, 2, 1)}"\n', QUOTES)
+    quote_log = f'{QUOTES.header}\n{LOG_TIME},A,"{dump(1, 3, 2, 1)}"\n'
+    write_log(tmp_path / "logs", "A", quote_log, QUOTES)
     assert run("run @logs @lake @out --as-of 2025-03-09T12:00 --wide-spread 0.5") == 0
     (report,) = pq.read_table(tmp_path / "out/market_report/diagnostics.parquet").to_pylist()
     assert (report["dominance"], report["spread_state"]) == ("buyers", "wide")
     assert {path.name for path in (tmp_path / "out").iterdir()} == {
-        *("features", "market_report", "highlow_report.parquet"),
-        *("dataset.parquet", "dataset.csv", "dataset.json", "dataset.preview.csv"),
+        "features", "market_report", "highlow_report.parquet",
+        "dataset.parquet", "dataset.csv", "dataset.json", "dataset.preview.csv",
     }
 
     write_log(tmp_path / "logs", "empty", "")
@@ -42,8 +43,8 @@ def test_from_logs_to_reports(spark, run, tmp_path, capsys):
 @pytest.mark.parametrize(
     "command",
     [
-        *("ingest", "repair", "quarantine", "bars", "quote-pressure", "features", "dataset"),
-        *("report", "highlow", "analyse", "capture", "live bars", "live-ingest"),
+        "ingest", "repair", "quarantine", "bars", "quote-pressure", "features", "dataset",
+        "report", "highlow", "analyse", "capture", "live bars", "live-ingest",
     ],
 )
 def test_a_missing_input_exits_with_1(run, command, capsys):

@@ -1,4 +1,4 @@
-"""Estimates stay within their error bounds, also when the summaries are far smaller than the data."""
+"""Estimates stay within their error bounds, also on far more values than a summary holds."""
 
 import math
 
@@ -22,7 +22,7 @@ def varied_market(tmp_path_factory) -> str:
     times = np.datetime64(START, "us") + rng.integers(0, 3 * 86400, n).astype("timedelta64[s]")
     place = {"utc_now": times, "symbol": ["A"] * n, "source_file": ["a"] * n, "seq": np.arange(n)}
     prices = np.where(rng.random(n) < 0.03, 100, rng.normal(100, 9, n).round(3))
-    trades = {"price": prices, "size": rng.exponential(3, n), "side": rng.choice(["BUY", "SELL"], n)}
+    trades = dict(price=prices, size=rng.exponential(3, n), side=rng.choice(["BUY", "SELL"], n))
     dumps = [dump(100, 1, 100 + spread, 2) for spread in rng.exponential(1, n)]
     pq.write_table(pa.table(place | trades), folder / "ticks.parquet")
     pq.write_table(pa.table(place | {"quote_dump": dumps}), folder / "quotes.parquet")

@@ -61,7 +61,11 @@ def test_bars_do_not_depend_on_row_order(ticks):
 
 
 def test_a_missing_price_opens_a_bar_and_is_a_level_but_loses_ties(spark):
-    trades = [(at(0), "A", None, 2, "BUY"), (at(1), "A", 7, 2, "SELL"), (at(0), "B", None, None, "BUY")]
+    trades = [
+        (at(0), "A", None, 2, "BUY"),
+        (at(1), "A", 7, 2, "SELL"),
+        (at(0), "B", None, None, "BUY"),
+    ]
     nothing = [None] * 4
     assert_rows(
         bars.features_1m(rows.ticks(spark, trades)),
@@ -145,7 +149,8 @@ def test_a_symbol_filter_matches_exactly(ticks, symbol, kept):
 
 @pytest.mark.parametrize("min_size, kept", [(0, [1, 2, 3, 4, 5]), (2, [3, 4, 5])])
 def test_only_sizes_strictly_below_a_positive_minimum_are_dropped(spark, min_size, kept):
-    trades = rows.ticks(spark, [(at(0), "A", 1, s, "BUY") for s in (-1, 1.9, 2, None, float("nan"))])
+    sizes = (-1, 1.9, 2, None, float("nan"))
+    trades = rows.ticks(spark, [(at(0), "A", 1, size, "BUY") for size in sizes])
     assert sorted(row.seq for row in filter_min_size(trades, min_size).collect()) == kept
 
 

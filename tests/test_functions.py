@@ -15,6 +15,7 @@ from tickloom.functions import clock, numbers, text
 from tickloom.operators.feed import encode_quotes
 
 few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
+finite_doubles = st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False)
 
 
 def evaluate(spark, data_type: str, values, expression) -> list:
@@ -52,7 +53,7 @@ def test_logged_times_are_cut_not_rounded_and_must_exist(spark):
 
 
 @few_large_examples
-@given(st.lists(st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False), min_size=100))
+@given(st.lists(finite_doubles, min_size=100))
 def test_numbers_are_written_without_exponent_and_read_back_exactly(spark, values):
     written = evaluate(spark, "double", values, numbers.plain_decimal)
     assert not any("e" in number.lower() or number.endswith(".0") for number in written)
@@ -85,7 +86,8 @@ def test_csv_records_read_back_as_written(spark, records):
 def test_names_are_made_fit_for_files(spark):
     cases = {"/NQ:XCME": "_NQ_XCME", 'a\\b"<>|*?\x1f': "a_b_______", " Ø, x": " Ø, x"}
     cases |= dict.fromkeys([None, "", " \t\N{NO-BREAK SPACE}"], "blank")
-    assert evaluate(spark, "string", cases, lambda x: text.path_safe(x, "blank")) == [*cases.values()]
+    names = evaluate(spark, "string", cases, lambda name: text.path_safe(name, "blank"))
+    assert names == list(cases.values())
 
 
 def test_a_map_of_properties_is_dumped_like_a_struct(spark):

@@ -106,7 +106,7 @@ def test_early_quotes_wait_for_their_bar_and_late_ones_weigh_the_same(spark, tmp
 
 
 def test_a_late_tick_fuses_two_spans(spark, tmp_path):
-    apart = rows.ticks(spark, [trade(at(minutes=m), 1) for m in (0, 10)] + [trade(at(900.000001), 1)])
+    apart = rows.ticks(spark, [trade(at(seconds), 1) for seconds in (0, 600, 900.000001)])
     between = rows.ticks(spark, [trade(at(minutes=5), -4)])
     assert_rows(
         fed(incremental.ActivitySpans(spark, tmp_path), [apart], [between]),
@@ -127,8 +127,9 @@ def test_an_alert_is_raised_cleared_on_a_later_day_and_withdrawn(spark, tmp_path
 
 def test_a_late_record_does_not_replace_a_newer_one_on_the_board(spark, tmp_path):
     def load(seconds, price):
-        ticks = rows.ticks(spark, [trade(at(seconds), 2, price=price), trade(at(99), 1, price=None)])
-        return ticks, rows.quotes(spark, [(at(seconds), "A", dump(price, 1, 9, 1)), (at(0), "B", "null")])
+        traded = [trade(at(seconds), 2, price=price), trade(at(99), 1, price=None)]
+        quoted = [(at(seconds), "A", dump(price, 1, 9, 1)), (at(0), "B", "null")]
+        return rows.ticks(spark, traded), rows.quotes(spark, quoted)
 
     assert_rows(
         fed(incremental.SymbolBoard(spark, tmp_path), load(5, 7), load(1, 3)),
@@ -143,6 +144,8 @@ def test_every_tick_lies_in_five_windows(spark, tmp_path):
 
 
 def test_feed_bars_order_equal_times_by_price_with_null_first(spark, tmp_path):
-    loads = [[rows.ticks(spark, [trade(at(0), 1, price=p) for p in ps])] for ps in ([5, 9], [None, 7])]
-    bars = fed(incremental.FeedBars(spark, tmp_path), *loads)
+    def load(*prices):
+        return [rows.ticks(spark, [trade(at(0), 1, price=price) for price in prices])]
+
+    bars = fed(incremental.FeedBars(spark, tmp_path), load(5, 9), load(None, 7))
     assert_rows(bars, [("A", at(0), None, 9, 5, 9, 4, 4, 0, 4, 4)])

@@ -69,7 +69,8 @@ def test_models_can_be_fitted_to_a_single_unvarying_example(spark, tmp_path):
     next_minute.fit_direction(direction, f"{tmp_path}/direction")
     next_minute.fit_volume(volume, f"{tmp_path}/volume")
     assert next_minute.score_direction(direction, f"{tmp_path}/direction").first().probability == 1
-    assert next_minute.score_volume(volume, f"{tmp_path}/volume").first().forecast == pytest.approx(3)
+    forecast = next_minute.score_volume(volume, f"{tmp_path}/volume").first().forecast
+    assert forecast == pytest.approx(3)
 
 
 @pytest.mark.parametrize("examples", [next_minute.direction_examples, next_minute.volume_examples])
@@ -127,7 +128,8 @@ def test_hidden_regimes_are_recovered_from_a_known_chain(spark, tmp_path):
             history.append((symbol, time, 100, rng.normal(30 * state, 20), imbalance))
             truth[symbol, time] = markov.REGIMES[state + 1]
     measures = "contracts_total double, delta_contracts double, imbalance_avg double"
-    sequences = markov.day_sequences(frame(spark, f"symbol string, minute timestamp_ntz, {measures}", history))
+    dataset = frame(spark, f"symbol string, minute timestamp_ntz, {measures}", history)
+    sequences = markov.day_sequences(dataset)
 
     markov.fit_regimes(sequences.where("symbol != 'D'"), f"{tmp_path}/model")
     model = json.loads((tmp_path / "model").read_text())

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from tickloom.operators.slices import SLICE_ROWS, TAPE_SLICE, tape_slices
 from tickloom.queries import inputs
 from tickloom.queries import tape as tape_queries
 from tickloom.queries.learning import SYMBOL_CORRELATIONS_SQL
+from tickloom.schemas import TAPE_ORDER
 
 
 def test_one_busy_instant_is_cut_into_small_consecutive_slices(spark, tiny_slices):
@@ -37,7 +39,7 @@ def test_ordinary_minutes_are_left_whole(spark, market):
 
 def delta_bars_by_loop(ticks, lead: float) -> list[tuple]:
     by_symbol = defaultdict(list)
-    for tick in sorted(ticks.toArrow().to_pylist(), key=lambda t: (t["utc_now"], t["source_file"], t["seq"])):
+    for tick in sorted(ticks.toArrow().to_pylist(), key=itemgetter(*TAPE_ORDER)):
         by_symbol[tick["symbol"]].append(tick)
     result = []
     for symbol, history in by_symbol.items():
@@ -102,7 +104,7 @@ def test_points_are_matched_with_exactly_the_ranges_that_hold_them(spark, tiny_s
     matches = points_in_ranges(
         frame(spark, "g string, id int, x int", points),
         frame(spark, "g string, id int, low int, high int", ranges),
-        *(["g"], "x", "low", "high"),
+        ["g"], "x", "low", "high",
     )
     expected = [
         (point, span)

@@ -52,7 +52,8 @@ def test_filtering_parsed_quotes_does_not_parse_them_again(spark, market, plan):
 
 @pytest.mark.parametrize("operator", [tape.cvd_candles, tape.volume_bars, tape.aggressor_runs])
 def test_no_window_orders_a_whole_symbols_ticks(spark, market, plan, operator):
-    windows = re.findall(r"windowspecdefinition\((.*?)specified", plan(operator(inputs.ticks(spark, market))))
+    text = plan(operator(inputs.ticks(spark, market)))
+    windows = re.findall(r"windowspecdefinition\((.*?)specified", text)
     over_ticks = [window for window in windows if "seq#" in window]
     assert over_ticks
     assert all("minute#" in window for window in over_ticks)
@@ -66,7 +67,7 @@ def test_trades_meet_quotes_without_a_join(spark, market, plan):
 def test_top_lists_are_cut_before_the_shuffle(spark, market, plan):
     stored = runtime.materialize(bars.minute_bars(inputs.ticks(spark, market)))
     assert steps(plan(leaderboards.top_volume(stored)), "TakeOrderedAndProject") == 1
-    assert re.search(r"row_number\(\), 10, Partial", plan(leaderboards.leaderboards_by_symbol(stored)))
+    assert "row_number(), 10, Partial" in plan(leaderboards.leaderboards_by_symbol(stored))
 
 
 def test_only_small_tables_are_marked_for_broadcast(spark, plan, monkeypatch):
@@ -75,3 +76,21 @@ def test_only_small_tables_are_marked_for_broadcast(spark, plan, monkeypatch):
     for count, broadcasts in ((10, 1), (11, 0)):
         side = runtime.broadcast_if_small(hard_to_size.where(F.col("id") < count))
         assert steps(plan(large.join(side, "id")), "BroadcastExchange") == broadcasts
+
+
+def test_a_busy_minute_is_split_when_its_extremes_are_joined_back(spark, plan):
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    burst = session.range(20_000).selectExpr(
+        "TIMESTAMP_NTZ '2025-03-03 14:30:00' AS utc_now",
+        "'A' AS symbol", "id / 4 AS price", "1D AS size", "'BUY' AS side",
+        "'a.csv' AS source_file", "id AS seq",
+    )
+    joined = bars.ticks_with_extremes(runtime.materialize(burst))
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan(joined)

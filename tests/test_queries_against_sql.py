@@ -1,8 +1,12 @@
 """Every query that SQL can state gives the same columns, types and rows as its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from tests.compare import assert_same, run_sql
+from tickloom.operators.slices import SLICE_ROWS
 from tickloom.queries import (
     capture,
     feature_steps,
@@ -170,11 +174,29 @@ def test_no_query_goes_unchecked():
     assert set(find_queries()) == {query.__name__ for query in JOBS | STEPS} | WITHOUT_SQL
 
 
-@pytest.mark.parametrize("query", JOBS)
-def test_on_realistic_tables(spark, market, query):
-    assert_same(query(spark, market), run_sql(JOBS[query], market))
+@pytest.fixture(scope="module")
+def results(request, spark, market, odd_market):
+    """The selected cases, started side by side because each leaves most cores idle.
+
+    On the odd tables even small groups are cut into slices.
+    """
+    slicing_session = spark.newSession()
+    slicing_session.conf.set(SLICE_ROWS, 4)
+    arguments = {"market": (spark, market), "odd_market": (slicing_session, odd_market)}
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [item.callspec.params for item in selected]
+
+    def run(query, tables):
+        return query(*arguments[tables]).toArrow()
 
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query", JOBS | STEPS)
-def test_on_odd_tables_cut_into_tiny_slices(spark, odd_market, tiny_slices, query):
-    assert_same(query(spark, odd_market), run_sql((JOBS | STEPS)[query], odd_market))
+
+@pytest.mark.parametrize(
+    "query, tables", [*product(JOBS, ["market", "odd_market"]), *product(STEPS, ["odd_market"])]
+)
+def test_query_matches_its_sql(request, results, query, tables):
+    expected = run_sql((JOBS | STEPS)[query], request.getfixturevalue(tables))
+    assert_same(results[query, tables].result(), expected)

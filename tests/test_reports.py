@@ -140,11 +140,10 @@ def test_summary_covers_whichever_measures_exist_by_statistic_then_measure(spark
 
 def test_top_lists_break_ties_by_symbol_and_minute_and_put_nulls_last(spark):
     bars = features(spark, {s: series("delta_contracts", [None, 5, 5]) for s in ("b", "B")})
+    order = [("B", 1), ("B", 2), ("b", 1), ("b", 2), ("B", 0)]
+    expected = [(rank, symbol, at(minutes=m)) for rank, (symbol, m) in enumerate(order, start=1)]
     for top in (leaderboards.top_positive_delta, leaderboards.top_negative_delta):
-        assert_rows(
-            top(bars.repartition(5)).select("rank", "symbol", "minute"),
-            [(1, "B", at(60)), (2, "B", at(120)), (3, "b", at(60)), (4, "b", at(120)), (5, "B", at(0))],
-        )
+        assert_rows(top(bars.repartition(5)).select("rank", "symbol", "minute"), expected)
 
 
 def test_charts_fill_the_canvas_and_place_flat_lines_and_lone_points(spark):

@@ -86,7 +86,7 @@ def test_period_changes_show_only_once_committed(spark, tmp_path):
     assert stored_values(spark, tmp_path) == [1, 2, 3]
 
     for value in (4, 5):
-        tables.replace("t", dated(spark, first=value), "t", clear=["undated"])
+        tables.replace("t", dated(spark, first=value), "t", periods=["undated"])
         tables.commit()
         assert stored_values(spark, tmp_path) == [2, value]
 
@@ -137,7 +137,8 @@ def test_all_dataset_exports_hold_the_same_rows_in_order(spark, odd_market, tmp_
     expected = [{name: exported(value) for name, value in row.items()} for row in in_order]
     assert len(parts(tmp_path / "out.csv")) > 1
     assert pq.read_table(tmp_path / "out.parquet").to_pylist() == in_order
-    assert [json.loads(line) for line in "".join(parts(tmp_path / "out.json")).splitlines()] == expected
+    json_lines = "".join(parts(tmp_path / "out.json")).splitlines()
+    assert [json.loads(line) for line in json_lines] == expected
     assert from_csv("out.csv") == expected
     assert from_csv("out.preview.csv") == expected[:500]
 

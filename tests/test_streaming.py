@@ -72,7 +72,8 @@ def test_a_running_logger_follows_new_settings_and_its_logs_can_be_ingested(spar
         deliver(tmp_path, table, frame(spark, TABLE_SCHEMAS[table], rows).toArrow())
 
     def change_settings(change_id: int, seconds: float) -> None:
-        hand("logger_settings", (change_id, 1, at(seconds), "INIT", None, "/A:X", True, True, None, 0))
+        change = (change_id, 1, at(seconds), "INIT", None, "/A:X", True, True, None, 0)
+        hand("logger_settings", change)
 
     change_settings(1, 0.5)
     hand("trade_feed", (1, at(2), None, 7, 1, "Buy"), (1, at(1.000001), ' a,"b"\n', inf, 2, "Sell"))

@@ -15,9 +15,8 @@ SCORES = ("activity_z", "flow_z", "levels_z")
 def state_scores(bars: DataFrame) -> DataFrame:
     """How busy, how one-sided and how wide each bar is by its own symbol's standards."""
     measures = F.log("trades_count"), flow_share(), F.col("tpo_levels")
-    return bars.select(*MINUTE_KEY, *(m.alias(name) for name, m in zip(SCORES, measures))).withColumns(
-        {name: F.zeroifnull(symbol_z_score(name)) for name in SCORES}
-    )
+    scores = (F.zeroifnull(symbol_z_score(name)).alias(name) for name in SCORES)
+    return bars.withColumns(dict(zip(SCORES, measures))).select(*MINUTE_KEY, *scores)
 
 
 def fit_states(scores: DataFrame, model_path: str, k: int = 4, seed: int = 1) -> None:

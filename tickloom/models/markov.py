@@ -1,8 +1,8 @@
 """Lasting buying, selling and quiet regimes, learned with a hidden Markov model (Rabiner, 1989).
 
-Each minute shows its delta share and its book imbalance, drawn from a normal distribution that depends
-on the regime. A minute without quotes simply shows less. The model is kept symmetric, selling being
-the mirror image of buying, so the three states cannot drift away from their names.
+Each minute shows its delta share and its book imbalance, drawn from a normal distribution that
+depends on the regime. A minute without quotes simply shows less. The model is kept symmetric,
+selling being the mirror image of buying, so the three states cannot drift away from their names.
 
 One sequence is one symbol's day, at most 1,440 minutes. Every pass of expectation-maximisation is a
 Spark job over the sequences that returns a few dozen sums.
@@ -52,7 +52,7 @@ _FIRST_GUESS = RegimeModel(
 def day_sequences(dataset: DataFrame) -> DataFrame:
     """One row per symbol and day, with its bars in order."""
     bar = F.struct(
-        *("minute", "contracts_total", "delta_contracts"),
+        "minute", "contracts_total", "delta_contracts",
         finite(flow_share()).alias("flow"),
         finite("imbalance_avg").alias("imbalance"),
     )
@@ -61,7 +61,7 @@ def day_sequences(dataset: DataFrame) -> DataFrame:
 
 
 def _padded(observed: list[pd.Series]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sequences of similar length as one block: their row numbers, values and which minutes exist."""
+    """Blocks of sequences of similar length: row numbers, values and which minutes exist."""
     lengths = observed[0].map(len).to_numpy()
     by_length = np.argsort(lengths)
     for start in range(0, len(lengths), _SEQUENCES_AT_ONCE):
@@ -119,8 +119,8 @@ def _sum_over_sequences(sequences: DataFrame, model: RegimeModel) -> np.ndarray:
                 yield pd.DataFrame({"value": _expected_sums(model, seen, exists)}).reset_index()
 
     observed = sequences.select(*(f"bars.{name}" for name in OBSERVED))
-    sums = observed.mapInPandas(block_sums, "index bigint, value double").groupBy("index").sum("value")
-    return np.array([value for _, value in sorted(sums.collect())])
+    sums = observed.mapInPandas(block_sums, "index bigint, value double")
+    return np.array([value for _, value in sorted(sums.groupBy("index").sum("value").collect())])
 
 
 def fit_regimes(
@@ -155,7 +155,7 @@ def _likeliest_paths(model: RegimeModel, seen: np.ndarray, exists: np.ndarray) -
 
 
 def label_minutes(sequences: DataFrame, model_path: str) -> DataFrame:
-    """Every bar with its ``regime`` on the likeliest path through its day under the stored model."""
+    """Every bar with its ``regime`` on the stored model's likeliest path through its day."""
     stored = load_parameters(sequences.sparkSession, model_path)
     model = RegimeModel(**{name: np.array(values) for name, values in stored.items()})
 

@@ -52,10 +52,11 @@ def unusual_minutes(bars: DataFrame, threshold: float = 16, min_bars: int = 30)
     squares = (1 - yz * yz) * x * x + (1 - xz * xz) * y * y + (1 - xy * xy) * z * z
     products = (xz * yz - xy) * x * y + (xy * yz - xz) * x * z + (xy * xz - yz) * y * z
     scorable = (F.col("bars") >= min_bars) & (determinant >= _SINGULAR)
+    score = F.when(scorable, (squares + 2 * products) / determinant)
     return (
         bars.withColumns({axis: symbol_z_score(measure) for axis, measure in measures.items()})
         .withColumns({pair: F.covar_samp(*pair).over(symbol) for pair in ("xy", "xz", "yz")})
         .withColumn("bars", F.count("*").over(symbol))
-        .select(*MINUTE_KEY, F.when(scorable, (squares + 2 * products) / determinant).alias("score"))
+        .select(*MINUTE_KEY, score.alias("score"))
         .withColumn("unusual", (F.col("score") > threshold).eqNullSafe(True))
     )

@@ -1,11 +1,11 @@
 """Predicting the next minute: whether buyers will lead, and how much will trade.
 
-One linear model is shared by all symbols, on features that mean the same for each, so it also serves
-symbols that it has never seen. A bar's features look only at that bar and earlier ones. A fitted
-model is stored as a small table of weights, and scoring is a plain column expression.
+One linear model is shared by all symbols, on features that mean the same for each, so it also
+serves symbols that it has never seen. A bar's features look only at that bar and earlier ones. A
+fitted model is stored as a small table of weights, and scoring is a plain column expression.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.ml import Estimator
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval, utc_literal
+from tickloom.functions.columns import named
 from tickloom.functions.numbers import finite
 from tickloom.models.moments import flow_share
 from tickloom.models.store import load_parameters, save_parameters
@@ -27,27 +28,26 @@ INTERCEPT = "intercept"
 _RIDGE = 1e-4
 
 
-def _with_trailing_means(measures: Mapping[str, Column], spans: tuple[int, ...]) -> dict[str, Column]:
+def _examples(
+    bars: DataFrame, measures: Mapping[str, Column], spans: Sequence[int], **targets: Column
+) -> DataFrame:
+    """The bars that have another exactly a minute later, with that one's ``targets``.
+
+    ``features`` holds each measure, and its mean over each span of bars that ends here.
+    """
     history = Window.partitionBy("symbol").orderBy("minute")
-    means = {
-        f"{name}_{span}": F.avg(measure).over(history.rowsBetween(1 - span, 0))
-        for name, measure in measures.items()
+    features = {name: F.col(name) for name in measures} | {
+        f"{name}_{span}": F.avg(name).over(history.rowsBetween(1 - span, 0))
+        for name in measures
         for span in spans
     }
-    return {**measures, **means}
-
-
-def _examples(bars: DataFrame, measures: Mapping[str, Column], spans: tuple[int, ...], **targets: Column):
-    """The bars that have one exactly a minute later, with their ``features`` and that bar's targets."""
-    history = Window.partitionBy("symbol").orderBy("minute")
     ahead = {name: F.lead(value).over(history) for name, value in targets.items()}
-    features = _with_trailing_means({name: F.col(name) for name in measures}, spans)
-    packed = F.struct(*(F.zeroifnull(finite(value)).alias(n) for n, value in features.items()))
+    packed = F.struct(*(F.zeroifnull(finite(name)).alias(name) for name in features))
     return (
         bars.withColumns(dict(measures))
-        .withColumns({"features": packed, "next_minute": F.lead("minute").over(history), **ahead})
+        .withColumns({**features, **ahead, "next_minute": F.lead("minute").over(history)})
         .where(F.col("next_minute") == F.col("minute") + interval(minutes=1))
-        .select(*MINUTE_KEY, "contracts_total", "next_minute", "features", *targets)
+        .select(*MINUTE_KEY, "contracts_total", "next_minute", packed.alias("features"), *targets)
     )
 
 
@@ -62,7 +62,7 @@ def _fit(examples: DataFrame, label: Column, estimator: Estimator) -> dict[str,
         return None
     names = examples.schema["features"].dataType.names
     vector = array_to_vector(F.array(*(F.col("features")[name] for name in names)))
-    model = estimator.fit(examples.select(vector.alias("features"), label.cast("double").alias("label")))
+    model = estimator.fit(examples.select(*named(features=vector, label=label.cast("double"))))
     return {INTERCEPT: model.intercept, **dict(zip(names, model.coefficients.toArray().tolist()))}
 
 
@@ -73,11 +73,12 @@ def _linear_score(spark: SparkSession, model_path: str) -> Column:
 
 
 def direction_examples(dataset: DataFrame) -> DataFrame:
-    """Examples from bars with quote pressure; ``next_positive`` is whether the next delta is above 0."""
+    """Examples from the dataset; ``next_positive`` is whether the next delta is above 0."""
+    sided = F.col("contracts_buy") + F.col("contracts_sell")
     measures = {
         "flow": flow_share(),
         "imbalance": F.col("imbalance_avg"),
-        "known_sides": F.try_divide(F.col("contracts_buy") + F.col("contracts_sell"), "contracts_total"),
+        "known_sides": F.try_divide(sided, "contracts_total"),
         "move": F.signum(F.col("close_price") - F.col("open_price")),
     }
     return _examples(dataset, measures, (3, 10), next_positive=F.col("delta_contracts") > 0)
@@ -108,16 +109,17 @@ def volume_examples(bars: DataFrame) -> DataFrame:
 def fit_volume(examples: DataFrame, model_path: str) -> None:
     """Fit and store a regression on log volume. Without examples it repeats the current volume.
 
-    A mean of logarithms lies near the median, which is what keeps the absolute error low when volume
-    has a long tail.
+    A mean of logarithms lies near the median, which is what keeps the absolute error low when
+    volume has a long tail.
     """
     estimator = LinearRegression(regParam=_RIDGE, solver="normal")
     weights = _fit(examples, _log_volume("next_contracts"), estimator)
-    save_parameters(examples.sparkSession, model_path, weights or {INTERCEPT: 0.0, "log_volume": 1.0})
+    unchanged = {INTERCEPT: 0.0, "log_volume": 1.0}
+    save_parameters(examples.sparkSession, model_path, weights or unchanged)
 
 
 def score_volume(examples: DataFrame, model_path: str) -> DataFrame:
     """The stored model's ``forecast`` of the next minute's volume."""
     estimate = finite(F.expm1(_linear_score(examples.sparkSession, model_path)))
-    forecast = F.greatest(F.coalesce(estimate, "contracts_total"), F.lit(0.0))
-    return examples.select(*MINUTE_KEY, "contracts_total", "next_contracts", forecast.alias("forecast"))
+    forecast = F.greatest(F.coalesce(estimate, "contracts_total"), F.lit(0.0)).alias("forecast")
+    return examples.select(*MINUTE_KEY, "contracts_total", "next_contracts", forecast)

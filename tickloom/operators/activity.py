@@ -46,7 +46,7 @@ def feed_bars(merged: DataFrame) -> DataFrame:
     return merged.select(
         *MINUTE_KEY,
         F.col("first.price").alias("open_price"),
-        *("high_price", "low_price"),
+        "high_price", "low_price",
         F.col("last.price").alias("close_price"),
         *_BAR_SUMS,
         (F.col("contracts_buy") - F.col("contracts_sell")).alias("delta_contracts"),
@@ -62,7 +62,7 @@ def board_updates(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def merge_board(updates: DataFrame) -> DataFrame:
-    """Keep the latest trade and quote by their own time, so that a late one replaces nothing newer."""
+    """Keep the latest trade and quote by their own time, not by when they arrived."""
     return updates.groupBy("symbol").agg(
         *(F.max(name).alias(name) for name in ("trade", "quote")),
         *(total(name).alias(name) for name in ("trades_count", "cvd_contracts")),
@@ -76,7 +76,7 @@ def symbol_board(merged: DataFrame) -> DataFrame:
         F.col("trade.price").alias("last_price"),
         F.col("quote.utc_now").alias("quote_at"),
         *(f"quote.{name}" for name in BOOK),
-        *("trades_count", "cvd_contracts"),
+        "trades_count", "cvd_contracts",
     )
 
 

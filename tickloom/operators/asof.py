@@ -26,8 +26,8 @@ def asof_join(
     """Look up the symbol's last state at each of several distances after a record's time.
 
     Every entry of ``seconds_ahead`` adds a struct column with the state's ``values`` and its
-    ``age_micros``, or null if no state is recent enough. Both sides are merged into one timeline and
-    states are carried forward on it, so no record is ever paired with more than one state.
+    ``age_micros``, or null if no state is recent enough. Both sides are merged into one timeline
+    and states are carried forward on it, so no record is ever paired with more than one state.
 
     ``state_keys`` may name a cheaper table with the same times, such as the quotes before parsing.
     It is only used to find busy minutes.

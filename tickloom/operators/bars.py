@@ -1,11 +1,11 @@
 """Order-flow bars.
 
 Ticks are reduced once, to *price levels*: one row per symbol, minute and price. Every measure of a
-bar can be read off its levels, and levels can be merged, so wider bars and incremental updates never
-return to the ticks. Both steps aggregate before they shuffle, and neither needs a join.
+bar can be read off its levels, and levels can be merged, so wider bars and incremental updates
+never return to the ticks. Both steps aggregate before they shuffle, and neither needs a join.
 
-Windows over one symbol's bars, here and in other modules, are bounded by the calendar rather than by
-trading activity: a symbol has at most 1,440 bars a day however many ticks it has.
+Windows over one symbol's bars, here and in other modules, are bounded by the calendar rather than
+by trading activity: a symbol has at most 1,440 bars a day however many ticks it has.
 """
 
 import math
@@ -18,7 +18,7 @@ from tickloom.functions.clock import bucket_of
 from tickloom.functions.columns import named
 from tickloom.functions.numbers import total
 from tickloom.functions.trades import tape_position
-from tickloom.operators.frames import so_far
+from tickloom.operators.frames import join_back, so_far
 from tickloom.operators.ticks import filter_symbol, minute_bucket, split_side_volume
 from tickloom.schemas import MINUTE_KEY
 
@@ -147,7 +147,7 @@ def minute_flow(ticks: DataFrame) -> DataFrame:
 
 
 def cumulative_delta(bars: DataFrame, key: Sequence[str] = MINUTE_KEY) -> DataFrame:
-    """Add ``cvd_contracts``, the running sum of delta along the key's last column. It never resets."""
+    """Add ``cvd_contracts``, the sum of all delta so far along the key's last column."""
     *series, time = key
     return bars.withColumn("cvd_contracts", F.sum("delta_contracts").over(so_far(series, [time])))
 
@@ -192,18 +192,10 @@ def minute_ranges(ticks: DataFrame) -> DataFrame:
 
 
 def ticks_with_extremes(ticks: DataFrame) -> DataFrame:
-    """Every trade with its minute's high and low, and whether it traded there.
-
-    This is a join rather than a window because Spark can split a busy minute in a join.
-    """
+    """Every trade with its minute's high and low, and whether it traded there."""
     price = F.col("price")
-    return (
-        minute_bucket(ticks)
-        .join(minute_ranges(ticks), list(MINUTE_KEY))
-        .select(
-            *("source_file", "seq", *MINUTE_KEY, "price", "size", "side"),
-            *("high_price", "low_price"),
-            (price.isNotNull() & (price == F.col("high_price"))).alias("at_high"),
-            (price.isNotNull() & (price == F.col("low_price"))).alias("at_low"),
-        )
+    return join_back(minute_bucket(ticks), minute_ranges(ticks), MINUTE_KEY).select(
+        "source_file", "seq", *MINUTE_KEY, "price", "size", "side", "high_price", "low_price",
+        (price.isNotNull() & (price == F.col("high_price"))).alias("at_high"),
+        (price.isNotNull() & (price == F.col("low_price"))).alias("at_low"),
     )

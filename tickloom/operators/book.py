@@ -31,7 +31,7 @@ def trades_with_quotes(
         ticks, two_sided_quotes(quotes), list(BOOK), max_age_seconds, {"quote": 0}, quotes
     )
     return joined.select(
-        *("source_file", "seq", *TICKS.columns),
+        "source_file", "seq", *TICKS.columns,
         *(F.col("quote")[name].alias(name) for name in BOOK),
         F.col("quote.age_micros").alias("quote_age_micros"),
     )

@@ -60,7 +60,7 @@ class IngestPolicy:
 
 
 def session_catalog(listing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """The listed files that are session logs, with the kind, symbol key and session in their name."""
+    """The listed files that are session logs, with their kind, symbol key and session."""
     return listing.where(F.col("file_name").rlike(log_name_pattern(prefix))).select(
         "file_name", *named(**log_name_parts("file_name", prefix)), "length", "mtime"
     )
@@ -72,7 +72,7 @@ def idle_files(catalog: DataFrame, policy: IngestPolicy) -> DataFrame:
 
 def with_in_lake(catalog: DataFrame, lake_files: DataFrame) -> DataFrame:
     """Add ``in_lake``: whether the log has a converted copy."""
-    converted = lake_files.select(F.col("source_file").alias("file_name"), F.lit(True).alias("in_lake"))
+    converted = lake_files.select(*named(file_name=F.col("source_file"), in_lake=F.lit(True)))
     return catalog.join(converted, "file_name", "left").fillna(False, subset=["in_lake"])
 
 
@@ -81,7 +81,9 @@ def pending_files(catalog: DataFrame, lake_files: DataFrame) -> DataFrame:
     return catalog.join(lake_files, F.col("file_name") == F.col("source_file"), "left_anti")
 
 
-def conversion_backlog(catalog: DataFrame, lake_files: DataFrame, policy: IngestPolicy) -> DataFrame:
+def conversion_backlog(
+    catalog: DataFrame, lake_files: DataFrame, policy: IngestPolicy
+) -> DataFrame:
     """The catalog with ``idle`` and ``pending``: idle and not converted yet."""
     flags = {"idle": policy.is_idle, "pending": policy.is_idle & ~F.col("in_lake")}
     return with_in_lake(catalog, lake_files).withColumns(flags).drop("in_lake")
@@ -103,7 +105,7 @@ def parquet_row_counts(*tables: DataFrame) -> DataFrame:
 def reconcile_counts(
     lake_files: DataFrame, csv_counts: DataFrame, parquet_counts: DataFrame
 ) -> DataFrame:
-    """Each converted log's rows in the lake against its lines: ``ok``, ``mismatch`` or ``no_log``."""
+    """Each converted log's rows against its lines: ``ok``, ``mismatch`` or ``no_log``."""
     csv_rows, lake_rows = F.col("csv_rows"), F.zeroifnull("lake_rows")
     verdict = F.when(csv_rows.isNull(), "no_log").when(csv_rows == lake_rows, "ok")
     return (
@@ -119,14 +121,14 @@ def reconcile_counts(
 
 
 def ingest_status(audit: DataFrame, policy: IngestPolicy) -> DataFrame:
-    """Add each log's ``status``, and blank the row count of those that the run had no cause to read."""
+    """Add each log's ``status``, and blank the row count of those that need no reading."""
     read = ~F.col("status").isin("active", "already_converted")
     judged = audit.withColumn("status", policy.status)
     return judged.withColumn("csv_rows", F.when(read, F.col("csv_rows")))
 
 
 def ingest_summary(ledger: DataFrame) -> DataFrame:
-    """A run's totals. Only a log that may be archived counts as converted, only an error as failed."""
+    """A run's totals. Only an archivable log counts as converted, and only an error as failed."""
     status = F.col("status")
     converted, failed = F.count_if(status == "archivable"), F.count_if(status == "error")
     verified = status.isin(*VERIFIED)

@@ -7,12 +7,13 @@ chains, and no pass gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.frames import join_back
 from tickloom.runtime import materialize
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.least(F.min("parent"), F.col("node")).alias("least"))
-    return edges.join(least, "node")
+    return join_back(edges, least, ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Rows of ``node`` and ``root``, the least node of its component, for every node but the roots."""
+    """Every ``node`` but the least of each component, with that least one as its ``root``."""
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )

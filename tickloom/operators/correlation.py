@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import epoch_minutes, floor_div
 from tickloom.operators.components import connected_components
-from tickloom.operators.frames import side_by_side
+from tickloom.operators.frames import join_back, side_by_side
 from tickloom.runtime import materialize, spread
 
 TILE_SYMBOLS = 128
@@ -49,7 +49,7 @@ def _minute_changes(bars: DataFrame) -> DataFrame:
 
 
 def _pair_moments(values: np.ndarray, seen: np.ndarray, shared: np.ndarray) -> list[np.ndarray]:
-    """The ``_MOMENTS`` of every two rows of a symbol-by-minute matrix, over the minutes they share."""
+    """The ``_MOMENTS`` of every two rows of a symbol-by-minute matrix, over shared minutes."""
     centre = np.nanmedian(values, axis=1, keepdims=True)
     centred = np.nan_to_num(values - centre)
     sums = centred @ seen.T
@@ -57,7 +57,7 @@ def _pair_moments(values: np.ndarray, seen: np.ndarray, shared: np.ndarray) -> l
     squares = np.maximum((centred * centred) @ seen.T - sums * sums / shared, 0)
     products = centred @ centred.T - sums * sums.T / shared
 
-    # Rounding must not make a constant series look variable. Ranks are whole, so this test is exact.
+    # Rounding must not make a constant series look variable. On whole ranks the test is exact.
     ranks = np.nan_to_num(pd.DataFrame(values).rank(axis=1, method="min").to_numpy() - 1)
     rank_sums = (ranks @ seen.T).astype(np.int64)
     constant = ((ranks * ranks) @ seen.T).astype(np.int64) * shared == rank_sums * rank_sums
@@ -94,10 +94,11 @@ def _period_moments(changes: DataFrame, tile_symbols: int) -> DataFrame:
     )
     task = ("venue", "period", "low_tile", "high_tile")
     dealt = (
-        changes.join(tiles, ["venue", "period"])
+        join_back(changes, tiles, ["venue", "period"])
         .withColumn("tile", F.pmod(F.xxhash64("symbol"), F.col("tiles")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
+        .withColumn("low_tile", F.least("tile", "other"))
+        .withColumn("high_tile", F.greatest("tile", "other"))
         .drop("tiles", "other")
     )
     return spread(dealt, *task).groupBy(*task).applyInPandas(_tile_moments, _MOMENTS_SCHEMA)
@@ -143,7 +144,9 @@ def symbol_correlations(
     )
 
 
-def comoving_groups(symbols: DataFrame, correlations: DataFrame, min_corr: float = 0.4) -> DataFrame:
+def comoving_groups(
+    symbols: DataFrame, correlations: DataFrame, min_corr: float = 0.4
+) -> DataFrame:
     """Groups of symbols joined by chains of price correlations of at least ``min_corr``.
 
     Every symbol in ``symbols`` gets a row. A group is named after its first symbol.
@@ -154,14 +157,11 @@ def comoving_groups(symbols: DataFrame, correlations: DataFrame, min_corr: float
     ends = links.select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol"))
     followers = roots.groupBy(F.col("root").alias("group_symbol")).agg(F.count("*").alias("others"))
     known = [symbols.select("symbol").distinct(), roots, ends.groupBy("symbol").count()]
-    return (
-        side_by_side(known, ["symbol"])
-        .withColumn("group_symbol", F.coalesce("root", "symbol"))
-        .join(followers, "group_symbol", "left")
-        .select(
-            "symbol",
-            "group_symbol",
-            (F.zeroifnull("others") + 1).alias("group_size"),
-            F.zeroifnull("count").alias("links"),
-        )
+    members = side_by_side(known, ["symbol"])
+    members = members.withColumn("group_symbol", F.coalesce("root", "symbol"))
+    return join_back(members, followers, ["group_symbol"], "left").select(
+        "symbol",
+        "group_symbol",
+        (F.zeroifnull("others") + 1).alias("group_size"),
+        F.zeroifnull("count").alias("links"),
     )

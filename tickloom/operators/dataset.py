@@ -10,7 +10,7 @@ from tickloom.schemas import MINUTE_KEY
 
 
 def join_features(bars: DataFrame, pressure: DataFrame, speed: DataFrame) -> DataFrame:
-    """One row per bar. A minute with only quotes has none; a bar without quotes has null pressure."""
+    """One row per bar, with null pressure if it has no quotes. Quotes alone make no row."""
     speed = speed.withColumnRenamed("contracts_total", "contracts_total_right")
     return bars.join(pressure, list(MINUTE_KEY), "left").join(speed, list(MINUTE_KEY), "left")
 

@@ -51,8 +51,8 @@ SECTIONS = {
 
 # The dataset columns that the diagnostics read.
 DIAGNOSTIC_INPUTS = (
-    *("symbol", "minute", "contracts_total", "contracts_buy", "contracts_sell"),
-    *("delta_contracts", "spread_avg", "imbalance_avg"),
+    "symbol", "minute", "contracts_total", "contracts_buy", "contracts_sell",
+    "delta_contracts", "spread_avg", "imbalance_avg",
 )
 
 

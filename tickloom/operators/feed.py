@@ -9,6 +9,7 @@ from tickloom.functions.columns import ColumnLike
 from tickloom.functions.numbers import finite, plain_decimal
 from tickloom.functions.text import log_name, one_line, path_safe
 from tickloom.functions.trades import BUY, SELL, UNKNOWN
+from tickloom.operators.frames import join_back
 from tickloom.operators.quotes import BOOK
 from tickloom.operators.ticks import filter_min_size
 from tickloom.schemas import DEFAULT_PREFIX, EVENTS, KINDS, QUOTES, TICKS, LogKind
@@ -55,7 +56,7 @@ def _property(name: Column, value: Column, data_type: DataType) -> Column:
 
 
 def encode_quotes(feed: DataFrame, type_name: str = "Quote") -> DataFrame:
-    """Add ``quote_dump``: the struct or map ``quote`` as ``Quote {Bid=412.5, BidSize=14, ... }``."""
+    """Add ``quote_dump``: the struct or map ``quote`` as ``Quote {Bid=412.5, ... }``."""
     quote, payload = F.col("quote"), feed.schema["quote"].dataType
     if isinstance(payload, MapType):
         entries = F.map_entries(quote)
@@ -86,7 +87,7 @@ def with_settings(feed: DataFrame, settings: DataFrame) -> DataFrame:
     periods = (
         session_keys(settings)
         .select(
-            *("logger_id", "enable_logging", "log_quotes", "min_trade_size", "prefix", *SESSION_KEY),
+            "logger_id", "enable_logging", "log_quotes", "min_trade_size", "prefix", *SESSION_KEY,
             F.col("utc_now").alias("valid_from"),
             F.lead("utc_now").over(changes).alias("valid_to"),
         )
@@ -95,7 +96,7 @@ def with_settings(feed: DataFrame, settings: DataFrame) -> DataFrame:
     last_changes = settings.groupBy("logger_id").agg(_hour_no(F.max("utc_now")).alias("last_hour"))
     time = F.col("utc_now")
     return (
-        feed.join(last_changes, "logger_id")
+        join_back(feed, last_changes, ["logger_id"])
         .withColumn("hour_no", F.least(_hour_no(time), F.col("last_hour")))
         .join(periods, ["logger_id", "hour_no"])
         .where((valid_from <= time) & (valid_to.isNull() | (time < valid_to)))
@@ -105,7 +106,7 @@ def with_settings(feed: DataFrame, settings: DataFrame) -> DataFrame:
 
 def _logged(feed: DataFrame, settings: DataFrame) -> DataFrame:
     enabled = with_settings(feed, settings).where("enable_logging")
-    return flatten_text(enabled.withColumn("symbol", F.coalesce("symbol", "symbol_key")), ("symbol",))
+    return enabled.withColumn("symbol", one_line(F.coalesce("symbol", "symbol_key")))
 
 
 def _as_records(rows: DataFrame, kind: LogKind) -> DataFrame:

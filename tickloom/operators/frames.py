@@ -20,6 +20,17 @@ def side_by_side(frames: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
     return rows.groupBy(*by).agg(*(F.max(c).alias(c) for c in rows.columns if c not in by))
 
 
+def join_back(
+    rows: DataFrame, figures: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give every row the figures that were aggregated for its group, however large the group.
+
+    Spark splits an oversized key in a join only if both sides come straight from a shuffle. An
+    aggregate on the same key would need none, so it is dealt out again first.
+    """
+    return rows.join(figures.hint("rebalance"), list(on), how)
+
+
 def present(rows: DataFrame, wanted: Iterable[str]) -> list[str]:
     return [column for column in wanted if column in rows.columns]
 

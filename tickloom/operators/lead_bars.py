@@ -57,7 +57,7 @@ def _closing_trades(moved: np.ndarray, start: int, base: int, limit: int) -> Ite
 
 
 def _list_cases(symbol: str, number: int, moved: np.ndarray, limit: int) -> pa.Table:
-    # An open bar can only close on a new high or low, and has closed once those are two limits apart.
+    # An open bar closes on a new high or low, at the latest when those are two limits apart.
     path = np.concatenate([[0], moved])
     swing = np.maximum.accumulate(path) - np.minimum.accumulate(path)
     candidates = np.flatnonzero((swing[1:] > swing[:-1]) & (swing[:-1] < 2 * limit)).tolist()
@@ -115,8 +115,8 @@ def _cut_slice(symbol: str, trades: pa.Table, limit: int) -> pa.Table:
         .group_by("bar_no", use_threads=False)
         .aggregate(
             [
-                *(("closed", "any"), ("utc_now", "min"), ("utc_now", "max"), ([], "count_all")),
-                *(("size", "sum"), ("delta", "sum"), ("price", "max"), ("price", "min")),
+                ("closed", "any"), ("utc_now", "min"), ("utc_now", "max"), ([], "count_all"),
+                ("size", "sum"), ("delta", "sum"), ("price", "max"), ("price", "min"),
             ]
         )
     )
@@ -124,7 +124,7 @@ def _cut_slice(symbol: str, trades: pa.Table, limit: int) -> pa.Table:
 
 
 def delta_bars(ticks: DataFrame, lead_contracts: float = 50) -> DataFrame:
-    """Cut each symbol's trades into bars that close once delta reaches ``lead_contracts`` either way.
+    """Cut each symbol's trades into bars that close once either side leads by so many contracts.
 
     Nothing carries over into the next bar. A symbol's last bar may still be open.
     """
@@ -146,7 +146,7 @@ def delta_bars(ticks: DataFrame, lead_contracts: float = 50) -> DataFrame:
 
     def numbered(rows: DataFrame) -> DataFrame:
         return slicing.assign(rows).select(
-            *(*_SLICE, "utc_now", "price", "size"),
+            *_SLICE, "utc_now", "price", "size",
             signed_volume().alias("delta"),
             F.rint(step).cast("bigint").alias("step"),
             F.row_number().over(Window.partitionBy(_SLICE).orderBy(*TAPE_ORDER)).alias("position"),

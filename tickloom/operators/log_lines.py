@@ -1,8 +1,8 @@
 """From raw log lines to typed records.
 
-The input is one row per line: ``file_name``, ``kind``, ``line_no`` (0 is the header) and ``line`` with
-its line end. Every line is judged by itself, so a log can be split anywhere and an unclosed quote
-cannot swallow the lines after it. The same operators serve batches and streams.
+The input is one row per line: ``file_name``, ``kind``, ``line_no`` (0 is the header) and ``line``
+with its line end. Every line is judged by itself, so a log can be split anywhere and an unclosed
+quote cannot swallow the lines after it. The same operators serve batches and streams.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import parse_log_time
+from tickloom.functions.columns import named
 from tickloom.functions.numbers import parse_decimal
 from tickloom.functions.text import (
     csv_fields,
@@ -47,9 +48,9 @@ def with_kind(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason``, which is null for a good line.
 
-    The reason is the first that applies: ``torn`` (no final LF), ``header`` (line 0 is not the kind's
-    header), ``fields`` (not the kind's number of well-formed fields) or ``time`` (the first field is
-    no logged time). An unreadable number or quote dump does not make a line bad.
+    The reason is the first that applies: ``torn`` (no final LF), ``header`` (line 0 is not the
+    kind's header), ``fields`` (not the kind's number of well-formed fields) or ``time`` (the first
+    field is no logged time). An unreadable number or quote dump does not make a line bad.
     """
     record = F.col("record")
     is_header = for_kind(lambda kind: record.isin(kind.header, BYTE_ORDER_MARK + kind.header))
@@ -120,7 +121,7 @@ def infer_log_types(judged: DataFrame, sample_records: int = 1000) -> DataFrame:
     """
     records = _record_fields(good_lines(judged))
     sample_ends = materialize(
-        first_rows(records.select("file_name", "line_no"), ["line_no"], sample_records, ["file_name"])
+        first_rows(records, ["line_no"], sample_records, ["file_name"])
         .where(F.col("rank") == sample_records)
         .select("file_name", F.col("line_no").alias("sample_end"))
     )
@@ -143,7 +144,7 @@ def infer_log_types(judged: DataFrame, sample_records: int = 1000) -> DataFrame:
     def verdict(name: str, accepted: list[str]) -> Column:
         misfits = F.sum(F.when(~sampled & ~fit.isin(accepted), F.col("count")).otherwise(0))
         all_fit = F.bool_and(F.when(sampled, fit.isin(accepted)))
-        return F.when(all_fit, F.struct(F.lit(name).alias("inferred_type"), misfits.alias("misfits")))
+        return F.when(all_fit, F.struct(*named(inferred_type=F.lit(name), misfits=misfits)))
 
     first_fitting = F.coalesce(
         verdict("bigint", ["bigint"]),

@@ -10,7 +10,7 @@ from tickloom.functions.clock import day_of
 from tickloom.functions.columns import named
 from tickloom.functions.trades import has_priced_volume
 from tickloom.operators.bars import minute_ranges, volume_by_price, volume_delta
-from tickloom.operators.frames import so_far
+from tickloom.operators.frames import join_back, so_far
 from tickloom.operators.ranges import points_in_ranges
 from tickloom.operators.slices import Slicing, running_before
 from tickloom.operators.ticks import minute_bucket
@@ -43,10 +43,10 @@ def _has_crowded_day(ticks: DataFrame) -> bool:
 
 
 def _with_day_figures(levels: DataFrame, crowded: bool) -> DataFrame:
-    """Add ``day_contracts`` and ``poc_price`` to a day's levels. Spark can split a day in a join."""
+    """Add ``day_contracts`` and ``poc_price`` to a day's levels."""
     figures = {"day_contracts": F.sum("vol"), "poc": F.max(_level_rank(F.col("vol")))}
     if crowded:
-        levels = levels.join(levels.groupBy(*DAY_KEY).agg(*named(**figures)), list(DAY_KEY))
+        levels = join_back(levels, levels.groupBy(*DAY_KEY).agg(*named(**figures)), DAY_KEY)
     else:
         day = Window.partitionBy(*DAY_KEY)
         levels = levels.withColumns({name: figure.over(day) for name, figure in figures.items()})
@@ -64,7 +64,7 @@ def daily_volume_profile(ticks: DataFrame) -> DataFrame:
         )
     )
     return _with_day_figures(volume_delta(levels), _has_crowded_day(ticks)).select(
-        *(*DAY_KEY, "price", "vol", "vol_buy", "vol_sell", "delta", "minutes_traded"),
+        *DAY_KEY, "price", "vol", "vol_buy", "vol_sell", "delta", "minutes_traded",
         (F.col("vol") / F.col("day_contracts")).alias("volume_share"),
         (F.col("price") == F.col("poc_price")).alias("is_poc"),
     )
@@ -120,14 +120,15 @@ def poc_revisits(ticks: DataFrame) -> DataFrame:
         low="low_price",
         high="high_price",
     )
+    day_by_day = Window.partitionBy(level).orderBy("day")
     revisits = (
         touches.select("symbol", "point.poc_price", "range.minute")
         .groupBy(*level, day_of("minute").alias("day"))
         .agg(F.min("minute").alias("touch"))
-        .withColumn("revisit_minute", F.lead("touch").over(Window.partitionBy(level).orderBy("day")))
+        .withColumn("revisit_minute", F.lead("touch").over(day_by_day))
     )
     return pocs.join(revisits, [*level, "day"], "left").select(
-        *(*DAY_KEY, "poc_price", "poc_contracts", "revisit_minute"),
+        *DAY_KEY, "poc_price", "poc_contracts", "revisit_minute",
         F.datediff(day_of("revisit_minute"), "day").cast("bigint").alias("days_until"),
     )
 
@@ -149,8 +150,8 @@ def value_area(ticks: DataFrame, share: float = 0.7) -> DataFrame:
     reached = running(sides, [*DAY_KEY, "direction"], ["outwards"], F.min, lightest_before=vol)
     reached = reached.withColumn("hindrance", -F.least("lightest_before", vol))
     walked = running(reached, DAY_KEY, ["hindrance", "direction", "outwards"], F.sum, held=vol)
-    wanted = Fraction(str(share))
-    still_short = F.zeroifnull("held") * wanted.denominator < F.col("day_contracts") * wanted.numerator
+    parts, whole = Fraction(str(share)).as_integer_ratio()
+    still_short = whole * F.zeroifnull("held") < parts * F.col("day_contracts")
     return (
         walked.where(still_short)
         .groupBy(*DAY_KEY, "day_contracts", "poc_price")

@@ -75,7 +75,7 @@ def rank_counts(counts: DataFrame, group: Sequence[str], qs: Sequence[float]) ->
         .select("_key", "n", (F.col("through") - F.col("count")).alias("below"))
     )
     through = F.col("below") + F.sum("count").over(so_far(["_key"], ["value"]))
-    return counts.join(wanted, "_key").select(*group, "value", "count", "n", through.alias("through"))
+    return counts.join(wanted, "_key").withColumn("through", through).drop("_key", "slice", "below")
 
 
 def nearest_quantiles(

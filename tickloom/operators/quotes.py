@@ -41,7 +41,8 @@ def parse_book(quotes: DataFrame) -> DataFrame:
     number is null by itself. No row is dropped.
     """
     # One search settles nearly every dump: it captures the values only if all look like numbers.
-    numeric = F.regexp_extract("quote_dump", f"Bid=(?:({_NUMERIC_VALUES})(?![^,])|{_ANY_VALUES})", 1)
+    either = f"Bid=(?:({_NUMERIC_VALUES})(?![^,])|{_ANY_VALUES})"
+    numeric = F.regexp_extract("quote_dump", either, 1)
     # In the other dumps, the values that do not are overwritten first.
     damaged = F.regexp_extract("quote_dump", f"Bid=({_ANY_VALUES})", 1)
     mended = F.regexp_replace(damaged, f"(^|=)[{DECIMAL_CHARACTERS}]*+[^,]++", "=NaN")
@@ -68,7 +69,7 @@ def quote_spread(book: DataFrame) -> DataFrame:
 
 
 def book_imbalance(book: DataFrame) -> DataFrame:
-    """Add ``book_imbalance``, from -1 (all on the ask) to 1 (all on the bid); null without depth."""
+    """Add ``book_imbalance``, from -1 (all asks) to 1 (all bids); null without depth."""
     bids, asks = F.col("bid_size"), F.col("ask_size")
     return book.withColumn("book_imbalance", F.try_divide(bids - asks, bids + asks))
 

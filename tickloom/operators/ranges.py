@@ -22,7 +22,8 @@ def points_in_ranges(
     The rows of each side must be distinct.
 
     An inequality join would compare every point of a group with every range. Instead the points are
-    numbered in order, each range learns which run of numbers it covers, and the join is on the number.
+    numbered in order, each range learns which run of numbers it covers, and the join is on the
+    number.
     """
 
     def marks(rows: DataFrame, side: str, roles: dict[int, str]) -> DataFrame:

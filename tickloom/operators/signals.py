@@ -123,8 +123,8 @@ def smoothed_flow(bars: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Exponential averages of delta and volume, starting from each symbol's first bar.
 
     The recurrence is a running sum once each bar is weighted by ``(1 - alpha) ** -position``. Those
-    weights would overflow, so positions restart in blocks and each block takes over the closing value
-    of the one before. A block is long enough that anything older weighs less than 1e-100.
+    weights would overflow, so positions restart in blocks and each block takes over the closing
+    value of the one before. A block is long enough that anything older weighs less than 1e-100.
     """
     if not 0 < alpha < 1:
         raise ValueError(f"alpha lies strictly between 0 and 1, not at {alpha}")

@@ -19,7 +19,7 @@ from tickloom.schemas import MINUTE_KEY
 def trade_size_quantiles(
     ticks: DataFrame, qs: Sequence[float] = (0.1, 0.5, 0.9, 0.99), large_trade: float = LARGE_TRADE
 ) -> DataFrame:
-    """Exact size quantiles and the share of large trades per symbol; a null symbol pools them all."""
+    """Exact size quantiles and the share of large trades, per symbol and (null) over all."""
     counts = materialize(
         ticks.dropna(subset=["size"])
         .groupBy("symbol", F.col("size").alias("value"))

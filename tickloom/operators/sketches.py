@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import day_of
-from tickloom.operators.frames import present, so_far, stack
+from tickloom.operators.frames import join_back, present, so_far, stack
 from tickloom.operators.quantiles import DECILES, quantile_name
 from tickloom.operators.quotes import parse_quotes
 from tickloom.operators.summary import SUMMARY_MEASURES
@@ -84,7 +84,7 @@ def approx_price_levels(ticks: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("price"), LEVEL_SKETCH_BITS).alias("sketch"),
         )
         .select(
-            *("symbol", "day", "trades_count"),
+            "symbol", "day", "trades_count",
             F.hll_sketch_estimate("sketch").alias("day_levels"),
             F.hll_sketch_estimate(to_date).alias("levels_to_date"),
         )
@@ -100,7 +100,7 @@ def heavy_levels(ticks: DataFrame, min_share: float = 0.015) -> DataFrame:
     counts = ticks.dropna(subset=["price"]).groupBy("symbol", "price").count()
     totals = counts.groupBy("symbol").agg(F.sum("count").alias("symbol_trades"))
     return (
-        counts.join(totals, "symbol")
+        join_back(counts, totals, ["symbol"])
         .where(F.col("count") / F.col("symbol_trades") >= min_share)
         .select("symbol", "price", "symbol_trades", F.col("count").alias("trades_estimate"))
     )

@@ -135,7 +135,10 @@ def running_before(
     known_small: bool = False,
     **values: Column,
 ) -> DataFrame:
-    """``carry_forward`` for groups without natural slices: a plain window unless one is too large."""
+    """Like ``carry_forward``, for groups that have no natural slices such as minutes.
+
+    It is a plain window unless some group is too large. ``known_small`` skips the pass that checks.
+    """
     if not known_small and (slicing := Slicing(rows, by, order)).needed:
         sliced = slicing.assign(rows)
         return carry_forward(sliced, by, ["slice"], order, combine, **values).drop("slice")

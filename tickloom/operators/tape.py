@@ -45,8 +45,9 @@ def volume_bars(ticks: DataFrame, contracts: float = 500) -> DataFrame:
     A trade is never split, so a very large one makes the numbering skip.
     """
     used = tape_slices(ticks).where(has_priced_volume())
+    slices = ["minute", "slice"]
     return (
-        carry_forward(used, ["symbol"], ["minute", "slice"], TAPE_ORDER, F.sum, before=F.col("size"))
+        carry_forward(used, ["symbol"], slices, TAPE_ORDER, F.sum, before=F.col("size"))
         .groupBy(F.floor(F.zeroifnull("before") / contracts).alias("bar_no"), "symbol")
         .agg(
             F.min(F.struct(*TAPE_ORDER, "price")).alias("first"),
@@ -58,13 +59,13 @@ def volume_bars(ticks: DataFrame, contracts: float = 500) -> DataFrame:
             F.count("*").alias("trades_count"),
         )
         .select(
-            *("symbol", "bar_no"),
+            "symbol", "bar_no",
             F.col("first.utc_now").alias("started_at"),
             F.col("last.utc_now").alias("ended_at"),
             F.col("first.price").alias("open_price"),
-            *("high_price", "low_price"),
+            "high_price", "low_price",
             F.col("last.price").alias("close_price"),
-            *("contracts_total", "delta_contracts", "trades_count"),
+            "contracts_total", "delta_contracts", "trades_count",
         )
     )
 

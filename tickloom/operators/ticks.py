@@ -20,7 +20,7 @@ def filter_min_size(ticks: DataFrame, min_size: Column | float = 0) -> DataFrame
 
 
 def normalize_ticks(records: DataFrame) -> DataFrame:
-    """Bring the time, and price and size if present, to the declared types however they were stored.
+    """Bring the time, and price and size if present, from any stored type to the declared.
 
     Text that is not a number, such as ``NA``, becomes null.
     """

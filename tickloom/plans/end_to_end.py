@@ -1,7 +1,7 @@
 """All stages in order.
 
-A stage starts only when those it needs have succeeded. Conversion skips what is done and every later
-stage replaces its output, so after a stop the whole run can simply be started again.
+A stage starts only when those it needs have succeeded. Conversion skips what is done and every
+later stage replaces its output, so after a stop the whole run can simply be started again.
 """
 
 from collections.abc import Sequence

@@ -1,4 +1,4 @@
-"""Build the three one-minute feature tables from the lake, and export the dataset that joins them."""
+"""Build the three one-minute feature tables, and export the dataset that joins them."""
 
 from functools import partial
 from typing import NamedTuple
@@ -78,8 +78,8 @@ def export_dataset(
 ) -> DataFrame:
     """Write the sequential dataset in three formats with a preview, and return the Parquet copy.
 
-    The outputs are ``<out_base>.parquet``, ``.csv``, ``.json`` and ``.preview.csv``. Each is a folder
-    whose parts, taken in name order, run by symbol and then minute.
+    The outputs are ``<out_base>.parquet``, ``.csv``, ``.json`` and ``.preview.csv``. Each is a
+    folder whose parts, taken in name order, run by symbol and then minute.
     """
     dataset = sequential_dataset(*load_features(spark, feature_folder), symbol)
     stored = export_parquet(dataset, f"{out_base}.parquet")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval
+from tickloom.functions.columns import named
 from tickloom.operators import activity, bars, quotes, regime, speed
 from tickloom.operators.dataset import join_features
 from tickloom.operators.frames import stack
@@ -84,7 +85,7 @@ def _from_first(stored: list[str], touched: list[str]) -> tuple[list[str], list[
 
 
 def _merge_bars(tables: PeriodTables, load: int, ticks: DataFrame, touched: list[str]) -> list[str]:
-    """Revise the bars that the ticks fall in, and all later cumulative deltas. Returns their periods."""
+    """Revise the ticks' bars and all later cumulative deltas, and return their periods."""
     last_load = F.max("last_load").alias("last_load")
     fresh = bars.price_levels(ticks).withColumn("last_load", F.lit(load).cast("bigint"))
     combine = partial(bars.merge_levels, extra=[last_load])
@@ -100,13 +101,13 @@ def _merge_bars(tables: PeriodTables, load: int, ticks: DataFrame, touched: list
     else:
         revised = bars.cumulative_delta(revised)
     columns = (*MINUTE_KEY, *bars.BAR_MEASURES, "last_load")
-    stored = tables.replace("bars", revised.select(*columns), "minute")
+    stored = tables.replace("bars", revised.select(*columns), "minute", affected)
     net_delta = (
         stored.groupBy("symbol", tables.period_of("minute"))
         .agg(F.max("minute").alias("minute"), F.sum("delta_contracts").alias("delta_contracts"))
         .select(*MINUTE_KEY, "delta_contracts")
     )
-    tables.replace("net_delta", net_delta, "minute")
+    tables.replace("net_delta", net_delta, "minute", affected)
     return affected
 
 
@@ -141,14 +142,15 @@ class QuotePressure(IncrementalTable):
 
 @dataclass
 class SequentialDataset(IncrementalTable):
-    """The three feature tables and their join. Quotes may come before or after their minute's ticks."""
+    """The three feature tables and their join. Quotes may come before or after their ticks."""
 
     inputs = ("ticks", "quotes")
 
     large_trade: float = speed.LARGE_TRADE
 
     def merge(self, tables: PeriodTables, load: int, ticks: DataFrame, dumps: DataFrame) -> None:
-        touched, sums = tables.periods_in(ticks, "utc_now"), speed.speed_sums(ticks, self.large_trade)
+        touched = tables.periods_in(ticks, "utc_now")
+        sums = speed.speed_sums(ticks, self.large_trade)
         traded, quoted, _ = run_together(
             self.spark,
             partial(_merge_bars, tables, load, ticks, touched),
@@ -161,7 +163,7 @@ class SequentialDataset(IncrementalTable):
             quotes.pressure_from_sums(tables.read("pressure", affected)),
             speed.speed_from_sums(tables.read("speed", affected)),
         )
-        tables.replace("dataset", dataset, "minute")
+        tables.replace("dataset", dataset, "minute", affected)
 
     def read(self) -> DataFrame:
         return self.tables().read("dataset")
@@ -197,7 +199,7 @@ class FeedBars(IncrementalTable):
 
 
 class SymbolBoard(IncrementalTable):
-    """One current row per symbol: its last trade, its best bid and ask, and its cumulative delta."""
+    """One current row per symbol: last trade, best bid and ask, and cumulative delta."""
 
     inputs = ("ticks", "quotes")
 
@@ -219,8 +221,8 @@ class ActivitySpans(IncrementalTable):
     max_gap_minutes: float = 5
 
     def merge(self, tables: PeriodTables, load: int, ticks: DataFrame) -> None:
-        reached = tables.periods_in(ticks, F.col("utc_now") - interval(minutes=self.max_gap_minutes))
-        _, affected = _from_first(tables.periods("spans"), reached)
+        reach = F.col("utc_now") - interval(minutes=self.max_gap_minutes)
+        _, affected = _from_first(tables.periods("spans"), tables.periods_in(ticks, reach))
         fuse = partial(activity.fuse_spans, max_gap_minutes=self.max_gap_minutes)
         tables.merge("spans", activity.minute_spans(ticks), fuse, "ended_at", affected)
 
@@ -232,16 +234,17 @@ class ActivitySpans(IncrementalTable):
 class RegimeAlerts(IncrementalTable):
     """An alert for each stretch in which a symbol meets the regime rule.
 
-    Late ticks can revise or withdraw alerts, so the rule is applied anew from the first period that a
-    load touches. It resumes from the last bars of the periods before. Alerts are filed under the
-    minute that cleared them, which puts every alert that can still change in a period that is redone.
+    Late ticks can revise or withdraw alerts, so the rule is applied anew from the first period that
+    a load touches. It resumes from the last bars of the periods before. Alerts are filed under the
+    minute that cleared them, which puts every alert that can still change in a period that is
+    redone.
     """
 
     rule: regime.RegimeRule = regime.RegimeRule()
 
     def merge(self, tables: PeriodTables, load: int, ticks: DataFrame) -> None:
         def add_up(deltas: DataFrame) -> DataFrame:
-            return deltas.groupBy(*MINUTE_KEY).agg(F.sum("delta_contracts").alias("delta_contracts"))
+            return deltas.groupBy(*MINUTE_KEY).agg(*named(delta_contracts=F.sum("delta_contracts")))
 
         def last_bars(rows: DataFrame, *by: str) -> DataFrame:
             kept = first_rows(rows, [F.desc("minute")], self.rule.bars, by)
@@ -255,11 +258,12 @@ class RegimeAlerts(IncrementalTable):
         lead_in = last_bars(tables.read("last_bars", settled), "symbol") if settled else None
         marked = regime.with_alert(tables.read("deltas", affected), self.rule, lead_in)
         redone = marked.withColumn("period", tables.period_of("minute")).where(~F.col("is_lead_in"))
+        closing = last_bars(redone, "symbol", "period")
         cleared_in = tables.period_of("cleared_minute")
         alerts = regime.alert_stretches(marked).where(cleared_in >= min([*affected, UNDATED]))
         run_together(
             self.spark,
-            partial(tables.replace, "last_bars", last_bars(redone, "symbol", "period"), "minute"),
+            partial(tables.replace, "last_bars", closing, "minute", affected),
             partial(tables.replace, "alerts", alerts, "cleared_minute", [*affected, UNDATED]),
         )
 

@@ -1,9 +1,9 @@
 """Convert idle CSV logs into the lake.
 
-A run audits the lines of the logs that are due, writes the clean logs out of sight, checks their row
-counts and modification times, and publishes rows and ledger together. A log enters the lake whole or
-not at all, and one that fails is tried again by the next run. No log is ever moved or deleted: the
-ledger tells which are ``archivable``.
+A run audits the lines of the logs that are due, writes the clean logs out of sight, checks their
+row counts and modification times, and publishes rows and ledger together. A log enters the lake
+whole or not at all, and one that fails is tried again by the next run. No log is ever moved or
+deleted: the ledger tells which are ``archivable``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -35,8 +35,8 @@ from tickloom.sources.logs import LogSource
 def _catalog_with_history(logs: LogSource, lake: Lake) -> DataFrame:
     """The catalog with what earlier runs know of each log.
 
-    A log is ``retired`` once it is in the lake, unless it was only kept or deferred. Such a log is not
-    read again, but waits for a run that may archive it.
+    A log is ``retired`` once it is in the lake, unless it was only kept or deferred. Such a log is
+    not read again, but waits for a run that may archive it.
     """
     waiting = (
         lake.ledger()
@@ -66,8 +66,10 @@ def audit_logs(catalog: DataFrame, lines: DataFrame, logs: LogSource) -> DataFra
     return changed_files(audit.withColumns(findings), logs.relisting())
 
 
-def _audit_due_logs(logs: LogSource, lake: Lake, policy: IngestPolicy) -> tuple[DataFrame, DataFrame]:
-    """The audit of the whole catalog, and the lines of the logs that are due. Only those are read."""
+def _audit_due_logs(
+    logs: LogSource, lake: Lake, policy: IngestPolicy
+) -> tuple[DataFrame, DataFrame]:
+    """The audit of the whole catalog, and the lines of the due logs, which alone are read."""
     catalog = materialize(_catalog_with_history(logs, lake))
     lines = logs.lines(idle_files(catalog, policy).where(~F.col("in_lake")))
     waiting = F.col("verified").isNotNull()
@@ -92,9 +94,10 @@ def convert_audited(
     compression: str = CODEC,
     kinds: Sequence[LogKind] = KINDS,
 ) -> DataFrame:
-    """Write the sound logs marked ``convert`` into a load, with a ledger of all. Returns their audit.
+    """Write the sound logs marked ``convert`` into a load, with a ledger of all.
 
     If a log fails the checks that follow the writing, the load is written again without it.
+    Returns the audit rows of the logs that were converted.
     """
     chosen = F.col("convert") & policy.status.isin(*VERIFIED)
     while True:
@@ -118,7 +121,7 @@ def convert_audited(
 
     as_of = utc_literal(policy.as_of)
     ledger = ingest_status(audit, policy).select(
-        *("file_name", "kind", "status", "csv_rows"),
+        "file_name", "kind", "status", "csv_rows",
         F.zeroifnull("lake_rows").alias("published_rows"),
         "mtime",
         as_of.alias("as_of"),
@@ -133,7 +136,9 @@ def convert_audited(
     return converted
 
 
-def stage_ingest(logs: LogSource, lake: Lake, policy: IngestPolicy, compression: str = CODEC) -> Load:
+def stage_ingest(
+    logs: LogSource, lake: Lake, policy: IngestPolicy, compression: str = CODEC
+) -> Load:
     """Do all the work of a run short of publishing it."""
     load = lake.begin_load()
     audit, lines = _audit_due_logs(logs, lake, policy)
@@ -141,7 +146,9 @@ def stage_ingest(logs: LogSource, lake: Lake, policy: IngestPolicy, compression:
     return load
 
 
-def ingest_logs(logs: LogSource, lake: Lake, policy: IngestPolicy, compression: str = CODEC) -> Load:
+def ingest_logs(
+    logs: LogSource, lake: Lake, policy: IngestPolicy, compression: str = CODEC
+) -> Load:
     """Run a conversion. The returned load holds the run's ``ledger`` and its ``totals``."""
     load = stage_ingest(logs, lake, policy, compression)
     load.publish()

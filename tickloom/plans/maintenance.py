@@ -37,8 +37,8 @@ def repair_lake(
 ) -> DataFrame:
     """Convert anew the sound, idle logs whose copy in the lake has a different number of rows.
 
-    Only those logs are written; their old rows are hidden at the moment the new ones appear. Returns
-    each replaced ``source_file`` with its ``rows_before``.
+    Only those logs are written; their old rows are hidden at the moment the new ones appear.
+    Returns each replaced ``source_file`` with its ``rows_before``.
     """
     load = lake.begin_load()
     listed = idle_files(with_in_lake(logs.catalog(), lake.files()), policy)
@@ -72,7 +72,7 @@ def repair_report(ticks: DataFrame, replaced: DataFrame) -> DataFrame:
             "source_file",
             F.col("rows_before").isNotNull().alias("replaced"),
             F.coalesce("rows_before", "rows_after").alias("rows_before"),
-            *("rows_after", "contracts_total", "last_utc"),
+            "rows_after", "contracts_total", "last_utc",
         )
     )
 
@@ -111,7 +111,7 @@ def compact_lake(lake: Lake, out: str, days: Sequence[date] | None = None) -> La
 
 
 def daily_inventory(lake: Lake) -> DataFrame:
-    """Rows, logs and time range per kind and day, with the sum of positions as a check on identity."""
+    """Rows, logs and time range per kind and day, with the sum of positions as a checksum."""
     records = stack(
         lake.records(kind, missing_ok=True).select(F.lit(kind.name).alias("kind"), *TAPE_ORDER)
         for kind in KINDS

@@ -19,7 +19,8 @@ from tickloom.streaming.control import await_all
 
 
 def _path_safe_sql(text: str, if_blank: str) -> str:
-    return rf"""CASE WHEN regexp_full_match(coalesce({text}, ''), '[\s\v\x85\pZ]*') THEN '{if_blank}'
+    return rf"""CASE WHEN regexp_full_match(coalesce({text}, ''), '[\s\v\x85\pZ]*')
+                     THEN '{if_blank}'
                      ELSE regexp_replace({text}, '[\x00-\x1f"<>|:*?\\/]', '_', 'g') END"""
 
 
@@ -126,9 +127,12 @@ CAPTURED_LOGS_SQL = f"""
 WITH opened AS (SELECT * FROM ({SESSION_KEYS_SQL}) WHERE enable_logging),
 records AS (
     SELECT prefix, symbol_key, session, 'events' AS kind, utc_now FROM opened
-    UNION ALL SELECT prefix, symbol_key, session, unnest(['ticks_simple', 'quotes']), NULL FROM opened
-    UNION ALL SELECT prefix, symbol_key, session, 'ticks_simple', utc_now FROM ({_LOGGED_TRADES_SQL})
-    UNION ALL SELECT prefix, symbol_key, session, 'quotes', utc_now FROM ({_LOGGED_QUOTES_SQL}))
+    UNION ALL
+    SELECT prefix, symbol_key, session, unnest(['ticks_simple', 'quotes']), NULL FROM opened
+    UNION ALL
+    SELECT prefix, symbol_key, session, 'ticks_simple', utc_now FROM ({_LOGGED_TRADES_SQL})
+    UNION ALL
+    SELECT prefix, symbol_key, session, 'quotes', utc_now FROM ({_LOGGED_QUOTES_SQL}))
 SELECT concat_ws('__', prefix, symbol_key, session, kind) || '.csv' AS file_name, kind,
        count(utc_now) AS records, min(utc_now) AS first_utc, max(utc_now) AS last_utc
 FROM records GROUP BY ALL
@@ -150,7 +154,8 @@ def capture_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     captured = SessionLogs(spark, inputs.output(spark, "logs"))
     settings = partial(read_table, spark, folder, "logger_settings")
     await_all([captured.capture_ticks(stream_table(spark, folder, "trade_feed"), settings)])
-    lake, next_day = Lake(spark, inputs.output(spark, "lake")), datetime.now(UTC) + timedelta(days=1)
+    lake = Lake(spark, inputs.output(spark, "lake"))
+    next_day = datetime.now(UTC) + timedelta(days=1)
     ingest_logs(CapturedLogs(spark, captured.folder.path), lake, IngestPolicy(next_day))
     return lake.records(TICKS).drop("seq")
 

@@ -6,6 +6,7 @@ from tickloom.operators import bars, quotes, speed
 from tickloom.plans import features
 from tickloom.plans.end_to_end import analyse_lake
 from tickloom.queries import inputs
+from tickloom.schemas import QUOTES
 from tickloom.sources.lake import Lake
 
 # Every tick with its minute, its day, its volume by side and its place on its symbol's tape.
@@ -106,8 +107,8 @@ FROM ({TAPE_SQL}) WINDOW bar AS (PARTITION BY symbol, minute)
 
 def parse_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Every quote dump as typed prices and sizes, with mid, spread and book imbalance."""
-    dumps = inputs.quotes(spark, folder)
-    return quotes.parse_quotes(dumps.select("source_file", "seq", "utc_now", "symbol", "quote_dump"))
+    columns = ("source_file", "seq", *QUOTES.columns)
+    return quotes.parse_quotes(inputs.quotes(spark, folder).select(*columns))
 
 
 PARSED_QUOTES_SQL = rf"""

@@ -30,8 +30,8 @@ def dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_dataset(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The dataset, or some of its columns, computed once for a query that reads it several times."""
-    return materialize(dataset(spark, folder).select(*columns or "*"))
+    """The dataset, or some of its columns, computed once for several readings."""
+    return materialize(dataset(spark, folder).select(list(columns) or "*"))
 
 
 def output(spark: SparkSession, name: str) -> str:

@@ -1,4 +1,4 @@
-"""Converting logs into the lake and keeping the lake in order. The given tables are never changed."""
+"""Converting logs into the lake and keeping it in order. The given tables are never changed."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -62,8 +62,8 @@ def ingest_resume(
 ) -> DataFrame:
     """A recovery drill over two scheduled conversions.
 
-    The first is abandoned once it has written its files, and started again. Returns each log's outcome
-    in both runs and the rows that they left in the lake.
+    The first is abandoned once it has written its files, and started again. Returns each log's
+    outcome in both runs and the rows that they left in the lake.
     """
     logs, lake = ShippedLogs(spark, folder), inputs.working_lake(spark, folder)
     ingest.stage_ingest(logs, lake, first)
@@ -83,7 +83,8 @@ def ingest_resume(
 
 RESUMED_OUTCOMES_SQL = f"""
 SELECT file_name, a.status AS first_status,
-       CASE WHEN a.status = 'archivable' THEN 'already_converted' ELSE b.status END AS second_status,
+       CASE WHEN a.status = 'archivable' THEN 'already_converted' ELSE b.status END
+           AS second_status,
        greatest(a.published_rows, b.published_rows) AS published_rows
 FROM ({outcomes_sql(_SUNDAY_MORNING)}) a JOIN ({outcomes_sql(_MONDAY, "deferred")}) b
      USING (file_name)
@@ -93,7 +94,7 @@ FROM ({outcomes_sql(_SUNDAY_MORNING)}) a JOIN ({outcomes_sql(_MONDAY, "deferred"
 def ingest_summary(
     spark: SparkSession, folder: str, sunday: IngestPolicy = LISTING_RUN
 ) -> DataFrame:
-    """Preview a conversion run's totals under each retention policy, without writing to the lake."""
+    """Preview a conversion run's totals under each retention policy, converting nothing."""
     monday = replace(sunday, as_of=sunday.as_of + timedelta(days=1))
     policies = {
         "sunday": sunday,

@@ -93,7 +93,8 @@ def volume_forecast(
 ) -> DataFrame:
     """Learn the next minute's volume, store the model and forecast later days."""
     flow = bars.minute_flow(inputs.ticks(spark, folder))
-    known, later = next_minute.split_examples(materialize(next_minute.volume_examples(flow)), cutoff)
+    examples = materialize(next_minute.volume_examples(flow))
+    known, later = next_minute.split_examples(examples, cutoff)
     model_path = inputs.output(spark, "volume.json")
     next_minute.fit_volume(known, model_path)
     return next_minute.score_volume(later, model_path)

@@ -95,7 +95,8 @@ def running_vwap(spark: SparkSession, folder: str) -> DataFrame:
 
 RUNNING_VWAP_SQL = f"""
 SELECT symbol, minute, contracts, paid / contracts AS minute_vwap,
-       sum(contracts) OVER so_far AS day_contracts, sum(paid) OVER so_far / day_contracts AS day_vwap
+       sum(contracts) OVER so_far AS day_contracts,
+       sum(paid) OVER so_far / day_contracts AS day_vwap
 FROM (SELECT symbol, day, minute, sum(size) AS contracts, sum(price * size) AS paid
       FROM ({PRICED_TAPE_SQL}) GROUP BY ALL)
 WINDOW so_far AS (PARTITION BY symbol, day ORDER BY minute)

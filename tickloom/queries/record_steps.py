@@ -1,4 +1,4 @@
-"""The steps from feed to lake, each by itself, for tracing where a record was changed or held up."""
+"""The steps from feed to lake, each by itself, to trace where a record was changed or held up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,7 +106,9 @@ def parquet_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.parquet_row_counts(*(lake.scan_lake(spark, folder, kind) for kind in KINDS))
 
 
-def ingest_status(spark: SparkSession, folder: str, policy: IngestPolicy = LISTING_RUN) -> DataFrame:
+def ingest_status(
+    spark: SparkSession, folder: str, policy: IngestPolicy = LISTING_RUN
+) -> DataFrame:
     """The outcome that each log would have in a conversion run, without converting anything."""
     return ingest.dry_run(ShippedLogs(spark, folder), lake.Lake(spark, folder), policy)
 

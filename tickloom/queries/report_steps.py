@@ -1,4 +1,4 @@
-"""The sections of the reports, each by itself. Diagnostics are per symbol; the rest pool all symbols."""
+"""The sections of the reports, each by itself. Diagnostics are per symbol, the rest pooled."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -175,7 +175,8 @@ points AS (
     SELECT pooled, chart, symbol, minute,
            row_number() OVER (PARTITION BY chart ORDER BY minute, symbol) - 1 AS idx,
            unnest({list(charts.CHART_SERIES)}) AS series,
-           unnest([{", ".join(f"coalesce({s}, 0)" for s in charts.CHART_SERIES)}]::DOUBLE[]) AS value
+           unnest([{", ".join(f"coalesce({s}, 0)" for s in charts.CHART_SERIES)}]::DOUBLE[])
+               AS value
     FROM shown),
 frames AS (
     SELECT *, max(idx) OVER line AS last_idx, min(value) OVER line AS bottom,

@@ -64,8 +64,9 @@ WITH spans AS (
     SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY starts, source_file) AS rank
     FROM ({_SPANS_SQL})),
 judged AS (
-    SELECT t.*, EXISTS (SELECT 1 FROM spans s WHERE s.symbol = t.symbol AND s.rank < own.rank
-                                                AND t.utc_now BETWEEN s.starts AND s.ends) AS dropped
+    SELECT t.*, EXISTS (SELECT 1 FROM spans s
+                        WHERE s.symbol = t.symbol AND s.rank < own.rank
+                          AND t.utc_now BETWEEN s.starts AND s.ends) AS dropped
     FROM ({TAPE_SQL}) t JOIN spans own USING (symbol, source_file))
 SELECT *, sum(delta_contracts) OVER (PARTITION BY symbol ORDER BY minute) AS cvd_contracts
 FROM (SELECT symbol, minute, count(*) FILTER (dropped) AS dropped_count,

@@ -40,14 +40,16 @@ WITH bars AS ({BARS_SQL}),
 readings AS (
     SELECT a.symbol, b.close_price - a.close_price AS change, unnest({list(EXTREMES)}) AS board,
            unnest([{", ".join(f"a.contracts_{board}" for board in EXTREMES)}]) AS value
-    FROM bars a LEFT JOIN bars b ON b.symbol = a.symbol AND b.minute = a.minute + INTERVAL 5 MINUTE),
+    FROM bars a
+    LEFT JOIN bars b ON b.symbol = a.symbol AND b.minute = a.minute + INTERVAL 5 MINUTE),
 thresholds AS (
     SELECT symbol, board, {quantile_sql("value", 0.9)} AS threshold
     FROM readings GROUP BY symbol, board)
 SELECT symbol, board, threshold, count(*) FILTER (heavy) AS heavy_bars,
        count(change) FILTER (heavy) AS followed_bars,
        count(*) FILTER (heavy AND change > 0) AS up_bars,
-       count(*) FILTER (heavy AND change < 0) AS down_bars, avg(change) FILTER (heavy) AS mean_change
+       count(*) FILTER (heavy AND change < 0) AS down_bars,
+       avg(change) FILTER (heavy) AS mean_change
 FROM (SELECT *, value > 0 AND value >= threshold AS heavy
       FROM readings JOIN thresholds USING (symbol, board))
 GROUP BY ALL

@@ -23,7 +23,8 @@ def _catch_up(table: IncrementalTable, folder: str, refresh_times: Sequence[date
     lake_files = read_table(table.spark, folder, "lake_files")
     for time in refresh_times:
         converted = broadcast_if_small(lake_files.where(F.col("converted_at") < utc_literal(time)))
-        table.apply_new_files(*(rows.join(converted, "source_file", "left_semi") for rows in records))
+        arrived = [rows.join(converted, "source_file", "left_semi") for rows in records]
+        table.apply_new_files(*arrived)
     table.apply_new_files(*records)
     return table.read()
 

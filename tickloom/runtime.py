@@ -15,11 +15,13 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Rows of about 100 bytes, so at most some 100 MB per executor.
-BROADCAST_ROWS = 1_000_000
+# For rows of up to 200 bytes, such as file names, this is at most 100 MB per executor.
+BROADCAST_ROWS = 500_000
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. No result depends on these settings or on the session's zone."""
     builder = SparkSession.builder.appName("tickloom").config(
         map={

@@ -40,7 +40,7 @@ class Folder:
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
     def files(self) -> list[tuple[str, int, int]]:
-        """The name, length and modification time in epoch milliseconds of each file in this folder."""
+        """Each file's name, length and modification time in milliseconds since the epoch."""
         return [
             (status.getPath().getName(), status.getLen(), status.getModificationTime())
             for status in self._fs.listStatus(self._path)
@@ -68,7 +68,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder inside ``parent``. Unless it is published, it is removed when the application ends."""
+    """A new folder inside ``parent``. Unless published, it ends with the application."""
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")

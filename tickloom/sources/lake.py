@@ -56,7 +56,7 @@ class Load:
 
 
 class Lake:
-    """A lake in ``folder``. It may continue a ``base`` lake, which is read in place and never changed."""
+    """A lake in ``folder``. It may continue a ``base`` lake, which is only read, in place."""
 
     def __init__(self, spark: SparkSession, folder: str, base: str | None = None):
         self.spark, self.folder = spark, Folder(spark, folder)
@@ -83,7 +83,9 @@ class Lake:
         reader = reader.option("basePath", f"{self.folder.path}/loads")
         return reader.parquet(f"{escape_glob(self.folder.path)}/{pattern}").drop("table")
 
-    def _settled(self, table: str, kind: LogKind | None, days: list[str] | None) -> Iterator[DataFrame]:
+    def _settled(
+        self, table: str, kind: LogKind | None, days: list[str] | None
+    ) -> Iterator[DataFrame]:
         """The parts of a table that are older than all of this lake's loads."""
         if self._base and (inherited := self._base._table(table, kind, days)) is not None:
             yield inherited
@@ -120,7 +122,7 @@ class Lake:
     def records(
         self, kind: LogKind, days: Sequence[date] | None = None, missing_ok: bool = False
     ) -> DataFrame:
-        """The records of one kind, of all UTC days or some. A lake without any file of it is an error."""
+        """The records of one kind, of all UTC days or some. Finding no file is an error."""
         rows = self._table(kind.table, kind, None if days is None else [str(day) for day in days])
         if rows is None and not missing_ok:
             raise FileNotFoundError(f"no {kind.name} files in {self.folder.path}")

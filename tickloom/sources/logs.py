@@ -1,4 +1,4 @@
-"""Where CSV logs are read from: plain files, the streaming logger's output or a shipper's tables."""
+"""Where CSV logs are read from: plain files, the logger's output or a shipper's tables."""
 
 from abc import ABC, abstractmethod
 

@@ -1,15 +1,16 @@
 """Parquet tables that are replaced a day, or an hour, at a time, and all together or not at all.
 
-Plain Parquet cannot update rows, and an overwrite that stops halfway leaves a damaged table. So each
-period of a table has two folders, ``<table>/day=2025-03-04/slot=0`` and ``slot=1``, and a small JSON
-file says which one is current. An update writes the spare slots and then that file. Until then
-readers see the old tables, and a job that is stopped simply starts again.
+Plain Parquet cannot update rows, and an overwrite that stops halfway leaves a damaged table. So
+each period of a table has two folders, ``<table>/day=2025-03-04/slot=0`` and ``slot=1``, and a
+small JSON file says which one is current. An update writes the spare slots and then that file.
+Until then readers see the old tables, and a job that is stopped simply starts again.
 
-There may be one writer at a time. What a reader has opened stays valid through the next commit.
+There may be one writer at a time, which replaces a table at most once per commit. What a reader has
+opened stays valid through the next commit.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import suppress
 from copy import deepcopy
 
@@ -27,6 +28,9 @@ GRAINS = {"day": len("2025-03-04"), "hour": len("2025-03-04T16")}
 # The period of rows whose time is null. It sorts after all others.
 UNDATED = "undated"
 
+# An update of more periods than this is first shuffled by period, to avoid many small files.
+_PERIODS_PER_TASK = 16
+
 
 class PeriodTables:
     """The tables in one folder as last committed, plus this object's own uncommitted changes.
@@ -85,19 +89,22 @@ class PeriodTables:
         table: str,
         rows: DataFrame,
         time: ColumnLike,
-        clear: Iterable[str] = (),
+        periods: Collection[str] = (),
         order: Sequence[str] = (),
     ) -> DataFrame:
-        """Replace the periods that ``rows`` fall in, empty those in ``clear`` that get no rows, and
-        return the rows as stored. ``order`` sorts them within each file.
+        """Replace the periods that ``rows`` fall in, and return the rows as stored.
+
+        Any of ``periods`` that gets no rows is emptied. ``order`` sorts the rows within each file.
         """
         self._require_sole_writer()
         current = self._committed["tables"].get(table, {}).get("slots", {})
         in_slot_zero = [period for period, slot in current.items() if slot == 0]
-        written = Observation()
+        dated = rows.withColumn(self.grain, self.period_of(time))
+        if len(periods) > _PERIODS_PER_TASK:
+            dated = dated.hint("rebalance", self.grain)
+        seen = Observation()
         (
-            rows.withColumn(self.grain, self.period_of(time))
-            .observe(written, F.collect_set(self.grain).alias("periods"))
+            dated.observe(seen, F.collect_set(self.grain).alias("periods"))
             .withColumn("slot", F.col(self.grain).isin(in_slot_zero).cast("int"))
             .sortWithinPartitions(self.grain, "slot", *order)
             .write.mode("overwrite")
@@ -105,13 +112,11 @@ class PeriodTables:
             .partitionBy(self.grain, "slot")
             .parquet(f"{self.folder.path}/{table}", compression=CODEC)
         )
-        periods = written.get["periods"]
-        stored = self._state["tables"].setdefault(table, {"slots": {}})
-        stored["schema"] = rows.schema.jsonValue()
-        for period in clear:
-            stored["slots"].pop(period, None)
-        stored["slots"].update({period: int(current.get(period) == 0) for period in periods})
-        return self.read(table, periods)
+        written = seen.get["periods"]
+        slots = {period: slot for period, slot in current.items() if period not in periods}
+        slots |= {period: int(current.get(period) == 0) for period in written}
+        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "slots": slots}
+        return self.read(table, written)
 
     def merge(
         self,
@@ -123,7 +128,7 @@ class PeriodTables:
     ) -> DataFrame:
         """Replace some periods by ``combine`` of their stored rows and fresh ones."""
         rows = fresh.unionByName(self.read(table, periods)) if self.has(table) else fresh
-        return self.replace(table, combine(rows), time, clear=periods)
+        return self.replace(table, combine(rows), time, periods)
 
     def commit(self, load: int | None = None) -> None:
         """Show all changes to readers at once."""

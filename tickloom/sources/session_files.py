@@ -44,8 +44,8 @@ def read_session_files(spark: SparkSession, folder: str, kind: LogKind) -> DataF
     pattern = session_file_pattern(kind)
     if not Folder(spark, folder).find(pattern):
         raise FileNotFoundError(f"no {pattern} files in {folder}")
-    uris = spark.read.schema(kind.lake_schema).parquet(f"{escape_glob(folder)}/{pattern}").inputFiles()
-    files = spark.createDataFrame([(uri,) for uri in uris], "uri string")
+    listed = spark.read.schema(kind.lake_schema).parquet(f"{escape_glob(folder)}/{pattern}")
+    files = spark.createDataFrame([(uri,) for uri in listed.inputFiles()], "uri string")
     alike = defaultdict(list)
     for uri, types in files.select("uri", F.pandas_udf(_stored_types, "string")("uri")).collect():
         alike[types].append(escape_glob(unquote(uri)))

@@ -24,7 +24,7 @@ def keep_current(
     columns = {name: stream.columns for name, stream in inputs.items()}
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        parts = [batch.where(F.col("_input") == name).select(kept) for name, kept in columns.items()]
+        parts = [batch.where(F.col("_input") == name).select(columns[name]) for name in inputs]
         table.apply(batch_id, *parts)
 
     tagged = stack(stream.withColumn("_input", F.lit(name)) for name, stream in inputs.items())
