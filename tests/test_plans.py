@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom import runtime
 from tickloom.operators import bars, book, leaderboards, quotes, speed, tape
+from tickloom.operators.frames import join_back
 from tickloom.queries import inputs
 
 
@@ -78,7 +79,13 @@ def test_only_small_tables_are_marked_for_broadcast(spark, plan, monkeypatch):
         assert steps(plan(large.join(side, "id")), "BroadcastExchange") == broadcasts
 
 
-def test_a_busy_minute_is_split_when_its_extremes_are_joined_back(spark, plan):
+def with_symbol_totals(ticks):
+    return join_back(ticks, ticks.groupBy("symbol").count(), ["symbol"])
+
+
+@pytest.mark.parametrize("operator", [bars.ticks_with_extremes, with_symbol_totals])
+def test_a_busy_group_is_split_when_its_figures_are_joined_back(spark, plan, monkeypatch, operator):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 0)
     session = spark.newSession()
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",
@@ -91,6 +98,6 @@ def test_a_busy_minute_is_split_when_its_extremes_are_joined_back(spark, plan):
         "'A' AS symbol", "id / 4 AS price", "1D AS size", "'BUY' AS side",
         "'a.csv' AS source_file", "id AS seq",
     )
-    joined = bars.ticks_with_extremes(runtime.materialize(burst))
+    joined = operator(runtime.materialize(burst))
     assert len(joined.collect()) == 20_000
     assert "skew=true" in plan(joined)

@@ -1,18 +1,26 @@
-"""As-of join: give each record the state that stood at its time."""
+"""As-of join: give each record the state that stood at its time.
+
+Records and states are merged into one timeline on which states are carried forward, so a record is
+never paired with more than one state. The timeline is cut into blocks of time, and a state that is
+still fresh when its block ends is copied to the next. Blocks are therefore independent of each
+other.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import SECOND_MICROS, interval, micros_between
+from tickloom.functions.clock import SECOND_MICROS, epoch_micros, floor_div
 from tickloom.operators.frames import stack
-from tickloom.operators.slices import Slicing, carry_forward, latest
-from tickloom.operators.ticks import minute_bucket
-from tickloom.schemas import MINUTE_KEY, TAPE_ORDER
+from tickloom.operators.slices import Slicing, latest
+from tickloom.schemas import TAPE_ORDER
+
+# A block is this many times as long as a state stays fresh, so one state in ten is copied.
+_BLOCK_LIVES = 10
 
 # At equal times states sort before records, so a record sees a state of its own instant.
-_ORDER = ("utc_now", "_is_record", "source_file", "seq")
+_ORDER = ("_at", "_is_record", "source_file", "seq")
 
 
 def asof_join(
@@ -26,37 +34,39 @@ def asof_join(
     """Look up the symbol's last state at each of several distances after a record's time.
 
     Every entry of ``seconds_ahead`` adds a struct column with the state's ``values`` and its
-    ``age_micros``, or null if no state is recent enough. Both sides are merged into one timeline
-    and states are carried forward on it, so no record is ever paired with more than one state.
+    ``age_micros``, or null if no state is recent enough.
 
     ``state_keys`` may name a cheaper table with the same times, such as the quotes before parsing.
-    It is only used to find busy minutes.
+    It is only used to find busy blocks.
     """
-    marked = records.withColumn("_is_record", F.lit(True))
-
-    def timeline(rows: DataFrame) -> DataFrame:
-        # Looking ahead from a record is the same as moving the states back.
-        distances = F.lit(sorted({round(s * SECOND_MICROS) for s in seconds_ahead.values()}))
-        moved = rows.select("*", F.explode(distances).alias("_ahead")).withColumns(
-            {
-                "utc_now": F.col("utc_now") - interval(microseconds=1) * F.col("_ahead"),
-                "_is_record": F.lit(False),
-            }
-        )
-        return minute_bucket(stack([marked, moved]))
-
-    keys = (states if state_keys is None else state_keys).select("symbol", *TAPE_ORDER)
-    packed = states.select("symbol", *TAPE_ORDER, F.struct(*values).alias("_state"))
-    sliced = Slicing(timeline(keys), MINUTE_KEY, _ORDER).assign(timeline(packed))
+    max_age = round(max_age_seconds * SECOND_MICROS)
+    ahead = {name: round(seconds * SECOND_MICROS) for name, seconds in seconds_ahead.items()}
+    at, width = F.col("_at"), max(_BLOCK_LIVES * max_age, SECOND_MICROS)
+
+    def placed(rows: DataFrame, is_record: bool) -> DataFrame:
+        timed = rows.withColumns({"_at": epoch_micros("utc_now"), "_is_record": F.lit(is_record)})
+        return timed.withColumn("_block", floor_div(at, width))
+
+    # Looking ahead from a record is the same as moving the states back.
+    fresh_in = F.sequence(floor_div(at, width), floor_div(at + max_age, width))
+    moved = (
+        placed(states.select("symbol", *TAPE_ORDER, F.struct(*values).alias("_state")), False)
+        .withColumn("_ahead", F.explode(F.lit(sorted(set(ahead.values())))))
+        .withColumn("_at", at - F.col("_ahead"))
+        .withColumn("_block", F.explode(fresh_in))
+    )
     offered = {
-        name: F.when(F.col("_ahead") == round(s * SECOND_MICROS), F.struct("utc_now", "_state"))
-        for name, s in seconds_ahead.items()
+        name: F.when(F.col("_ahead") == micros, F.struct(at, "_state.*"))
+        for name, micros in ahead.items()
     }
-    carried = carry_forward(sliced, ["symbol"], ["minute", "slice"], _ORDER, latest, **offered)
-
-    found = []
-    for name in seconds_ahead:
-        age = micros_between(F.col(name)["utc_now"], "utc_now")
-        state = F.col(name)["_state"].withField("age_micros", age)
-        found.append(F.when(age <= max_age_seconds * SECOND_MICROS, state).alias(name))
-    return carried.where("_is_record").select(*records.columns, *found)
+    marked = placed(records, True)
+    keys = placed(states if state_keys is None else state_keys, False)
+    slicing = Slicing(stack([marked, keys]), ("_block", "symbol"), _ORDER)
+    timeline = slicing.running_before(stack([marked, moved]), latest, **offered)
+
+    def found(name: str) -> Column:
+        age = (at - F.col(name)["_at"]).alias("age_micros")
+        state = F.struct(*(F.col(name)[value].alias(value) for value in values), age)
+        return F.when(age <= max_age, state).alias(name)
+
+    return timeline.where("_is_record").select(*records.columns, *map(found, ahead))

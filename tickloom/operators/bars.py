@@ -18,8 +18,9 @@ from tickloom.functions.clock import bucket_of
 from tickloom.functions.columns import named
 from tickloom.functions.numbers import total
 from tickloom.functions.trades import tape_position
-from tickloom.operators.frames import join_back, so_far
+from tickloom.operators.frames import so_far
 from tickloom.operators.ticks import filter_symbol, minute_bucket, split_side_volume
+from tickloom.runtime import broadcast_if_small, materialize
 from tickloom.schemas import MINUTE_KEY
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -194,7 +195,8 @@ def minute_ranges(ticks: DataFrame) -> DataFrame:
 def ticks_with_extremes(ticks: DataFrame) -> DataFrame:
     """Every trade with its minute's high and low, and whether it traded there."""
     price = F.col("price")
-    return join_back(minute_bucket(ticks), minute_ranges(ticks), MINUTE_KEY).select(
+    extremes = broadcast_if_small(materialize(minute_ranges(ticks)))
+    return minute_bucket(ticks).join(extremes, list(MINUTE_KEY)).select(
         "source_file", "seq", *MINUTE_KEY, "price", "size", "side", "high_price", "low_price",
         (price.isNotNull() & (price == F.col("high_price"))).alias("at_high"),
         (price.isNotNull() & (price == F.col("low_price"))).alias("at_low"),

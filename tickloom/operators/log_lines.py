@@ -126,8 +126,10 @@ def infer_log_types(judged: DataFrame, sample_records: int = 1000) -> DataFrame:
         .select("file_name", F.col("line_no").alias("sample_end"))
     )
     value, fit, sampled = F.col("value"), F.col("fit"), F.col("sampled")
+    # A good record starts with a time, so its first field needs no second look.
     narrowest_fit = (
-        F.when(value.rlike(_WHOLE_NUMBER), "bigint")
+        F.when(F.col("position") == 0, "timestamp")
+        .when(value.rlike(_WHOLE_NUMBER), "bigint")
         .when(value.rlike(_DECIMAL_NUMBER), "double")
         .when(parse_log_time(value).isNotNull(), "timestamp")
         .when(value.isNotNull(), "string")

@@ -1,7 +1,6 @@
 """Where a day's volume traded. Only trades with a price and a positive size take part."""
 
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tickloom.functions.trades import has_priced_volume
 from tickloom.operators.bars import minute_ranges, volume_by_price, volume_delta
 from tickloom.operators.frames import join_back, so_far
 from tickloom.operators.ranges import points_in_ranges
-from tickloom.operators.slices import Slicing, running_before
+from tickloom.operators.slices import Slicing, running_before, window_before
 from tickloom.operators.ticks import minute_bucket
 from tickloom.runtime import materialize
 from tickloom.schemas import MINUTE_KEY
@@ -141,7 +140,7 @@ def value_area(ticks: DataFrame, share: float = 0.7) -> DataFrame:
     so sorting by that bottleneck gives the very order in which the walk takes the levels.
     """
     crowded = _has_crowded_day(ticks)
-    running = partial(running_before, known_small=not crowded)
+    running = running_before if crowded else window_before
     levels = _with_day_figures(_day_levels(ticks), crowded)
     vol, direction = F.col("vol"), F.when(F.col("price") > F.col("poc_price"), 1).otherwise(-1)
     sides = (materialize(levels) if crowded else levels).withColumns(

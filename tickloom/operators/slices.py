@@ -28,22 +28,70 @@ MIN_CUTS = 3
 
 TAPE_SLICE = ("minute", "symbol", "slice")
 
+Combine = Callable[[ColumnLike], Column]
+
+
+def latest(value: ColumnLike) -> Column:
+    """The last non-null value, as a way to ``combine`` earlier rows."""
+    return F.last(value, ignorenulls=True)
+
+
+def window_before(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], combine: Combine, **values: Column
+) -> DataFrame:
+    """Add each value combined over all earlier rows of its ``by`` group; null if there are none.
+
+    ``combine`` is a sum, an extreme or ``latest``. This form is for groups that fit one task.
+    """
+    before = earlier(by, order)
+    return rows.withColumns({name: combine(value).over(before) for name, value in values.items()})
+
+
+def carry_forward(
+    rows: DataFrame,
+    by: Sequence[str],
+    slices: Sequence[str],
+    order: Sequence[str],
+    combine: Combine,
+    **values: Column,
+) -> DataFrame:
+    """The result of ``window_before`` for groups in ``slices`` that rise with ``order``.
+
+    Each slice gets a leading seed row that stands for everything before it, so the rows themselves
+    are shuffled and sorted only once.
+    """
+
+    def summary(name: str) -> Column:
+        if combine is latest:
+            return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
+        return combine(name)
+
+    # Sorting goes faster when the key starts with a column that tells many rows apart.
+    key = [*slices, *by]
+    carried = {name: F.col(name) for name in values}
+    rows = rows.withColumns({**values, "_is_row": F.lit(True)})
+    per_slice = rows.groupBy(*key).agg(*(summary(name).alias(name) for name in values))
+    seeds = window_before(per_slice, by, slices, combine, **carried)
+    seeded = stack([rows, seeds.withColumn("_is_row", F.lit(False))])
+    result = window_before(seeded, key, ["_is_row", *order], combine, **carried)
+    return result.where("_is_row").drop("_is_row")
+
 
 class Slicing:
     """Cut points for the oversized groups of a table, found in one pass over its keys.
 
-    The hash of a row's sort key decides whether the row starts a slice, so retried tasks and
-    repeated scans agree on the cuts.
+    The hash of a row's sort key decides whether the row starts a slice, so the cuts are spread
+    evenly whatever the keys are, and a retried task finds the same ones. No row is left out.
     """
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
-        self._group, self._position = F.struct(*group), F.struct(*order)
+        self.group, self.order = group, order
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
         starts_slice = F.pmod(F.xxhash64(*order), F.lit(slice_rows)) == 0
         cuts = (
-            rows.where(starts_slice)
-            .groupBy(self._group.alias("_group"))
-            .agg(F.sort_array(F.collect_set(self._position)).alias("_cuts"))
+            self._keyed(rows.where(starts_slice))
+            .groupBy("_group")
+            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
             .where(F.size("_cuts") >= MIN_CUTS)
         )
         self._longest, count = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
@@ -51,23 +99,40 @@ class Slicing:
         # Stored, so that every use of the cuts sees the same ones without another pass.
         self._cuts = broadcast_if_small(materialize(cuts), count) if self.needed else cuts
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_group", F.struct(*self.group))
+
     def oversized(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that are cut."""
-        keyed = rows.withColumn("_group", self._group)
-        return keyed.join(self._cuts, "_group", "left_semi").drop("_group")
+        return self._keyed(rows).join(self._cuts, "_group", "left_semi").drop("_group")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``slice``: how many of the group's cuts lie at or before the row."""
+        """Add ``slice``: how many of its group's cuts a row has reached, by binary search."""
         rows = rows.withColumn("slice", F.lit(0))
         if not self.needed:
             return rows
-        rows = rows.withColumn("_group", self._group).join(self._cuts, "_group", "left")
+        rows = self._keyed(rows).join(self._cuts, "_group", "left")
         for bit in reversed(range(self._longest.bit_length())):
             further = F.col("slice") + (1 << bit)
-            passed = F.try_element_at("_cuts", further) <= self._position
-            rows = rows.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
+            reached = F.try_element_at("_cuts", further) <= F.struct(*self.order)
+            rows = rows.withColumn("slice", F.when(reached, further).otherwise(F.col("slice")))
         return with_columns_once(rows.drop("_group", "_cuts"), slice=F.col("slice"))
 
+    def running_before(self, rows: DataFrame, combine: Combine, **values: Column) -> DataFrame:
+        """The result of ``window_before``, through slices if some group is too large for it."""
+        if not self.needed:
+            return window_before(rows, self.group, self.order, combine, **values)
+        sliced = self.assign(rows)
+        result = carry_forward(sliced, self.group, ["slice"], self.order, combine, **values)
+        return result.drop("slice")
+
+
+def running_before(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], combine: Combine, **values: Column
+) -> DataFrame:
+    """The result of ``window_before`` for groups of any size."""
+    return Slicing(rows, by, order).running_before(rows, combine, **values)
+
 
 def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     return Slicing(rows, group, order).assign(rows)
@@ -86,61 +151,3 @@ def tape_slices(records: DataFrame) -> DataFrame:
 def inside_slice() -> WindowSpec:
     """The records of one tape slice, in order."""
     return Window.partitionBy(*TAPE_SLICE).orderBy(*TAPE_ORDER)
-
-
-def latest(value: ColumnLike) -> Column:
-    """The last non-null value, as a ``combine`` for ``carry_forward``."""
-    return F.last(value, ignorenulls=True)
-
-
-def carry_forward(
-    rows: DataFrame,
-    by: Sequence[str],
-    slices: Sequence[str],
-    order: Sequence[str],
-    combine: Callable[[ColumnLike], Column],
-    **values: Column,
-) -> DataFrame:
-    """Add each value combined over all earlier rows of the ``by`` group; null if there are none.
-
-    ``combine`` is an aggregate that can be applied to its own results: a sum, an extreme or
-    ``latest``. The ``slices`` columns must rise with ``order``. Each slice gets a leading seed row
-    that stands for everything before it, so the rows themselves are shuffled and sorted only once.
-    """
-
-    def summary(name: str) -> Column:
-        if combine is latest:
-            return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
-        return combine(name)
-
-    # Sorting goes faster when the key starts with a column that tells many rows apart.
-    key = [*slices, *by]
-    rows = rows.withColumns({**values, "_seed": F.lit(False)})
-    per_slice = rows.groupBy(*key).agg(*(summary(name).alias(name) for name in values))
-    seeds = per_slice.withColumns({n: combine(n).over(earlier(by, slices)) for n in values})
-    before = earlier(key, [F.desc("_seed"), *order])
-    return (
-        stack([rows, seeds.withColumn("_seed", F.lit(True))])
-        .withColumns({name: combine(name).over(before) for name in values})
-        .where(~F.col("_seed"))
-        .drop("_seed")
-    )
-
-
-def running_before(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    combine: Callable[[ColumnLike], Column],
-    known_small: bool = False,
-    **values: Column,
-) -> DataFrame:
-    """Like ``carry_forward``, for groups that have no natural slices such as minutes.
-
-    It is a plain window unless some group is too large. ``known_small`` skips the pass that checks.
-    """
-    if not known_small and (slicing := Slicing(rows, by, order)).needed:
-        sliced = slicing.assign(rows)
-        return carry_forward(sliced, by, ["slice"], order, combine, **values).drop("slice")
-    before = earlier(by, order)
-    return rows.withColumns({name: combine(value).over(before) for name, value in values.items()})
