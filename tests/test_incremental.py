@@ -72,7 +72,15 @@ def test_a_late_log_corrects_later_days_and_leaves_earlier_ones_alone(spark, tmp
     )
     assert table.tables().read("bars", ["2024-01-01"]).inputFiles() == first_day
     applied = table.tables().read(incremental.APPLIED_FILES)
-    assert_rows(applied, [("ticks", "known.csv", 1), ("ticks", "late.csv", 2)])
+    assert_rows(applied, [("ticks", "known.csv", 3, 1), ("ticks", "late.csv", 2, 2)])
+
+
+def test_a_log_that_has_grown_adds_only_its_new_records(spark, tmp_path):
+    grown = rows.ticks(spark, [trade(at(seconds), seconds) for seconds in (1, 2, 70)])
+    table = incremental.Bars(spark, tmp_path)
+    table.apply_new_files(grown.where("seq = 1"))
+    table.apply_new_files(grown)
+    assert_same(table.read().drop("last_load"), features_1m(grown))
 
 
 def test_a_load_that_is_stopped_or_repeated_counts_once(spark, tmp_path, monkeypatch):

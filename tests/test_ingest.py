@@ -172,3 +172,15 @@ def test_types_are_inferred_from_the_first_records_only(spark, folder):
     assert len(inferred.collect()) == 4
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_csv_inferred(spark, path, sample_records=3).collect()
+
+
+def test_a_reader_sets_a_bad_line_aside_and_goes_on(spark, folder, tmp_path):
+    # A made-up log with a deliberately unclosed quote.
+    unclosed = f'{LOG_TIME},"A,100,2,BUY\n'
+    name = write_log(folder, "A", tick_log(1) + unclosed + f"{LOG_TIME},NA,NA,3,\n")
+    records = read_ticks_csv(LogFolder(spark, folder), quarantine=f"{tmp_path}/bad")
+    assert_rows(
+        records.select("seq", "symbol", "price", "size", "side"),
+        [(1, "A", 100, 1, "BUY"), (3, "NA", None, 3, None)],
+    )
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad"), [(name, 2, "fields", unclosed)])

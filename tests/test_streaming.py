@@ -147,3 +147,10 @@ def test_one_stream_may_run_ahead_of_the_other(spark, odd_market, tmp_path):
         await_all([keep_current(table, *streams)])
     records = [read_table(spark, odd_market, name) for name in table.inputs]
     assert_same(table.read(), minute_features(*records))
+
+
+def test_a_stream_does_not_take_over_a_table_that_was_loaded_otherwise(spark, odd_market, tmp_path):
+    table = incremental.QuotePressure(spark, tmp_path)
+    table.apply_new_files(read_table(spark, odd_market, "quotes"))
+    with pytest.raises(ValueError, match="did not come from a stream"):
+        keep_current(table, stream_table(spark, odd_market, "quotes"))

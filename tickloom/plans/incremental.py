@@ -56,23 +56,29 @@ class IncrementalTable(ABC):
             tables.commit(load)
 
     def apply_new_files(self, *records: DataFrame) -> None:
-        """Take in, as the next load, the records of those logs that no earlier load has applied."""
+        """Take in, as the next load, whatever part of the given logs no earlier load has applied.
+
+        The table ``applied_files`` notes how far each log has been read, so a log that has grown
+        and been repaired adds only its new records.
+        """
         tables = self.tables()
         load = (tables.last_load or 0) + 1
+        fresh = dict(zip(self.inputs, records, strict=True))
         if tables.has(APPLIED_FILES):
             applied = broadcast_if_small(tables.read(APPLIED_FILES))
-            records = [
-                rows.join(applied.where(F.col("input") == name), "source_file", "left_anti")
-                for name, rows in zip(self.inputs, records)
-            ]
+            seen = (F.col("source_file") == F.col("log")) & (F.col("seq") <= F.col("last_seq"))
+            for name, rows in fresh.items():
+                fresh[name] = rows.join(applied.where(F.col("input") == name), seen, "left_anti")
         files = stack(
-            rows.select(F.lit(name).alias("input"), "source_file", F.lit(load).alias("load"))
-            for name, rows in zip(self.inputs, records)
-        ).distinct()
+            rows.groupBy(*named(input=F.lit(name), log=F.col("source_file")))
+            .agg(F.max("seq").alias("last_seq"))
+            .withColumn("load", F.lit(load))
+            for name, rows in fresh.items()
+        )
         run_together(
             self.spark,
-            partial(self.merge, tables, load, *records),
-            partial(tables.merge, APPLIED_FILES, files, lambda rows: rows, F.lit(None), [UNDATED]),
+            partial(self.merge, tables, load, *fresh.values()),
+            partial(tables.merge, APPLIED_FILES, files, lambda rows: rows),
         )
         tables.commit(load)
 
@@ -205,7 +211,7 @@ class SymbolBoard(IncrementalTable):
 
     def merge(self, tables: PeriodTables, load: int, ticks: DataFrame, dumps: DataFrame) -> None:
         updates = activity.board_updates(ticks, dumps)
-        tables.merge("board", updates, activity.merge_board, F.lit(None), [UNDATED])
+        tables.merge("board", updates, activity.merge_board)
 
     def read(self) -> DataFrame:
         return activity.symbol_board(self.tables().read("board"))

@@ -103,8 +103,8 @@ def compact_lake(lake: Lake, out: str, days: Sequence[date] | None = None) -> La
     run_together(
         lake.spark,
         *(partial(_compact_kind, lake.records(k, days, missing_ok=True), k, target) for k in KINDS),
-        partial(target.replace, "lake_files", lake.files(), F.lit(None)),
-        partial(target.replace, "ledger", lake.ledger(), F.lit(None)),
+        partial(target.replace, "lake_files", lake.files()),
+        partial(target.replace, "ledger", lake.ledger()),
     )
     target.commit()
     return compacted

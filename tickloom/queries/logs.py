@@ -78,7 +78,7 @@ SELECT file_name, line_no, reason, line FROM ({JUDGED_LINES_SQL}) WHERE reason I
 
 def read_ticks_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Raw tick logs as typed rows that keep their file and position."""
-    return logs.read_ticks_csv(ShippedLogs(spark, folder))
+    return logs.read_ticks_csv(ShippedLogs(spark, folder), inputs.output(spark, "quarantine"))
 
 
 TICK_RECORDS_SQL = f"""
@@ -90,7 +90,7 @@ FROM ({_RECORDS_SQL}) WHERE kind = 'ticks_simple'
 
 def read_quotes_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Raw quote logs as typed rows, with their dumps intact."""
-    return logs.read_quotes_csv(ShippedLogs(spark, folder))
+    return logs.read_quotes_csv(ShippedLogs(spark, folder), inputs.output(spark, "quarantine"))
 
 
 QUOTE_RECORDS_SQL = f"""
@@ -101,7 +101,7 @@ FROM ({_RECORDS_SQL}) WHERE kind = 'quotes'
 
 def read_events_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Raw event logs as typed rows, with the symbol key and session from their file name."""
-    return logs.read_events_csv(ShippedLogs(spark, folder))
+    return logs.read_events_csv(ShippedLogs(spark, folder), inputs.output(spark, "quarantine"))
 
 
 EVENT_RECORDS_SQL = f"""

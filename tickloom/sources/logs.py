@@ -13,6 +13,7 @@ from tickloom.operators.catalog import session_catalog
 from tickloom.operators.frames import earlier
 from tickloom.runtime import broadcast_if_small, empty_frame, materialize
 from tickloom.schemas import DEFAULT_PREFIX, EVENTS, KINDS, QUOTES, TABLE_SCHEMAS, TICKS, LogKind
+from tickloom.sources.exports import export_parquet
 from tickloom.sources.folder import Folder, escape_glob
 from tickloom.sources.tables import read_table
 
@@ -44,9 +45,14 @@ class LogSource(ABC):
         logs = logs.select("file_name", "kind")
         return self.raw_lines(logs).join(broadcast_if_small(logs), "file_name")
 
-    def records(self, kind: LogKind) -> DataFrame:
-        """The typed records of all logs of one kind. Bad lines are left to ``bad_lines``."""
+    def records(self, kind: LogKind, quarantine: str | None = None) -> DataFrame:
+        """The typed records of all logs of one kind.
+
+        Bad lines are left out, and written with their reasons to ``quarantine`` if that is given.
+        """
         judged = log_lines.judge_lines(self.lines(self.catalog().where(F.col("kind") == kind.name)))
+        if quarantine:
+            export_parquet(log_lines.bad_lines(judged), quarantine)
         return log_lines.typed_records(log_lines.good_lines(judged), kind)
 
     def bad_lines(self) -> DataFrame:
@@ -159,17 +165,18 @@ def _numbered(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def read_ticks_csv(logs: LogSource) -> DataFrame:
-    return logs.records(TICKS)
+def read_ticks_csv(logs: LogSource, quarantine: str | None = None) -> DataFrame:
+    return logs.records(TICKS, quarantine)
 
 
-def read_quotes_csv(logs: LogSource) -> DataFrame:
-    return logs.records(QUOTES)
+def read_quotes_csv(logs: LogSource, quarantine: str | None = None) -> DataFrame:
+    return logs.records(QUOTES, quarantine)
 
 
-def read_events_csv(logs: LogSource) -> DataFrame:
+def read_events_csv(logs: LogSource, quarantine: str | None = None) -> DataFrame:
     """Event records with the symbol key and session that only their file name tells."""
-    events = logs.records(EVENTS).withColumns(log_name_parts("source_file", logs.prefix))
+    name_parts = log_name_parts("source_file", logs.prefix)
+    events = logs.records(EVENTS, quarantine).withColumns(name_parts)
     return events.select("source_file", "seq", "symbol_key", "session", *EVENTS.columns)
 
 

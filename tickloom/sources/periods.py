@@ -88,18 +88,19 @@ class PeriodTables:
         self,
         table: str,
         rows: DataFrame,
-        time: ColumnLike,
+        time: str | None = None,
         periods: Collection[str] = (),
         order: Sequence[str] = (),
     ) -> DataFrame:
         """Replace the periods that ``rows`` fall in, and return the rows as stored.
 
-        Any of ``periods`` that gets no rows is emptied. ``order`` sorts the rows within each file.
+        Without a ``time`` column the table has a single period. Any of ``periods`` that gets no
+        rows is emptied. ``order`` sorts the rows within each file.
         """
         self._require_sole_writer()
         current = self._committed["tables"].get(table, {}).get("slots", {})
         in_slot_zero = [period for period, slot in current.items() if slot == 0]
-        dated = rows.withColumn(self.grain, self.period_of(time))
+        dated = rows.withColumn(self.grain, self.period_of(time or F.lit(None)))
         if len(periods) > _PERIODS_PER_TASK:
             dated = dated.hint("rebalance", self.grain)
         seen = Observation()
@@ -123,8 +124,8 @@ class PeriodTables:
         table: str,
         fresh: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        time: ColumnLike,
-        periods: Sequence[str],
+        time: str | None = None,
+        periods: Sequence[str] = (UNDATED,),
     ) -> DataFrame:
         """Replace some periods by ``combine`` of their stored rows and fresh ones."""
         rows = fresh.unionByName(self.read(table, periods)) if self.has(table) else fresh

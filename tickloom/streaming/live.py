@@ -11,6 +11,15 @@ from tickloom.streaming.capture import Settings
 from tickloom.streaming.control import start
 
 
+def _checkpoint(table: IncrementalTable) -> str:
+    tables = table.tables()
+    checkpoint = tables.folder / "_checkpoint"
+    # A new checkpoint numbers its batches from 0, and the table would skip them as already seen.
+    if tables.last_load is not None and not checkpoint.exists():
+        raise ValueError(f"{tables.folder.path} holds loads that did not come from a stream")
+    return checkpoint.path
+
+
 def keep_current(
     table: IncrementalTable, *streams: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -28,7 +37,7 @@ def keep_current(
         table.apply(batch_id, *parts)
 
     tagged = stack(stream.withColumn("_input", F.lit(name)) for name, stream in inputs.items())
-    return start(tagged, apply_batch, f"{table.folder}/_checkpoint", every)
+    return start(tagged, apply_batch, _checkpoint(table), every)
 
 
 def keep_feed_bars_current(
@@ -39,4 +48,4 @@ def keep_feed_bars_current(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch_id, capture_ticks(batch, settings()))
 
-    return start(trades, apply_batch, f"{table.folder}/_checkpoint", every)
+    return start(trades, apply_batch, _checkpoint(table), every)
