@@ -31,7 +31,7 @@ def test_from_logs_to_reports(spark, run, tmp_path, capsys):
 
     write_log(tmp_path / "logs", "empty", "")
     assert run("ingest @logs @lake --any-day") == 2
-    totals = json.loads(capsys.readouterr().out)
+    totals = json.loads(capsys.readouterr().out.splitlines()[-1])
     assert (totals["converted"], totals["skipped"], totals["failed"]) == (0, 2, 1)
 
     assert run("trade-speed @lake @speed --large-trade 2 --symbol A") == 0

@@ -19,7 +19,7 @@ from tickloom.queries import find_queries
 from tickloom.runtime import build_session
 from tickloom.schemas import DEFAULT_PREFIX, KINDS
 from tickloom.sources.exports import CODEC, export_parquet
-from tickloom.sources.lake import Lake
+from tickloom.sources.lake import Lake, Load
 from tickloom.sources.logs import CapturedLogs, LogFolder, LogSource, ShippedLogs
 from tickloom.sources.periods import GRAINS
 from tickloom.sources.tables import read_table, stream_table
@@ -110,6 +110,12 @@ def _by(args: Namespace) -> list[str]:
     return ["symbol"] if args.by_symbol else []
 
 
+def _print_totals(conversion: Load) -> int:
+    totals = conversion.read("totals").first()
+    print(json.dumps(totals.asDict()))
+    return totals.exit_code
+
+
 @_command("capture", "tables", "out", "--every")
 def _capture(spark: SparkSession, args: Namespace) -> None:
     """Record trade_feed, quote_feed and logger_settings as session logs."""
@@ -120,9 +126,7 @@ def _capture(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> int:
     """Convert idle logs into the lake. Exits with 2 if a log could not be read."""
     load = ingest.ingest_logs(_logs(spark, args), _lake(spark, args), _policy(args), args.codec)
-    totals = load.read("totals").first()
-    print(json.dumps(totals.asDict()))
-    return totals.exit_code
+    return _print_totals(load)
 
 
 @_command("quarantine", *_LOGS, "out")
@@ -200,10 +204,12 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("run", *_LOGS, *_LAKE, "out", *_POLICY, "--symbol", *_REPORT)
-def _run(spark: SparkSession, args: Namespace) -> None:
-    """Convert new logs, then analyse the whole lake."""
+def _run(spark: SparkSession, args: Namespace) -> int:
+    """Convert new logs, then analyse the whole lake. Exits like ingest."""
     logs, lake, policy = _logs(spark, args), _lake(spark, args), _policy(args)
-    end_to_end.logs_to_reports(logs, lake, args.out, policy, args.symbol, _limits(args), _by(args))
+    report_options = args.symbol, _limits(args), _by(args)
+    analysis = end_to_end.logs_to_reports(logs, lake, args.out, policy, *report_options)
+    return _print_totals(analysis.conversion)
 
 
 @_command("upsert", "table", *_LAKE, "out", "--grain")

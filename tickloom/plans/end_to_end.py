@@ -16,7 +16,7 @@ from tickloom.plans.features import FEATURE_TABLES, build_features, export_datas
 from tickloom.plans.ingest import ingest_logs
 from tickloom.plans.reports import build_highlow_report, build_market_report
 from tickloom.runtime import run_together
-from tickloom.sources.lake import Lake
+from tickloom.sources.lake import Lake, Load
 from tickloom.sources.logs import LogSource
 
 
@@ -26,6 +26,7 @@ class Analysis(NamedTuple):
     dataset: DataFrame
     market_report: dict[str, DataFrame]
     highlow_report: DataFrame
+    conversion: Load | None = None
 
 
 def analyse_lake(
@@ -59,5 +60,5 @@ def logs_to_reports(
     by: Sequence[str] = (),
 ) -> Analysis:
     """Convert new logs into the lake, then analyse the whole lake."""
-    ingest_logs(logs, lake, policy)
-    return analyse_lake(lake, out, symbol, limits, by)
+    conversion = ingest_logs(logs, lake, policy)
+    return analyse_lake(lake, out, symbol, limits, by)._replace(conversion=conversion)

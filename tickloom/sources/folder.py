@@ -39,6 +39,10 @@ class Folder:
         found = (status.getPath().toString() for status in self._fs.globStatus(glob) or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
+    def paths(self, pattern: str) -> list[str]:
+        """The same matches in the form that Spark's readers take."""
+        return [escape_glob(f"{self.path}/{name}") for name in self.find(pattern)]
+
     def files(self) -> list[tuple[str, int, int]]:
         """Each file's name, length and modification time in milliseconds since the epoch."""
         return [

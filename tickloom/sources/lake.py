@@ -76,12 +76,11 @@ class Lake:
         return PeriodTables(self.spark, f"{self.folder.path}/daily")
 
     def _loaded(self, table: str) -> DataFrame | None:
-        pattern = f"loads/load=*/table={table}"
-        if not self.folder.find(pattern):
+        paths = self.folder.paths(f"loads/load=*/table={table}")
+        if not paths:
             return None
         reader = self.spark.read.schema(f"{TABLE_SCHEMAS[table]}, load bigint, day date")
-        reader = reader.option("basePath", f"{self.folder.path}/loads")
-        return reader.parquet(f"{escape_glob(self.folder.path)}/{pattern}").drop("table")
+        return reader.option("basePath", f"{self.folder.path}/loads").parquet(*paths).drop("table")
 
     def _settled(
         self, table: str, kind: LogKind | None, days: list[str] | None

@@ -42,9 +42,9 @@ def read_session_files(spark: SparkSession, folder: str, kind: LogKind) -> DataF
     Executors read the files' footers, and files with equal types are then scanned together.
     """
     pattern = session_file_pattern(kind)
-    if not Folder(spark, folder).find(pattern):
+    if not (found := Folder(spark, folder).paths(pattern)):
         raise FileNotFoundError(f"no {pattern} files in {folder}")
-    listed = spark.read.schema(kind.lake_schema).parquet(f"{escape_glob(folder)}/{pattern}")
+    listed = spark.read.schema(kind.lake_schema).parquet(*found)
     files = spark.createDataFrame([(uri,) for uri in listed.inputFiles()], "uri string")
     alike = defaultdict(list)
     for uri, types in files.select("uri", F.pandas_udf(_stored_types, "string")("uri")).collect():

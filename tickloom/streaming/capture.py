@@ -29,7 +29,14 @@ from tickloom.streaming.control import start
 # Reads the loggers' settings. It is called for every batch, so changes take effect while running.
 Settings = Callable[[], DataFrame]
 
-_LOG_OPTIONS = {**CSV_OPTIONS, "timestampNTZFormat": LOG_TIME_FORMAT, "emptyValue": ""}
+_LOG_OPTIONS = {
+    **CSV_OPTIONS,
+    "timestampNTZFormat": LOG_TIME_FORMAT,
+    "emptyValue": "",
+    # On a local disk Hadoop would double the number of small files with checksum files.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 _LOG_FOLDERS = ("symbol_key", "file_name")
 _OPENED = "_index/opened"
 
