@@ -55,3 +55,24 @@ def test_a_missing_input_exits_with_1(run, command, capsys):
 def test_any_query_can_be_written(run, odd_market, tmp_path):
     assert run(f"query value_area {odd_market} @out") == 0
     assert "area_low" in pq.read_table(tmp_path / "out").column_names
+
+
+@pytest.mark.parametrize(
+    "commands, written",
+    [
+        (["capture {tables} @out"], "kind=quotes/batch=0"),
+        (["quarantine {tables} @out --source shipped"], "_SUCCESS"),
+        (["reconcile {tables} {tables} @out --source shipped"], "_SUCCESS"),
+        (["repair {tables} @out --base {tables} --source shipped --kind quotes"], "loads/load=1"),
+        (["compact {tables} @out --day 2025-03-04"], "daily/ticks/day=2025-03-04"),
+        (["bars {tables} @bars", "highlow @bars @out --by-symbol"], "_SUCCESS"),
+        (["features {tables} @features", "dataset @features @out/all --symbol NA"], "all.json"),
+        (["live spans {tables} @out --grain hour"], "spans/hour=2025-03-04T00"),
+        (["live-feed-bars {tables} @out"], "bars/day=2025-03-09"),
+        (["live-ingest {tables} @out"], "loads/load=0/table=quarantine"),
+    ],
+)
+def test_commands_write_their_output(run, odd_market, tmp_path, commands, written):
+    for command in commands:
+        assert run(command.format(tables=odd_market)) == 0
+    assert (tmp_path / "out" / written).exists()

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
@@ -184,3 +185,14 @@ def test_a_reader_sets_a_bad_line_aside_and_goes_on(spark, folder, tmp_path):
         [(1, "A", 100, 1, "BUY"), (3, "NA", None, 3, None)],
     )
     assert_rows(spark.read.parquet(f"{tmp_path}/bad"), [(name, 2, "fields", unclosed)])
+
+
+def test_a_log_with_a_copy_in_an_older_lake_is_not_converted_again(spark, folder, tmp_path):
+    old, new = (write_log(folder, key, tick_log(2)) for key in ("old", "new"))
+    pq.write_table(pyarrow.csv.read_csv(folder / old), (tmp_path / old).with_suffix(".parquet"))
+    lake = Lake(spark, tmp_path)
+    load = ingest.ingest_logs(LogFolder(spark, folder), lake, SUNDAY)
+    assert outcomes(load) == {old: ("already_converted", None, 0), new: ("archivable", 2, 2)}
+    time = datetime(2025, 3, 9, 2, 39, 10, 130089)
+    expected = [(time, "A", 100, seq, "BUY", log, seq) for log in (old, new) for seq in (1, 2)]
+    assert_rows(lake.records(TICKS), expected)

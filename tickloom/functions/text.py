@@ -40,6 +40,7 @@ def log_name_pattern(prefix: str) -> str:
 
 
 def log_name_parts(file_name: ColumnLike, prefix: str) -> dict[str, Column]:
+    """The ``kind``, ``symbol_key`` and ``session`` in a log name; empty for any other name."""
     pattern = log_name_pattern(prefix)
     groups = {"kind": 3, "symbol_key": 1, "session": 2}
     return {part: F.regexp_extract(file_name, pattern, group) for part, group in groups.items()}
@@ -64,6 +65,7 @@ def strip_line_end(line: ColumnLike) -> Column:
 
 
 def has_csv_fields(record: Column, count: int) -> Column:
+    """Whether the record consists of exactly so many well-formed fields."""
     return record.rlike(rf"^{','.join([CSV_FIELD] * count)}\z")
 
 

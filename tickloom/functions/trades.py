@@ -14,10 +14,12 @@ def tape_position() -> Column:
 
 
 def side_volume(side: str) -> Column:
+    """The trade's size if it has this side, otherwise 0."""
     return F.coalesce(F.when(F.col("side") == side, F.col("size")), F.lit(0.0))
 
 
 def side_sign() -> Column:
+    """1 for a buy, -1 for a sell and 0 for anything else."""
     return F.when(F.col("side") == BUY, 1).when(F.col("side") == SELL, -1).otherwise(0)
 
 

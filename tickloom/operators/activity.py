@@ -35,6 +35,7 @@ def feed_bar_pieces(trades: DataFrame) -> DataFrame:
 
 
 def merge_feed_bars(pieces: DataFrame) -> DataFrame:
+    """Combine the pieces of each symbol and minute into one."""
     return pieces.groupBy("minute", "symbol").agg(
         *(F.min(name).alias(name) for name in ("first", "low_price")),
         *(F.max(name).alias(name) for name in ("last", "high_price")),
@@ -43,6 +44,7 @@ def merge_feed_bars(pieces: DataFrame) -> DataFrame:
 
 
 def feed_bars(merged: DataFrame) -> DataFrame:
+    """Merged pieces in their published form."""
     return merged.select(
         *MINUTE_KEY,
         F.col("first.price").alias("open_price"),
@@ -70,6 +72,7 @@ def merge_board(updates: DataFrame) -> DataFrame:
 
 
 def symbol_board(merged: DataFrame) -> DataFrame:
+    """Merged updates in their published form."""
     return merged.select(
         "symbol",
         F.col("trade.utc_now").alias("trade_at"),

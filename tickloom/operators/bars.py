@@ -116,14 +116,17 @@ def bar_volumes(ticks: DataFrame) -> DataFrame:
 
 
 def volume_at_high(ticks: DataFrame) -> DataFrame:
+    """Buy and sell volume priced exactly at each minute's high; null if it has no price."""
     return minute_bars(ticks).select(*MINUTE_KEY, *AT_HIGH)
 
 
 def volume_at_low(ticks: DataFrame) -> DataFrame:
+    """The same at the low. A minute with one price counts its volume at both ends."""
     return minute_bars(ticks).select(*MINUTE_KEY, *AT_LOW)
 
 
 def point_of_control(levels: DataFrame) -> DataFrame:
+    """Each minute's price with most volume, and that volume."""
     return assemble_bars(levels).select(*MINUTE_KEY, *POINT_OF_CONTROL)
 
 

@@ -76,22 +76,15 @@ def _standing(micros: Column, spread: Column, imbalance: Column) -> dict[str, Co
     }
 
 
-def time_weighted_pressure(
-    quotes: DataFrame, max_standing_seconds: float = QUOTE_LIFE_SECONDS
-) -> DataFrame:
-    """Spread and imbalance per minute, each quote weighted by how long it stood in that minute.
-
-    A quote stands until the next one, readable or not. Only the last quote of a slice can outlast
-    it, so that one alone is settled against the following slices.
-    """
-    life = round(max_standing_seconds * SECOND_MICROS)
+def _standing_inside_slices(quotes: DataFrame, life: int) -> DataFrame:
+    """Per slice: what all quotes but the last add, the first and last time, and the last quote."""
     at, next_at = F.col("at"), F.col("next_at")
     inside = _standing(
         F.when(next_at.isNotNull(), F.least(next_at - at, F.lit(life))),
         F.col("spread"),
         F.col("book_imbalance"),
     )
-    slices = (
+    return (
         parse_quotes(tape_slices(quotes))
         .withColumn("next_utc", F.lead("utc_now").over(inside_slice()))
         .withColumns({"at": epoch_micros("utc_now"), "next_at": epoch_micros("next_utc")})
@@ -104,6 +97,18 @@ def time_weighted_pressure(
             F.max(F.when(next_at.isNull(), F.col("book_imbalance"))).alias("last_imbalance"),
         )
     )
+
+
+def time_weighted_pressure(
+    quotes: DataFrame, max_standing_seconds: float = QUOTE_LIFE_SECONDS
+) -> DataFrame:
+    """Spread and imbalance per minute, each quote weighted by how long it stood in that minute.
+
+    A quote stands until the next one, readable or not. Only the last quote of a slice can outlast
+    it, so that one alone is settled against the following slices.
+    """
+    life = round(max_standing_seconds * SECOND_MICROS)
+    slices = _standing_inside_slices(quotes, life)
     last_at, until, reached = F.col("last_at"), F.col("until"), F.col("reached")
     successor = F.lead("first_at").over(Window.partitionBy("symbol").orderBy("minute", "slice"))
     minutes = F.sequence(floor_div(last_at, MINUTE_MICROS), floor_div(until, MINUTE_MICROS))

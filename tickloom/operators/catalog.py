@@ -67,6 +67,7 @@ def session_catalog(listing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
 
 
 def idle_files(catalog: DataFrame, policy: IngestPolicy) -> DataFrame:
+    """The logs that count as finished. Exactly the idle time is enough."""
     return catalog.where(policy.is_idle)
 
 

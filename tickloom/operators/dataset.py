@@ -29,10 +29,12 @@ def chronological(features: DataFrame) -> DataFrame:
 
 
 def preview(features: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows by symbol, then minute."""
     return chronological(features).limit(n)
 
 
 def sequential_dataset(
     bars: DataFrame, pressure: DataFrame, speed: DataFrame, symbol: str | None = None
 ) -> DataFrame:
+    """The joined feature tables of all symbols, or of one, in chronological order."""
     return chronological(filter_symbol(join_features(bars, pressure, speed), symbol))

@@ -1,17 +1,17 @@
-"""From the live feed to log records. The same operators serve batches and streams."""
+"""From the live feed to log records. The streaming logger applies these to each micro-batch."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, MapType
 
-from tickloom.functions.clock import epoch_minutes, floor_div, session_stamp
+from tickloom.functions.clock import session_stamp
 from tickloom.functions.columns import ColumnLike
 from tickloom.functions.numbers import finite, plain_decimal
 from tickloom.functions.text import log_name, one_line, path_safe
 from tickloom.functions.trades import BUY, SELL, UNKNOWN
-from tickloom.operators.frames import join_back
+from tickloom.operators.frames import so_far, stack
 from tickloom.operators.quotes import BOOK
-from tickloom.operators.ticks import filter_min_size
+from tickloom.operators.ticks import filter_min_size, minute_bucket
 from tickloom.schemas import DEFAULT_PREFIX, EVENTS, KINDS, QUOTES, TICKS, LogKind
 
 UNKNOWN_SYMBOL = "UNKNOWN_SYMBOL"
@@ -30,6 +30,7 @@ def label_side(feed: DataFrame) -> DataFrame:
 
 
 def mask_non_finite(feed: DataFrame, cols: tuple[str, ...] = ("price", "size")) -> DataFrame:
+    """Make NaN and infinite numbers null."""
     return feed.withColumns({name: finite(name) for name in cols})
 
 
@@ -70,37 +71,31 @@ def encode_quotes(feed: DataFrame, type_name: str = "Quote") -> DataFrame:
     return feed.withColumn("quote_dump", F.when(quote.isNull(), "null").otherwise(dump))
 
 
-def _hour_no(time: ColumnLike) -> Column:
-    return floor_div(epoch_minutes(time), 60)
-
-
 def with_settings(feed: DataFrame, settings: DataFrame) -> DataFrame:
     """Give each feed row its logger's settings at the row's time; rows from before any are dropped.
 
-    Only event times decide, so late rows and replays get the same settings. Each settings row is
-    filed under the hours in which it holds, and a feed row is compared only with those of its own
-    hour. A logger's last row holds for ever, so later feed rows look under the hour of that row.
+    Only event times decide, so late rows and replays get the same settings. The as-of search runs
+    over the minutes in which a logger has rows, not over the rows. A row is then compared only with
+    the settings that opened its minute and with any changes inside that minute.
     """
     changes = Window.partitionBy("logger_id").orderBy("utc_now", "change_id")
-    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
-    hours = F.sequence(_hour_no(valid_from), _hour_no(F.coalesce(valid_to, valid_from)))
-    periods = (
-        session_keys(settings)
-        .select(
-            "logger_id", "enable_logging", "log_quotes", "min_trade_size", "prefix", *SESSION_KEY,
-            F.col("utc_now").alias("valid_from"),
-            F.lead("utc_now").over(changes).alias("valid_to"),
-        )
-        .withColumn("hour_no", F.explode(hours))
+    shown = ("enable_logging", "log_quotes", "min_trade_size", "prefix", *SESSION_KEY)
+    key = ["logger_id", "minute"]
+    terms = (
+        minute_bucket(session_keys(settings))
+        .withColumns({"since": F.col("utc_now"), "until": F.lead("utc_now").over(changes)})
+        .select(*key, F.struct("since", "change_id", "until", *shown).alias("term"))
     )
-    last_changes = settings.groupBy("logger_id").agg(_hour_no(F.max("utc_now")).alias("last_hour"))
-    time = F.col("utc_now")
+    feed = minute_bucket(feed)
+    # A minute's own row has no term, so it sorts before the minute's changes and inherits one.
+    in_force = F.last("term", ignorenulls=True).over(so_far(["logger_id"], ["minute", "term"]))
+    candidates = stack([feed.select(key).distinct(), terms]).withColumn("term", in_force)
+    time, since, until = map(F.col, ("utc_now", "term.since", "term.until"))
     return (
-        join_back(feed, last_changes, ["logger_id"])
-        .withColumn("hour_no", F.least(_hour_no(time), F.col("last_hour")))
-        .join(periods, ["logger_id", "hour_no"])
-        .where((valid_from <= time) & (valid_to.isNull() | (time < valid_to)))
-        .drop("hour_no", "last_hour", "valid_from", "valid_to")
+        feed.join(candidates, key)
+        .where((since <= time) & (until.isNull() | (time < until)))
+        .withColumns({name: F.col("term")[name] for name in shown})
+        .drop("minute", "term")
     )
 
 

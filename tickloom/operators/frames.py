@@ -32,6 +32,7 @@ def join_back(
 
 
 def present(rows: DataFrame, wanted: Iterable[str]) -> list[str]:
+    """Those of the wanted columns that the frame has."""
     return [column for column in wanted if column in rows.columns]
 
 

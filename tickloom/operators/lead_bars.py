@@ -123,6 +123,36 @@ def _cut_slice(symbol: str, trades: pa.Table, limit: int) -> pa.Table:
     return pieces.append_column("symbol", pa.repeat(pa.scalar(symbol, pa.string()), len(pieces)))
 
 
+def _steps(sliced: DataFrame, limit: int) -> DataFrame:
+    """Each trade's position in its slice and its ``step``, its delta in whole units."""
+    # A trade of twice the limit closes any bar, so larger ones need not be told apart.
+    decisive = F.lit(2.0 * limit)
+    step = F.greatest(F.least(signed_volume() * _UNITS_PER_CONTRACT, decisive), -decisive)
+    return sliced.select(
+        *_SLICE, "utc_now", "price", "size",
+        signed_volume().alias("delta"),
+        F.rint(step).cast("bigint").alias("step"),
+        F.row_number().over(Window.partitionBy(_SLICE).orderBy(*TAPE_ORDER)).alias("position"),
+    )
+
+
+def _slice_entries(steps: DataFrame, limit: int) -> DataFrame:
+    """For each slice, the bar that it starts in (``first_bar``) and that bar's ``lead`` so far."""
+
+    def list_cases(key, trades):
+        moved = _running_delta(trades.sort_by("position"))
+        return _list_cases(key[0].as_py(), key[1].as_py(), moved, limit)
+
+    return (
+        steps.select(*_SLICE, "step", "position")
+        .groupBy(_SLICE)
+        .applyInArrow(list_cases, _CASES)
+        .repartition("symbol")
+        .sortWithinPartitions(_SLICE)
+        .mapInArrow(partial(_follow_cases, limit=limit), _ENTRIES)
+    )
+
+
 def delta_bars(ticks: DataFrame, lead_contracts: float = 50) -> DataFrame:
     """Cut each symbol's trades into bars that close once either side leads by so many contracts.
 
@@ -132,39 +162,16 @@ def delta_bars(ticks: DataFrame, lead_contracts: float = 50) -> DataFrame:
     if limit <= 0:
         raise ValueError("the lead that closes a bar must be positive")
 
-    def list_cases(key, trades):
-        moved = _running_delta(trades.sort_by("position"))
-        return _list_cases(key[0].as_py(), key[1].as_py(), moved, limit)
-
     def cut_slice(key, trades):
         return _cut_slice(key[0].as_py(), trades.drop_columns(_SLICE).sort_by("position"), limit)
 
     slicing = Slicing(ticks, ["symbol"], TAPE_ORDER)
-    # A trade of twice the lead closes any bar, so larger ones need not be told apart.
-    decisive = F.lit(2.0 * lead_contracts)
-    step = F.greatest(F.least(signed_volume(), decisive), -decisive) * _UNITS_PER_CONTRACT
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        return slicing.assign(rows).select(
-            *_SLICE, "utc_now", "price", "size",
-            signed_volume().alias("delta"),
-            F.rint(step).cast("bigint").alias("step"),
-            F.row_number().over(Window.partitionBy(_SLICE).orderBy(*TAPE_ORDER)).alias("position"),
-        )
-
+    trades = _steps(slicing.assign(ticks), limit)
     if slicing.needed:
-        entries = (
-            numbered(slicing.oversized(ticks))
-            .select(*_SLICE, "step", "position")
-            .groupBy(_SLICE)
-            .applyInArrow(list_cases, _CASES)
-            .repartition("symbol")
-            .sortWithinPartitions(_SLICE)
-            .mapInArrow(lambda batches: _follow_cases(batches, limit), _ENTRIES)
-        )
-        trades = numbered(ticks).join(entries, _SLICE, "left")
+        busy = _steps(slicing.assign(slicing.oversized(ticks)), limit)
+        trades = trades.join(_slice_entries(busy, limit), _SLICE, "left")
     else:
-        trades = numbered(ticks).withColumns({"first_bar": F.lit(0), "lead": F.lit(0)})
+        trades = trades.withColumns({"first_bar": F.lit(0), "lead": F.lit(0)})
     return (
         trades.groupBy(_SLICE)
         .applyInArrow(cut_slice, _PIECES)

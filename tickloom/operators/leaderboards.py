@@ -40,6 +40,7 @@ def flow_boards(k: int = FLOW_PLACES) -> list[Board]:
 
 
 def extreme_boards(k: int = EXTREME_PLACES) -> list[Board]:
+    """Buying and selling, each at the high and at the low."""
     return [Board(name.removeprefix("contracts_"), name, k) for name in (*AT_HIGH, *AT_LOW)]
 
 
@@ -60,18 +61,21 @@ def top_bars(bars: DataFrame, score: Column, k: int, by: Sequence[str] = ()) ->
 
 
 def top_volume(features: DataFrame, k: int = FLOW_PLACES, by: Sequence[str] = ()) -> DataFrame:
+    """The bars with most volume."""
     return top_bars(features, F.col("contracts_total"), k, by)
 
 
 def top_positive_delta(
     features: DataFrame, k: int = FLOW_PLACES, by: Sequence[str] = ()
 ) -> DataFrame:
+    """The bars with the largest delta, whatever its sign."""
     return top_bars(features, F.col("delta_contracts"), k, by)
 
 
 def top_negative_delta(
     features: DataFrame, k: int = FLOW_PLACES, by: Sequence[str] = ()
 ) -> DataFrame:
+    """The bars with the smallest delta, whatever its sign."""
     return top_bars(features, -F.col("delta_contracts"), k, by)
 
 

@@ -26,6 +26,7 @@ def quantile_name(q: float) -> str:
 
 
 def nearest_index(n: Column, q: float) -> Column:
+    """The zero-based place of quantile ``q`` among ``n`` ascending values."""
     if not 0 <= q <= 1:
         raise ValueError(f"a quantile lies between 0 and 1, not at {q}")
     return F.floor((n - 1) * float(q) + 0.5)

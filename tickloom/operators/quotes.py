@@ -60,6 +60,7 @@ def parse_book(quotes: DataFrame) -> DataFrame:
 
 
 def quote_mid(book: DataFrame) -> DataFrame:
+    """Add ``mid``, the price halfway between bid and ask."""
     return book.withColumn("mid", (F.col("bid") + F.col("ask")) / 2)
 
 
@@ -101,6 +102,7 @@ def pressure_sums(quotes: DataFrame) -> DataFrame:
 
 
 def merge_pressure_sums(sums: DataFrame) -> DataFrame:
+    """Combine the ``pressure_sums`` rows of each symbol and minute into one."""
     additive = [name for name in sums.columns if name.endswith(("_sum", "_count"))]
     return sums.groupBy(*MINUTE_KEY).agg(
         *(F.sum(name).alias(name) for name in additive),
@@ -110,6 +112,7 @@ def merge_pressure_sums(sums: DataFrame) -> DataFrame:
 
 
 def pressure_from_sums(sums: DataFrame) -> DataFrame:
+    """Turn ``pressure_sums`` into the published means."""
     means = {f"{name}_avg": F.try_divide(f"{name}_sum", f"{name}_count") for name in _AVERAGED}
     return sums.withColumns(means).select(*MINUTE_KEY, *PRESSURE_MEASURES)
 

@@ -135,6 +135,7 @@ def running_before(
 
 
 def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``slice``, which is 0 throughout any group that fits one task."""
     return Slicing(rows, group, order).assign(rows)
 
 

@@ -40,10 +40,12 @@ def speed_sums(ticks: DataFrame, large_trade: float = LARGE_TRADE) -> DataFrame:
 
 
 def merge_speed_sums(sums: DataFrame, key: Sequence[str] = MINUTE_KEY) -> DataFrame:
+    """Combine the ``speed_sums`` rows of each key into one."""
     return sums.groupBy(*key).agg(*(total(name).alias(name) for name in _ADDITIVE))
 
 
 def speed_from_sums(sums: DataFrame) -> DataFrame:
+    """Turn ``speed_sums`` into the published columns."""
     return sums.select(
         *MINUTE_KEY,
         F.col("trades_count").alias("trades_per_min"),
@@ -61,10 +63,12 @@ def trade_speed_1m(
 
 
 def trade_speed(ticks: DataFrame) -> DataFrame:
+    """Trade count and mean and total size per minute. Trades without a size count too."""
     return trade_speed_1m(ticks).drop("large_trades_count")
 
 
 def large_trades(ticks: DataFrame, large_trade: float = LARGE_TRADE) -> DataFrame:
+    """The trades of at least ``large_trade`` contracts in each minute."""
     return speed_sums(ticks, large_trade).select(*MINUTE_KEY, "large_trades_count")
 
 
@@ -81,6 +85,7 @@ def rolling_speed_sums(
 
 
 def rolling_speed_from_sums(sums: DataFrame, window_minutes: int) -> DataFrame:
+    """Turn merged ``rolling_speed_sums`` into the published columns."""
     return sums.select(
         *WINDOW_KEY,
         "trades_count",
@@ -91,14 +96,8 @@ def rolling_speed_from_sums(sums: DataFrame, window_minutes: int) -> DataFrame:
     )
 
 
-def peak_trade_rate(ticks: DataFrame) -> DataFrame:
-    """Each minute's busiest trailing second, by trades and by volume, and its longest pause.
-
-    Trades of one instant are added up first. The instants are then cut into blocks of a minute, or
-    of five seconds if some minute is very busy, which the clock's resolution keeps bounded. The
-    last second of a block is also copied to the next, whose first trades look back into it.
-    """
-    width = (5 if tape_slicing(ticks).needed else 60) * SECOND_MICROS
+def _block_peaks(ticks: DataFrame, width: int) -> DataFrame:
+    """Trades, peaks, longest pause and first and last time per block of ``width`` microseconds."""
     at, block = F.col("at"), F.col("block")
     instants = ticks.groupBy("symbol", epoch_micros("utc_now").alias("at")).agg(
         F.count("*").alias("trades"), total("size").alias("contracts")
@@ -113,7 +112,7 @@ def peak_trade_rate(ticks: DataFrame) -> DataFrame:
         for name in ("trades", "contracts")
     }
     start = block * width
-    blocks = (
+    return (
         instants.withColumn("block", F.explode(reached))
         .withColumns({**trailing, "previous_at": F.lag("at").over(in_block)})
         .where(at >= start)
@@ -128,6 +127,17 @@ def peak_trade_rate(ticks: DataFrame) -> DataFrame:
         )
         .withColumn("minute", minute_of(from_epoch_micros(start)))
     )
+
+
+def peak_trade_rate(ticks: DataFrame) -> DataFrame:
+    """Each minute's busiest trailing second, by trades and by volume, and its longest pause.
+
+    Trades of one instant are added up first. The instants are then cut into blocks of a minute, or
+    of five seconds if some minute is very busy, which the clock's resolution keeps bounded. The
+    last second of a block is also copied to the next, whose first trades look back into it.
+    """
+    width = (5 if tape_slicing(ticks).needed else 60) * SECOND_MICROS
+    blocks = _block_peaks(ticks, width)
     in_minute = Window.partitionBy(*MINUTE_KEY).orderBy("block")
     pause_before = F.col("first_at") - F.lag("last_at").over(in_minute)
     no_pause = F.when(F.col("trades") > 1, 0)

@@ -70,69 +70,81 @@ def volume_bars(ticks: DataFrame, contracts: float = 500) -> DataFrame:
     )
 
 
-def aggressor_runs(ticks: DataFrame, max_gap_millis: float = 100, min_trades: int = 3) -> DataFrame:
-    """Bursts of consecutive buys or sells, where one large order may hide in several prints.
+def _continues(time: Column, side_before: Column, time_before: Column, gap: Column) -> Column:
+    return ((F.col("side") == side_before) & (time - time_before <= gap)).eqNullSafe(True)
 
-    Runs are first found inside each slice. Only a piece at a slice's edge can go on in another, so
-    only those are lined up along the symbol and joined up.
-    """
-    time, gap = F.col("utc_now"), interval(milliseconds=max_gap_millis)
 
-    def continues(side_before: Column, time_before: Column, time: Column) -> Column:
-        return ((F.col("side") == side_before) & (time - time_before <= gap)).eqNullSafe(True)
-
-    slicing = tape_slicing(ticks)
+def _run_pieces(ticks: DataFrame, gap: Column, min_trades: int) -> DataFrame:
+    """The runs inside each slice that are long enough, or that lie ``at_edge`` and may go on."""
+    slicing, time = tape_slicing(ticks), F.col("utc_now")
     side_before, time_before = (F.lag(name).over(inside_slice()) for name in ("side", "utc_now"))
-    is_first, is_last = F.col("is_first"), F.col("ends").isNull()
+    marks = {
+        "starts": ~_continues(time, side_before, time_before, gap),
+        "opens_slice": time_before.isNull(),
+    }
+    numbers = {
+        "piece": F.count_if("starts").over(so_far(TAPE_SLICE, TAPE_ORDER)),
+        "next_starts": F.lead("starts").over(inside_slice()),
+    }
+    opens_slice, closes_slice = F.col("opens_slice"), F.col("next_starts").isNull()
     if not slicing.needed:
         # Slices are whole minutes, so a trade far from either end of its minute joins nothing.
-        is_first &= time - F.col("minute") <= gap
-        is_last &= time - F.col("minute") >= interval(minutes=1) - gap
-    alone = F.col("starts") & F.coalesce("ends", F.lit(True))
-    pieces = (
+        opens_slice &= time - F.col("minute") <= gap
+        closes_slice &= time - F.col("minute") >= interval(minutes=1) - gap
+    is_alone = F.col("starts") & F.coalesce("next_starts", F.lit(True))
+    return (
         slicing.assign(minute_bucket(ticks))
-        .withColumns(
-            {"starts": ~continues(side_before, time_before, time), "is_first": time_before.isNull()}
-        )
-        .withColumns(
-            {
-                "piece": F.count_if("starts").over(so_far(TAPE_SLICE, TAPE_ORDER)),
-                "ends": F.lead("starts").over(inside_slice()),
-            }
-        )
-        .withColumn("at_edge", is_first | is_last)
-        .where(F.col("at_edge") | ~alone | F.lit(min_trades <= 1))
+        .withColumns(marks)
+        .withColumns(numbers)
+        .withColumn("at_edge", opens_slice | closes_slice)
+        .where(F.col("at_edge") | ~is_alone | F.lit(min_trades <= 1))
         .groupBy(*TAPE_SLICE, "piece", "side")
         .agg(
             F.min(tape_position()).alias("first"),
             F.max("utc_now").alias("ended_at"),
             F.count("*").alias("trades"),
             total("size").alias("contracts"),
-            F.collect_set(F.col("price") + 0.0).alias("prices"),
+            F.collect_set("price").alias("prices"),
             F.max("at_edge").alias("at_edge"),
         )
         .where(F.col("at_edge") | (F.col("trades") >= min_trades))
     )
 
-    # Edge pieces share one lane per symbol. The others stay in a lane of their own slice.
+
+def _with_run(pieces: DataFrame, gap: Column) -> DataFrame:
+    """Add ``run``, the position of the first trade of the whole run that a piece belongs to.
+
+    Edge pieces are lined up in one lane per symbol. The others stay in a lane of their own slice.
+    """
     lane, order = ["lane", "symbol"], ["minute", "slice", "piece"]
     along = Window.partitionBy(*lane).orderBy(*order)
-    joins_up = (F.col("piece") == 1) & continues(
-        F.lag("side").over(along), F.lag("ended_at").over(along), F.col("first.utc_now")
-    )
-    once = F.zeroifnull("price_no") == 0
+    before = F.lag("side").over(along), F.lag("ended_at").over(along)
+    joins_up = (F.col("piece") == 1) & _continues(F.col("first.utc_now"), *before, gap)
     return (
         pieces.withColumn("lane", F.when(~F.col("at_edge"), F.struct("minute", "slice")))
         .withColumn("run", F.when(~joins_up, F.col("first")))
         .withColumn("run", F.last("run", ignorenulls=True).over(so_far(lane, order)))
+    )
+
+
+def aggressor_runs(ticks: DataFrame, max_gap_millis: float = 100, min_trades: int = 3) -> DataFrame:
+    """Bursts of consecutive buys or sells, where one large order may hide in several prints.
+
+    Any other side, or a longer gap, ends a run; the end of a minute, day or log does not.
+    """
+    gap = interval(milliseconds=max_gap_millis)
+    # A piece becomes one row per price, so that prices can be counted across pieces.
+    once_per_piece = F.zeroifnull("price_no") == 0
+    return (
+        _with_run(_run_pieces(ticks, gap, min_trades), gap)
         .where(F.col("side").isin(BUY, SELL))
         .select("*", F.posexplode_outer("prices").alias("price_no", "price"))
         .groupBy("run.source_file", "run.seq", "symbol", "side")
         .agg(
             F.min("run.utc_now").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
-            F.sum(F.when(once, F.col("trades"))).alias("trades_count"),
-            F.sum(F.when(once, F.col("contracts"))).alias("contracts_total"),
+            F.sum(F.when(once_per_piece, F.col("trades"))).alias("trades_count"),
+            F.sum(F.when(once_per_piece, F.col("contracts"))).alias("contracts_total"),
             F.min("price").alias("low_price"),
             F.max("price").alias("high_price"),
             F.count_distinct("price").alias("price_levels"),

@@ -25,6 +25,8 @@ DATASET_PREVIEW_ROWS = 500
 
 
 class Features(NamedTuple):
+    """The three stored tables of a feature folder."""
+
     bars: DataFrame
     pressure: DataFrame
     speed: DataFrame

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_literal
+from tickloom.functions.columns import named
 from tickloom.operators.catalog import (
     VERIFIED,
     IngestPolicy,
@@ -57,7 +58,11 @@ def _catalog_with_history(logs: LogSource, lake: Lake) -> DataFrame:
 
 
 def audit_logs(catalog: DataFrame, lines: DataFrame, logs: LogSource) -> DataFrame:
-    """Add to a catalog what its logs' lines, and a second listing, reveal."""
+    """Add to a catalog what a status depends on.
+
+    The lines give ``csv_rows``, ``has_header`` and ``counts_match``, which any bad line spoils. A
+    second listing gives ``mtime_after`` and ``changed``.
+    """
     audit = catalog.join(line_audit(judge_lines(lines)), "file_name", "left")
     findings = {
         "has_header": F.col("has_header").eqNullSafe(True),
@@ -85,6 +90,36 @@ def _audit_due_logs(
     return materialize(audit), lines
 
 
+def _rechecked(audit: DataFrame, written: Sequence[DataFrame], logs: LogSource) -> DataFrame:
+    """The audit after its ``staged`` logs were written: do the counts agree, did a file change?"""
+    counts = parquet_row_counts(*written).withColumnRenamed("source_file", "file_name")
+    earlier = audit.drop("mtime_after", "lake_rows").withColumnRenamed("changed", "had_changed")
+    all_there = ~F.col("staged") | (F.zeroifnull("lake_rows") == F.col("csv_rows"))
+    return materialize(
+        changed_files(earlier, logs.relisting())
+        .join(counts, "file_name", "left")
+        .withColumn("changed", F.col("changed") | F.col("had_changed"))
+        .withColumn("counts_match", F.col("counts_match") & all_there)
+        .drop("had_changed")
+    )
+
+
+def _write_ledger(load: Load, audit: DataFrame, policy: IngestPolicy) -> None:
+    as_of = utc_literal(policy.as_of)
+    ledger = (
+        ingest_status(audit, policy)
+        .withColumns({"published_rows": F.zeroifnull("lake_rows"), "as_of": as_of})
+        .select("file_name", "kind", "status", "csv_rows", "published_rows", "mtime", "as_of")
+    )
+    copies = named(source_file=F.col("file_name"), converted_at=as_of)
+    run_together(
+        audit.sparkSession,
+        partial(load.write, "ledger", ledger),
+        partial(load.write, "totals", ingest_summary(ledger)),
+        partial(load.write, "lake_files", audit.where("staged").select(*copies)),
+    )
+
+
 def convert_audited(
     audit: DataFrame,
     lines: DataFrame,
@@ -107,33 +142,11 @@ def convert_audited(
             partial(load.write, kind.table, typed_records(chosen_lines, kind), compression)
             for kind in kinds
         ]
-        written = parquet_row_counts(*run_together(logs.spark, *writes))
-        before = audit.withColumns({"staged": chosen, "had_changed": F.col("changed")})
-        all_there = ~F.col("staged") | (F.zeroifnull("lake_rows") == F.col("csv_rows"))
-        audit = materialize(
-            changed_files(before.drop("mtime_after", "lake_rows"), logs.relisting())
-            .join(written.withColumnRenamed("source_file", "file_name"), "file_name", "left")
-            .withColumn("changed", F.col("changed") | F.col("had_changed"))
-            .withColumn("counts_match", F.col("counts_match") & all_there)
-        )
+        written = run_together(logs.spark, *writes)
+        audit = _rechecked(audit.withColumn("staged", chosen), written, logs)
         if audit.where(F.col("staged") & ~chosen).isEmpty():
-            break
-
-    as_of = utc_literal(policy.as_of)
-    ledger = ingest_status(audit, policy).select(
-        "file_name", "kind", "status", "csv_rows",
-        F.zeroifnull("lake_rows").alias("published_rows"),
-        "mtime",
-        as_of.alias("as_of"),
-    )
-    converted = audit.where("staged").withColumnRenamed("file_name", "source_file")
-    tables = {
-        "lake_files": converted.select("source_file", as_of.alias("converted_at")),
-        "ledger": ledger,
-        "totals": ingest_summary(ledger),
-    }
-    run_together(logs.spark, *(partial(load.write, *table) for table in tables.items()))
-    return converted
+            _write_ledger(load, audit, policy)
+            return audit.where("staged")
 
 
 def stage_ingest(

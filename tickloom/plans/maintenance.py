@@ -53,7 +53,7 @@ def repair_lake(
         .withColumns({"retired": F.lit(False), "convert": F.lit(True)})
     )
     converted = convert_audited(materialize(differing), lines, logs, load, policy, kinds=[kind])
-    load.write("replaced", converted.select("source_file", "rows_before"))
+    load.write("replaced", converted.select(F.col("file_name").alias("source_file"), "rows_before"))
     load.publish()
     return load.read("replaced")
 

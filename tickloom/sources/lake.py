@@ -21,7 +21,11 @@ from tickloom.schemas import TABLE_SCHEMAS, LogKind
 from tickloom.sources.exports import CODEC
 from tickloom.sources.folder import Folder, TemporaryFolder, escape_glob
 from tickloom.sources.periods import PeriodTables
-from tickloom.sources.session_files import read_session_files, session_file_pattern
+from tickloom.sources.session_files import (
+    read_session_files,
+    session_file_logs,
+    session_file_pattern,
+)
 from tickloom.sources.tables import read_table
 
 
@@ -94,6 +98,8 @@ class Lake:
             yield daily.read(table, days)
         if kind and self.folder.find(session_file_pattern(kind)):
             yield read_session_files(self.spark, self.folder.path, kind)
+        if table == "lake_files":
+            yield session_file_logs(self.spark, self.folder.path)
 
     def _table(
         self, table: str, kind: LogKind | None = None, days: list[str] | None = None

@@ -166,10 +166,12 @@ def _numbered(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def read_ticks_csv(logs: LogSource, quarantine: str | None = None) -> DataFrame:
+    """Tick records with their log and position. An unreadable number is null."""
     return logs.records(TICKS, quarantine)
 
 
 def read_quotes_csv(logs: LogSource, quarantine: str | None = None) -> DataFrame:
+    """Quote records with their log and position, and their dumps intact."""
     return logs.records(QUOTES, quarantine)
 
 

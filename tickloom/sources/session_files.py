@@ -1,35 +1,51 @@
 """Older lakes: a flat folder with one Parquet file per log, each with its own inferred types."""
 
+import json
 import re
 from collections import defaultdict
 from urllib.parse import quote, unquote
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import LongType, StructType
 
+from tickloom.functions.clock import floor_div, from_epoch_micros
 from tickloom.functions.text import file_name_of
 from tickloom.operators.ticks import union_sessions
 from tickloom.runtime import empty_frame
-from tickloom.schemas import LogKind
+from tickloom.schemas import KINDS, TABLE_SCHEMAS, LogKind
 from tickloom.sources.folder import Folder, escape_glob
 
 
-def _stored_types(uris: pd.Series) -> pd.Series:
-    def types_of(uri: str) -> str:
-        files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe="%/:@")))
-        return str([(f.name, str(f.type)) for f in pq.read_schema(path, filesystem=files)])
+def _stored_schema(uri: str) -> str:
+    """A file's schema, from its footer. Spark can read nanosecond times only as numbers."""
+    files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe="%/:@")))
+    schema = StructType()
+    with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
+        for field in file.schema_arrow:
+            in_nanos = pa.types.is_timestamp(field.type) and field.type.unit == "ns"
+            stored = pa.int64() if in_nanos else field.type
+            schema.add(field.name, from_arrow_type(stored, prefer_timestamp_ntz=True))
+    return schema.json()
 
-    return uris.map(types_of)
 
+def _stored_schemas(uris: pd.Series) -> pd.Series:
+    return uris.map(_stored_schema)
 
-def _with_identity(rows: DataFrame) -> DataFrame:
-    """A file that does not say where its rows came from is a copy of the log of the same name."""
+
+def _read_alike(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
+    """Files of one schema. Rows that do not name their log come from the log of the file's name."""
     log = F.regexp_replace(file_name_of("_metadata.file_path"), r"\.parquet\z", ".csv")
     identity = {"source_file": log, "seq": F.col("_metadata.row_index") + 1}
-    return rows.withColumns({c: value for c, value in identity.items() if c not in rows.columns})
+    derived = {name: value for name, value in identity.items() if name not in schema.names}
+    if schema["utc_now"].dataType == LongType():
+        derived["utc_now"] = from_epoch_micros(floor_div(F.col("utc_now"), 1000))
+    return spark.read.schema(schema).parquet(*paths).withColumns(derived)
 
 
 def session_file_pattern(kind: LogKind) -> str:
@@ -46,8 +62,21 @@ def read_session_files(spark: SparkSession, folder: str, kind: LogKind) -> DataF
         raise FileNotFoundError(f"no {pattern} files in {folder}")
     listed = spark.read.schema(kind.lake_schema).parquet(*found)
     files = spark.createDataFrame([(uri,) for uri in listed.inputFiles()], "uri string")
+    described = files.withColumn("schema", F.pandas_udf(_stored_schemas, "string")("uri"))
     alike = defaultdict(list)
-    for uri, types in files.select("uri", F.pandas_udf(_stored_types, "string")("uri")).collect():
-        alike[types].append(escape_glob(unquote(uri)))
-    sessions = [_with_identity(spark.read.parquet(*paths)) for paths in alike.values()]
+    for uri, schema in described.collect():
+        alike[schema].append(escape_glob(unquote(uri)))
+    sessions = [
+        _read_alike(spark, StructType.fromJson(json.loads(schema)), paths)
+        for schema, paths in alike.items()
+    ]
     return union_sessions(empty_frame(spark, kind.lake_schema), *sessions).select(kind.lake_columns)
+
+
+def session_file_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The logs that such files are copies of, so that they are not converted a second time."""
+    patterns = ",".join(session_file_pattern(kind) for kind in KINDS)
+    names = Folder(spark, folder).find(f"{{{patterns}}}")
+    logs = [(f"{name.removesuffix('.parquet')}.csv", None) for name in names]
+    schema = TABLE_SCHEMAS["lake_files"]
+    return spark.createDataFrame(logs, schema) if logs else empty_frame(spark, schema)
