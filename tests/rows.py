@@ -4,11 +4,9 @@ import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tickloom.runtime import local_frame
 from tickloom.schemas import QUOTES, TICKS, LogKind
 
 # Three minutes before midnight.
@@ -22,15 +20,9 @@ def at(seconds: float = 0, minutes: float = 0, days: int = 0) -> datetime:
     return START + timedelta(days=days, minutes=minutes, seconds=seconds)
 
 
-def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
-    struct = StructType.fromDDL(schema)
-    named_rows = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named_rows, to_arrow_schema(struct)), struct)
-
-
 def _records(spark: SparkSession, kind: LogKind, rows: list[tuple], log: str) -> DataFrame:
     numbered = [(*row, log, seq) for seq, row in enumerate(rows, start=1)]
-    return frame(spark, kind.lake_schema, numbered)
+    return local_frame(spark, kind.lake_schema, numbered)
 
 
 def ticks(spark: SparkSession, rows: list[tuple], log: str = "t.csv") -> DataFrame:

@@ -10,16 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.rows import frame
 from tickloom.functions import clock, numbers, text
 from tickloom.operators.feed import encode_quotes
+from tickloom.runtime import local_frame
 
 few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 finite_doubles = st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False)
 
 
 def evaluate(spark, data_type: str, values, expression) -> list:
-    rows = frame(spark, f"x {data_type}", [(value,) for value in values])
+    rows = local_frame(spark, f"x {data_type}", [(value,) for value in values])
     return rows.select(expression(F.col("x"))).toArrow()[0].to_pylist()
 
 
@@ -91,6 +91,7 @@ def test_names_are_made_fit_for_files(spark):
 
 
 def test_a_map_of_properties_is_dumped_like_a_struct(spark):
-    feed = frame(spark, "quote map<string,double>", [([("Bid", 2.0), ("Ask", None)],), (None,)])
+    properties = [("Bid", 2.0), ("Ask", None)]
+    feed = local_frame(spark, "quote map<string,double>", [(properties,), (None,)])
     dumps = [row.quote_dump for row in encode_quotes(feed, "Top").collect()]
     assert dumps == ["Top {Bid=2, Ask=null }", "null"]

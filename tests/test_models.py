@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from tests.compare import assert_rows, assert_same, run_sql
-from tests.rows import at, frame, trade
+from tests.rows import at, trade
 from tickloom.functions.clock import utc_literal
 from tickloom.models import clusters, markov, next_minute
 from tickloom.operators import bars
 from tickloom.queries import inputs, learning
 from tickloom.queries.features import BARS_SQL
+from tickloom.runtime import local_frame
 
 
 def held_out_examples(folder: str) -> pd.DataFrame:
@@ -128,7 +129,7 @@ def test_hidden_regimes_are_recovered_from_a_known_chain(spark, tmp_path):
             history.append((symbol, time, 100, rng.normal(30 * state, 20), imbalance))
             truth[symbol, time] = markov.REGIMES[state + 1]
     measures = "contracts_total double, delta_contracts double, imbalance_avg double"
-    dataset = frame(spark, f"symbol string, minute timestamp_ntz, {measures}", history)
+    dataset = local_frame(spark, f"symbol string, minute timestamp_ntz, {measures}", history)
     sequences = markov.day_sequences(dataset)
 
     markov.fit_regimes(sequences.where("symbol != 'D'"), f"{tmp_path}/model")

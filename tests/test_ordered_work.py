@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from tests.compare import assert_rows, assert_same, run_sql
-from tests.rows import at, dump, frame, trade
+from tests.rows import at, dump, trade
 from tickloom.operators import bars, book, correlation, signals, tape
 from tickloom.operators.components import connected_components
 from tickloom.operators.lead_bars import delta_bars
@@ -20,6 +20,7 @@ from tickloom.operators.slices import SLICE_ROWS, TAPE_SLICE, tape_slices
 from tickloom.queries import inputs
 from tickloom.queries import tape as tape_queries
 from tickloom.queries.learning import SYMBOL_CORRELATIONS_SQL
+from tickloom.runtime import local_frame
 from tickloom.schemas import TAPE_ORDER
 
 
@@ -102,8 +103,8 @@ def test_points_are_matched_with_exactly_the_ranges_that_hold_them(spark, tiny_s
     points = [(rng.choice("ab"), i, rng.choice(values)) for i in range(80)]
     ranges = [(rng.choice("bc"), i, rng.choice(values), rng.choice(values)) for i in range(120)]
     matches = points_in_ranges(
-        frame(spark, "g string, id int, x int", points),
-        frame(spark, "g string, id int, low int, high int", ranges),
+        local_frame(spark, "g string, id int, x int", points),
+        local_frame(spark, "g string, id int, low int, high int", ranges),
         ["g"], "x", "low", "high",
     )
     expected = [
@@ -123,7 +124,7 @@ def test_smoothing_follows_the_recurrence_across_blocks(spark, alpha, length):
         averages = (alpha * new + (1 - alpha) * old for new, old in zip(values, expected[-1][2:]))
         expected.append((symbol, minute, *averages))
     schema = "symbol string, minute timestamp_ntz, delta_contracts double, contracts_total double"
-    assert_rows(signals.smoothed_flow(frame(spark, schema, history), alpha), expected)
+    assert_rows(signals.smoothed_flow(local_frame(spark, schema, history), alpha), expected)
 
 
 def test_correlations_do_not_depend_on_the_tiles(spark, market):
@@ -141,7 +142,7 @@ def test_a_series_that_is_constant_only_in_the_shared_minutes_has_no_correlation
         if minute < 12:
             history.append(("B:V", time, -3 * minute * (week + 1), rng.random()))
     schema = "symbol string, minute timestamp_ntz, close_price double, delta_contracts double"
-    found = correlation.symbol_correlations(frame(spark, schema, history))
+    found = correlation.symbol_correlations(local_frame(spark, schema, history))
     assert_rows(found, [("A:V", "B:V", "V", 22, -1, None)])
 
 
@@ -150,4 +151,4 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_cycle(spark):
     star = [(250, leaf) for leaf in range(200, 250)]
     links = [*itertools.pairwise(chain), *star, (301, 302), (302, 300), (300, 301), (400, 400)]
     expected = [(n, n - n % 100) for n in [*range(1, 100), *range(201, 251), 301, 302]]
-    assert_rows(connected_components(frame(spark, "a int, b int", links), "a", "b"), expected)
+    assert_rows(connected_components(local_frame(spark, "a int, b int", links), "a", "b"), expected)

@@ -6,9 +6,10 @@ import random
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import at, frame
+from tests.rows import at
 from tickloom.operators import charts, diagnostics, leaderboards, quantiles, summary
 from tickloom.operators.diagnostics import Thresholds
+from tickloom.runtime import local_frame
 
 QUIET_BAR = {
     "contracts_total": 100,
@@ -28,7 +29,7 @@ def features(spark, cases: dict[str, list[dict]]):
         for symbol, history in cases.items()
         for minute, bar in enumerate(history)
     ]
-    return frame(spark, schema, bars)
+    return local_frame(spark, schema, bars)
 
 
 def verdicts(spark, diagnostic, cases, limits=Thresholds()):
@@ -111,7 +112,7 @@ def test_an_empty_dataset_gives_null_measures_and_the_default_verdicts(spark):
 
 
 def test_quantiles_round_their_index_half_up(spark):
-    values = frame(spark, "x double", [(x,) for x in [*range(1, 11), None]])
+    values = local_frame(spark, "x double", [(x,) for x in [*range(1, 11), None]])
     assert_rows(quantiles.nearest_quantiles(values, ["x"]), [("x", 10, 2, 6, 9)])
 
 
@@ -122,7 +123,8 @@ def test_sliced_quantiles_equal_those_of_a_sorted_list(spark, tiny_slices):
         "ties": [float(rng.choice([1] * 50 + list(range(80)))) for _ in range(900)],
         "one": [-0.5],
     }
-    values = frame(spark, "g string, x double", [(g, x) for g, xs in groups.items() for x in xs])
+    members = [(g, x) for g, xs in groups.items() for x in xs]
+    values = local_frame(spark, "g string, x double", members)
     expected = [
         (g, "x", len(xs), *(sorted(xs)[math.floor((len(xs) - 1) * q + 0.5)] for q in qs))
         for g, xs in groups.items()

@@ -11,11 +11,11 @@ import pytest
 
 from tests import rows
 from tests.compare import assert_rows, assert_same
-from tests.rows import at, frame, trade
+from tests.rows import at, trade
 from tickloom.operators.bars import features_1m
 from tickloom.plans import features, reports
 from tickloom.plans.maintenance import compact_lake
-from tickloom.runtime import CHECKPOINT_DIR, scratch_folder
+from tickloom.runtime import CHECKPOINT_DIR, local_frame, scratch_folder
 from tickloom.schemas import KINDS, QUOTES, TICKS
 from tickloom.sources import exports
 from tickloom.sources.lake import Lake, scan_lake
@@ -70,7 +70,8 @@ def test_a_compaction_that_loses_rows_publishes_nothing(spark, odd_market, tmp_p
 
 def dated(spark, **values_by_day):
     days = {"first": at(0), "second": at(days=1), "never": None}
-    return frame(spark, "t timestamp_ntz, v int", [(days[d], v) for d, v in values_by_day.items()])
+    values = [(days[day], value) for day, value in values_by_day.items()]
+    return local_frame(spark, "t timestamp_ntz, v int", values)
 
 
 def stored_values(spark, folder) -> list[int]:

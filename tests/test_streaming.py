@@ -11,13 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_rows, assert_same
-from tests.rows import at, frame
+from tests.rows import at
 from tickloom.operators import feed
 from tickloom.operators.catalog import IngestPolicy
 from tickloom.operators.dataset import minute_features
 from tickloom.operators.quotes import quote_pressure_1m
 from tickloom.plans import incremental
 from tickloom.plans.ingest import ingest_logs
+from tickloom.runtime import local_frame
 from tickloom.schemas import EVENTS, KINDS, QUOTES, TABLE_SCHEMAS, TICKS
 from tickloom.sources.lake import Lake
 from tickloom.sources.logs import CapturedLogs, ShippedLogs
@@ -69,7 +70,7 @@ def test_the_logger_resumes_without_losing_or_doubling_records(spark, odd_market
 
 def test_a_running_logger_follows_new_settings_and_its_logs_can_be_ingested(spark, tmp_path):
     def hand(table: str, *rows: tuple) -> None:
-        deliver(tmp_path, table, frame(spark, TABLE_SCHEMAS[table], rows).toArrow())
+        deliver(tmp_path, table, local_frame(spark, TABLE_SCHEMAS[table], rows).toArrow())
 
     def change_settings(change_id: int, seconds: float) -> None:
         change = (change_id, 1, at(seconds), "INIT", None, "/A:X", True, True, None, 0)

@@ -1,13 +1,16 @@
 """Session set-up and the few execution helpers that all jobs share."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom.sources.folder import Folder, TemporaryFolder
 
@@ -55,9 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty and removes from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
+def local_frame(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A few rows, or none, handed over as Arrow so that no task needs Python to read them."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:

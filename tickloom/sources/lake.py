@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import day_of
 from tickloom.operators.frames import stack
-from tickloom.runtime import broadcast_if_small, empty_frame
+from tickloom.runtime import broadcast_if_small, local_frame
 from tickloom.schemas import TABLE_SCHEMAS, LogKind
 from tickloom.sources.exports import CODEC
 from tickloom.sources.folder import Folder, TemporaryFolder, escape_glob
@@ -122,7 +122,7 @@ class Lake:
         return rows.drop("load", "day")
 
     def _or_empty(self, rows: DataFrame | None, table: str) -> DataFrame:
-        return empty_frame(self.spark, TABLE_SCHEMAS[table]) if rows is None else rows
+        return local_frame(self.spark, TABLE_SCHEMAS[table]) if rows is None else rows
 
     def records(
         self, kind: LogKind, days: Sequence[date] | None = None, missing_ok: bool = False

@@ -11,7 +11,7 @@ from tickloom.functions.text import file_name_of, log_name_parts
 from tickloom.operators import log_lines
 from tickloom.operators.catalog import session_catalog
 from tickloom.operators.frames import earlier
-from tickloom.runtime import broadcast_if_small, empty_frame, materialize
+from tickloom.runtime import broadcast_if_small, local_frame, materialize
 from tickloom.schemas import DEFAULT_PREFIX, EVENTS, KINDS, QUOTES, TABLE_SCHEMAS, TICKS, LogKind
 from tickloom.sources.exports import export_parquet
 from tickloom.sources.folder import Folder, escape_glob
@@ -83,14 +83,14 @@ class LogFolder(LogSource):
 
     def listing(self) -> DataFrame:
         schema = "file_name string, length bigint, millis bigint"
-        files = self.spark.createDataFrame(self.folder.files(), schema)
+        files = local_frame(self.spark, schema, self.folder.files())
         return files.withColumn("mtime", from_epoch_micros(F.col("millis") * 1000)).drop("millis")
 
     def raw_lines(self, files: DataFrame) -> DataFrame:
         wanted = {row.file_name for row in files.select("file_name").collect()}
         names = [name for name, length, _ in self.folder.files() if length and name in wanted]
         if not names:
-            return empty_frame(self.spark, TABLE_SCHEMAS["log_lines"])
+            return local_frame(self.spark, TABLE_SCHEMAS["log_lines"])
         # A file that vanishes or breaks off ends up without a header or with a torn last line.
         reader = self.spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
         paths = [escape_glob(f"{self.folder.path}/{name}") for name in names]
@@ -125,7 +125,7 @@ class CapturedLogs(LogSource):
         parts = self._parts().join(files, "file_name", "left_semi")
         paths = [escape_glob(row.path) for row in parts.select("path").collect()]
         if not paths:
-            return empty_frame(self.spark, TABLE_SCHEMAS["log_lines"])
+            return local_frame(self.spark, TABLE_SCHEMAS["log_lines"])
         text = self.spark.read.option("basePath", self.folder.path).text(paths)
         records = text.where(~F.col("value").isin([kind.header for kind in KINDS]))
         scanned, blocks = _scan(records, "file_name", "batch")

@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.columns import ColumnLike, as_column
+from tickloom.functions.clock import day_of
+from tickloom.functions.columns import ColumnLike
 from tickloom.sources.exports import CODEC
 from tickloom.sources.folder import Folder, escape_glob
 
-# How much of an ISO time names its period.
-GRAINS = {"day": len("2025-03-04"), "hour": len("2025-03-04T16")}
+GRAINS = ("day", "hour")
 
 # The period of rows whose time is null. It sorts after all others.
 UNDATED = "undated"
@@ -39,6 +39,8 @@ class PeriodTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "day"):
+        if grain not in GRAINS:
+            raise ValueError(f"the grain is one of {GRAINS}, not {grain}")
         self.spark, self.folder = spark, Folder(spark, folder)
         self._committed = self._read_state() or {"version": 0, "grain": grain, "tables": {}}
         self._state = deepcopy(self._committed)
@@ -68,8 +70,11 @@ class PeriodTables:
         return sorted(self._state["tables"][table]["slots"]) if self.has(table) else []
 
     def period_of(self, time: ColumnLike) -> Column:
-        text = F.substring(as_column(time).cast("string"), 1, GRAINS[self.grain])
-        return F.coalesce(F.replace(text, F.lit(" "), F.lit("T")), F.lit(UNDATED))
+        """The name of a time's period, such as ``2025-03-04`` or ``2025-03-04T16``."""
+        name = day_of(time).cast("string")
+        if self.grain == "hour":
+            name = F.concat(name, F.lit("T"), F.lpad(F.hour(time).cast("string"), 2, "0"))
+        return F.coalesce(name, F.lit(UNDATED))
 
     def periods_in(self, rows: DataFrame, time: ColumnLike) -> list[str]:
         return sorted(row[0] for row in rows.select(self.period_of(time)).distinct().collect())

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructType
 from tickloom.functions.clock import floor_div, from_epoch_micros
 from tickloom.functions.text import file_name_of
 from tickloom.operators.ticks import union_sessions
-from tickloom.runtime import empty_frame
+from tickloom.runtime import local_frame
 from tickloom.schemas import KINDS, TABLE_SCHEMAS, LogKind
 from tickloom.sources.folder import Folder, escape_glob
 
@@ -70,7 +70,7 @@ def read_session_files(spark: SparkSession, folder: str, kind: LogKind) -> DataF
         _read_alike(spark, StructType.fromJson(json.loads(schema)), paths)
         for schema, paths in alike.items()
     ]
-    return union_sessions(empty_frame(spark, kind.lake_schema), *sessions).select(kind.lake_columns)
+    return union_sessions(local_frame(spark, kind.lake_schema), *sessions).select(kind.lake_columns)
 
 
 def session_file_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,5 +78,4 @@ def session_file_logs(spark: SparkSession, folder: str) -> DataFrame:
     patterns = ",".join(session_file_pattern(kind) for kind in KINDS)
     names = Folder(spark, folder).find(f"{{{patterns}}}")
     logs = [(f"{name.removesuffix('.parquet')}.csv", None) for name in names]
-    schema = TABLE_SCHEMAS["lake_files"]
-    return spark.createDataFrame(logs, schema) if logs else empty_frame(spark, schema)
+    return local_frame(spark, TABLE_SCHEMAS["lake_files"], logs)

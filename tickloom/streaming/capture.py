@@ -19,7 +19,7 @@ from tickloom.functions.text import log_session
 from tickloom.operators import feed
 from tickloom.operators.frames import stack
 from tickloom.operators.log_lines import with_declared_types
-from tickloom.runtime import empty_frame, shuffle_partitions
+from tickloom.runtime import local_frame, shuffle_partitions
 from tickloom.schemas import EVENTS, KINDS, QUOTES, TICKS, LogKind
 from tickloom.sources.exports import CSV_OPTIONS
 from tickloom.sources.folder import Folder, TemporaryFolder, escape_glob
@@ -76,7 +76,7 @@ class SessionLogs:
     def _stored(self, table: str, columns: tuple[str, ...]) -> DataFrame:
         schema, folder = ", ".join(f"{name} string" for name in columns), self.folder / table
         if not folder.exists():
-            return empty_frame(self.spark, schema)
+            return local_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).options(**CSV_OPTIONS)
         return reader.csv(escape_glob(folder.path)).select(*columns)
 
