@@ -44,10 +44,10 @@ _OPENED = "_index/opened"
 def _log_writer(records: DataFrame, kind: LogKind) -> DataFrameWriter:
     numbers = [name for name, data_type in kind.fields if data_type == "double"]
     texts = {name: F.coalesce(plain_decimal(name), F.lit(MISSING)) for name in numbers}
-    order = (*_LOG_FOLDERS, "utc_now")
-    # Ranges give a quiet log one part per batch, and share a busy one among tasks.
+    order = (*_LOG_FOLDERS, *kind.columns)
+    # Ranges give a quiet log one part per batch, and share a busy log or instant among tasks.
     return (
-        records.select(*_LOG_FOLDERS, *kind.columns)
+        records.select(*order)
         .repartitionByRange(shuffle_partitions(records.sparkSession), *order)
         .sortWithinPartitions(*order)
         .withColumns(texts)
