@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock, numbers, text
 from tickloom.operators.feed import encode_quotes
+from tickloom.operators.ticks import minute_bucket
 from tickloom.runtime import local_frame
 
 few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -95,3 +97,23 @@ def test_a_map_of_properties_is_dumped_like_a_struct(spark):
     feed = local_frame(spark, "quote map<string,double>", [(properties,), (None,)])
     dumps = [row.quote_dump for row in encode_quotes(feed, "Top").collect()]
     assert dumps == ["Top {Bid=2, Ask=null }", "null"]
+
+
+@few_large_examples
+@given(st.lists(st.text('a,"é', max_size=9), min_size=300))
+def test_the_short_cuts_for_plain_records_agree_with_the_full_pattern(spark, records):
+    field = r'("(?:[^"]|"")*"|[^,"]*)'
+    records = [*records, "", ",,", 'a,b,"c,""d"', '"a,b",c,d', 'a,b,"c', "a,b,c,d"]
+    matches = [re.fullmatch(",".join([field] * 3), record) for record in records]
+
+    def read(record):
+        return F.when(text.has_csv_fields(record, 3), text.csv_fields(record, 3))
+
+    assert evaluate(spark, "string", records, read) == [m and list(m.groups()) for m in matches]
+
+
+def test_minutes_ignore_the_session_zone_and_keep_records_without_a_time(spark):
+    times = [datetime(2025, 3, 9, 2, 30, 59, 999_999), datetime(1969, 12, 31, 23, 59, 59), None]
+    records = local_frame(spark, "utc_now timestamp_ntz", [(time,) for time in times])
+    minutes = minute_bucket(records).toArrow()["minute"].to_pylist()
+    assert minutes == [time and time.replace(second=0, microsecond=0) for time in times]

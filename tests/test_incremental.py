@@ -11,9 +11,16 @@ from tests.rows import at, dump, trade
 from tickloom.functions.clock import utc_literal
 from tickloom.operators.bars import features_1m
 from tickloom.operators.dataset import minute_features
+from tickloom.operators.frames import stack
 from tickloom.plans import incremental
+from tickloom.plans.maintenance import compact_lake
+from tickloom.runtime import local_frame
+from tickloom.schemas import TABLE_SCHEMAS, TICKS
+from tickloom.sources.lake import Lake
 from tickloom.sources.periods import PeriodTables
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, stream_table
+from tickloom.streaming.control import await_all
+from tickloom.streaming.log_ingest import load_lines
 
 
 def fed(table, *loads):
@@ -157,3 +164,54 @@ def test_feed_bars_order_equal_times_by_price_with_null_first(spark, tmp_path):
 
     bars = fed(incremental.FeedBars(spark, tmp_path), load(5, 9), load(None, 7))
     assert_rows(bars, [("A", at(0), None, 9, 5, 9, 4, 4, 0, 4, 4)])
+
+
+def publish(lake: Lake, ticks) -> None:
+    load = lake.begin_load()
+    load.write(TICKS.table, ticks)
+    load.publish()
+
+
+def test_catching_up_opens_only_the_new_part_of_a_lake(spark, tmp_path):
+    logs = [rows.ticks(spark, [trade(at(days=-n), 10**n)], f"{n}.csv") for n in range(3)]
+    history = Lake(spark, tmp_path / "history")
+    publish(history, logs[0])
+    compact_lake(history, tmp_path / "compacted")
+    lake = Lake(spark, tmp_path / "lake", base=tmp_path / "compacted")
+    publish(lake, logs[1])
+    table = incremental.Bars(spark, tmp_path / "bars")
+    table.catch_up(lake)
+
+    # Made-up damage: reading any of the files that have been applied would now fail.
+    for name in ("compacted", "lake"):
+        for path in (tmp_path / name).rglob("part-*.parquet"):
+            path.write_bytes(b"not Parquet")
+    publish(lake, logs[2])
+    for _ in range(2):
+        table.catch_up(lake)
+    assert_same(table.read().drop("last_load"), features_1m(stack(logs)))
+
+
+def test_catching_up_with_a_compacted_copy_counts_nothing_twice(spark, tmp_path):
+    ticks = rows.ticks(spark, [trade(at(0), 1), trade(at(days=1), 2)])
+    lake, table = Lake(spark, tmp_path / "lake"), incremental.Bars(spark, tmp_path / "bars")
+    with pytest.raises(FileNotFoundError):
+        table.catch_up(lake)
+    publish(lake, ticks)
+    table.catch_up(lake)
+    table.catch_up(compact_lake(lake, tmp_path / "compacted"))
+    assert_same(table.read().drop("last_load"), features_1m(ticks))
+    with pytest.raises(FileNotFoundError):
+        table.catch_up(Lake(spark, tmp_path / "mistyped"))
+
+
+def test_catching_up_takes_in_a_line_that_was_shipped_late(spark, tmp_path):
+    log = "mdlog__A__20250309_010203__ticks_simple.csv"
+    texts = rows.tick_log(3).splitlines(keepends=True)
+    lines = local_frame(spark, TABLE_SCHEMAS["log_lines"], [(log, *t) for t in enumerate(texts)])
+    lake, table = Lake(spark, tmp_path / "lake"), incremental.Bars(spark, tmp_path / "bars")
+    for shipped in ("line_no != 2", "line_no = 2"):
+        lines.where(shipped).write.parquet(f"{tmp_path}/log_lines.parquet", "append")
+        await_all([load_lines(stream_table(spark, tmp_path, "log_lines"), lake)])
+        table.catch_up(lake)
+    assert_rows(table.read().select("trades_count", "contracts_total"), [(3, 6)])

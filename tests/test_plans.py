@@ -101,3 +101,17 @@ def test_a_busy_group_is_split_when_its_figures_are_joined_back(spark, plan, mon
     joined = operator(runtime.materialize(burst))
     assert len(joined.collect()) == 20_000
     assert "skew=true" in plan(joined)
+
+
+def test_bars_sort_no_ticks(spark, market, plan):
+    text = plan(bars.features_1m(inputs.ticks(spark, market)))
+    from_the_scan = re.findall(r"^\(\d+\) (\w+)", text, re.MULTILINE)
+    over_ticks = from_the_scan[: from_the_scan.index("Exchange")]
+    assert "HashAggregate" in over_ticks
+    assert "Sort" not in over_ticks
+
+
+def test_the_dataset_reads_each_table_once_and_joins_without_a_shuffle(spark, market, plan):
+    text = plan(inputs.dataset(spark, market))
+    assert (steps(text, "Scan"), steps(text, "Join")) == (2, 1)
+    assert steps(text, "Exchange") - steps(text, "BroadcastExchange") == 4

@@ -215,9 +215,7 @@ def _run(spark: SparkSession, args: Namespace) -> int:
 @_command("upsert", "table", *_LAKE, "out", "--grain")
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored table up to date with the logs that have reached the lake since."""
-    table = INCREMENTAL_TABLES[args.table](spark, args.out, args.grain)
-    kinds = [kind for kind in KINDS if kind.table in table.inputs]
-    table.apply_new_files(*(features.symbol_records(_lake(spark, args), kind) for kind in kinds))
+    INCREMENTAL_TABLES[args.table](spark, args.out, args.grain).catch_up(_lake(spark, args))
 
 
 @_command("live", "table", "tables", "out", "--grain", "--every")

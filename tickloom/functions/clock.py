@@ -74,9 +74,14 @@ def session_stamp(time: ColumnLike) -> Column:
     return F.translate(F.substring(as_column(time).cast("string"), 1, 19), " -:", "_")
 
 
+def cast_log_time(text: Column) -> Column:
+    """A time that is known to be well shaped, cut to microseconds; null if it does not exist."""
+    return F.substring(text, 1, 26).try_cast("timestamp_ntz")
+
+
 def parse_log_time(text: Column) -> Column:
     """A logged time cut to microseconds, or null if it is misshapen or does not exist."""
-    return F.when(text.rlike(LOG_TIME_PATTERN), F.substring(text, 1, 26).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(LOG_TIME_PATTERN), cast_log_time(text))
 
 
 def instant_as_utc(instant: ColumnLike) -> Column:

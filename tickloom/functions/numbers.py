@@ -8,7 +8,8 @@ from tickloom.functions.columns import ColumnLike, as_column
 # What a log holds in place of a missing number.
 MISSING = "NA"
 
-DECIMAL_CHARACTERS = "-+.0-9eE "
+# Spelled out, because Java matches a character class without ranges by a single table lookup.
+DECIMAL_CHARACTERS = "-+.0123456789eE "
 
 
 def total(amount: ColumnLike) -> Column:

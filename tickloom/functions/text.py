@@ -12,7 +12,7 @@ from tickloom.schemas import KINDS
 UNSAFE_IN_NAMES = r'[\x00-\x1f"<>|:*?\\/]'
 
 # One CSV field: wrapped in double quotes with inner ones doubled, or free of commas and quotes.
-CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+CSV_FIELD = r'(?:"[^"]*(?:""[^"]*)*+"|[^,"]*)'
 
 
 def one_line(text: ColumnLike) -> Column:
@@ -66,13 +66,20 @@ def strip_line_end(line: ColumnLike) -> Column:
 
 def has_csv_fields(record: Column, count: int) -> Column:
     """Whether the record consists of exactly so many well-formed fields."""
-    return record.rlike(rf"^{','.join([CSV_FIELD] * count)}\z")
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    quoted = record.rlike(rf"^{','.join([CSV_FIELD] * count)}\z")
+    return F.when(record.contains('"'), quoted).otherwise(commas == count - 1)
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of a well-formed record, still quoted. Most records need no pattern matching."""
+def csv_fields(record: Column, count: int | None = None) -> Column:
+    """The fields of a well-formed record, still quoted.
+
+    A record without quotes needs no pattern matching. If its ``count`` of fields is known, neither
+    does one that quotes only the last, as nearly every logged quote does.
+    """
+    leading = F.substring_index(record, ",", count - 1) if count else record
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(leading.contains('"'), quoted).otherwise(F.split(record, ",", count or -1))
 
 
 def csv_value(field: Column) -> Column:

@@ -1,16 +1,17 @@
 """Summaries of recent trading in forms that can be merged with later records, in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval
 from tickloom.functions.columns import named
 from tickloom.functions.numbers import total
 from tickloom.functions.trades import BUY, SELL, side_volume, signed_volume
+from tickloom.operators.ends import LOG_STRETCH, last_record, with_place
 from tickloom.operators.frames import earlier, so_far, stack
 from tickloom.operators.quotes import BOOK, parse_quotes
 from tickloom.operators.ticks import minute_bucket
-from tickloom.schemas import MINUTE_KEY, TAPE_ORDER
+from tickloom.schemas import MINUTE_KEY
 
 _BAR_SUMS = ("contracts_total", "contracts_buy", "contracts_sell", "trades_count")
 _SPAN_SUMS = ("trades_count", "contracts_total", "delta_contracts")
@@ -56,11 +57,20 @@ def feed_bars(merged: DataFrame) -> DataFrame:
 
 
 def board_updates(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
-    """What each record has to say about its symbol. An unreadable quote only names it."""
-    trade = F.when(F.col("price").isNotNull(), F.struct(*TAPE_ORDER, "price"))
-    traded = named(trade=trade, trades_count=F.lit(1), cvd_contracts=signed_volume())
-    quote = F.when(F.col("spread").isNotNull(), F.struct(*TAPE_ORDER, *BOOK)).alias("quote")
-    return stack([ticks.select("symbol", *traded), parse_quotes(quotes).select("symbol", quote)])
+    """What each stretch of a log has to say about its symbol. Unreadable quotes only name it."""
+
+    def per_stretch(records: DataFrame, **figures: Column) -> DataFrame:
+        stretches = with_place(minute_bucket(records)).groupBy("symbol", *LOG_STRETCH)
+        return stretches.agg(*named(**figures)).select("symbol", *figures)
+
+    traded = per_stretch(
+        ticks,
+        trade=last_record("price", among=F.col("price").isNotNull()),
+        trades_count=F.count("*"),
+        cvd_contracts=F.sum(signed_volume()),
+    )
+    quote = last_record(*BOOK, among=F.col("spread").isNotNull())
+    return stack([traded, per_stretch(parse_quotes(quotes), quote=quote)])
 
 
 def merge_board(updates: DataFrame) -> DataFrame:

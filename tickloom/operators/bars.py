@@ -1,8 +1,9 @@
 """Order-flow bars.
 
-Ticks are reduced once, to *price levels*: one row per symbol, minute and price. Every measure of a
-bar can be read off its levels, and levels can be merged, so wider bars and incremental updates
-never return to the ticks. Both steps aggregate before they shuffle, and neither needs a join.
+Ticks are reduced once, to *parts*: the volumes at each price of a minute, and the minute's first
+and last trade in each log. Every measure of a bar can be read off its parts, and parts can be
+merged, so wider bars and incremental updates never return to the ticks. Both steps aggregate before
+they shuffle, neither needs a join, and no tick is ever sorted.
 
 Windows over one symbol's bars, here and in other modules, are bounded by the calendar rather than
 by trading activity: a symbol has at most 1,440 bars a day however many ticks it has.
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import bucket_of
 from tickloom.functions.columns import named
 from tickloom.functions.numbers import total
-from tickloom.functions.trades import tape_position
-from tickloom.operators.frames import so_far
+from tickloom.operators.ends import LOG_STRETCH, first_record, last_record, with_place
+from tickloom.operators.frames import so_far, time_first
 from tickloom.operators.ticks import filter_symbol, minute_bucket, split_side_volume
 from tickloom.runtime import broadcast_if_small, materialize
 from tickloom.schemas import MINUTE_KEY
@@ -41,68 +42,100 @@ BAR_MEASURES = (
 TIMEFRAMES = (5, 15, 60, 1440)
 
 
-def price_levels(ticks: DataFrame, key: Sequence[str] = MINUTE_KEY) -> DataFrame:
-    """Volumes, trade count and first and last trade at each exact price. Null is a price too."""
+def _level_sums() -> dict[str, Column]:
+    return {
+        "vol": total("size"),
+        "vol_buy": total("buy_vol"),
+        "vol_sell": total("sell_vol"),
+        "trades": F.count("*"),
+    }
+
+
+def price_levels(ticks: DataFrame) -> DataFrame:
+    """Volumes and trade count at each exact price of each minute. Null is a price too."""
+    sided = split_side_volume(minute_bucket(ticks))
+    return sided.groupBy(*MINUTE_KEY, "price").agg(*named(**_level_sums()))
+
+
+def bar_parts(ticks: DataFrame, key: Sequence[str] = MINUTE_KEY, **more_sums: Column) -> DataFrame:
+    """Price levels, marked ``is_level``, and each log's first and last trades, from one pass."""
+    per_level, per_log = [*key, "price"], list(dict.fromkeys([*key, *LOG_STRETCH]))
+    is_level = F.grouping("price") == 0
+    figures = {
+        "is_level": is_level,
+        **{name: F.when(is_level, amount) for name, amount in (_level_sums() | more_sums).items()},
+        "first_trade": F.when(~is_level, first_record("price")),
+        "last_trade": F.when(~is_level, last_record("price")),
+    }
     return (
-        split_side_volume(minute_bucket(ticks))
-        .groupBy("price", *key)
-        .agg(
-            total("size").alias("vol"),
-            total("buy_vol").alias("vol_buy"),
-            total("sell_vol").alias("vol_sell"),
-            F.count("*").alias("trades"),
-            F.min(tape_position()).alias("first_trade"),
-            F.max(tape_position()).alias("last_trade"),
-        )
+        with_place(split_side_volume(minute_bucket(ticks)))
+        .groupingSets([per_level, per_log], *per_log, "price")
+        .agg(*named(**figures))
+        .select(*per_level, *figures)
     )
 
 
-def merge_levels(
-    levels: DataFrame, key: Sequence[str] = MINUTE_KEY, extra: Sequence[Column] = ()
+def merge_parts(
+    parts: DataFrame, key: Sequence[str] = MINUTE_KEY, extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Combine the levels that share a key and a price. ``extra`` aggregates any further columns."""
-    return levels.groupBy("price", *key).agg(
-        *(total(name).alias(name) for name in ("vol", "vol_buy", "vol_sell", "trades")),
+    """Leave each bar one part per price and one with its first and last trade.
+
+    ``extra`` aggregates any further columns.
+    """
+    return parts.groupBy("price", *time_first(key), "is_level").agg(
+        *(F.sum(name).alias(name) for name in _level_sums()),
         F.min("first_trade").alias("first_trade"),
         F.max("last_trade").alias("last_trade"),
         *extra,
     )
 
 
-def assemble_bars(
-    levels: DataFrame, key: Sequence[str] = MINUTE_KEY, extra: Sequence[Column] = ()
-) -> DataFrame:
-    """Every bar measure except cumulative delta. Spark drops those that a caller does not select.
+def _level_measures() -> dict[str, Column]:
+    """The measures that a bar's price levels give.
 
     The point of control is the level with most volume; ties go to the lowest price, null last.
     """
-    heaviest_first = F.struct(-F.col("vol"), F.col("price").isNull(), "price")
-    return levels.groupBy(*key).agg(
-        *named(
-            open_price=F.min_by("price", "first_trade"),
-            high_price=F.max("price"),
-            low_price=F.min("price"),
-            close_price=F.max_by("price", "last_trade"),
-            contracts_total=total("vol"),
-            contracts_buy=total("vol_buy"),
-            contracts_sell=total("vol_sell"),
-            trades_count=total("trades"),
-            delta_contracts=total("vol_buy") - total("vol_sell"),
-            contracts_buy_at_high=F.max_by("vol_buy", "price"),
-            contracts_sell_at_high=F.max_by("vol_sell", "price"),
-            contracts_buy_at_low=F.min_by("vol_buy", "price"),
-            contracts_sell_at_low=F.min_by("vol_sell", "price"),
-            poc_price=F.min_by("price", heaviest_first),
-            poc_contracts=F.max("vol"),
-            tpo_levels=F.count("*"),
-        ),
-        *extra,
-    )
+    vol = F.col("vol")
+    heaviest_first = F.when(vol.isNotNull(), F.struct(-vol, F.col("price").isNull(), "price"))
+    return {
+        "high_price": F.max("price"),
+        "low_price": F.min("price"),
+        "contracts_total": total(vol),
+        "contracts_buy": total("vol_buy"),
+        "contracts_sell": total("vol_sell"),
+        "trades_count": total("trades"),
+        "delta_contracts": total("vol_buy") - total("vol_sell"),
+        "contracts_buy_at_high": F.max_by("vol_buy", "price"),
+        "contracts_sell_at_high": F.max_by("vol_sell", "price"),
+        "contracts_buy_at_low": F.min_by("vol_buy", "price"),
+        "contracts_sell_at_low": F.min_by("vol_sell", "price"),
+        "poc_price": F.min_by("price", heaviest_first),
+        "poc_contracts": F.max(vol),
+        "tpo_levels": F.count(vol),
+    }
+
+
+def _from_levels(levels: DataFrame, names: Sequence[str]) -> DataFrame:
+    measures = _level_measures()
+    return levels.groupBy(*MINUTE_KEY).agg(*(measures[name].alias(name) for name in names))
+
+
+def assemble_bars(
+    parts: DataFrame, key: Sequence[str] = MINUTE_KEY, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Every measure except cumulative delta. Spark drops those that a caller does not select."""
+    measures = _level_measures() | {
+        "open_price": F.min("first_trade")["price"],
+        "close_price": F.max("last_trade")["price"],
+    }
+    in_order = [measures[name].alias(name) for name in BAR_MEASURES if name in measures]
+    assembled = parts.groupBy(*time_first(key)).agg(*in_order, *extra)
+    return assembled.select(*key, *assembled.columns[len(key) :])
 
 
 def minute_bars(ticks: DataFrame) -> DataFrame:
     """One-minute bars without cumulative delta."""
-    return assemble_bars(price_levels(ticks))
+    return assemble_bars(bar_parts(ticks))
 
 
 def ohlc(ticks: DataFrame) -> DataFrame:
@@ -112,27 +145,27 @@ def ohlc(ticks: DataFrame) -> DataFrame:
 
 def bar_volumes(ticks: DataFrame) -> DataFrame:
     """Volumes, trade count and delta per minute. The total includes trades of unknown side."""
-    return minute_bars(ticks).select(*MINUTE_KEY, *VOLUMES)
+    return _from_levels(price_levels(ticks), VOLUMES)
 
 
 def volume_at_high(ticks: DataFrame) -> DataFrame:
     """Buy and sell volume priced exactly at each minute's high; null if it has no price."""
-    return minute_bars(ticks).select(*MINUTE_KEY, *AT_HIGH)
+    return _from_levels(price_levels(ticks), AT_HIGH)
 
 
 def volume_at_low(ticks: DataFrame) -> DataFrame:
     """The same at the low. A minute with one price counts its volume at both ends."""
-    return minute_bars(ticks).select(*MINUTE_KEY, *AT_LOW)
+    return _from_levels(price_levels(ticks), AT_LOW)
 
 
 def point_of_control(levels: DataFrame) -> DataFrame:
     """Each minute's price with most volume, and that volume."""
-    return assemble_bars(levels).select(*MINUTE_KEY, *POINT_OF_CONTROL)
+    return _from_levels(levels, POINT_OF_CONTROL)
 
 
 def tpo_levels(levels: DataFrame) -> DataFrame:
     """The number of prices traded in each minute."""
-    return assemble_bars(levels).select(*MINUTE_KEY, "tpo_levels")
+    return _from_levels(levels, ["tpo_levels"])
 
 
 def minute_flow(ticks: DataFrame) -> DataFrame:
@@ -170,12 +203,12 @@ def multi_timeframe_bars(ticks: DataFrame, widths: Sequence[int] = TIMEFRAMES) -
     """Bars of several widths, in minutes, from one pass over the ticks."""
     key = ("symbol", "width_minutes", "bucket_start")
     finest = ticks.withColumn("bucket_start", bucket_of("utc_now", math.gcd(*widths)))
-    levels = (
-        price_levels(finest, ("symbol", "bucket_start"))
+    parts = (
+        bar_parts(finest, ("symbol", "bucket_start"))
         .withColumn("width_minutes", F.explode(F.lit(list(widths)).cast("array<bigint>")))
         .withColumn("bucket_start", bucket_of("bucket_start", F.col("width_minutes")))
     )
-    bars = assemble_bars(merge_levels(levels, key), key)
+    bars = assemble_bars(merge_parts(parts, key), key)
     return business_columns(cumulative_delta(bars, key), key)
 
 
@@ -186,8 +219,7 @@ def volume_delta(levels: DataFrame) -> DataFrame:
 
 def volume_by_price(ticks: DataFrame) -> DataFrame:
     """Each minute's footprint: total, buy and sell volume and delta at every traded price."""
-    levels = price_levels(ticks).select(*MINUTE_KEY, "price", "vol", "vol_buy", "vol_sell")
-    return volume_delta(levels)
+    return volume_delta(price_levels(ticks).drop("trades"))
 
 
 def minute_ranges(ticks: DataFrame) -> DataFrame:

@@ -2,25 +2,37 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom.operators.bars import features_1m
-from tickloom.operators.quotes import quote_pressure_1m
-from tickloom.operators.speed import LARGE_TRADE, trade_speed_1m
+from tickloom.functions.numbers import total
+from tickloom.operators.bars import BAR_MEASURES, assemble_bars, bar_parts, cumulative_delta
+from tickloom.operators.quotes import PRESSURE_MEASURES, quote_pressure
+from tickloom.operators.speed import LARGE_TRADE, size_counts, speed_measures
 from tickloom.operators.ticks import filter_symbol
 from tickloom.schemas import MINUTE_KEY
 
+# Trade speed has a volume of its own, which the dataset keeps beside the bar's.
+_SPEED_NAMES = {"contracts_total": "contracts_total_right"}
+
 
 def join_features(bars: DataFrame, pressure: DataFrame, speed: DataFrame) -> DataFrame:
     """One row per bar, with null pressure if it has no quotes. Quotes alone make no row."""
-    speed = speed.withColumnRenamed("contracts_total", "contracts_total_right")
+    speed = speed.withColumnsRenamed(_SPEED_NAMES)
     return bars.join(pressure, list(MINUTE_KEY), "left").join(speed, list(MINUTE_KEY), "left")
 
 
 def minute_features(
     ticks: DataFrame, quotes: DataFrame, large_trade: float = LARGE_TRADE
 ) -> DataFrame:
-    """The dataset's rows straight from ticks and quotes, in no particular order."""
-    speed = trade_speed_1m(ticks, large_trade=large_trade)
-    return join_features(features_1m(ticks), quote_pressure_1m(quotes), speed)
+    """The dataset's rows from one pass over ticks and one over quotes, in no particular order.
+
+    Trade speed is counted along with the bars. Pressure is joined before cumulative delta is added,
+    while both sides are still partitioned by minute and symbol, so the join needs no shuffle.
+    """
+    counts = size_counts(large_trade)
+    parts = bar_parts(ticks, **counts)
+    bars = assemble_bars(parts, extra=[total(name).alias(name) for name in counts])
+    joined = cumulative_delta(bars.join(quote_pressure(quotes), list(MINUTE_KEY), "left"))
+    speed = (value.alias(_SPEED_NAMES.get(name, name)) for name, value in speed_measures().items())
+    return joined.select(*MINUTE_KEY, *BAR_MEASURES, *PRESSURE_MEASURES, *speed)
 
 
 def chronological(features: DataFrame) -> DataFrame:

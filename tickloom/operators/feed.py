@@ -9,8 +9,9 @@ from tickloom.functions.columns import ColumnLike
 from tickloom.functions.numbers import finite, plain_decimal
 from tickloom.functions.text import log_name, one_line, path_safe
 from tickloom.functions.trades import BUY, SELL, UNKNOWN
-from tickloom.operators.frames import so_far, stack
+from tickloom.operators.frames import join_back, side_by_side, so_far, stack
 from tickloom.operators.quotes import BOOK
+from tickloom.operators.slices import latest, running_before
 from tickloom.operators.ticks import filter_min_size, minute_bucket
 from tickloom.schemas import DEFAULT_PREFIX, EVENTS, KINDS, QUOTES, TICKS, LogKind
 
@@ -21,6 +22,9 @@ SESSION_KEY = ("symbol_key", "session")
 # The name under which a dump shows each field of a quote. Other fields keep their own.
 DUMP_NAMES = {**BOOK, "quote_no": "Id"}
 
+# Up to this many changes in a logger's minute, it is cheapest to compare each row with them all.
+_CALM_CHANGES = 16
+
 
 def label_side(feed: DataFrame) -> DataFrame:
     """Add ``side`` from the feed's aggressor flag."""
@@ -71,34 +75,51 @@ def encode_quotes(feed: DataFrame, type_name: str = "Quote") -> DataFrame:
     return feed.withColumn("quote_dump", F.when(quote.isNull(), "null").otherwise(dump))
 
 
-def with_settings(feed: DataFrame, settings: DataFrame) -> DataFrame:
-    """Give each feed row its logger's settings at the row's time; rows from before any are dropped.
+def _terms_by_minute(feed: DataFrame, terms: DataFrame) -> DataFrame:
+    """Search over the minutes in which a logger has rows, not over the rows.
 
-    Only event times decide, so late rows and replays get the same settings. The as-of search runs
-    over the minutes in which a logger has rows, not over the rows. A row is then compared only with
-    the settings that opened its minute and with any changes inside that minute.
+    A row is then compared with the term that opened its minute and with the changes inside it.
     """
-    changes = Window.partitionBy("logger_id").orderBy("utc_now", "change_id")
-    shown = ("enable_logging", "log_quotes", "min_trade_size", "prefix", *SESSION_KEY)
     key = ["logger_id", "minute"]
-    terms = (
-        minute_bucket(session_keys(settings))
-        .withColumns({"since": F.col("utc_now"), "until": F.lead("utc_now").over(changes)})
-        .select(*key, F.struct("since", "change_id", "until", *shown).alias("term"))
-    )
+    until = F.lead("utc_now").over(Window.partitionBy("logger_id").orderBy("utc_now", "term"))
+    span = F.struct(F.col("utc_now").alias("since"), "term", until.alias("until"))
+    spans = minute_bucket(terms).select(*key, span.alias("span"))
     feed = minute_bucket(feed)
-    # A minute's own row has no term, so it sorts before the minute's changes and inherits one.
-    in_force = F.last("term", ignorenulls=True).over(so_far(["logger_id"], ["minute", "term"]))
-    candidates = stack([feed.select(key).distinct(), terms]).withColumn("term", in_force)
-    time, since, until = map(F.col, ("utc_now", "term.since", "term.until"))
+    # A minute's own row has no span, so it sorts before the minute's changes and inherits one.
+    in_force = latest("span").over(so_far(["logger_id"], ["minute", "span"]))
+    candidates = stack([feed.select(key).distinct(), spans]).withColumn("span", in_force)
+    time, since, until = map(F.col, ("utc_now", "span.since", "span.until"))
     return (
         feed.join(candidates, key)
         .where((since <= time) & (until.isNull() | (time < until)))
-        .withColumns({name: F.col("term")[name] for name in shown})
-        .drop("minute", "term")
+        .withColumn("term", F.col("span.term"))
     )
 
 
+def _terms_by_instant(feed: DataFrame, terms: DataFrame) -> DataFrame:
+    """Search over a logger's distinct times, in slices. Every row meets exactly one term."""
+    key = ["logger_id", "utc_now"]
+    instants = side_by_side([feed.select(key).distinct(), terms], key)
+    carried = running_before(instants, ["logger_id"], ["utc_now"], latest, before=F.col("term"))
+    in_force = carried.select(*key, F.coalesce("term", "before").alias("term"))
+    return join_back(feed, in_force.dropna(subset=["term"]), key)
+
+
+def with_settings(feed: DataFrame, settings: DataFrame) -> DataFrame:
+    """Give each feed row its logger's settings at the row's time; rows from before any are dropped.
+
+    Only event times decide, so late rows and replays get the same settings. Of several changes in
+    one instant, that with the highest number holds.
+    """
+    shown = ("enable_logging", "log_quotes", "min_trade_size", "prefix", *SESSION_KEY)
+    term = F.struct("change_id", *shown).alias("term")
+    terms = session_keys(settings).select("logger_id", "utc_now", term)
+    changes = minute_bucket(settings).groupBy("logger_id", "minute").count()
+    is_calm = changes.where(F.col("count") > _CALM_CHANGES).isEmpty()
+    matched = (_terms_by_minute if is_calm else _terms_by_instant)(feed, terms)
+    return matched.select(*feed.columns, *(F.col("term")[name].alias(name) for name in shown))
+
+
 def _logged(feed: DataFrame, settings: DataFrame) -> DataFrame:
     enabled = with_settings(feed, settings).where("enable_logging")
     return enabled.withColumn("symbol", one_line(F.coalesce("symbol", "symbol_key")))

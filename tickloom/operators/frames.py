@@ -31,6 +31,15 @@ def join_back(
     return rows.join(figures.hint("rebalance"), list(on), how)
 
 
+def time_first(key: Sequence[str]) -> list[str]:
+    """A key that ends in a time, in the order in which it is best grouped and joined.
+
+    Spark sorts on the first eight bytes of the first column and compares whole rows only on ties,
+    so a key that starts with the symbol is slowest for the busiest symbols.
+    """
+    return [key[-1], *key[:-1]]
+
+
 def present(rows: DataFrame, wanted: Iterable[str]) -> list[str]:
     """Those of the wanted columns that the frame has."""
     return [column for column in wanted if column in rows.columns]

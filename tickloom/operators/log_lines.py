@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import parse_log_time
+from tickloom.functions.clock import cast_log_time, parse_log_time
 from tickloom.functions.columns import named
 from tickloom.functions.numbers import parse_decimal
 from tickloom.functions.text import (
@@ -27,7 +27,7 @@ from tickloom.schemas import DEFAULT_PREFIX, KINDS, LogKind
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_READERS = {"timestamp_ntz": parse_log_time, "double": parse_decimal, "string": lambda text: text}
+_READERS = {"timestamp_ntz": cast_log_time, "double": parse_decimal, "string": lambda text: text}
 
 # What a value must look like for its column to be inferred as a number.
 _WHOLE_NUMBER = r"^[+-]?\d{1,18}\z"
@@ -75,15 +75,15 @@ def good_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull())
 
 
-def _record_fields(lines: DataFrame) -> DataFrame:
+def _record_fields(lines: DataFrame, count: int | None = None) -> DataFrame:
     records = lines.where(F.col("line_no") > 0).withColumn("record", strip_line_end("line"))
-    return records.withColumn("fields", csv_fields(F.col("record")))
+    return records.withColumn("fields", csv_fields(F.col("record"), count))
 
 
 def typed_records(lines: DataFrame, kind: LogKind) -> DataFrame:
     """Good lines of one kind as records of its declared types, each with its log and position."""
     of_kind = lines.where(F.col("file_name").endswith(f"__{kind.name}.csv"))
-    texts = _record_fields(of_kind).select(
+    texts = _record_fields(of_kind, len(kind.fields)).select(
         F.col("file_name").alias("source_file"),
         F.col("line_no").alias("seq"),
         *(csv_value(F.get("fields", i)).alias(name) for i, name in enumerate(kind.columns)),
@@ -92,7 +92,7 @@ def typed_records(lines: DataFrame, kind: LogKind) -> DataFrame:
 
 
 def with_declared_types(texts: DataFrame, kind: LogKind) -> DataFrame:
-    """Read a kind's text columns. ``NA`` is a missing number, but stays text as a symbol."""
+    """Read the fields of good records. ``NA`` is a missing number, but stays text as a symbol."""
     return texts.withColumns({name: _READERS[to](F.col(name)) for name, to in kind.fields})
 
 

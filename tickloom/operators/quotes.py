@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import DECIMAL_CHARACTERS, finite
-from tickloom.operators.frames import with_columns_once
+from tickloom.operators.frames import time_first, with_columns_once
 from tickloom.operators.ticks import filter_symbol, minute_bucket
 from tickloom.schemas import MINUTE_KEY
 
@@ -26,7 +26,7 @@ _AVERAGED = ("spread", "imbalance", "bid_size", "ask_size")
 
 def _values_pattern(character: str) -> str:
     """The book's values and the names between them, all after the first ``Bid=``."""
-    return r",\s*+".join(f"{name}={character}++" for name in BOOK.values()).removeprefix("Bid=")
+    return r",\s*".join(f"{name}={character}+" for name in BOOK.values()).removeprefix("Bid=")
 
 
 _ANY_VALUES = _values_pattern("[^,]")
@@ -48,13 +48,13 @@ def parse_book(quotes: DataFrame) -> DataFrame:
     mended = F.regexp_replace(damaged, f"(^|=)[{DECIMAL_CHARACTERS}]*+[^,]++", "=NaN")
     text = F.col("_values")
     found = quotes.withColumn("_values", numeric)
-    found = found.withColumn("_values", F.when(text != "", text).otherwise(mended))
+    found = found.withColumn("_values", F.split(F.when(text != "", text).otherwise(mended), ","))
 
     def number(position: int) -> Column:
-        value = F.substring_index(F.substring_index(text, ",", position), "=", -1)
-        return F.when(text != "", value.try_cast("double"))
+        value = F.substring_index(F.get("_values", position), "=", -1)
+        return F.when(F.size("_values") == len(BOOK), value.try_cast("double"))
 
-    parsed = found.withColumns({name: number(i) for i, name in enumerate(BOOK, start=1)})
+    parsed = found.withColumns({name: number(i) for i, name in enumerate(BOOK)})
     book = {name: finite(name) for name in BOOK}
     return with_columns_once(parsed.drop("quote_dump", "_values"), **book)
 
@@ -90,7 +90,7 @@ def pressure_sums(quotes: DataFrame) -> DataFrame:
     return (
         minute_bucket(parse_quotes(quotes))
         .withColumnRenamed("book_imbalance", "imbalance")
-        .groupBy(*MINUTE_KEY)
+        .groupBy(*time_first(MINUTE_KEY))
         .agg(
             *(F.sum(name).alias(f"{name}_sum") for name in _AVERAGED),
             *(F.count(name).alias(f"{name}_count") for name in _AVERAGED),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import (
@@ -13,6 +13,7 @@ from tickloom.functions.clock import (
     interval,
     minute_of,
 )
+from tickloom.functions.columns import named
 from tickloom.functions.numbers import total
 from tickloom.operators.slices import tape_slicing
 from tickloom.operators.ticks import filter_symbol, minute_bucket
@@ -25,6 +26,24 @@ WINDOW_KEY = ("symbol", "window_start")
 _ADDITIVE = ("trades_count", "sized_trades", "contracts_total", "large_trades_count")
 
 
+def size_counts(large_trade: float = LARGE_TRADE) -> dict[str, Column]:
+    """The aggregates of ticks that trade speed needs and a bar does not have."""
+    return {
+        "sized_trades": F.count("size"),
+        "large_trades_count": F.count_if(F.col("size") >= large_trade),
+    }
+
+
+def speed_measures() -> dict[str, Column]:
+    """The published columns, from a minute's trade count, volume and ``size_counts``."""
+    return {
+        "trades_per_min": F.col("trades_count"),
+        "avg_contract_size": F.try_divide("contracts_total", "sized_trades"),
+        "contracts_total": F.col("contracts_total"),
+        "large_trades_count": F.col("large_trades_count"),
+    }
+
+
 def speed_sums(ticks: DataFrame, large_trade: float = LARGE_TRADE) -> DataFrame:
     """Per-minute counts and volume, which can be merged with later trades."""
     return (
@@ -32,9 +51,8 @@ def speed_sums(ticks: DataFrame, large_trade: float = LARGE_TRADE) -> DataFrame:
         .groupBy(*MINUTE_KEY)
         .agg(
             F.count("*").alias("trades_count"),
-            F.count("size").alias("sized_trades"),
             total("size").alias("contracts_total"),
-            F.count_if(F.col("size") >= large_trade).alias("large_trades_count"),
+            *named(**size_counts(large_trade)),
         )
     )
 
@@ -46,13 +64,7 @@ def merge_speed_sums(sums: DataFrame, key: Sequence[str] = MINUTE_KEY) -> DataFr
 
 def speed_from_sums(sums: DataFrame) -> DataFrame:
     """Turn ``speed_sums`` into the published columns."""
-    return sums.select(
-        *MINUTE_KEY,
-        F.col("trades_count").alias("trades_per_min"),
-        F.try_divide("contracts_total", "sized_trades").alias("avg_contract_size"),
-        "contracts_total",
-        "large_trades_count",
-    )
+    return sums.select(*MINUTE_KEY, *named(**speed_measures()))
 
 
 def trade_speed_1m(

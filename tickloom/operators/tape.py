@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import interval
+from tickloom.functions.columns import named
 from tickloom.functions.numbers import total
 from tickloom.functions.trades import BUY, SELL, has_priced_volume, signed_volume, tape_position
+from tickloom.operators.ends import LOG_STRETCH, first_record, last_record, with_place
 from tickloom.operators.frames import earlier, so_far
 from tickloom.operators.slices import (
     TAPE_SLICE,
@@ -46,17 +48,24 @@ def volume_bars(ticks: DataFrame, contracts: float = 500) -> DataFrame:
     """
     used = tape_slices(ticks).where(has_priced_volume())
     slices = ["minute", "slice"]
+    counted = carry_forward(used, ["symbol"], slices, TAPE_ORDER, F.sum, before=F.col("size"))
+    bar_no = F.floor(F.zeroifnull("before") / contracts).alias("bar_no")
+    sums = {
+        "contracts_total": F.sum("size"),
+        "delta_contracts": F.sum(signed_volume()),
+        "trades_count": F.count("*"),
+    }
+    # A piece lies inside one slice, so the trades are neither shuffled nor sorted a second time.
+    pieces = with_place(counted).groupBy(bar_no, "symbol", "slice", *LOG_STRETCH).agg(
+        *named(first=first_record("price"), last=last_record("price")),
+        *named(low_price=F.min("price"), high_price=F.max("price"), **sums),
+    )
     return (
-        carry_forward(used, ["symbol"], slices, TAPE_ORDER, F.sum, before=F.col("size"))
-        .groupBy(F.floor(F.zeroifnull("before") / contracts).alias("bar_no"), "symbol")
+        pieces.groupBy("bar_no", "symbol")
         .agg(
-            F.min(F.struct(*TAPE_ORDER, "price")).alias("first"),
-            F.max(F.struct(*TAPE_ORDER, "price")).alias("last"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.sum("size").alias("contracts_total"),
-            F.sum(signed_volume()).alias("delta_contracts"),
-            F.count("*").alias("trades_count"),
+            *(F.min(name).alias(name) for name in ("first", "low_price")),
+            *(F.max(name).alias(name) for name in ("last", "high_price")),
+            *(F.sum(name).alias(name) for name in sums),
         )
         .select(
             "symbol", "bar_no",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import instant_as_utc, minute_of
+from tickloom.functions.clock import from_epoch_micros, instant_as_utc
 from tickloom.functions.numbers import finite, parse_decimal
 from tickloom.functions.trades import BUY, SELL, meets_min_size, side_volume
 from tickloom.operators.frames import present, stack
@@ -48,4 +48,7 @@ def split_side_volume(ticks: DataFrame) -> DataFrame:
 
 def minute_bucket(records: DataFrame) -> DataFrame:
     """Add ``minute``, the start of the record's UTC minute."""
-    return records.withColumn("minute", minute_of("utc_now"))
+    time = F.col("utc_now")
+    # A tumbling window is plain arithmetic, but would drop a record that has no time.
+    window = F.window(F.coalesce(time, from_epoch_micros(F.lit(0))), "1 minute")
+    return records.withColumn("minute", F.when(time.isNotNull(), window["start"]))

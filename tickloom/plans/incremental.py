@@ -21,7 +21,8 @@ from tickloom.operators.dataset import join_features
 from tickloom.operators.frames import stack
 from tickloom.operators.leaderboards import first_rows
 from tickloom.runtime import broadcast_if_small, run_together
-from tickloom.schemas import MINUTE_KEY
+from tickloom.schemas import KINDS, MINUTE_KEY
+from tickloom.sources.lake import Lake, Position
 from tickloom.sources.periods import UNDATED, PeriodTables
 
 APPLIED_FILES = "applied_files"
@@ -62,13 +63,31 @@ class IncrementalTable(ABC):
         and been repaired adds only its new records.
         """
         tables = self.tables()
+        self._apply_next(tables, _unapplied(tables, dict(zip(self.inputs, records, strict=True))))
+
+    def catch_up(self, lake: Lake) -> None:
+        """Take in, as the next load, what has reached a lake since the last call.
+
+        The lake's position is committed with the load, so that an update reads only the new part
+        of the lake, however long its history is.
+        """
+        tables, position = self.tables(), lake.position()
+        changes = lake.between(tables.source_position, position)
+        is_same_lake = tables.source_position.keys() == position.keys()
+        fresh = {
+            kind.table: changes.records(kind, missing_ok=is_same_lake).dropna(subset=["symbol"])
+            for kind in KINDS
+            if kind.table in self.inputs
+        }
+        # A line that comes late lies before what has been read of its log, and is new all the same.
+        if not (is_same_lake and lake.is_filled_line_by_line()):
+            fresh = _unapplied(tables, fresh)
+        self._apply_next(tables, fresh, position)
+
+    def _apply_next(
+        self, tables: PeriodTables, fresh: dict[str, DataFrame], position: Position | None = None
+    ) -> None:
         load = (tables.last_load or 0) + 1
-        fresh = dict(zip(self.inputs, records, strict=True))
-        if tables.has(APPLIED_FILES):
-            applied = broadcast_if_small(tables.read(APPLIED_FILES))
-            seen = (F.col("source_file") == F.col("log")) & (F.col("seq") <= F.col("last_seq"))
-            for name, rows in fresh.items():
-                fresh[name] = rows.join(applied.where(F.col("input") == name), seen, "left_anti")
         files = stack(
             rows.groupBy(*named(input=F.lit(name), log=F.col("source_file")))
             .agg(F.max("seq").alias("last_seq"))
@@ -80,7 +99,19 @@ class IncrementalTable(ABC):
             partial(self.merge, tables, load, *fresh.values()),
             partial(tables.merge, APPLIED_FILES, files, lambda rows: rows),
         )
-        tables.commit(load)
+        tables.commit(load, position)
+
+
+def _unapplied(tables: PeriodTables, records: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Of each input, the records that lie beyond what earlier loads have read of their logs."""
+    if not tables.has(APPLIED_FILES):
+        return records
+    applied = broadcast_if_small(tables.read(APPLIED_FILES))
+    seen = (F.col("source_file") == F.col("log")) & (F.col("seq") <= F.col("last_seq"))
+    return {
+        name: rows.join(applied.where(F.col("input") == name), seen, "left_anti")
+        for name, rows in records.items()
+    }
 
 
 def _from_first(stored: list[str], touched: list[str]) -> tuple[list[str], list[str]]:
@@ -93,10 +124,10 @@ def _from_first(stored: list[str], touched: list[str]) -> tuple[list[str], list[
 def _merge_bars(tables: PeriodTables, load: int, ticks: DataFrame, touched: list[str]) -> list[str]:
     """Revise the ticks' bars and all later cumulative deltas, and return their periods."""
     last_load = F.max("last_load").alias("last_load")
-    fresh = bars.price_levels(ticks).withColumn("last_load", F.lit(load).cast("bigint"))
-    combine = partial(bars.merge_levels, extra=[last_load])
-    levels = tables.merge("levels", fresh, combine, "minute", touched)
-    revised = bars.assemble_bars(levels, extra=[last_load])
+    fresh = bars.bar_parts(ticks).withColumn("last_load", F.lit(load).cast("bigint"))
+    combine = partial(bars.merge_parts, extra=[last_load])
+    parts = tables.merge("parts", fresh, combine, "minute", touched)
+    revised = bars.assemble_bars(parts, extra=[last_load])
 
     settled, affected = _from_first(tables.periods("bars"), touched)
     if tables.has("bars"):

@@ -80,7 +80,7 @@ LEVEL_DELTAS_SQL = f"SELECT symbol, minute, price, delta FROM ({VOLUME_BY_PRICE_
 
 def assemble_bars(spark: SparkSession, folder: str) -> DataFrame:
     """All measures that a bar has by itself, without its symbol's history."""
-    return bars.assemble_bars(_levels(spark, folder))
+    return bars.assemble_bars(bars.bar_parts(inputs.ticks(spark, folder)))
 
 
 STANDALONE_BARS_SQL = f"SELECT * EXCLUDE (cvd_contracts) FROM ({BARS_SQL})"

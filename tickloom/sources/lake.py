@@ -9,6 +9,7 @@ A lake folder may hold any mix of these, and is read as one table per kind:
 """
 
 from collections.abc import Iterator, Sequence
+from copy import copy
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ from tickloom.sources.session_files import (
 )
 from tickloom.sources.tables import read_table
 
+# How far a lake has come: the latest number of each of its parts that numbers its changes.
+Position = dict[str, int]
+
 
 class Load:
     """Tables written out of sight, which join the lake together by one rename of their folder.
@@ -65,6 +69,11 @@ class Lake:
     def __init__(self, spark: SparkSession, folder: str, base: str | None = None):
         self.spark, self.folder = spark, Folder(spark, folder)
         self._base = Lake(spark, base) if base else None
+        self._only_loads: range | None = None
+        self._skips_daily = False
+
+    def _load_numbers(self) -> list[int]:
+        return [int(path.rpartition("=")[2]) for path in self.folder.find("loads/load=*")]
 
     def has_load(self, number: int) -> bool:
         return (self.folder / f"loads/load={number}").exists()
@@ -72,15 +81,41 @@ class Lake:
     def begin_load(self, number: int | None = None) -> Load:
         """Start the load with the given number, or else the next one."""
         if number is None:
-            taken = [int(path.rpartition("=")[2]) for path in self.folder.find("loads/load=*")]
-            number = max(taken, default=0) + 1
+            number = max(self._load_numbers(), default=0) + 1
         return Load(self.folder, number)
 
     def daily_tables(self) -> PeriodTables:
         return PeriodTables(self.spark, f"{self.folder.path}/daily")
 
-    def _loaded(self, table: str) -> DataFrame | None:
-        paths = self.folder.paths(f"loads/load=*/table={table}")
+    def position(self) -> Position:
+        """How far the loads and compactions of this lake and of its base have come."""
+        own = {
+            f"{self.folder.path}/loads": max(self._load_numbers(), default=-1),
+            f"{self.folder.path}/daily": self.daily_tables().version,
+        }
+        return own | (self._base.position() if self._base else {})
+
+    def between(self, earlier: Position, later: Position) -> "Lake":
+        """The part of the lake that has changed between two positions; the rest is not opened.
+
+        Whole tables and files per log keep no history, so those are always part of it.
+        """
+        loads, daily = (f"{self.folder.path}/{part}" for part in ("loads", "daily"))
+        if later[loads] < earlier.get(loads, -1):
+            raise FileNotFoundError(f"load {earlier[loads]} is no longer in {self.folder.path}")
+        changes = copy(self)
+        changes._only_loads = range(earlier.get(loads, -1) + 1, later[loads] + 1)
+        changes._skips_daily = earlier.get(daily) == later[daily]
+        changes._base = self._base and self._base.between(earlier, later)
+        return changes
+
+    def is_filled_line_by_line(self) -> bool:
+        """Whether loads bring single lines, in any order but once only, instead of whole logs."""
+        return self._base is None and (self.folder / "loads/load=0/table=headers").exists()
+
+    def _loaded(self, table: str, only: range | None = None) -> DataFrame | None:
+        patterns = (f"loads/load={n}/table={table}" for n in (["*"] if only is None else only))
+        paths = [path for pattern in patterns for path in self.folder.paths(pattern)]
         if not paths:
             return None
         reader = self.spark.read.schema(f"{TABLE_SCHEMAS[table]}, load bigint, day date")
@@ -94,7 +129,7 @@ class Lake:
             yield inherited
         if (self.folder / f"{table}.parquet").exists():
             yield read_table(self.spark, self.folder.path, table)
-        if (daily := self.daily_tables()).has(table):
+        if not self._skips_daily and (daily := self.daily_tables()).has(table):
             yield daily.read(table, days)
         if kind and self.folder.find(session_file_pattern(kind)):
             yield read_session_files(self.spark, self.folder.path, kind)
@@ -107,7 +142,7 @@ class Lake:
         parts = [rows.withColumn("load", F.lit(0)) for rows in self._settled(table, kind, days)]
         if days is not None:
             parts = [rows.withColumn("day", day_of("utc_now")) for rows in parts]
-        if (loaded := self._loaded(table)) is not None:
+        if (loaded := self._loaded(table, self._only_loads)) is not None:
             parts.append(loaded)
         if not parts:
             return None

@@ -55,7 +55,7 @@ class PeriodTables:
         return max(states, key=lambda state: state["version"], default=None)
 
     def _require_sole_writer(self) -> None:
-        if (self._read_state() or self._committed)["version"] != self._committed["version"]:
+        if (self._read_state() or self._committed)["version"] != self.version:
             raise RuntimeError(f"another job has written to {self.folder.path}")
 
     @property
@@ -63,6 +63,16 @@ class PeriodTables:
         """The load number given with the latest commit."""
         return self._committed.get("load")
 
+    @property
+    def version(self) -> int:
+        """How many commits there have been."""
+        return self._committed["version"]
+
+    @property
+    def source_position(self) -> dict[str, int]:
+        """How far the tables' source had been read, as last given with a commit."""
+        return self._committed.get("source_position", {})
+
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 
@@ -136,10 +146,10 @@ class PeriodTables:
         rows = fresh.unionByName(self.read(table, periods)) if self.has(table) else fresh
         return self.replace(table, combine(rows), time, periods)
 
-    def commit(self, load: int | None = None) -> None:
+    def commit(self, load: int | None = None, source_position: dict | None = None) -> None:
         """Show all changes to readers at once."""
         self._require_sole_writer()
-        version = self._committed["version"]
-        self._state.update(version=version + 1, load=load)
-        (self.folder / f"_state-{version % 2}.json").write_text(json.dumps(self._state))
+        position = source_position or self.source_position
+        self._state.update(version=self.version + 1, load=load, source_position=position)
+        (self.folder / f"_state-{self.version % 2}.json").write_text(json.dumps(self._state))
         self._committed = deepcopy(self._state)
