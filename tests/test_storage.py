@@ -18,6 +18,7 @@ from tickloom.plans.maintenance import compact_lake
 from tickloom.runtime import CHECKPOINT_DIR, local_frame, scratch_folder
 from tickloom.schemas import KINDS, QUOTES, TICKS
 from tickloom.sources import exports
+from tickloom.sources.folder import Folder, TemporaryFolder
 from tickloom.sources.lake import Lake, scan_lake
 from tickloom.sources.periods import PeriodTables
 
@@ -179,3 +180,19 @@ def test_an_export_does_not_replace_a_folder_with_other_content(spark, tmp_path)
     with pytest.raises(FileExistsError, match="notes.txt"):
         exports.export_parquet(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_folder_that_loses_the_race_to_publish_is_not_shown(spark, tmp_path, monkeypatch):
+    root = Folder(spark, tmp_path)
+    winner, loser = (TemporaryFolder(root / "_staging", name) for name in ("winner", "loser"))
+    (winner / "rows").write_text("first")
+    target = root / "published"
+
+    def taken_just_after_the_check() -> bool:
+        winner.publish(root / "published")
+        return False
+
+    monkeypatch.setattr(target, "exists", taken_just_after_the_check)
+    with pytest.raises(FileExistsError):
+        loser.publish(target)
+    assert target.find("*") == ["rows"]

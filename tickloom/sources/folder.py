@@ -87,6 +87,12 @@ class TemporaryFolder(Folder):
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
         self._fs.cancelDeleteOnExit(self._path)
+        # If another job took the path after the check, the rename has put this folder inside it.
+        misplaced = target / self._path.getName()
+        if misplaced.exists():
+            self._fs.rename(misplaced._path, self._path)
+            self._fs.deleteOnExit(self._path)
+            raise FileExistsError(target.path)
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
