@@ -196,3 +196,10 @@ def test_a_folder_that_loses_the_race_to_publish_is_not_shown(spark, tmp_path, m
     with pytest.raises(FileExistsError):
         loser.publish(target)
     assert target.find("*") == ["rows"]
+
+
+def test_an_export_does_not_replace_a_file(spark, tmp_path):
+    (tmp_path / "ticks.parquet").write_text("keep me")
+    with pytest.raises(FileExistsError, match="single file"):
+        exports.export_parquet(spark.range(1), f"{tmp_path}/ticks.parquet")
+    assert (tmp_path / "ticks.parquet").read_text() == "keep me"

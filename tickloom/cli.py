@@ -9,12 +9,12 @@ from dataclasses import fields
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.catalog import IDLE_MINUTES, IngestPolicy
 from tickloom.operators.diagnostics import Thresholds
 from tickloom.operators.speed import LARGE_TRADE
-from tickloom.plans import end_to_end, features, incremental, ingest, maintenance, reports
+from tickloom.plans import end_to_end, features, incremental, ingest, learning, maintenance, reports
 from tickloom.queries import find_queries
 from tickloom.runtime import build_session
 from tickloom.schemas import DEFAULT_PREFIX, KINDS
@@ -55,6 +55,8 @@ _ARGUMENTS = {
     "tables": {"help": "folder of input tables, each stored as <name>.parquet"},
     "table": {"choices": INCREMENTAL_TABLES},
     "query": {"choices": sorted(find_queries()), "metavar": "query", "help": "%(choices)s"},
+    "model": {"choices": learning.MODELS},
+    "model_file": {"help": "JSON file of the fitted model"},
     "out": {"help": "where to write"},
     "--prefix": {"default": DEFAULT_PREFIX, "help": "first part of the log names"},
     "--source": {"choices": LOG_SOURCES, "default": "files", "help": "how the logs are held"},
@@ -71,11 +73,14 @@ _ARGUMENTS = {
     "--by-symbol": {**_FLAG, "help": "report on each symbol by itself"},
     "--grain": {"choices": GRAINS, "default": "day", "help": "period that is rewritten at a time"},
     "--every": {"help": "keep running, for example every '10 seconds' (default: catch up and end)"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of so many files"},
+    "--before": {"type": datetime.fromisoformat, "help": "learn only from earlier minutes (UTC)"},
     **_THRESHOLDS,
 }
 _LOGS = ("logs", "--prefix", "--source")
 _LAKE = ("lake", "--base")
 _POLICY = ("--as-of", "--idle-minutes", "--keep-csv", "--any-day")
+_PACE = ("--every", "--files-per-batch")
 _REPORT = ("--by-symbol", *_THRESHOLDS)
 
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {}
@@ -97,6 +102,10 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake, args.base)
 
 
+def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    return stream_table(spark, args.tables, table, args.files_per_batch)
+
+
 def _policy(args: Namespace) -> IngestPolicy:
     as_of = args.as_of or datetime.now(UTC)
     return IngestPolicy(as_of, args.idle_minutes, args.keep_csv, sunday_only=not args.any_day)
@@ -116,10 +125,11 @@ def _print_totals(conversion: Load) -> int:
     return totals.exit_code
 
 
-@_command("capture", "tables", "out", "--every")
+@_command("capture", "tables", "out", *_PACE)
 def _capture(spark: SparkSession, args: Namespace) -> None:
     """Record trade_feed, quote_feed and logger_settings as session logs."""
-    await_all(SessionLogs(spark, args.out, args.every).capture_all(args.tables))
+    logs = SessionLogs(spark, args.out, args.every)
+    await_all(logs.capture_all(args.tables, args.files_per_batch))
 
 
 @_command("ingest", *_LOGS, *_LAKE, *_POLICY, "--codec")
@@ -218,30 +228,42 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     INCREMENTAL_TABLES[args.table](spark, args.out, args.grain).catch_up(_lake(spark, args))
 
 
-@_command("live", "table", "tables", "out", "--grain", "--every")
+@_command("live", "table", "tables", "out", "--grain", *_PACE)
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current from the files that arrive in ticks and quotes."""
     table = INCREMENTAL_TABLES[args.table](spark, args.out, args.grain)
-    streams = [stream_table(spark, args.tables, name) for name in table.inputs]
+    streams = [_stream(spark, args, name) for name in table.inputs]
     await_all([keep_current(table, *streams, every=args.every)])
 
 
-@_command("live-feed-bars", "tables", "out", "--grain", "--every")
+@_command("live-feed-bars", "tables", "out", "--grain", *_PACE)
 def _live_feed_bars(spark: SparkSession, args: Namespace) -> None:
     """Keep one-minute bars current straight from trade_feed."""
-    trades = stream_table(spark, args.tables, "trade_feed")
+    trades = _stream(spark, args, "trade_feed")
     settings = partial(read_table, spark, args.tables, "logger_settings")
     table = incremental.FeedBars(spark, args.out, args.grain)
     await_all([keep_feed_bars_current(table, trades, settings, args.every)])
 
 
-@_command("live-ingest", "tables", "out", "--prefix", "--every")
+@_command("live-ingest", "tables", "out", "--prefix", *_PACE)
 def _live_ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the lines that arrive in log_lines into a lake, setting bad ones aside."""
-    lines = stream_table(spark, args.tables, "log_lines")
+    lines = _stream(spark, args, "log_lines")
     await_all([load_lines(lines, Lake(spark, args.out), args.prefix, args.every)])
 
 
+@_command("train", "model", "features", "model_file", "--before")
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model to the feature tables and store it."""
+    learning.train(spark, learning.MODELS[args.model], args.features, args.model_file, args.before)
+
+
+@_command("score", "model", "features", "model_file", "out")
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Write a stored model's prediction or label for every bar."""
+    learning.score(spark, learning.MODELS[args.model], args.features, args.model_file, args.out)
+
+
 @_command("query", "query", "tables", "out")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""

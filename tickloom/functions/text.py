@@ -75,7 +75,7 @@ def csv_fields(record: Column, count: int | None = None) -> Column:
     """The fields of a well-formed record, still quoted.
 
     A record without quotes needs no pattern matching. If its ``count`` of fields is known, neither
-    does one that quotes only the last, as nearly every logged quote does.
+    does one that quotes only the last, as nearly every record of a quote log does.
     """
     leading = F.substring_index(record, ",", count - 1) if count else record
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1)

@@ -29,11 +29,16 @@ _RIDGE = 1e-4
 
 
 def _examples(
-    bars: DataFrame, measures: Mapping[str, Column], spans: Sequence[int], **targets: Column
+    bars: DataFrame,
+    measures: Mapping[str, Column],
+    spans: Sequence[int],
+    every_bar: bool,
+    **targets: Column,
 ) -> DataFrame:
     """The bars that have another exactly a minute later, with that one's ``targets``.
 
-    ``features`` holds each measure, and its mean over each span of bars that ends here.
+    ``features`` holds each measure, and its mean over each span of bars that ends here. With
+    ``every_bar`` the others stay too, with null targets, so that the newest bar gets a prediction.
     """
     history = Window.partitionBy("symbol").orderBy("minute")
     features = {name: F.col(name) for name in measures} | {
@@ -43,10 +48,12 @@ def _examples(
     }
     ahead = {name: F.lead(value).over(history) for name, value in targets.items()}
     packed = F.struct(*(F.zeroifnull(finite(name)).alias(name) for name in features))
+    followed = F.col("next_minute") == F.col("minute") + interval(minutes=1)
     return (
         bars.withColumns(dict(measures))
         .withColumns({**features, **ahead, "next_minute": F.lead("minute").over(history)})
-        .where(F.col("next_minute") == F.col("minute") + interval(minutes=1))
+        .where(followed | F.lit(every_bar))
+        .withColumns({name: F.when(followed, F.col(name)) for name in targets})
         .select(*MINUTE_KEY, "contracts_total", "next_minute", packed.alias("features"), *targets)
     )
 
@@ -72,7 +79,7 @@ def _linear_score(spark: SparkSession, model_path: str) -> Column:
     return sum((F.col("features")[name] * weight for name, weight in weights.items()), intercept)
 
 
-def direction_examples(dataset: DataFrame) -> DataFrame:
+def direction_examples(dataset: DataFrame, every_bar: bool = False) -> DataFrame:
     """Examples from the dataset; ``next_positive`` is whether the next delta is above 0."""
     sided = F.col("contracts_buy") + F.col("contracts_sell")
     measures = {
@@ -81,7 +88,8 @@ def direction_examples(dataset: DataFrame) -> DataFrame:
         "known_sides": F.try_divide(sided, "contracts_total"),
         "move": F.signum(F.col("close_price") - F.col("open_price")),
     }
-    return _examples(dataset, measures, (3, 10), next_positive=F.col("delta_contracts") > 0)
+    positive = F.col("delta_contracts") > 0
+    return _examples(dataset, measures, (3, 10), every_bar, next_positive=positive)
 
 
 def fit_direction(examples: DataFrame, model_path: str) -> None:
@@ -100,10 +108,11 @@ def _log_volume(volume: str) -> Column:
     return F.log1p(F.greatest(volume, F.lit(0.0)))
 
 
-def volume_examples(bars: DataFrame) -> DataFrame:
+def volume_examples(bars: DataFrame, every_bar: bool = False) -> DataFrame:
     """Examples from bars; ``next_contracts`` is the next minute's volume."""
     measures = {"log_volume": _log_volume("contracts_total"), "log_trades": F.log("trades_count")}
-    return _examples(bars, measures, (3, 10, 60), next_contracts=F.col("contracts_total"))
+    volume = F.col("contracts_total")
+    return _examples(bars, measures, (3, 10, 60), every_bar, next_contracts=volume)
 
 
 def fit_volume(examples: DataFrame, model_path: str) -> None:

@@ -128,18 +128,22 @@ def ingest_status(audit: DataFrame, policy: IngestPolicy) -> DataFrame:
     return judged.withColumn("csv_rows", F.when(read, F.col("csv_rows")))
 
 
-def ingest_summary(ledger: DataFrame) -> DataFrame:
-    """A run's totals. Only an archivable log counts as converted, and only an error as failed."""
+def ingest_summary(outcomes: DataFrame) -> DataFrame:
+    """A run's totals, from the result of ``ingest_status``.
+
+    Only an archivable log counts as converted, and only an error as failed. A log that an earlier
+    run kept or deferred is in the lake already, so it does not count as published again.
+    """
     status = F.col("status")
     converted, failed = F.count_if(status == "archivable"), F.count_if(status == "error")
-    verified = status.isin(*VERIFIED)
-    return ledger.agg(
+    published = status.isin(*VERIFIED) & F.col("convert")
+    return outcomes.agg(
         *named(
             converted=converted,
             skipped=F.count("*") - converted - failed,
             failed=failed,
-            published_files=F.count_if(verified),
-            published_rows=total(F.when(verified, F.col("csv_rows"))),
+            published_files=F.count_if(published),
+            published_rows=total(F.when(published, F.col("csv_rows"))),
             exit_code=F.when(failed > 0, 2).otherwise(0).cast("bigint"),
         )
     )

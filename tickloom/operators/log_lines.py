@@ -75,15 +75,18 @@ def good_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull())
 
 
-def _record_fields(lines: DataFrame, count: int | None = None) -> DataFrame:
-    records = lines.where(F.col("line_no") > 0).withColumn("record", strip_line_end("line"))
-    return records.withColumn("fields", csv_fields(F.col("record"), count))
+def _records(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") > 0).withColumn("record", strip_line_end("line"))
+
+
+def _fields(kind: LogKind) -> Column:
+    return csv_fields(F.col("record"), len(kind.fields))
 
 
 def typed_records(lines: DataFrame, kind: LogKind) -> DataFrame:
     """Good lines of one kind as records of its declared types, each with its log and position."""
     of_kind = lines.where(F.col("file_name").endswith(f"__{kind.name}.csv"))
-    texts = _record_fields(of_kind, len(kind.fields)).select(
+    texts = _records(of_kind).withColumn("fields", _fields(kind)).select(
         F.col("file_name").alias("source_file"),
         F.col("line_no").alias("seq"),
         *(csv_value(F.get("fields", i)).alias(name) for i, name in enumerate(kind.columns)),
@@ -114,33 +117,42 @@ def line_audit(judged: DataFrame) -> DataFrame:
     )
 
 
+def _narrowest_type(value: Column) -> Column:
+    # Numbers and times start with a sign, a point or a digit, which all sort before a colon.
+    return (
+        F.when(value >= ":", "string")
+        .when(value.rlike(_WHOLE_NUMBER), "bigint")
+        .when(value.rlike(_DECIMAL_NUMBER), "double")
+        .when(parse_log_time(value).isNotNull(), "timestamp")
+        .when(value.isNotNull(), "string")
+    )
+
+
 def infer_log_types(judged: DataFrame, sample_records: int = 1000) -> DataFrame:
     """The type that each log's first records suggest for each column, and the later misfits.
 
     This shows what a reader that infers types would get wrong; the lake uses declared types.
     """
-    records = _record_fields(good_lines(judged))
+    records = _records(good_lines(judged)).withColumn("fields", for_kind(_fields))
     sample_ends = materialize(
         first_rows(records, ["line_no"], sample_records, ["file_name"])
         .where(F.col("rank") == sample_records)
         .select("file_name", F.col("line_no").alias("sample_end"))
     )
-    value, fit, sampled = F.col("value"), F.col("fit"), F.col("sampled")
+    fit, sampled = F.col("fit"), F.col("sampled")
     # A good record starts with a time, so its first field needs no second look.
-    narrowest_fit = (
-        F.when(F.col("position") == 0, "timestamp")
-        .when(value.rlike(_WHOLE_NUMBER), "bigint")
-        .when(value.rlike(_DECIMAL_NUMBER), "double")
-        .when(parse_log_time(value).isNotNull(), "timestamp")
-        .when(value.isNotNull(), "string")
-    )
+    later_fields = range(1, max(len(kind.fields) for kind in KINDS))
+    values = {f"field_{i}": csv_value(F.get("fields", i)) for i in later_fields}
+    types = [_narrowest_type(F.col(name)).alias(name) for name in values]
+    width = for_kind(lambda kind: F.lit(len(kind.fields)))
+    by_position = F.posexplode(F.slice(F.array(F.lit("timestamp"), *values), 1, width))
+    # A log's records have few combinations of types, so those are counted before they are unfolded.
     fits = (
         records.join(broadcast_if_small(sample_ends), "file_name", "left")
-        .withColumn("sampled", F.col("line_no") <= F.coalesce("sample_end", "line_no"))
-        .select("file_name", "kind", "sampled", F.posexplode("fields").alias("position", "field"))
-        .withColumn("value", csv_value(F.col("field")))
-        .groupBy("file_name", "kind", "position", "sampled", narrowest_fit.alias("fit"))
+        .withColumns({"sampled": F.col("line_no") <= F.coalesce("sample_end", "line_no"), **values})
+        .groupBy("file_name", "kind", "sampled", *types)
         .count()
+        .select("file_name", "kind", "sampled", "count", by_position.alias("position", "fit"))
     )
 
     def verdict(name: str, accepted: list[str]) -> Column:

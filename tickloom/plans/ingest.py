@@ -106,16 +106,14 @@ def _rechecked(audit: DataFrame, written: Sequence[DataFrame], logs: LogSource)
 
 def _write_ledger(load: Load, audit: DataFrame, policy: IngestPolicy) -> None:
     as_of = utc_literal(policy.as_of)
-    ledger = (
-        ingest_status(audit, policy)
-        .withColumns({"published_rows": F.zeroifnull("lake_rows"), "as_of": as_of})
-        .select("file_name", "kind", "status", "csv_rows", "published_rows", "mtime", "as_of")
-    )
+    outcomes = ingest_status(audit, policy)
+    ledger = outcomes.withColumns({"published_rows": F.zeroifnull("lake_rows"), "as_of": as_of})
+    columns = ("file_name", "kind", "status", "csv_rows", "published_rows", "mtime", "as_of")
     copies = named(source_file=F.col("file_name"), converted_at=as_of)
     run_together(
         audit.sparkSession,
-        partial(load.write, "ledger", ledger),
-        partial(load.write, "totals", ingest_summary(ledger)),
+        partial(load.write, "ledger", ledger.select(*columns)),
+        partial(load.write, "totals", ingest_summary(outcomes)),
         partial(load.write, "lake_files", audit.where("staged").select(*copies)),
     )
 

@@ -20,8 +20,11 @@ JSON_OPTIONS = {"ignoreNullFields": False, "timestampNTZFormat": TIME_FORMAT}
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result, but no folder that holds anything else."""
-    names = Folder(rows.sparkSession, path).find("[!_.]*")
+    """A writer that replaces an earlier result, but no file, nor a folder with anything else."""
+    folder = Folder(rows.sparkSession, path)
+    if folder.is_file():
+        raise FileExistsError(f"{path} is not an earlier result: it is a single file")
+    names = folder.find("[!_.]*")
     if foreign := [name for name in names if not name.startswith("part-")]:
         raise FileExistsError(f"{path} is not an earlier result: it holds {foreign[0]}")
     return rows.write.mode("overwrite")

@@ -27,6 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
     def require(self, what: str) -> "Folder":
         if not self.exists():
             raise FileNotFoundError(f"{what} not found: {self.path}")

@@ -103,10 +103,11 @@ class SessionLogs:
         """Keep a list of all opened logs, since one that gets no record has no folder."""
         return self._append(changes, _OPENED, lambda rows: feed.opened_logs(rows).write)
 
-    def capture_all(self, tables: str) -> list[StreamingQuery]:
+    def capture_all(self, tables: str, files_per_batch: int | None = None) -> list[StreamingQuery]:
         """Start the whole logger on ``trade_feed``, ``quote_feed`` and ``logger_settings``."""
         names = ("trade_feed", "quote_feed", "logger_settings")
-        trades, quotes, changes = (stream_table(self.spark, tables, name) for name in names)
+        streams = (stream_table(self.spark, tables, name, files_per_batch) for name in names)
+        trades, quotes, changes = streams
         settings = partial(read_table, self.spark, tables, "logger_settings")
         return [
             self.capture_ticks(trades, settings),
