@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from typing import TypeVar
 
 import pyarrow as pa
@@ -50,12 +51,23 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return TemporaryFolder(Folder(spark, shared), label)
 
 
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared scratch table, which outlives any lost executor."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table').path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+class Scratch(ExitStack):
+    """Intermediate tables that are removed at the end of a ``with`` block."""
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for rows that nothing reads once the block has ended."""
+        return _write_and_read(rows, self.enter_context(scratch_folder(rows.sparkSession, "step")))
 
 
 def local_frame(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:

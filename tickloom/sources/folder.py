@@ -24,6 +24,13 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
+    def uri(self) -> str:
+        """The full address, by which code outside the JVM can find the path."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -75,13 +82,22 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder inside ``parent``. Unless published, it ends with the application."""
+    """A new folder inside ``parent``.
+
+    Unless published, it ends with the application, or with the ``with`` block that opened it.
+    """
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.discard()
+
     def publish(self, target: Folder) -> None:
         """Show the whole content at once under a path that must not exist yet, by one rename."""
         if target.exists():
