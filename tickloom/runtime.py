@@ -1,9 +1,9 @@
 """Session set-up and the few execution helpers that all jobs share."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -51,15 +51,15 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return TemporaryFolder(Folder(spark, shared), label)
 
 
-def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: Folder, compression: str = "zstd") -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "zstd") -> DataFrame:
     """Compute rows once into a shared scratch table, which outlives any lost executor."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"), compression)
 
 
 class Scratch(ExitStack):
@@ -70,6 +70,15 @@ class Scratch(ExitStack):
         return _write_and_read(rows, self.enter_context(scratch_folder(rows.sparkSession, "step")))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that the jobs of a ``with`` block share. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def local_frame(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
     """A few rows, or none, handed over as Arrow so that no task needs Python to read them."""
     struct = StructType.fromDDL(schema)
