@@ -1,180 +1,185 @@
 """Bars that close when buyers or sellers lead by a fixed number of contracts.
 
 Where a bar closes depends on where the previous one did, so no window can find the boundaries. A
-busy symbol is still shared among tasks, in three steps:
+symbol is still shared among tasks, by day and by slices of a busy day, in three steps:
 
 1. Each slice lists the few trades at which a bar left open by earlier slices could close, and for
    each of them how many bars the slice would then close and with what delta it would end.
 2. One pass over a symbol's lists, a row per slice, picks the cases that really occur.
 3. Each slice, now knowing the bar that it starts in, cuts its own trades.
 
-A symbol that fits one slice needs only the last step. Boundaries are found in whole billionths of a
-contract, so they depend neither on the order of additions nor on where the slices were cut.
+A bar's delta is the exact sum of its sizes, rounded once. The same sum closes the bar and is
+reported, so neither depends on the slices. Between tasks, sums travel as fractions in text.
 """
 
+import math
 from collections.abc import Iterator
+from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import day_of
 from tickloom.functions.numbers import total
 from tickloom.functions.trades import signed_volume
-from tickloom.operators.slices import Slicing
+from tickloom.operators.slices import with_slices
 from tickloom.schemas import TAPE_ORDER
 
-_UNITS_PER_CONTRACT = 10**9
-_SLICE = ["symbol", "slice"]
+_SLICE = ["symbol", "day", "slice"]
 
+_SLICE_SCHEMA = "symbol string, day date, slice int"
 _CASES = (
-    "symbol string, slice int, net bigint, "
-    "moved array<bigint>, closes array<bigint>, left_open array<bigint>"
+    f"{_SLICE_SCHEMA}, net string, "
+    "moved array<string>, closes array<bigint>, left_open array<string>"
 )
-_ENTRIES = "symbol string, slice int, first_bar bigint, lead bigint"
+_ENTRIES = f"{_SLICE_SCHEMA}, first_bar bigint, lead string"
 _PIECES = (
-    "symbol string, bar_no bigint, closed_any boolean, utc_now_min timestamp_ntz, "
-    "utc_now_max timestamp_ntz, count_all bigint, size_sum double, delta_sum double, "
-    "price_max double, price_min double"
+    f"{_SLICE_SCHEMA}, bar_no bigint, closed_any boolean, utc_now_min timestamp_ntz, "
+    "utc_now_max timestamp_ntz, count_all bigint, size_sum double, price_max double, "
+    "price_min double, delta double"
 )
 
 
-def _running_delta(trades: pa.Table) -> np.ndarray:
-    return np.cumsum(trades["step"].to_numpy())
-
-
-def _closing_trades(moved: np.ndarray, start: int, base: int, limit: int) -> Iterator[int]:
-    """Where bars close from trade ``start`` on, if the open bar's delta is ``moved - base``."""
-    reach = 64
-    while start < len(moved):
-        beyond = np.abs(moved[start : start + reach] - base) >= limit
-        first = int(beyond.argmax())
-        if beyond[first]:
-            yield start + first
-            start, base, reach = start + first + 1, moved[start + first], 64 + 2 * first
-        else:
-            start, reach = start + reach, 2 * reach
-
-
-def _list_cases(symbol: str, number: int, moved: np.ndarray, limit: int) -> pa.Table:
+def _least_closing_sum(lead_contracts: float) -> Fraction:
+    """The least exact sum of doubles that rounds to ``lead_contracts`` or more."""
+    halfway = (Fraction(lead_contracts) + Fraction(math.nextafter(lead_contracts, 0))) / 2
+    return halfway if float(halfway) == lead_contracts else halfway + Fraction(math.ulp(0)) / 2
+
+
+class _Path:
+    """A slice's running delta as ``moved``: whole numbers of ``1 / scale`` contracts."""
+
+    def __init__(self, trades: pa.Table, limit: Fraction):
+        deltas, which = np.unique(trades["delta"].to_numpy(), return_inverse=True)
+        ratios = [delta.as_integer_ratio() for delta in deltas.tolist()]
+        self.scale = max(denominator for _, denominator in ratios)
+        steps = [numerator * (self.scale // denominator) for numerator, denominator in ratios]
+        fits = max(map(abs, steps)) * len(trades) < 2**62
+        self.moved = np.cumsum(np.array(steps, np.int64 if fits else object)[which])
+        self.limit, self.reach = limit, math.ceil(limit * self.scale)
+
+    def at(self, trade: int) -> Fraction:
+        return Fraction(int(self.moved[trade]), self.scale)
+
+    def closes(self, start: int, lead: Fraction) -> Iterator[int]:
+        """Where bars close from trade ``start`` on, if the open one is at ``lead`` plus the path."""
+        low = math.floor((-self.limit - lead) * self.scale)
+        high = math.ceil((self.limit - lead) * self.scale)
+        width = 16
+        while start < len(self.moved):
+            ahead = self.moved[start : start + width]
+            beyond = (ahead <= low) | (ahead >= high)
+            first = int(beyond.argmax())
+            if beyond[first]:
+                yield start + first
+                low, high = int(ahead[first]) - self.reach, int(ahead[first]) + self.reach
+                start, width = start + first + 1, 16 + 2 * first
+            else:
+                start, width = start + width, 2 * width
+
+
+def _list_cases(trades: pa.Table, limit: Fraction) -> pa.Table:
+    path = _Path(trades.sort_by("position"), limit)
     # An open bar closes on a new high or low, at the latest when those are two limits apart.
-    path = np.concatenate([[0], moved])
-    swing = np.maximum.accumulate(path) - np.minimum.accumulate(path)
-    candidates = np.flatnonzero((swing[1:] > swing[:-1]) & (swing[:-1] < 2 * limit)).tolist()
+    from_zero = np.concatenate([[0], path.moved])
+    swing = np.maximum.accumulate(from_zero) - np.minimum.accumulate(from_zero)
+    candidates = np.flatnonzero((swing[1:] > swing[:-1]) & (swing[:-1] < 2 * path.reach)).tolist()
 
     # Different first closes soon lead to the same later ones, which are followed only once.
-    outcomes: dict[int, tuple[int, int]] = {}
+    outcomes: dict[int, tuple[int, str]] = {}
     for candidate in reversed(candidates):
         chain, known = [candidate], None
-        for close in _closing_trades(moved, candidate + 1, moved[candidate], limit):
+        for close in path.closes(candidate + 1, -path.at(candidate)):
             if known := outcomes.get(close):
                 break
             chain.append(close)
-        later, left_open = known or (0, int(moved[-1] - moved[chain[-1]]))
+        later, left_open = known or (0, str(path.at(-1) - path.at(chain[-1])))
         for count, close in enumerate(reversed(chain), start=later + 1):
             outcomes[close] = (count, left_open)
 
-    numbers = pa.list_(pa.int64())
+    texts = pa.list_(pa.string())
     return pa.table(
         {
-            "symbol": pa.array([symbol], pa.string()),
-            "slice": pa.array([number], pa.int32()),
-            "net": moved[-1:],
-            "moved": pa.array([moved[candidates]], numbers),
-            "closes": pa.array([[outcomes[c][0] for c in candidates]], numbers),
-            "left_open": pa.array([[outcomes[c][1] for c in candidates]], numbers),
+            **{name: trades[name][:1] for name in _SLICE},
+            "net": [str(path.at(-1))],
+            "moved": pa.array([[str(path.at(c)) for c in candidates]], texts),
+            "closes": pa.array([[outcomes[c][0] for c in candidates]], pa.list_(pa.int64())),
+            "left_open": pa.array([[outcomes[c][1] for c in candidates]], texts),
         }
     )
 
 
-def _follow_cases(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _follow_cases(batches: Iterator[pa.RecordBatch], limit: Fraction) -> Iterator[pa.RecordBatch]:
     """For slices in order, the number and the delta so far of the bar that each one starts in."""
-    symbol, bar, lead = None, 0, 0
+    symbol, bar, lead = None, 0, Fraction()
     for batch in batches:
         first_bars, leads = [], []
         for cases in batch.to_pylist():
             if cases["symbol"] != symbol:
-                symbol, bar, lead = cases["symbol"], 0, 0
+                symbol, bar, lead = cases["symbol"], 0, Fraction()
             first_bars.append(bar)
-            leads.append(lead)
-            listed = zip(cases["moved"], cases["closes"], cases["left_open"])
-            occurring = ((n, rest) for moved, n, rest in listed if abs(lead + moved) >= limit)
-            closes, lead = next(occurring, (0, lead + cases["net"]))
+            leads.append(str(lead))
+            listed = zip(map(Fraction, cases["moved"]), cases["closes"], cases["left_open"])
+            occurring = ((n, Fraction(rest)) for by, n, rest in listed if abs(lead + by) >= limit)
+            closes, lead = next(occurring, (0, lead + Fraction(cases["net"])))
             bar += closes
         entries = batch.select(_SLICE).append_column("first_bar", pa.array(first_bars, pa.int64()))
-        yield entries.append_column("lead", pa.array(leads, pa.int64()))
+        yield entries.append_column("lead", pa.array(leads, pa.string()))
 
 
-def _cut_slice(symbol: str, trades: pa.Table, limit: int) -> pa.Table:
-    first_bar, lead = (trades[name][0].as_py() or 0 for name in ("first_bar", "lead"))
+def _cut_slice(trades: pa.Table, limit: Fraction) -> pa.Table:
+    """What a slice holds of each bar, with the ``delta`` that the bar has reached by its end."""
+    trades = trades.sort_by("position")
+    path, lead = _Path(trades, limit), Fraction(trades["lead"][0].as_py())
     closed = np.zeros(len(trades), bool)
-    closed[list(_closing_trades(_running_delta(trades), 0, -lead, limit))] = True
-    pieces = (
+    closed[list(path.closes(0, lead))] = True
+    ends = [*np.flatnonzero(closed[:-1]), -1]
+    later = ((after - before) / path.scale for before, after in pairwise(path.moved[ends].tolist()))
+    bar_no = trades["first_bar"][0].as_py() + np.cumsum(closed) - closed
+    return (
         trades.append_column("closed", pa.array(closed))
-        .append_column("bar_no", pa.array(first_bar + np.cumsum(closed) - closed))
-        .group_by("bar_no", use_threads=False)
+        .append_column("bar_no", pa.array(bar_no))
+        .group_by([*_SLICE, "bar_no"], use_threads=False)
         .aggregate(
             [
                 ("closed", "any"), ("utc_now", "min"), ("utc_now", "max"), ([], "count_all"),
-                ("size", "sum"), ("delta", "sum"), ("price", "max"), ("price", "min"),
+                ("size", "sum"), ("price", "max"), ("price", "min"),
             ]
         )
+        .sort_by("bar_no")
+        .append_column("delta", pa.array([float(lead + path.at(ends[0])), *later]))
     )
-    return pieces.append_column("symbol", pa.repeat(pa.scalar(symbol, pa.string()), len(pieces)))
 
 
-def _steps(sliced: DataFrame, limit: int) -> DataFrame:
-    """Each trade's position in its slice and its ``step``, its delta in whole units."""
-    # A trade of twice the limit closes any bar, so larger ones need not be told apart.
-    decisive = F.lit(2.0 * limit)
-    step = F.greatest(F.least(signed_volume() * _UNITS_PER_CONTRACT, decisive), -decisive)
-    return sliced.select(
+def delta_bars(ticks: DataFrame, lead_contracts: float = 50) -> DataFrame:
+    """Cut each symbol's trades into bars that close once either side leads by so many contracts.
+
+    Nothing carries over into the next bar. A symbol's last bar may still be open.
+    """
+    if lead_contracts <= 0:
+        raise ValueError("the lead that closes a bar must be positive")
+    limit = _least_closing_sum(lead_contracts)
+    sliced = with_slices(ticks.withColumn("day", day_of("utc_now")), ["symbol", "day"], TAPE_ORDER)
+    trades = sliced.select(
         *_SLICE, "utc_now", "price", "size",
         signed_volume().alias("delta"),
-        F.rint(step).cast("bigint").alias("step"),
         F.row_number().over(Window.partitionBy(_SLICE).orderBy(*TAPE_ORDER)).alias("position"),
     )
-
-
-def _slice_entries(steps: DataFrame, limit: int) -> DataFrame:
-    """For each slice, the bar that it starts in (``first_bar``) and that bar's ``lead`` so far."""
-
-    def list_cases(key, trades):
-        moved = _running_delta(trades.sort_by("position"))
-        return _list_cases(key[0].as_py(), key[1].as_py(), moved, limit)
-
-    return (
-        steps.select(*_SLICE, "step", "position")
+    entries = (
+        trades.select(*_SLICE, "delta", "position")
         .groupBy(_SLICE)
-        .applyInArrow(list_cases, _CASES)
+        .applyInArrow(lambda rows: _list_cases(rows, limit), _CASES)
         .repartition("symbol")
         .sortWithinPartitions(_SLICE)
         .mapInArrow(lambda batches: _follow_cases(batches, limit), _ENTRIES)
     )
-
-
-def delta_bars(ticks: DataFrame, lead_contracts: float = 50) -> DataFrame:
-    """Cut each symbol's trades into bars that close once either side leads by so many contracts.
-
-    Nothing carries over into the next bar. A symbol's last bar may still be open.
-    """
-    limit = round(lead_contracts * _UNITS_PER_CONTRACT)
-    if limit <= 0:
-        raise ValueError("the lead that closes a bar must be positive")
-
-    def cut_slice(key, trades):
-        return _cut_slice(key[0].as_py(), trades.drop_columns(_SLICE).sort_by("position"), limit)
-
-    slicing = Slicing(ticks, ["symbol"], TAPE_ORDER)
-    trades = _steps(slicing.assign(ticks), limit)
-    if slicing.needed:
-        busy = _steps(slicing.assign(slicing.oversized(ticks)), limit)
-        trades = trades.join(_slice_entries(busy, limit), _SLICE, "left")
-    else:
-        trades = trades.withColumns({"first_bar": F.lit(0), "lead": F.lit(0)})
     return (
-        trades.groupBy(_SLICE)
-        .applyInArrow(cut_slice, _PIECES)
+        trades.join(entries, _SLICE)
+        .groupBy(_SLICE)
+        .applyInArrow(lambda rows: _cut_slice(rows, limit), _PIECES)
         .groupBy("symbol", "bar_no")
         .agg(
             F.max("closed_any").alias("closed"),
@@ -182,7 +187,7 @@ def delta_bars(ticks: DataFrame, lead_contracts: float = 50) -> DataFrame:
             F.max("utc_now_max").alias("ended_at"),
             F.sum("count_all").alias("trades_count"),
             total("size_sum").alias("contracts_total"),
-            total("delta_sum").alias("delta_contracts"),
+            F.max_by("delta", F.struct("day", "slice")).alias("delta_contracts"),
             F.max("price_max").alias("high_price"),
             F.min("price_min").alias("low_price"),
         )

@@ -1,7 +1,10 @@
 """Where a day's volume traded. Only trades with a price and a positive size take part."""
 
 from fractions import Fraction
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +12,8 @@ from tickloom.functions.clock import day_of
 from tickloom.functions.columns import named
 from tickloom.functions.trades import has_priced_volume
 from tickloom.operators.bars import minute_ranges, volume_by_price, volume_delta
-from tickloom.operators.frames import join_back, so_far
-from tickloom.operators.ranges import points_in_ranges
+from tickloom.operators.exact_sums import ExactSum
+from tickloom.operators.frames import join_back, so_far, stack
 from tickloom.operators.slices import Slicing, running_before, window_before
 from tickloom.operators.ticks import minute_bucket
 from tickloom.runtime import materialize
@@ -23,12 +26,14 @@ def _minute_levels(ticks: DataFrame) -> DataFrame:
     return volume_by_price(ticks.where(has_priced_volume())).withColumn("day", day_of("minute"))
 
 
-def _day_levels(ticks: DataFrame) -> DataFrame:
-    return (
-        ticks.where(has_priced_volume())
+def _day_levels(ticks: DataFrame, volume: ExactSum) -> DataFrame:
+    """Each day's prices with their ``vol`` and its limbs, so that equal volumes really tie."""
+    levels = (
+        volume.split(ticks.where(has_priced_volume()))
         .groupBy("symbol", day_of("utc_now").alias("day"), "price")
-        .agg(F.sum("size").alias("vol"))
+        .agg(*(F.sum(limb).alias(limb) for limb in volume.limbs))
     )
+    return volume.rounded(levels, "vol")
 
 
 def _level_rank(volume: Column) -> Column:
@@ -41,9 +46,9 @@ def _has_crowded_day(ticks: DataFrame) -> bool:
     return Slicing(ticks.withColumn("day", day_of("utc_now")), DAY_KEY, ["price"]).needed
 
 
-def _with_day_figures(levels: DataFrame, crowded: bool) -> DataFrame:
-    """Add ``day_contracts`` and ``poc_price`` to a day's levels."""
-    figures = {"day_contracts": F.sum("vol"), "poc": F.max(_level_rank(F.col("vol")))}
+def _with_day_figures(levels: DataFrame, crowded: bool, **sums: Column) -> DataFrame:
+    """Add ``poc_price`` and some sums over the whole day to a day's levels."""
+    figures = {**sums, "poc": F.max(_level_rank(F.col("vol")))}
     if crowded:
         levels = join_back(levels, levels.groupBy(*DAY_KEY).agg(*named(**figures)), DAY_KEY)
     else:
@@ -62,7 +67,8 @@ def daily_volume_profile(ticks: DataFrame) -> DataFrame:
             F.count("*").alias("minutes_traded"),
         )
     )
-    return _with_day_figures(volume_delta(levels), _has_crowded_day(ticks)).select(
+    levels = _with_day_figures(levels, _has_crowded_day(ticks), day_contracts=F.sum("vol"))
+    return volume_delta(levels).select(
         *DAY_KEY, "price", "vol", "vol_buy", "vol_sell", "delta", "minutes_traded",
         (F.col("vol") / F.col("day_contracts")).alias("volume_share"),
         (F.col("price") == F.col("poc_price")).alias("is_poc"),
@@ -97,38 +103,44 @@ def daily_poc(ticks: DataFrame) -> DataFrame:
     """Each day's price with most volume, and that volume."""
     poc = F.max(_level_rank(F.col("vol")))
     return (
-        _day_levels(ticks)
+        _day_levels(ticks, ExactSum(ticks, "size"))
         .groupBy(*DAY_KEY)
         .agg(poc["price"].alias("poc_price"), poc["vol"].alias("poc_contracts"))
     )
 
 
+def _first_touches(history: pa.Table) -> pa.Table:
+    """Walk through one symbol's days, trying only the open points that lie in a day's range."""
+    is_day = history["minute"].is_null().to_numpy()
+    pocs, minutes = history.filter(is_day).sort_by("day"), history.filter(~is_day).sort_by("minute")
+    low, high, days = (minutes[name].to_numpy() for name in ("low_price", "high_price", "day"))
+    prices, touch = pocs["poc_price"].to_numpy(), np.full(len(pocs), -1)
+    bounds = [*np.searchsorted(days, pocs["day"].to_numpy()), len(minutes)]
+    still_open = np.array([], int)
+    for today, (start, end) in enumerate(pairwise(bounds)):
+        lows, highs, levels = low[start:end], high[start:end], prices[still_open]
+        near = still_open[(lows.min() <= levels) & (levels <= highs.max())]
+        touched = (lows <= prices[near, None]) & (prices[near, None] <= highs)
+        touch[near] = np.where(touched.any(axis=1), start + touched.argmax(axis=1), -1)
+        still_open = np.append(still_open[touch[still_open] < 0], today)
+    revisits = minutes["minute"].take(pa.array(touch, mask=touch < 0))
+    pocs = pocs.select([*DAY_KEY, "poc_price", "poc_contracts"])
+    return pocs.append_column("revisit_minute", revisits)
+
+
 def poc_revisits(ticks: DataFrame) -> DataFrame:
     """The first minute of any later day whose range holds a day's point of control, if any.
 
-    A point of control is always touched on its own day, so its revisit is the first touch on the
-    next day that touches that price.
+    Ticks are reduced to a row per minute and a row per day, which the calendar bounds for each
+    symbol. A point is dropped from the search once it is touched, so no pairs are ever formed.
     """
-    pocs = materialize(daily_poc(ticks))
-    level = ["symbol", "poc_price"]
-    touches = points_in_ranges(
-        pocs.select(level).distinct(),
-        minute_ranges(ticks.where(has_priced_volume())),
-        ["symbol"],
-        at="poc_price",
-        low="low_price",
-        high="high_price",
-    )
-    day_by_day = Window.partitionBy(level).orderBy("day")
-    revisits = (
-        touches.select("symbol", "point.poc_price", "range.minute")
-        .groupBy(*level, day_of("minute").alias("day"))
-        .agg(F.min("minute").alias("touch"))
-        .withColumn("revisit_minute", F.lead("touch").over(day_by_day))
-    )
-    return pocs.join(revisits, [*level, "day"], "left").select(
-        *DAY_KEY, "poc_price", "poc_contracts", "revisit_minute",
-        F.datediff(day_of("revisit_minute"), "day").cast("bigint").alias("days_until"),
+    pocs = daily_poc(ticks)
+    ranges = minute_ranges(ticks.where(has_priced_volume())).withColumn("day", day_of("minute"))
+    return (
+        stack([pocs, ranges])
+        .groupBy("symbol")
+        .applyInArrow(_first_touches, f"{pocs.schema.toDDL()}, revisit_minute timestamp_ntz")
+        .withColumn("days_until", F.datediff(day_of("revisit_minute"), "day").cast("bigint"))
     )
 
 
@@ -141,18 +153,23 @@ def value_area(ticks: DataFrame, share: float = 0.7) -> DataFrame:
     """
     crowded = _has_crowded_day(ticks)
     running = running_before if crowded else window_before
-    levels = _with_day_figures(_day_levels(ticks), crowded)
+    volume = ExactSum(ticks, "size")
+    day_sums = {f"_day{limb}": F.sum(limb) for limb in volume.limbs}
+    levels = _with_day_figures(_day_levels(ticks, volume), crowded, **day_sums)
+    levels = volume.rounded(levels, "day_contracts", list(day_sums))
     vol, direction = F.col("vol"), F.when(F.col("price") > F.col("poc_price"), 1).otherwise(-1)
     sides = (materialize(levels) if crowded else levels).withColumns(
         {"direction": direction, "outwards": direction * F.col("price")}
     )
     reached = running(sides, [*DAY_KEY, "direction"], ["outwards"], F.min, lightest_before=vol)
     reached = reached.withColumn("hindrance", -F.least("lightest_before", vol))
-    walked = running(reached, DAY_KEY, ["hindrance", "direction", "outwards"], F.sum, held=vol)
+    limbs = {limb: F.col(limb) for limb in volume.limbs}
+    walked = running(reached, DAY_KEY, ["hindrance", "direction", "outwards"], F.sum, **limbs)
     parts, whole = Fraction(str(share)).as_integer_ratio()
-    still_short = whole * F.zeroifnull("held") < parts * F.col("day_contracts")
+    still_short = whole * F.col("held") < parts * F.col("day_contracts")
     return (
-        walked.where(still_short)
+        volume.rounded(walked, "held")
+        .where(still_short)
         .groupBy(*DAY_KEY, "day_contracts", "poc_price")
         .agg(
             F.min("price").alias("area_low"),

@@ -123,8 +123,8 @@ def smoothed_flow(bars: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Exponential averages of delta and volume, starting from each symbol's first bar.
 
     The recurrence is a running sum once each bar is weighted by ``(1 - alpha) ** -position``. Those
-    weights would overflow, so positions restart in blocks and each block takes over the closing
-    value of the one before. A block is long enough that anything older weighs less than 1e-100.
+    weights would overflow, so positions restart in blocks, and the same recurrence is run once
+    more over the blocks to give each its opening value.
     """
     if not 0 < alpha < 1:
         raise ValueError(f"alpha lies strictly between 0 and 1, not at {alpha}")
@@ -138,14 +138,25 @@ def smoothed_flow(bars: DataFrame, alpha: float = 0.1) -> DataFrame:
         weight = F.when(index == 0, 1.0).otherwise(alpha) / F.pow(decay, position)
         return F.sum(F.col(measure) * weight).over(in_block) * F.pow(decay, position)
 
+    def opening(average: str) -> Column:
+        closings = F.collect_list(average).over(earlier(["symbol"], ["block"]))
+        return F.aggregate(closings, F.lit(0.0), lambda value, own: value * decay**block_bars + own)
+
     def with_inherited(average: str) -> Column:
-        closing = F.when(position == block_bars - 1, F.col(average))
-        inherited = F.last(closing, ignorenulls=True).over(earlier(["symbol"], ["block", "minute"]))
-        return F.col(average) + F.zeroifnull(inherited) * F.pow(decay, position + 1)
+        inherited = F.col(average) * F.pow(decay, F.col("bar.index") % block_bars + 1)
+        return (F.col("bar")[average] + inherited).alias(average)
 
+    averages = SMOOTHED.values()
     return (
         bars.withColumn("index", F.row_number().over(history) - 1)
         .withColumn("block", index - position)
         .withColumns({average: own_part(measure) for measure, average in SMOOTHED.items()})
-        .select(*MINUTE_KEY, *(with_inherited(name).alias(name) for name in SMOOTHED.values()))
+        .groupBy("symbol", "block")
+        .agg(
+            F.collect_list(F.struct("minute", "index", *averages)).alias("bars"),
+            *(F.max_by(average, "index").alias(average) for average in averages),
+        )
+        .withColumns({average: opening(average) for average in averages})
+        .withColumn("bar", F.explode("bars"))
+        .select("symbol", "bar.minute", *map(with_inherited, averages))
     )

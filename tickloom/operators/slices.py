@@ -6,7 +6,8 @@ windows inside each slice and pass only one summary row per slice along the symb
 
 A slice is normally a whole group, such as one symbol's minute. A group with many times more rows
 than ``spark.tickloom.sliceRows`` is cut further, on its full sort key, so that even a single busy
-instant is shared among tasks. Where the cuts fall never changes a result.
+instant is shared among tasks. Where the cuts fall can change only the last bits of a sum of
+doubles; sums that decide anything are kept exact (see ``exact_sums``).
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnLike
 from tickloom.operators.frames import earlier, stack, with_columns_once
 from tickloom.operators.ticks import minute_bucket
-from tickloom.runtime import broadcast_if_small, materialize
+from tickloom.runtime import broadcast_if_small, cached, materialize
 from tickloom.schemas import MINUTE_KEY, TAPE_ORDER
 
 SLICE_ROWS = "spark.tickloom.sliceRows"
@@ -94,18 +95,15 @@ class Slicing:
             .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
             .where(F.size("_cuts") >= MIN_CUTS)
         )
-        self._longest, count = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
-        self.needed = count is not None
-        # Stored, so that every use of the cuts sees the same ones without another pass.
-        self._cuts = broadcast_if_small(materialize(cuts), count) if self.needed else cuts
+        with cached(cuts):
+            self._longest, count = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
+            self.needed = count is not None
+            # Stored, so that every use of the cuts sees the same ones without another pass.
+            self._cuts = broadcast_if_small(materialize(cuts), count) if self.needed else None
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_group", F.struct(*self.group))
 
-    def oversized(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that are cut."""
-        return self._keyed(rows).join(self._cuts, "_group", "left_semi").drop("_group")
-
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``: how many of its group's cuts a row has reached, by binary search."""
         rows = rows.withColumn("slice", F.lit(0))

@@ -15,7 +15,7 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.columns import named
 from tickloom.functions.numbers import total
-from tickloom.operators.slices import tape_slicing
+from tickloom.operators.frames import earlier, so_far
 from tickloom.operators.ticks import filter_symbol, minute_bucket
 from tickloom.schemas import MINUTE_KEY
 
@@ -108,53 +108,52 @@ def rolling_speed_from_sums(sums: DataFrame, window_minutes: int) -> DataFrame:
     )
 
 
-def _block_peaks(ticks: DataFrame, width: int) -> DataFrame:
-    """Trades, peaks, longest pause and first and last time per block of ``width`` microseconds."""
-    at, block = F.col("at"), F.col("block")
+def _second_peaks(ticks: DataFrame) -> DataFrame:
+    """Trades, peaks, longest pause and first and last time of each second on the clock.
+
+    The trailing second of an instant is the start of its own clock second and the end of the one
+    before. Both are running sums, so the work is linear and nothing is ever subtracted.
+    """
+    at, own = F.col("at"), F.col("own")
     instants = ticks.groupBy("symbol", epoch_micros("utc_now").alias("at")).agg(
         F.count("*").alias("trades"), total("size").alias("contracts")
     )
-    reached = F.sequence(floor_div(at, width), floor_div(at + SECOND_MICROS, width))
-    in_block = Window.partitionBy("block", "symbol").orderBy("at")
-    through_now = in_block.rangeBetween(Window.unboundedPreceding, 0)
-    expired = in_block.rangeBetween(Window.unboundedPreceding, -SECOND_MICROS)
-    # A difference of running sums takes linear time; a sliding frame would re-add every second.
+    key = ["second", "symbol"]
+    rising, falling = ["micros", "own"], [F.desc("micros"), F.desc("own")]
     trailing = {
-        f"peak_{name}": F.sum(name).over(through_now) - F.zeroifnull(F.sum(name).over(expired))
+        f"peak_{name}": F.sum(F.when(own, F.col(name))).over(so_far(key, rising))
+        + F.zeroifnull(F.sum(F.when(~own, F.col(name))).over(so_far(key, falling)))
         for name in ("trades", "contracts")
     }
-    start = block * width
+    pause = at - F.max(F.when(own, at)).over(earlier(key, rising))
     return (
-        instants.withColumn("block", F.explode(reached))
-        .withColumns({**trailing, "previous_at": F.lag("at").over(in_block)})
-        .where(at >= start)
-        .groupBy("block", "symbol")
+        instants.withColumn("own", F.explode(F.lit([True, False])))
+        .withColumn("second", floor_div(at, SECOND_MICROS) + (~own).cast("int"))
+        .withColumn("micros", F.pmod(at, F.lit(SECOND_MICROS)))
+        .withColumns({**trailing, "pause": pause})
+        .where(own)
+        .groupBy(key)
         .agg(
             F.sum("trades").alias("trades"),
-            F.max("peak_trades").alias("peak_trades"),
-            F.max("peak_contracts").alias("peak_contracts"),
-            F.max(F.when(F.col("previous_at") >= start, at - F.col("previous_at"))).alias("pause"),
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
+            *(F.max(name).alias(name) for name in (*trailing, "pause")),
+            F.min(at).alias("first_at"),
+            F.max(at).alias("last_at"),
         )
-        .withColumn("minute", minute_of(from_epoch_micros(start)))
+        .withColumn("minute", minute_of(from_epoch_micros(F.col("first_at"))))
     )
 
 
 def peak_trade_rate(ticks: DataFrame) -> DataFrame:
     """Each minute's busiest trailing second, by trades and by volume, and its longest pause.
 
-    Trades of one instant are added up first. The instants are then cut into blocks of a minute, or
-    of five seconds if some minute is very busy, which the clock's resolution keeps bounded. The
-    last second of a block is also copied to the next, whose first trades look back into it.
+    Trades of one instant are added up first, so the clock's resolution bounds every window.
     """
-    width = (5 if tape_slicing(ticks).needed else 60) * SECOND_MICROS
-    blocks = _block_peaks(ticks, width)
-    in_minute = Window.partitionBy(*MINUTE_KEY).orderBy("block")
+    in_minute = Window.partitionBy(*MINUTE_KEY).orderBy("second")
     pause_before = F.col("first_at") - F.lag("last_at").over(in_minute)
     no_pause = F.when(F.col("trades") > 1, 0)
     return (
-        blocks.withColumn("pause", F.greatest("pause", pause_before, no_pause))
+        _second_peaks(ticks)
+        .withColumn("pause", F.greatest("pause", pause_before, no_pause))
         .groupBy(*MINUTE_KEY)
         .agg(
             F.sum("trades").alias("trades_per_min"),

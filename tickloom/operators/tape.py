@@ -8,6 +8,7 @@ from tickloom.functions.columns import named
 from tickloom.functions.numbers import total
 from tickloom.functions.trades import BUY, SELL, has_priced_volume, signed_volume, tape_position
 from tickloom.operators.ends import LOG_STRETCH, first_record, last_record, with_place
+from tickloom.operators.exact_sums import ExactSum
 from tickloom.operators.frames import earlier, so_far
 from tickloom.operators.slices import (
     TAPE_SLICE,
@@ -44,12 +45,15 @@ def cvd_candles(ticks: DataFrame) -> DataFrame:
 def volume_bars(ticks: DataFrame, contracts: float = 500) -> DataFrame:
     """Bars of about ``contracts`` each, numbered by the volume traded before their trades.
 
-    A trade is never split, so a very large one makes the numbering skip.
+    That volume is summed exactly and rounded once. A trade is never split, so a very large one
+    makes the numbering skip.
     """
-    used = tape_slices(ticks).where(has_priced_volume())
-    slices = ["minute", "slice"]
-    counted = carry_forward(used, ["symbol"], slices, TAPE_ORDER, F.sum, before=F.col("size"))
-    bar_no = F.floor(F.zeroifnull("before") / contracts).alias("bar_no")
+    volume = ExactSum(ticks, "size")
+    used = volume.split(tape_slices(ticks).where(has_priced_volume()))
+    limbs = {limb: F.col(limb) for limb in volume.limbs}
+    carried = carry_forward(used, ["symbol"], ["minute", "slice"], TAPE_ORDER, F.sum, **limbs)
+    counted = volume.rounded(carried, "before")
+    bar_no = F.floor(F.col("before") / contracts).alias("bar_no")
     sums = {
         "contracts_total": F.sum("size"),
         "delta_contracts": F.sum(signed_volume()),
