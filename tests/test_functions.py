@@ -69,6 +69,21 @@ def test_numbers_are_written_in_their_shortest_form(spark):
     assert written == [*expected, "NaN", "-Infinity", None]
 
 
+@few_large_examples
+@given(st.lists(finite_doubles, min_size=100), st.integers(0, 99))
+def test_no_finite_number_gets_more_digits_than_it_needs(spark, values, seed):
+    any_bits = np.random.default_rng(seed).integers(1, 0x7FF << 52, 500).view(float).tolist()
+    powers = [2.0**exponent for exponent in range(seed % 5 - 1074, 1024, 5)]
+    values = [*values, *any_bits, *powers, 7.030704579894249e18, 5e-324, 1e23]
+    written = evaluate(spark, "double", values, numbers.plain_decimal)
+    assert list(map(float, written)) == values
+
+    def digits(number: str) -> int:
+        return len(number.replace(".", "").strip("-0"))
+
+    assert list(map(digits, written)) == [digits(np.format_float_positional(v)) for v in values]
+
+
 @few_large_examples
 @given(st.lists(st.lists(st.text('a, "\\é#'), min_size=3, max_size=3), min_size=50))
 def test_csv_records_read_back_as_written(spark, records):

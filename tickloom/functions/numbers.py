@@ -1,5 +1,7 @@
 """Reading, writing and summing prices and sizes."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,14 +40,38 @@ def plain_decimal(number: ColumnLike) -> Column:
     )
 
 
-def _without_exponent(number: Column) -> Column:
-    magnitude = F.abs(number)
-    forms = [F.format_string(f"%.{places}e", magnitude) for places in (14, 15, 16)]
-    shortest = F.coalesce(*(F.when(form.cast("double") == magnitude, form) for form in forms))
+def _shortest_digits(magnitude: Column) -> Column:
+    """The fewest digits that read back as a positive number, as ``<digits>e<exponent>``."""
+
+    def in_digits(count: int) -> tuple[Column, Column]:
+        text = F.format_string(f"%.{count - 1}e", magnitude)
+        digits = F.translate(F.substring_index(text, "e", 1), ".", "").cast("bigint")
+        return digits, F.substring_index(text, "e", -1).cast("int") - (count - 1)
+
+    def reads_back(text: Column) -> Column:
+        return text.cast("double") == magnitude
+
+    def either_side(full: Column, dropped: Column) -> Column:
+        """The digits cut short and rounded both ways, the nearer first."""
+        unit = F.pow(10, dropped).cast("bigint")
+        down, is_up = F.call_function("div", full[0], unit), 2 * (full[0] % unit) >= unit
+        roundings = (down + up.cast("int") for up in (is_up, ~is_up))
+        return F.array(*(F.concat_ws("e", digits, full[1] + dropped) for digits in roundings))
 
+    def search(full: Column) -> Column:
+        tries = F.transform(F.sequence(F.lit(17), F.lit(0)), lambda n: either_side(full, n))
+        return F.filter(F.flatten(tries), reads_back)[0]
+
+    # Any 15 digits name a normal number of their own, so if they read back no search is needed.
+    usual = F.concat_ws("e", *in_digits(15))
+    searched = F.transform(F.array(F.array(*in_digits(18))), search)[0]
+    return F.when(reads_back(usual) & (magnitude >= sys.float_info.min), usual).otherwise(searched)
+
+
+def _without_exponent(number: Column) -> Column:
     def move_point(scientific: Column) -> Column:
-        digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
-        point = F.substring_index(scientific, "e", -1).cast("int") + 1
+        digits = F.regexp_replace(scientific, "0*e.*", "")
+        point = F.instr(scientific, "e") - 1 + F.substring_index(scientific, "e", -1).cast("int")
         return (
             F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
             .when(point >= F.length(digits), F.rpad(digits, point, "0"))
@@ -54,4 +80,4 @@ def _without_exponent(number: Column) -> Column:
 
     sign = F.when(number < 0, "-").otherwise("")
     # A one-element array names the long expression instead of repeating it at every use.
-    return F.concat(sign, F.transform(F.array(shortest), move_point)[0])
+    return F.concat(sign, F.transform(F.array(_shortest_digits(F.abs(number))), move_point)[0])
