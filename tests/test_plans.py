@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom import runtime
-from tickloom.operators import bars, book, leaderboards, quotes, speed, tape
+from tickloom.operators import bars, book, leaderboards, quantiles, quotes, speed, tape
 from tickloom.operators.frames import join_back
+from tickloom.operators.lead_bars import delta_bars
+from tickloom.plans import features, reports
 from tickloom.queries import inputs
+from tickloom.sources.lake import Lake
 
 
 @pytest.fixture
@@ -115,3 +118,44 @@ def test_the_dataset_reads_each_table_once_and_joins_without_a_shuffle(spark, ma
     text = plan(inputs.dataset(spark, market))
     assert (steps(text, "Scan"), steps(text, "Join")) == (2, 1)
     assert steps(text, "Exchange") - steps(text, "BroadcastExchange") == 4
+
+
+def test_delta_bars_shuffle_no_tick_by_symbol_alone(
+    spark, odd_market, plan, tiny_slices, monkeypatch
+):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        text = plan(delta_bars(inputs.ticks(spark, odd_market)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = re.findall(r"Exchange\nInput (.*)\nArguments: (.*)", text)
+    assert all("day#" in key or "_group#" in key for rows, key in shuffles if "seq#" in rows)
+    assert all("day" in fields for fields in re.findall(r"struct\((.*?)\) AS _group", text))
+
+
+def counted(rows, counter):
+    """The same rows, which add their number to an accumulator whenever they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def test_the_jobs_scan_sort_and_rank_once(spark, odd_market, tmp_path, monkeypatch):
+    read, sorted_rows, ranked = (spark.sparkContext.accumulator(0) for _ in range(3))
+    for module, name, counter in (
+        (features, "filter_symbol", read),
+        (features, "sequential_dataset", sorted_rows),
+        (quantiles, "as_measures", ranked),
+    ):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, f=step, n=counter: counted(f(*args), n))
+    n_bars = features.build_features(Lake(spark, odd_market), tmp_path).bars.count()
+    features.export_dataset(spark, tmp_path, f"{tmp_path}/dataset")
+    reports.build_market_report(spark, tmp_path, f"{tmp_path}/report")
+    assert read.value == inputs.ticks(spark, odd_market).count()
+    assert (sorted_rows.value, ranked.value) == (n_bars, 10 * n_bars)

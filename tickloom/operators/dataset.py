@@ -19,6 +19,13 @@ def join_features(bars: DataFrame, pressure: DataFrame, speed: DataFrame) -> Dat
     return bars.join(pressure, list(MINUTE_KEY), "left").join(speed, list(MINUTE_KEY), "left")
 
 
+def bars_with_size_counts(ticks: DataFrame, large_trade: float = LARGE_TRADE) -> DataFrame:
+    """Bars without cumulative delta, but with all that trade speed needs, from one pass."""
+    counts = size_counts(large_trade)
+    parts = bar_parts(ticks, **counts)
+    return assemble_bars(parts, extra=[total(name).alias(name) for name in counts])
+
+
 def minute_features(
     ticks: DataFrame, quotes: DataFrame, large_trade: float = LARGE_TRADE
 ) -> DataFrame:
@@ -27,9 +34,7 @@ def minute_features(
     Trade speed is counted along with the bars. Pressure is joined before cumulative delta is added,
     while both sides are still partitioned by minute and symbol, so the join needs no shuffle.
     """
-    counts = size_counts(large_trade)
-    parts = bar_parts(ticks, **counts)
-    bars = assemble_bars(parts, extra=[total(name).alias(name) for name in counts])
+    bars = bars_with_size_counts(ticks, large_trade)
     joined = cumulative_delta(bars.join(quote_pressure(quotes), list(MINUTE_KEY), "left"))
     speed = (value.alias(_SPEED_NAMES.get(name, name)) for name, value in speed_measures().items())
     return joined.select(*MINUTE_KEY, *BAR_MEASURES, *PRESSURE_MEASURES, *speed)

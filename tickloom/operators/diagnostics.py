@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import named
 from tickloom.operators.frames import side_by_side
 from tickloom.operators.leaderboards import latest_rows
-from tickloom.operators.quantiles import at_quantile, rank_counts, value_counts
+from tickloom.operators.quantiles import at_quantile, quantile_rows
 from tickloom.operators.regime import RegimeRule, sign_flip
 
 
@@ -85,15 +85,20 @@ def _tails(limits: Thresholds) -> dict[str, tuple[str, float, Column]]:
 
 
 def _measure(
-    features: DataFrame, wanted: Sequence[str], limits: Thresholds, by: Sequence[str]
+    features: DataFrame,
+    wanted: Sequence[str],
+    limits: Thresholds,
+    by: Sequence[str],
+    ranked: DataFrame | None,
 ) -> DataFrame:
     """The wanted measures per group, skipping any pass over the dataset that none of them needs."""
     # Rows are always counted, so that a group without any values still gets its verdict.
     totals = {name: total for name, total in _totals().items() if name in (*wanted, "row_count")}
     parts = [features.groupBy(*by).agg(*named(**totals))]
     if tails := {name: tail for name, tail in _tails(limits).items() if name in wanted}:
-        counts = value_counts(features, sorted({column for column, _, _ in tails.values()}), by)
-        ranked = rank_counts(counts, [*by, "measure"], (limits.low_quantile, limits.high_quantile))
+        if ranked is None:
+            columns, qs, _ = zip(*tails.values())
+            ranked = quantile_rows(features, sorted(set(columns)), sorted(set(qs)), by)
         readings = {
             name: at_quantile(q, F.when(F.col("measure") == column, reading))
             for name, (column, q, reading) in tails.items()
@@ -134,11 +139,12 @@ def _diagnose(
     limits: Thresholds,
     by: Sequence[str],
     leading: Sequence[str] = (),
+    ranked: DataFrame | None = None,
 ) -> DataFrame:
     shown = [*leading, *(name for section in sections for name in (*SECTIONS[section], section))]
     verdicts = _verdicts(limits)
     return (
-        _measure(features, shown, limits, by)
+        _measure(features, shown, limits, by, ranked)
         .withColumns({section: verdicts[section] for section in sections})
         .select(*by, *dict.fromkeys(shown))
     )
@@ -203,7 +209,13 @@ def regime_change(
 
 
 def market_report(
-    features: DataFrame, limits: Thresholds = DEFAULTS, by: Sequence[str] = ()
+    features: DataFrame,
+    limits: Thresholds = DEFAULTS,
+    by: Sequence[str] = (),
+    ranked: DataFrame | None = None,
 ) -> DataFrame:
-    """Coverage and all seven diagnostics. It reads ``features`` four times, so pass stored rows."""
-    return _diagnose(features, list(SECTIONS), limits, by, leading=COVERAGE)
+    """Coverage and all seven diagnostics. It reads ``features`` three times, so pass stored rows.
+
+    ``ranked`` are the ``quantile_rows`` of volume and imbalance, if the caller has them already.
+    """
+    return _diagnose(features, list(SECTIONS), limits, by, COVERAGE, ranked)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnLike, as_column
 from tickloom.operators.frames import as_measures, so_far
 from tickloom.operators.slices import Slicing
-from tickloom.runtime import materialize
+from tickloom.runtime import cached, materialize
 
 DECILES = (0.1, 0.5, 0.9)
 
@@ -79,13 +79,23 @@ def rank_counts(counts: DataFrame, group: Sequence[str], qs: Sequence[float]) ->
     return counts.join(wanted, "_key").withColumn("through", through).drop("_key", "slice", "below")
 
 
+def quantile_rows(
+    rows: DataFrame, cols: Sequence[str], qs: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """The few rows of ``rank_counts`` that hold a quantile, stored for several readers to share."""
+    with cached(value_counts(rows, cols, by)) as counts:
+        ranked = rank_counts(counts, [*by, "measure"], qs)
+        return materialize(ranked.where(reduce(or_, map(_holds, qs))))
+
+
+def read_quantiles(ranked: DataFrame, qs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and ``measure`` with values: their number ``n`` and each quantile."""
+    quantiles = (at_quantile(q).alias(quantile_name(q)) for q in qs)
+    return ranked.groupBy(*by, "measure").agg(F.max("n").alias("n"), *quantiles)
+
+
 def nearest_quantiles(
     rows: DataFrame, cols: Sequence[str], qs: Sequence[float] = DECILES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group and ``measure`` with values: their number ``n`` and each quantile."""
-    group = [*by, "measure"]
-    return (
-        rank_counts(value_counts(rows, cols, by), group, qs)
-        .groupBy(*group)
-        .agg(F.max("n").alias("n"), *(at_quantile(q).alias(quantile_name(q)) for q in qs))
-    )
+    """The quantiles of some columns, in the form of ``read_quantiles``."""
+    return read_quantiles(quantile_rows(rows, cols, qs, by), qs, by)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.frames import as_measures, present, side_by_side
-from tickloom.operators.quantiles import nearest_quantiles
+from tickloom.operators.quantiles import DECILES, quantile_rows, read_quantiles
 
 # The dataset columns that a report summarises.
 SUMMARY_MEASURES = (
@@ -25,11 +25,15 @@ STATISTICS = ("mean", "std", "min", "max", "p10", "p50", "p90")
 
 
 def measure_stats(
-    features: DataFrame, cols: Sequence[str] = SUMMARY_MEASURES, by: Sequence[str] = ()
+    features: DataFrame,
+    cols: Sequence[str] = SUMMARY_MEASURES,
+    by: Sequence[str] = (),
+    ranked: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group and measure: count, mean, sample deviation, range and exact quantiles.
 
-    Measures that the table lacks are left out. One that is always null keeps its row.
+    Measures that the table lacks are left out. One that is always null keeps its row. ``ranked``
+    are the measures' ``quantile_rows``, if the caller has them already.
     """
     cols = present(features, cols)
     moments = (
@@ -43,11 +47,15 @@ def measure_stats(
             F.max("value").alias("max"),
         )
     )
-    return side_by_side([moments, nearest_quantiles(features, cols, by=by)], [*by, "measure"])
+    ranked = quantile_rows(features, cols, DECILES, by) if ranked is None else ranked
+    return side_by_side([moments, read_quantiles(ranked, DECILES, by)], [*by, "measure"])
 
 
 def summary_stats(
-    features: DataFrame, cols: Sequence[str] = SUMMARY_MEASURES, by: Sequence[str] = ()
+    features: DataFrame,
+    cols: Sequence[str] = SUMMARY_MEASURES,
+    by: Sequence[str] = (),
+    ranked: DataFrame | None = None,
 ) -> DataFrame:
     """The same statistics in one row per group, as columns named ``<measure>_<statistic>``."""
     cells = [
@@ -55,4 +63,4 @@ def summary_stats(
         for statistic in STATISTICS
         for name in present(features, cols)
     ]
-    return measure_stats(features, cols, by).groupBy(*by).agg(*cells)
+    return measure_stats(features, cols, by, ranked).groupBy(*by).agg(*cells)

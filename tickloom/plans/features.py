@@ -5,11 +5,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.bars import features_1m
-from tickloom.operators.dataset import chronological, join_features, preview, sequential_dataset
+from tickloom.operators.bars import business_columns, cumulative_delta, features_1m
+from tickloom.operators.dataset import (
+    bars_with_size_counts,
+    join_features,
+    preview,
+    sequential_dataset,
+)
 from tickloom.operators.quotes import quote_pressure_1m
-from tickloom.operators.speed import LARGE_TRADE, trade_speed_1m
-from tickloom.runtime import run_together
+from tickloom.operators.speed import LARGE_TRADE, speed_from_sums, trade_speed_1m
+from tickloom.operators.ticks import filter_symbol
+from tickloom.runtime import cached, run_together
 from tickloom.schemas import QUOTES, TICKS, LogKind
 from tickloom.sources.exports import export_csv, export_ndjson, export_parquet, load_parquet
 from tickloom.sources.lake import Lake
@@ -60,13 +66,13 @@ def build_trade_speed(
 def build_features(
     lake: Lake, folder: str, symbol: str | None = None, large_trade: float = LARGE_TRADE
 ) -> Features:
-    """Write all three tables into a feature folder, side by side."""
-    builders = build_bars, build_quote_pressure, partial(build_trade_speed, large_trade=large_trade)
-    jobs = [
-        partial(build, lake, f"{folder}/{table}", symbol)
-        for build, table in zip(builders, FEATURE_TABLES)
-    ]
-    return Features(*run_together(lake.spark, *jobs))
+    """Write all three tables into a feature folder, from one pass over ticks and one over quotes."""
+    ticks = filter_symbol(symbol_records(lake, TICKS), symbol)
+    pressure = quote_pressure_1m(symbol_records(lake, QUOTES), symbol)
+    with cached(cumulative_delta(bars_with_size_counts(ticks, large_trade))) as bars:
+        tables = zip((business_columns(bars), pressure, speed_from_sums(bars)), FEATURE_TABLES)
+        writes = (partial(export_parquet, rows, f"{folder}/{name}") for rows, name in tables)
+        return Features(*run_together(lake.spark, *writes))
 
 
 def load_features(spark: SparkSession, folder: str) -> Features:
@@ -81,14 +87,15 @@ def export_dataset(
     """Write the sequential dataset in three formats with a preview, and return the Parquet copy.
 
     The outputs are ``<out_base>.parquet``, ``.csv``, ``.json`` and ``.preview.csv``. Each is a
-    folder whose parts, taken in name order, run by symbol and then minute.
+    folder whose parts, taken in name order, run by symbol and then minute. The rows are sorted
+    once, and all formats are written from those partitions.
     """
-    dataset = sequential_dataset(*load_features(spark, feature_folder), symbol)
-    stored = export_parquet(dataset, f"{out_base}.parquet")
-    run_together(
-        spark,
-        partial(export_csv, chronological(stored), f"{out_base}.csv"),
-        partial(export_ndjson, chronological(stored), f"{out_base}.json"),
-        partial(export_csv, preview(stored, DATASET_PREVIEW_ROWS), f"{out_base}.preview.csv"),
-    )
+    with cached(sequential_dataset(*load_features(spark, feature_folder), symbol)) as dataset:
+        stored, *_ = run_together(
+            spark,
+            partial(export_parquet, dataset, f"{out_base}.parquet"),
+            partial(export_csv, dataset, f"{out_base}.csv"),
+            partial(export_ndjson, dataset, f"{out_base}.json"),
+            partial(export_csv, preview(dataset, DATASET_PREVIEW_ROWS), f"{out_base}.preview.csv"),
+        )
     return stored

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.charts import chart_series, scale_series
 from tickloom.operators.diagnostics import DEFAULTS, Thresholds, market_report
+from tickloom.operators.frames import present
 from tickloom.operators.leaderboards import EXTREME_PLACES, highlow_report, report_leaderboards
-from tickloom.operators.summary import summary_stats
+from tickloom.operators.quantiles import DECILES, quantile_rows
+from tickloom.operators.summary import SUMMARY_MEASURES, summary_stats
 from tickloom.plans.features import load_features
-from tickloom.runtime import materialize, run_together
+from tickloom.runtime import Scratch, run_together
 from tickloom.sources.exports import export_parquet, load_parquet
 
 
@@ -18,18 +20,28 @@ def write_market_report(
     dataset: DataFrame, out: str, limits: Thresholds = DEFAULTS, by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """Write a stored dataset's report tables under ``out``, and return them by name."""
-    sections = {
-        "diagnostics": lambda: market_report(dataset, limits, by),
-        "summary_stats": lambda: summary_stats(dataset, by=by),
-        "leaderboards": lambda: report_leaderboards(dataset, by=by),
-        "chart_series": lambda: scale_series(chart_series(dataset, by=by), by=by),
-    }
+    spark = dataset.sparkSession
 
-    def write(name: str) -> DataFrame:
-        return export_parquet(sections[name](), f"{out}/{name}.parquet")
+    def write(**tables: DataFrame) -> dict[str, DataFrame]:
+        jobs = (partial(export_parquet, tables[name], f"{out}/{name}.parquet") for name in tables)
+        return dict(zip(tables, run_together(spark, *jobs)))
 
-    stored = run_together(dataset.sparkSession, *(partial(write, name) for name in sections))
-    return dict(zip(sections, stored))
+    def write_statistics() -> dict[str, DataFrame]:
+        qs = sorted({*DECILES, limits.low_quantile, limits.high_quantile})
+        ranked = quantile_rows(dataset, present(dataset, SUMMARY_MEASURES), qs, by)
+        return write(
+            diagnostics=market_report(dataset, limits, by, ranked),
+            summary_stats=summary_stats(dataset, by=by, ranked=ranked),
+        )
+
+    def write_lists() -> dict[str, DataFrame]:
+        return write(
+            leaderboards=report_leaderboards(dataset, by=by),
+            chart_series=scale_series(chart_series(dataset, by=by), by=by),
+        )
+
+    statistics, lists = run_together(spark, write_statistics, write_lists)
+    return statistics | lists
 
 
 def build_market_report(
@@ -40,8 +52,9 @@ def build_market_report(
     by: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Report on a feature folder: all symbols together, or each alone with ``by=["symbol"]``."""
-    dataset = materialize(load_features(spark, feature_folder).joined())
-    return write_market_report(dataset, out, limits, by)
+    with Scratch() as scratch:
+        dataset = scratch.store(load_features(spark, feature_folder).joined())
+        return write_market_report(dataset, out, limits, by)
 
 
 def build_highlow_report(
