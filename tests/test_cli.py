@@ -21,7 +21,10 @@ def test_from_logs_to_reports(spark, run, tmp_path, capsys):
     write_log(tmp_path / "logs", "A", tick_log(3))
     quote_log = f'{QUOTES.header}\n{LOG_TIME},A,"{dump(1, 3, 2, 1)}"\n'
     write_log(tmp_path / "logs", "A", quote_log, QUOTES)
-    assert run("run @logs @lake @out --as-of 2025-03-09T12:00 --wide-spread 0.5") == 0
+    options = "--as-of 2025-03-09T12:00 --wide-spread 0.5 --large-trade 3 --codec gzip"
+    assert run(f"run @logs @lake @out {options}") == 0
+    assert list(tmp_path.glob("lake/loads/*/table=ticks/*/*.gz.parquet"))
+    assert pq.read_table(tmp_path / "out/dataset.parquet")["large_trades_count"].to_pylist() == [1]
     (report,) = pq.read_table(tmp_path / "out/market_report/diagnostics.parquet").to_pylist()
     assert (report["dominance"], report["spread_state"]) == ("buyers", "wide")
     assert {path.name for path in (tmp_path / "out").iterdir()} == {

@@ -1,5 +1,6 @@
 """Tables kept load by load equal the same tables built in one go, whatever the order of arrival."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -65,29 +66,60 @@ def test_empty_loads_change_nothing(spark, tmp_path, kind):
     assert_same(table.read(), before)
 
 
+def files_of(table) -> set[str]:
+    tables = table.tables()
+    names = set(tables.names()) - {incremental.APPLIED_FILES}
+    return {file for name in names for file in tables.read(name).inputFiles()}
+
+
 def test_a_late_log_corrects_later_days_and_leaves_earlier_ones_alone(spark, tmp_path):
     known = rows.ticks(spark, [trade(at(days=day), 1) for day in (0, 2, 3)], "known.csv")
     late = rows.ticks(spark, [trade(at(days=1), 10), trade(at(days=2), -5)], "late.csv")
     table = incremental.Bars(spark, tmp_path)
     table.apply_new_files(known)
-    first_day = table.tables().read("bars", ["2024-01-01"]).inputFiles()
+    first_day = {file for file in files_of(table) if "/day=2024-01-01/" in file}
     for _ in range(2):
         table.apply_new_files(known.union(late))
     assert_rows(
         table.read().select("minute", "cvd_contracts", "last_load"),
         [(at(days=0), 1, 1), (at(days=1), 11, 2), (at(days=2), 7, 2), (at(days=3), 8, 1)],
     )
-    assert table.tables().read("bars", ["2024-01-01"]).inputFiles() == first_day
-    applied = table.tables().read(incremental.APPLIED_FILES)
-    assert_rows(applied, [("ticks", "known.csv", 3, 1), ("ticks", "late.csv", 2, 2)])
+    assert first_day and first_day < files_of(table)
+    applied = table.tables().read(incremental.APPLIED_FILES).groupBy("input", "source_file")
+    expected = [("ticks", "known.csv", 3, 1), ("ticks", "late.csv", 2, 2)]
+    assert_rows(applied.max("last_seq", "load"), expected)
+
+
+@pytest.mark.parametrize(
+    "kind", [incremental.SequentialDataset, incremental.RegimeAlerts, incremental.ActivitySpans]
+)
+def test_a_late_tick_leaves_other_buckets_alone(spark, tmp_path, kind):
+    def load(trades):
+        return [rows.ticks(spark, trades), rows.quotes(spark, [])][: len(kind.inputs)]
+
+    table = kind(spark, tmp_path)
+    table.apply(1, *load([trade(at(minutes=i), (-1) ** i, s) for s in "ABCDE" for i in range(6)]))
+    before = files_of(table)
+    table.apply(2, *load([trade(at(days=-1), 1, "A")]))
+    assert len({re.search("/bucket=(.)", file)[1] for file in before}) > 1
+    assert len({re.search("/bucket=(.)", file)[1] for file in before ^ files_of(table)}) == 1
 
 
 def test_a_log_that_has_grown_adds_only_its_new_records(spark, tmp_path):
-    grown = rows.ticks(spark, [trade(at(seconds), seconds) for seconds in (1, 2, 70)])
+    grown = rows.ticks(spark, [trade(at(seconds), seconds) for seconds in (-9, 1, 2, 70)])
     table = incremental.Bars(spark, tmp_path)
-    table.apply_new_files(grown.where("seq = 1"))
+    table.apply_new_files(grown.where("seq <= 2"))
     table.apply_new_files(grown)
     assert_same(table.read().drop("last_load"), features_1m(grown))
+    assert_rows(table.read().select("last_load"), [(1,), (2,), (2,)])
+
+
+def test_an_altered_log_is_not_redone_without_its_neighbours(spark, tmp_path):
+    one, other = (rows.ticks(spark, [trade(at(0), 1)], name) for name in ("1.csv", "2.csv"))
+    table = incremental.FeedBars(spark, tmp_path)
+    table.apply_new_files(one.union(other))
+    with pytest.raises(FileNotFoundError, match="2.csv"):
+        table.apply_new_files(one.withColumn("size", F.lit(9.0)))
 
 
 def test_a_load_that_is_stopped_or_repeated_counts_once(spark, tmp_path, monkeypatch):
@@ -166,12 +198,39 @@ def test_feed_bars_order_equal_times_by_price_with_null_first(spark, tmp_path):
     assert_rows(bars, [("A", at(0), None, 9, 5, 9, 4, 4, 0, 4, 4)])
 
 
-def publish(lake: Lake, ticks) -> None:
+def publish(lake: Lake, ticks, *repaired: str) -> None:
     load = lake.begin_load()
     load.write(TICKS.table, ticks)
+    for name in ("replaced", "lake_files") if repaired else ():
+        logs = [(log, None) for log in repaired]
+        load.write(name, local_frame(lake.spark, TABLE_SCHEMAS[name], logs))
     load.publish()
 
 
+def test_the_days_of_a_log_may_be_backfilled_in_any_order(spark, tmp_path):
+    ticks = rows.ticks(spark, [trade(at(minutes=minutes), minutes) for minutes in (1, 2, 5)])
+    lake, table = Lake(spark, tmp_path / "lake"), incremental.Bars(spark, tmp_path / "bars")
+    publish(lake, ticks)
+    for day in (1, 0):
+        table.catch_up(compact_lake(lake, tmp_path / "compacted", [at(days=day).date()]))
+    assert_same(table.read().drop("last_load"), features_1m(ticks))
+
+
+@pytest.mark.parametrize("kind", [incremental.Bars, incremental.ActivitySpans])
+def test_a_repair_withdraws_what_it_has_altered_or_removed(spark, tmp_path, kind):
+    def log(name, *deltas):
+        return rows.ticks(spark, [trade(at(days=d), n) for d, n in enumerate(deltas) if n], name)
+
+    lake, table = Lake(spark, tmp_path / "lake"), kind(spark, tmp_path / "table", grain="hour")
+    steady, repaired = log("steady", 1, 0, 0, 2), log("altered", 7)
+    publish(lake, stack([steady, log("altered", 10, 20), log("emptied", 0, 0, 300)]))
+    table.catch_up(lake)
+    publish(lake, repaired, "altered", "emptied")
+    table.catch_up(lake)
+    rebuilt = fed(kind(spark, tmp_path / "rebuilt"), [steady.union(repaired)])
+    assert_same(table.read().drop("last_load"), rebuilt.drop("last_load"))
+
+
 def test_catching_up_opens_only_the_new_part_of_a_lake(spark, tmp_path):
     logs = [rows.ticks(spark, [trade(at(days=-n), 10**n)], f"{n}.csv") for n in range(3)]
     history = Lake(spark, tmp_path / "history")

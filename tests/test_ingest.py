@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, assert_same
-from tests.rows import LOG_TIME, SUNDAY_NOON, tick_log, write_log
+from tests.rows import LOG_TIME, SUNDAY_NOON, at, tick_log, ticks, trade, write_log
 from tickloom.operators.catalog import IngestPolicy, parquet_row_counts
+from tickloom.operators.log_lines import csv_row_counts
 from tickloom.plans import ingest, maintenance
+from tickloom.runtime import materialize
 from tickloom.schemas import EVENTS, QUOTES, TICKS
+from tickloom.sources.files import BLOCK_BYTES
 from tickloom.sources.lake import Lake, Load
 from tickloom.sources.logs import LogFolder, read_csv_inferred, read_ticks_csv
 from tickloom.sources.tables import read_table
@@ -48,13 +51,53 @@ def test_files_read_back_line_for_line_even_when_split_among_tasks(spark, odd_ma
         with open(folder / row.file_name, "ab") as file:
             file.write(row.line.encode())
     logs = LogFolder(spark, folder)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    spark.conf.set(BLOCK_BYTES, 997)
     try:
-        found = logs.raw_lines(logs.listing())
+        found, counts = logs.lines(logs.listing()), logs.row_counts(logs.listing())
     finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    unmarked = "if(line_no = 0, replace(line, '\N{BYTE ORDER MARK}'), line) AS line"
-    assert_same(found, lines.selectExpr("file_name", "line_no", unmarked))
+        spark.conf.unset(BLOCK_BYTES)
+    assert_same(found.drop("kind"), lines)
+    assert_same(counts, csv_row_counts(lines))
+
+
+def test_a_log_with_a_colon_in_its_key_is_read_like_any_other(spark, folder, lake):
+    names = [write_log(folder, key, tick_log(1)) for key in ("NQ:X", "NQ:[X]", "NQ")]
+    logs, expected = LogFolder(spark, folder), [(name, 1) for name in names]
+    assert_rows(logs.row_counts(logs.listing()), expected)
+    assert_rows(parquet_row_counts(read_ticks_csv(logs)), expected)
+    ingest.ingest_logs(logs, lake, SUNDAY)
+    assert_rows(parquet_row_counts(lake.records(TICKS)), expected)
+
+
+def test_a_log_that_cannot_be_read_is_never_lost_silently(spark, folder, lake, tmp_path):
+    sound, gone, cut = (write_log(folder, key, tick_log(2)) for key in ("sound", "gone", "cut"))
+    logs = LogFolder(spark, folder)
+    listed = materialize(logs.listing())
+    logs.listing = lambda: listed
+    (folder / gone).unlink()
+    write_log(folder, "cut", tick_log(1))
+
+    unreadable = [(name, 0, "unreadable", None) for name in (gone, cut)]
+    assert_rows(logs.bad_lines(), unreadable)
+    assert_rows(logs.row_counts(listed), [(sound, 2), (gone, None), (cut, None)])
+    with pytest.raises(Exception, match="cannot read mdlog__"):
+        read_ticks_csv(logs).count()
+    salvaged = ingest.compact_to_parquet(logs, f"{tmp_path}/salvage")
+    assert_rows(parquet_row_counts(salvaged.records(TICKS)), [(sound, 2)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/salvage/quarantine/ticks.parquet"), unreadable)
+    assert outcomes(ingest.ingest_logs(logs, lake, SUNDAY)) == {
+        sound: ("archivable", 2, 2), gone: ("error", 0, 0), cut: ("error", 0, 0)
+    }
+
+
+def test_withdrawing_a_log_rewrites_only_the_files_that_hold_it(spark, lake):
+    apart, beside, failed = (ticks(spark, [trade(at(0), 1)], name) for name in "abf")
+    load = lake.begin_load()
+    untouched = load.write(TICKS.table, apart).inputFiles()
+    load.write(TICKS.table, beside.union(failed).coalesce(1))
+    left = load.withdraw(TICKS.table, failed.select("source_file"))
+    assert_same(left, apart.union(beside))
+    assert set(untouched) < set(left.inputFiles())
 
 
 def test_every_outcome_and_a_second_run(spark, folder, lake):
@@ -167,10 +210,11 @@ def test_the_prefix_is_taken_literally(spark, folder):
 
 
 def test_types_are_inferred_from_the_first_records_only(spark, folder):
-    path = str(folder / write_log(folder, "A", tick_log(3) + f"{LOG_TIME},A,100.5,4,BUY\r\n"))
-    inferred = read_csv_inferred(spark, path)
-    assert [t for _, t in inferred.dtypes] == ["timestamp", "string", "double", "int", "string"]
-    assert len(inferred.collect()) == 4
+    later = f"{LOG_TIME},A,100.5,4,BUY\r\n{LOG_TIME},A,100,3000000000,BUY\r\n"
+    path = str(folder / write_log(folder, "A", tick_log(3) + later))
+    inferred = read_csv_inferred(spark, path, sample_records=4)
+    assert [t for _, t in inferred.dtypes] == ["timestamp", "string", "double", "bigint", "string"]
+    assert [row.size for row in inferred.collect()] == [1, 2, 3, 4, 3_000_000_000]
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_csv_inferred(spark, path, sample_records=3).collect()
 

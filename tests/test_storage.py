@@ -15,12 +15,12 @@ from tests.rows import at, trade
 from tickloom.operators.bars import features_1m
 from tickloom.plans import features, reports
 from tickloom.plans.maintenance import compact_lake
-from tickloom.runtime import CHECKPOINT_DIR, local_frame, scratch_folder
+from tickloom.runtime import CHECKPOINT_DIR, Scratch, local_frame, scratch_folder
 from tickloom.schemas import KINDS, QUOTES, TICKS
-from tickloom.sources import exports
+from tickloom.sources import exports, periods
 from tickloom.sources.folder import Folder, TemporaryFolder
 from tickloom.sources.lake import Lake, scan_lake
-from tickloom.sources.periods import PeriodTables
+from tickloom.sources.periods import Part, PeriodTables
 
 
 def test_per_log_files_with_different_types_read_as_one_table(spark, tmp_path):
@@ -88,7 +88,7 @@ def test_period_changes_show_only_once_committed(spark, tmp_path):
     assert stored_values(spark, tmp_path) == [1, 2, 3]
 
     for value in (4, 5):
-        tables.replace("t", dated(spark, first=value), "t", periods=["undated"])
+        tables.replace("t", dated(spark, first=value), "t", parts=[Part("undated")])
         tables.commit()
         assert stored_values(spark, tmp_path) == [2, value]
 
@@ -103,6 +103,22 @@ def test_a_commit_that_was_cut_short_leaves_the_previous_tables(spark, tmp_path)
     assert stored_values(spark, tmp_path) == [1]
 
 
+def test_a_reader_outlives_commits_until_the_retention_ends(spark, tmp_path, monkeypatch):
+    tables, readers = PeriodTables(spark, tmp_path), []
+    for value in range(4):
+        readers.append(tables.replace("t", dated(spark, first=value), "t"))
+        tables.commit()
+    assert [reader.first().v for reader in readers] == [0, 1, 2, 3]
+
+    foreign = "t/day=2024-01-01/bucket=0/version=of-an-earlier-run"
+    (tmp_path / foreign).mkdir()
+    assert len(tables.unused_folders()) == 4
+    monkeypatch.setattr(periods, "RETENTION_SECONDS", 0)
+    tables.commit()
+    assert tables.unused_folders() == [foreign]
+    assert stored_values(spark, tmp_path) == [3]
+
+
 def test_a_second_writer_is_turned_away(spark, tmp_path):
     one, other = PeriodTables(spark, tmp_path), PeriodTables(spark, tmp_path)
     one.replace("t", dated(spark, first=1), "t")
@@ -146,7 +162,7 @@ def test_all_dataset_exports_hold_the_same_rows_in_order(spark, odd_market, tmp_
 
 
 def test_text_exports_keep_line_breaks_spaces_and_microseconds(spark, tmp_path):
-    texts = [' a,"b"\\ ', "two\nlines", "#", "NA", "null", "株😀"]
+    texts = [' a,"b"\\ ', "two\nlines", "#", "NA", "null", "株😀", "", None]
     ticks = rows.ticks(spark, [trade(at(0.000001), 0.1 + 0.2, text, None) for text in texts])
     exports.export_csv(ticks, f"{tmp_path}/csv")
     exports.export_ndjson(ticks, f"{tmp_path}/json")
@@ -175,6 +191,13 @@ def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     assert one.startswith(shared)
 
 
+def test_scratch_tables_end_with_their_block(spark):
+    with Scratch() as scratch:
+        file = Folder(spark, scratch.store(spark.range(1)).inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_an_export_does_not_replace_a_folder_with_other_content(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):

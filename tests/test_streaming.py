@@ -105,6 +105,25 @@ def test_a_running_logger_follows_new_settings_and_its_logs_can_be_ingested(spar
     )
 
 
+def test_a_feed_without_times_is_stamped_and_empty_logs_reach_the_lake(spark, tmp_path):
+    change = (1, 1, at(0), "INIT", None, "A", True, True, None, 0)
+    settings = local_frame(spark, TABLE_SCHEMAS["logger_settings"], [change])
+    trades = local_frame(spark, TABLE_SCHEMAS["trade_feed"], [(1, None, "A", 7, 1, "Buy")])
+    for name, table in (("logger_settings", settings), ("trade_feed", trades)):
+        deliver(tmp_path, name, table.toArrow())
+    logs, started = SessionLogs(spark, f"{tmp_path}/logs"), datetime.now(UTC)
+    untimed = stream_table(spark, tmp_path, "trade_feed").drop("utc_now")
+    changes = stream_table(spark, tmp_path, "logger_settings")
+    await_all([logs.capture_ticks(untimed, lambda: settings), logs.register_logs(changes)])
+
+    lake, tomorrow = Lake(spark, tmp_path / "lake"), IngestPolicy(started + timedelta(days=1))
+    ledger = ingest_logs(CapturedLogs(spark, tmp_path / "logs"), lake, tomorrow).read("ledger")
+    expected = [(kind.name, int(kind == TICKS)) for kind in KINDS]
+    assert_rows(ledger.select("kind", "published_rows"), expected)
+    assert lake.files().count() == 3
+    assert started <= lake.records(TICKS).first().utc_now.replace(tzinfo=UTC) <= datetime.now(UTC)
+
+
 def test_lines_loaded_live_equal_the_batch_readers(spark, odd_market, tmp_path):
     lake = Lake(spark, tmp_path / "lake")
     for half in (0, 1):

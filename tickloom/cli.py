@@ -72,6 +72,7 @@ _ARGUMENTS = {
     "--large-trade": {"type": float, "default": LARGE_TRADE, "help": "least size of a large trade"},
     "--by-symbol": {**_FLAG, "help": "report on each symbol by itself"},
     "--grain": {"choices": GRAINS, "default": "day", "help": "period that is rewritten at a time"},
+    "--buckets": {"type": int, "default": incremental.BUCKETS, "help": "groups of symbols, likewise"},
     "--every": {"help": "keep running, for example every '10 seconds' (default: catch up and end)"},
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of so many files"},
     "--before": {"type": datetime.fromisoformat, "help": "learn only from earlier minutes (UTC)"},
@@ -82,6 +83,8 @@ _LAKE = ("lake", "--base")
 _POLICY = ("--as-of", "--idle-minutes", "--keep-csv", "--any-day")
 _PACE = ("--every", "--files-per-batch")
 _REPORT = ("--by-symbol", *_THRESHOLDS)
+_ANALYSIS = ("--symbol", "--large-trade", *_REPORT)
+_LAYOUT = ("--grain", "--buckets")
 
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {}
 
@@ -119,6 +122,10 @@ def _by(args: Namespace) -> list[str]:
     return ["symbol"] if args.by_symbol else []
 
 
+def _analysis(args: Namespace) -> tuple:
+    return args.symbol, _limits(args), _by(args), args.large_trade
+
+
 def _print_totals(conversion: Load) -> int:
     totals = conversion.read("totals").first()
     print(json.dumps(totals.asDict()))
@@ -207,41 +214,41 @@ def _highlow(spark: SparkSession, args: Namespace) -> None:
     reports.build_highlow_report(spark, args.bars, args.out, by=_by(args))
 
 
-@_command("analyse", *_LAKE, "out", "--symbol", *_REPORT)
+@_command("analyse", *_LAKE, "out", *_ANALYSIS)
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Write the features, the dataset and both reports."""
-    end_to_end.analyse_lake(_lake(spark, args), args.out, args.symbol, _limits(args), _by(args))
+    end_to_end.analyse_lake(_lake(spark, args), args.out, *_analysis(args))
 
 
-@_command("run", *_LOGS, *_LAKE, "out", *_POLICY, "--symbol", *_REPORT)
+@_command("run", *_LOGS, *_LAKE, "out", *_POLICY, "--codec", *_ANALYSIS)
 def _run(spark: SparkSession, args: Namespace) -> int:
     """Convert new logs, then analyse the whole lake. Exits like ingest."""
     logs, lake, policy = _logs(spark, args), _lake(spark, args), _policy(args)
-    report_options = args.symbol, _limits(args), _by(args)
-    analysis = end_to_end.logs_to_reports(logs, lake, args.out, policy, *report_options)
-    return _print_totals(analysis.conversion)
+    run = end_to_end.logs_to_reports(logs, lake, args.out, policy, *_analysis(args), args.codec)
+    return _print_totals(run.conversion)
 
 
-@_command("upsert", "table", *_LAKE, "out", "--grain")
+@_command("upsert", "table", *_LAKE, "out", *_LAYOUT)
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored table up to date with the logs that have reached the lake since."""
-    INCREMENTAL_TABLES[args.table](spark, args.out, args.grain).catch_up(_lake(spark, args))
+    table = INCREMENTAL_TABLES[args.table](spark, args.out, args.grain, args.buckets)
+    table.catch_up(_lake(spark, args))
 
 
-@_command("live", "table", "tables", "out", "--grain", *_PACE)
+@_command("live", "table", "tables", "out", *_LAYOUT, *_PACE)
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current from the files that arrive in ticks and quotes."""
-    table = INCREMENTAL_TABLES[args.table](spark, args.out, args.grain)
+    table = INCREMENTAL_TABLES[args.table](spark, args.out, args.grain, args.buckets)
     streams = [_stream(spark, args, name) for name in table.inputs]
     await_all([keep_current(table, *streams, every=args.every)])
 
 
-@_command("live-feed-bars", "tables", "out", "--grain", *_PACE)
+@_command("live-feed-bars", "tables", "out", *_LAYOUT, *_PACE)
 def _live_feed_bars(spark: SparkSession, args: Namespace) -> None:
     """Keep one-minute bars current straight from trade_feed."""
     trades = _stream(spark, args, "trade_feed")
     settings = partial(read_table, spark, args.tables, "logger_settings")
-    table = incremental.FeedBars(spark, args.out, args.grain)
+    table = incremental.FeedBars(spark, args.out, args.grain, args.buckets)
     await_all([keep_feed_bars_current(table, trades, settings, args.every)])
 
 

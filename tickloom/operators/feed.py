@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, MapType
 
-from tickloom.functions.clock import session_stamp
+from tickloom.functions.clock import instant_as_utc, session_stamp
 from tickloom.functions.columns import ColumnLike
 from tickloom.functions.numbers import finite, plain_decimal
 from tickloom.functions.text import log_name, one_line, path_safe
@@ -26,6 +26,16 @@ DUMP_NAMES = {**BOOK, "quote_no": "Id"}
 _CALM_CHANGES = 16
 
 
+def stamp_receipt(feed: DataFrame) -> DataFrame:
+    """Give a feed that has no ``utc_now`` the present time.
+
+    On a stream that is the time of the micro-batch, which stays the same if the batch is repeated.
+    """
+    if "utc_now" in feed.columns:
+        return feed
+    return feed.withColumn("utc_now", instant_as_utc(F.current_timestamp()))
+
+
 def label_side(feed: DataFrame) -> DataFrame:
     """Add ``side`` from the feed's aggressor flag."""
     flag = F.col("aggressor")
@@ -121,7 +131,7 @@ def with_settings(feed: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def _logged(feed: DataFrame, settings: DataFrame) -> DataFrame:
-    enabled = with_settings(feed, settings).where("enable_logging")
+    enabled = with_settings(stamp_receipt(feed), settings).where("enable_logging")
     return enabled.withColumn("symbol", one_line(F.coalesce("symbol", "symbol_key")))
 
 

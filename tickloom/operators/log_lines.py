@@ -48,15 +48,17 @@ def with_kind(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason``, which is null for a good line.
 
-    The reason is the first that applies: ``torn`` (no final LF), ``header`` (line 0 is not the
-    kind's header), ``fields`` (not the kind's number of well-formed fields) or ``time`` (the first
-    field is no logged time). An unreadable number or quote dump does not make a line bad.
+    The reason is the first that applies: ``unreadable`` (a null line, which stands for a stretch
+    of a file that could not be read), ``torn`` (no final LF), ``header`` (line 0 is not the kind's
+    header), ``fields`` (not the kind's number of well-formed fields) or ``time`` (the first field
+    is no logged time). An unreadable number or quote dump does not make a line bad.
     """
     record = F.col("record")
     is_header = for_kind(lambda kind: record.isin(kind.header, BYTE_ORDER_MARK + kind.header))
     well_formed = for_kind(lambda kind: has_csv_fields(record, len(kind.fields)))
     reason = (
-        F.when(~F.col("line").endswith("\n"), "torn")
+        F.when(F.col("line").isNull(), "unreadable")
+        .when(~F.col("line").endswith("\n"), "torn")
         .when(F.col("line_no") == 0, F.when(~is_header, "header"))
         .when(~well_formed, "fields")
         .when(parse_log_time(F.col("_time")).isNull(), "time")
@@ -75,8 +77,17 @@ def good_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull())
 
 
+def require_readable(lines: DataFrame) -> DataFrame:
+    """The same lines, but a job that reads them fails if a file could not be read."""
+    failure = F.raise_error(F.concat(F.lit("cannot read "), "file_name"))
+    # On both columns, so that no filter on either can drop the row before it is looked at.
+    checked = F.when(F.col("line").isNull(), failure)
+    return lines.withColumns({name: checked.otherwise(F.col(name)) for name in ("line_no", "line")})
+
+
 def _records(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") > 0).withColumn("record", strip_line_end("line"))
+    records = lines.where((F.col("line_no") > 0) & F.col("line").isNotNull())
+    return records.withColumn("record", strip_line_end("line"))
 
 
 def _fields(kind: LogKind) -> Column:

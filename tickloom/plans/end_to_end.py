@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 
 from tickloom.operators.catalog import IngestPolicy
 from tickloom.operators.diagnostics import DEFAULTS, Thresholds
+from tickloom.operators.speed import LARGE_TRADE
 from tickloom.plans.features import FEATURE_TABLES, build_features, export_dataset
 from tickloom.plans.ingest import ingest_logs
 from tickloom.plans.reports import build_highlow_report, build_market_report
 from tickloom.runtime import run_together
+from tickloom.sources.exports import CODEC
 from tickloom.sources.lake import Lake, Load
 from tickloom.sources.logs import LogSource
 
@@ -35,10 +37,11 @@ def analyse_lake(
     symbol: str | None = None,
     limits: Thresholds = DEFAULTS,
     by: Sequence[str] = (),
+    large_trade: float = LARGE_TRADE,
 ) -> Analysis:
     """Write the features, the dataset and both reports under ``out``, for one symbol or for all."""
     spark, features = lake.spark, f"{out}/features"
-    build_features(lake, features, symbol)
+    build_features(lake, features, symbol, large_trade)
     bars = f"{features}/{FEATURE_TABLES[0]}"
     return Analysis(
         *run_together(
@@ -58,7 +61,9 @@ def logs_to_reports(
     symbol: str | None = None,
     limits: Thresholds = DEFAULTS,
     by: Sequence[str] = (),
+    large_trade: float = LARGE_TRADE,
+    compression: str = CODEC,
 ) -> Analysis:
     """Convert new logs into the lake, then analyse the whole lake."""
-    conversion = ingest_logs(logs, lake, policy)
-    return analyse_lake(lake, out, symbol, limits, by)._replace(conversion=conversion)
+    conversion = ingest_logs(logs, lake, policy, compression)
+    return analyse_lake(lake, out, symbol, limits, by, large_trade)._replace(conversion=conversion)

@@ -1,13 +1,15 @@
 """Stored tables that are kept current load by load, from streams or from newly converted logs.
 
-A load is first reduced to sums that can be merged, and only the periods that it touches are read
-and rewritten. Nothing is kept in executor memory and there is no watermark, so a record that comes
-days late still counts. All of a load's changes are committed together with its number, which makes
-it safe to repeat a load or to stop in the middle of one.
+A load is first reduced to sums that can be merged, and only the periods and symbol buckets that it
+touches are read and rewritten. Nothing is kept in executor memory and there is no watermark, so a
+record that comes days late still counts. All of a load's changes are committed together with its
+number, which makes it safe to repeat a load or to stop in the middle of one.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import ClassVar
 
@@ -20,29 +22,70 @@ from tickloom.operators import activity, bars, quotes, regime, speed
 from tickloom.operators.dataset import join_features
 from tickloom.operators.frames import stack
 from tickloom.operators.leaderboards import first_rows
-from tickloom.runtime import broadcast_if_small, run_together
+from tickloom.plans.applied import APPLIED_FILES, AppliedLogs, Records
+from tickloom.runtime import Scratch, run_together
 from tickloom.schemas import KINDS, MINUTE_KEY
-from tickloom.sources.lake import Lake, Position
-from tickloom.sources.periods import UNDATED, PeriodTables
+from tickloom.sources.lake import Lake
+from tickloom.sources.periods import UNDATED, Part, PeriodTables
 
-APPLIED_FILES = "applied_files"
+BUCKETS = 8
+
+
+class Update(Scratch):
+    """The changes that one ``load`` makes to ``tables``."""
+
+    def __init__(self, tables: PeriodTables, load: int):
+        super().__init__()
+        self.tables, self.load = tables, load
+        self._cleared: set[Part] = set()
+
+    def clear(self, table: str, is_redone: Callable[[Part], bool]) -> None:
+        """Empty the parts whose records this load brings anew. They count as touched."""
+        parts = set(filter(is_redone, self.tables.parts(table)))
+        self.tables.clear(table, parts)
+        self._cleared |= parts
+
+    def merge(
+        self,
+        table: str,
+        sums: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        time: str | None = None,
+    ) -> set[Part]:
+        """Combine fresh sums with the stored ones of their parts, and return the touched parts."""
+        sums = self.store(sums)
+        touched = self.tables.parts_of(sums, time or F.lit(None)) | self._cleared
+        self.tables.replace(table, combine(self.with_stored(table, sums, touched)), time, touched)
+        return touched
+
+    def with_stored(self, table: str, rows: DataFrame, parts: set[Part]) -> DataFrame:
+        return stack([rows, self.tables.read(table, parts)]) if self.tables.has(table) else rows
 
 
 @dataclass
 class IncrementalTable(ABC):
-    """A result stored in ``folder``, in periods of a ``day`` or, for busy feeds, of an ``hour``."""
+    """A result stored in ``folder``, in periods of a ``day`` or, for busy feeds, of an ``hour``.
+
+    Each period has ``buckets`` groups of symbols. More of them make a late record cheaper, and a
+    full load write more files.
+    """
 
     inputs: ClassVar[tuple[str, ...]] = ("ticks",)
 
+    # The tables from which all others follow, if they file every record under its own day. A day
+    # can then be built anew by itself; otherwise its bucket's whole history has to be.
+    daily_sums: ClassVar[tuple[str, ...]] = ()
+
     spark: SparkSession
     folder: str
     grain: str = "day"
+    buckets: int = BUCKETS
 
     def tables(self) -> PeriodTables:
-        return PeriodTables(self.spark, self.folder, self.grain)
+        return PeriodTables(self.spark, self.folder, self.grain, self.buckets)
 
     @abstractmethod
-    def merge(self, tables: PeriodTables, load: int, *records: DataFrame) -> None:
+    def merge(self, update: Update, *records: DataFrame) -> None:
         """Write the changes that new records, one frame for each of ``inputs``, cause."""
 
     @abstractmethod
@@ -53,90 +96,105 @@ class IncrementalTable(ABC):
         """Take in a load. Numbers must rise; a load whose number has been seen is skipped."""
         tables = self.tables()
         if tables.last_load is None or load > tables.last_load:
-            self.merge(tables, load, *records)
+            with Update(tables, load) as update:
+                self.merge(update, *records)
             tables.commit(load)
 
     def apply_new_files(self, *records: DataFrame) -> None:
-        """Take in, as the next load, whatever part of the given logs no earlier load has applied.
+        """Take in, as the next load, whatever in the given logs differs from what was applied.
 
-        The table ``applied_files`` notes how far each log has been read, so a log that has grown
-        and been repaired adds only its new records.
+        New logs, new days of a log and new records at its end are added. Any other change has its
+        days built anew, which is an error unless their other logs are given too.
         """
-        tables = self.tables()
-        self._apply_next(tables, _unapplied(tables, dict(zip(self.inputs, records, strict=True))))
+        tables, given = self.tables(), dict(zip(self.inputs, records, strict=True))
+        tables.commit(self._reconcile(tables, given, lambda days: given))
 
     def catch_up(self, lake: Lake) -> None:
-        """Take in, as the next load, what has reached a lake since the last call.
+        """Take in, as the next load, what has reached a lake or been repaired since the last call.
 
         The lake's position is committed with the load, so that an update reads only the new part
-        of the lake, however long its history is.
+        of the lake, and the days on which a repair has altered or removed records.
         """
         tables, position = self.tables(), lake.position()
-        changes = lake.between(tables.source_position, position)
         is_same_lake = tables.source_position.keys() == position.keys()
-        fresh = {
-            kind.table: changes.records(kind, missing_ok=is_same_lake).dropna(subset=["symbol"])
-            for kind in KINDS
-            if kind.table in self.inputs
-        }
-        # A line that comes late lies before what has been read of its log, and is new all the same.
-        if not (is_same_lake and lake.is_filled_line_by_line()):
-            fresh = _unapplied(tables, fresh)
-        self._apply_next(tables, fresh, position)
-
-    def _apply_next(
-        self, tables: PeriodTables, fresh: dict[str, DataFrame], position: Position | None = None
-    ) -> None:
-        load = (tables.last_load or 0) + 1
-        files = stack(
-            rows.groupBy(*named(input=F.lit(name), log=F.col("source_file")))
-            .agg(F.max("seq").alias("last_seq"))
-            .withColumn("load", F.lit(load))
-            for name, rows in fresh.items()
-        )
-        run_together(
-            self.spark,
-            partial(self.merge, tables, load, *fresh.values()),
-            partial(tables.merge, APPLIED_FILES, files, lambda rows: rows),
-        )
+
+        def records_of(part: Lake, days: list[date] | None = None) -> Records:
+            kinds = [kind for kind in KINDS if kind.table in self.inputs]
+            return {k.table: part.records(k, days, is_same_lake).dropna(subset="symbol") for k in kinds}
+
+        changes = lake.between(tables.source_position, position)
+        if is_same_lake and lake.is_filled_line_by_line():
+            # Such lines come once each and in any order, so all of them are new.
+            load = self._take_in(tables, AppliedLogs(tables), records_of(changes), set())
+        else:
+            source = partial(records_of, lake.between({}, position))
+            load = self._reconcile(tables, records_of(changes), source, changes.files())
         tables.commit(load, position)
 
+    def _reconcile(
+        self,
+        tables: PeriodTables,
+        given: Records,
+        source: Callable[[list[date]], Records],
+        logs: DataFrame | None = None,
+    ) -> int:
+        """Add what is new among some records, and redo from ``source`` the days that were altered.
 
-def _unapplied(tables: PeriodTables, records: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Of each input, the records that lie beyond what earlier loads have read of their logs."""
-    if not tables.has(APPLIED_FILES):
-        return records
-    applied = broadcast_if_small(tables.read(APPLIED_FILES))
-    seen = (F.col("source_file") == F.col("log")) & (F.col("seq") <= F.col("last_seq"))
-    return {
-        name: rows.join(applied.where(F.col("input") == name), seen, "left_anti")
-        for name, rows in records.items()
-    }
-
-
-def _from_first(stored: list[str], touched: list[str]) -> tuple[list[str], list[str]]:
-    """Split periods into those before the first touched one, and those from it on."""
-    periods = sorted({*stored, *touched})
-    first = periods.index(touched[0]) if touched else len(periods)
-    return periods[:first], periods[first:]
-
-
-def _merge_bars(tables: PeriodTables, load: int, ticks: DataFrame, touched: list[str]) -> list[str]:
-    """Revise the ticks' bars and all later cumulative deltas, and return their periods."""
-    last_load = F.max("last_load").alias("last_load")
-    fresh = bars.bar_parts(ticks).withColumn("last_load", F.lit(load).cast("bigint"))
-    combine = partial(bars.merge_parts, extra=[last_load])
-    parts = tables.merge("parts", fresh, combine, "minute", touched)
-    revised = bars.assemble_bars(parts, extra=[last_load])
-
-    settled, affected = _from_first(tables.periods("bars"), touched)
-    if tables.has("bars"):
-        # Each period's net delta stands in for its bars, so earlier bars are not read at all.
-        history = tables.read("net_delta", settled).withColumn("is_history", F.lit(True))
-        revised = stack([revised, tables.read("bars", set(affected) - set(touched)), history])
-        revised = bars.cumulative_delta(revised).where(F.col("is_history").isNull())
-    else:
-        revised = bars.cumulative_delta(revised)
+        ``logs`` names further logs that the records speak for, even if they hold nothing of them.
+        """
+        applied = AppliedLogs(tables)
+        fresh, redone = applied.new_records(given), applied.altered_days(given, logs)
+        if redone:
+            if not self.daily_sums:
+                buckets = {day.bucket for day in redone}
+                redone = {day for day in applied.days() if day.bucket in buckets}
+            whole = source(sorted({date.fromisoformat(day.period) for day in redone}))
+            at_hand = [*whole.values(), *given.values(), *([] if logs is None else [logs])]
+            applied.require_logs(redone, stack(r.select("source_file").distinct() for r in at_hand))
+            is_redone = applied.day_part().isin(*map(str, redone))
+            fresh = {n: stack([fresh[n].where(~is_redone), whole[n].where(is_redone)]) for n in fresh}
+        return self._take_in(tables, applied, fresh, redone)
+
+    def _take_in(
+        self, tables: PeriodTables, applied: AppliedLogs, fresh: Records, redone: set[Part]
+    ) -> int:
+        buckets = {day.bucket for day in redone}
+
+        def is_redone(part: Part) -> bool:
+            day = Part(part.period.partition("T")[0], part.bucket)
+            return day in redone if self.daily_sums else part.bucket in buckets
+
+        with Update(tables, (tables.last_load or 0) + 1) as update:
+            for table in self.daily_sums or set(tables.names()) - {APPLIED_FILES}:
+                update.clear(table, is_redone)
+            run_together(
+                self.spark,
+                partial(self.merge, update, *fresh.values()),
+                partial(applied.note, update.load, fresh, redone),
+            )
+        return update.load
+
+
+def _from_first(stored: set[Part], touched: set[Part]) -> tuple[set[Part], set[Part]]:
+    """Split the touched buckets into the parts before their first touched one, and the rest."""
+    first = {part.bucket: part.period for part in sorted(touched, reverse=True)}
+    parts = {part for part in stored | touched if part.bucket in first}
+    settled = {part for part in parts if part.period < first[part.bucket]}
+    return settled, parts - settled
+
+
+def _merge_bars(update: Update, ticks: DataFrame) -> set[Part]:
+    """Revise the ticks' bars and their buckets' later cumulative deltas, and return those parts."""
+    tables, last_load = update.tables, F.max("last_load").alias("last_load")
+    fresh = bars.bar_parts(ticks).withColumn("last_load", F.lit(update.load).cast("bigint"))
+    touched = update.merge("parts", fresh, partial(bars.merge_parts, extra=[last_load]), "minute")
+    revised = bars.assemble_bars(tables.read("parts", touched), extra=[last_load])
+
+    settled, affected = _from_first(tables.parts("bars"), touched)
+    revised = update.with_stored("bars", revised, affected - touched)
+    # Each period's net delta stands in for its bars, so earlier bars are not read at all.
+    with_history = bars.cumulative_delta(update.with_stored("net_delta", revised, settled))
+    revised = with_history.dropna(subset="last_load")
     columns = (*MINUTE_KEY, *bars.BAR_MEASURES, "last_load")
     stored = tables.replace("bars", revised.select(*columns), "minute", affected)
     net_delta = (
@@ -148,18 +206,18 @@ def _merge_bars(tables: PeriodTables, load: int, ticks: DataFrame, touched: list
     return affected
 
 
-def _merge_pressure(tables: PeriodTables, dumps: DataFrame) -> list[str]:
-    touched = tables.periods_in(dumps, "utc_now")
+def _merge_pressure(update: Update, dumps: DataFrame) -> set[Part]:
     sums = quotes.pressure_sums(dumps)
-    tables.merge("pressure", sums, quotes.merge_pressure_sums, "minute", touched)
-    return touched
+    return update.merge("pressure", sums, quotes.merge_pressure_sums, "minute")
 
 
 class Bars(IncrementalTable):
     """The one-minute bars, each with the ``last_load`` that held one of its ticks."""
 
-    def merge(self, tables: PeriodTables, load: int, ticks: DataFrame) -> None:
-        _merge_bars(tables, load, ticks, tables.periods_in(ticks, "utc_now"))
+    daily_sums = ("parts",)
+
+    def merge(self, update: Update, ticks: DataFrame) -> None:
+        _merge_bars(update, ticks)
 
     def read(self) -> DataFrame:
         return self.tables().read("bars")
@@ -169,9 +227,10 @@ class QuotePressure(IncrementalTable):
     """One-minute quote pressure. Sums are stored, so a quote weighs the same whatever its load."""
 
     inputs = ("quotes",)
+    daily_sums = ("pressure",)
 
-    def merge(self, tables: PeriodTables, load: int, dumps: DataFrame) -> None:
-        _merge_pressure(tables, dumps)
+    def merge(self, update: Update, dumps: DataFrame) -> None:
+        _merge_pressure(update, dumps)
 
     def read(self) -> DataFrame:
         return quotes.pressure_from_sums(self.tables().read("pressure"))
@@ -182,19 +241,19 @@ class SequentialDataset(IncrementalTable):
     """The three feature tables and their join. Quotes may come before or after their ticks."""
 
     inputs = ("ticks", "quotes")
+    daily_sums = ("parts", "pressure", "speed")
 
     large_trade: float = speed.LARGE_TRADE
 
-    def merge(self, tables: PeriodTables, load: int, ticks: DataFrame, dumps: DataFrame) -> None:
-        touched = tables.periods_in(ticks, "utc_now")
+    def merge(self, update: Update, ticks: DataFrame, dumps: DataFrame) -> None:
         sums = speed.speed_sums(ticks, self.large_trade)
         traded, quoted, _ = run_together(
             self.spark,
-            partial(_merge_bars, tables, load, ticks, touched),
-            partial(_merge_pressure, tables, dumps),
-            partial(tables.merge, "speed", sums, speed.merge_speed_sums, "minute", touched),
+            partial(_merge_bars, update, ticks),
+            partial(_merge_pressure, update, dumps),
+            partial(update.merge, "speed", sums, speed.merge_speed_sums, "minute"),
         )
-        affected = {*traded, *quoted}
+        tables, affected = update.tables, traded | quoted
         dataset = join_features(
             bars.business_columns(tables.read("bars", affected)),
             quotes.pressure_from_sums(tables.read("pressure", affected)),
@@ -213,11 +272,10 @@ class RollingTradeSpeed(IncrementalTable):
     window_minutes: int = 5
     large_trade: float = speed.LARGE_TRADE
 
-    def merge(self, tables: PeriodTables, load: int, ticks: DataFrame) -> None:
+    def merge(self, update: Update, ticks: DataFrame) -> None:
         sums = speed.rolling_speed_sums(ticks, self.window_minutes, self.large_trade)
         combine = partial(speed.merge_speed_sums, key=speed.WINDOW_KEY)
-        touched = tables.periods_in(sums, "window_start")
-        tables.merge("windows", sums, combine, "window_start", touched)
+        update.merge("windows", sums, combine, "window_start")
 
     def read(self) -> DataFrame:
         return speed.rolling_speed_from_sums(self.tables().read("windows"), self.window_minutes)
@@ -226,10 +284,10 @@ class RollingTradeSpeed(IncrementalTable):
 class FeedBars(IncrementalTable):
     """Plain one-minute bars from captured trades, which have no position in a log yet."""
 
-    def merge(self, tables: PeriodTables, load: int, trades: DataFrame) -> None:
-        touched = tables.periods_in(trades, "utc_now")
-        pieces = activity.feed_bar_pieces(trades)
-        tables.merge("bars", pieces, activity.merge_feed_bars, "minute", touched)
+    daily_sums = ("bars",)
+
+    def merge(self, update: Update, trades: DataFrame) -> None:
+        update.merge("bars", activity.feed_bar_pieces(trades), activity.merge_feed_bars, "minute")
 
     def read(self) -> DataFrame:
         return activity.feed_bars(self.tables().read("bars"))
@@ -240,9 +298,8 @@ class SymbolBoard(IncrementalTable):
 
     inputs = ("ticks", "quotes")
 
-    def merge(self, tables: PeriodTables, load: int, ticks: DataFrame, dumps: DataFrame) -> None:
-        updates = activity.board_updates(ticks, dumps)
-        tables.merge("board", updates, activity.merge_board)
+    def merge(self, update: Update, ticks: DataFrame, dumps: DataFrame) -> None:
+        update.merge("board", activity.board_updates(ticks, dumps), activity.merge_board)
 
     def read(self) -> DataFrame:
         return activity.symbol_board(self.tables().read("board"))
@@ -257,11 +314,13 @@ class ActivitySpans(IncrementalTable):
 
     max_gap_minutes: float = 5
 
-    def merge(self, tables: PeriodTables, load: int, ticks: DataFrame) -> None:
-        reach = F.col("utc_now") - interval(minutes=self.max_gap_minutes)
-        _, affected = _from_first(tables.periods("spans"), tables.periods_in(ticks, reach))
-        fuse = partial(activity.fuse_spans, max_gap_minutes=self.max_gap_minutes)
-        tables.merge("spans", activity.minute_spans(ticks), fuse, "ended_at", affected)
+    def merge(self, update: Update, ticks: DataFrame) -> None:
+        tables, spans = update.tables, update.store(activity.minute_spans(ticks))
+        reach = F.col("started_at") - interval(minutes=self.max_gap_minutes)
+        _, affected = _from_first(tables.parts("spans"), tables.parts_of(spans, reach))
+        spans = update.with_stored("spans", spans, affected)
+        fused = activity.fuse_spans(spans, self.max_gap_minutes)
+        tables.replace("spans", fused, "ended_at", affected)
 
     def read(self) -> DataFrame:
         return self.tables().read("spans")
@@ -277,9 +336,11 @@ class RegimeAlerts(IncrementalTable):
     redone.
     """
 
+    daily_sums = ("deltas",)
+
     rule: regime.RegimeRule = regime.RegimeRule()
 
-    def merge(self, tables: PeriodTables, load: int, ticks: DataFrame) -> None:
+    def merge(self, update: Update, ticks: DataFrame) -> None:
         def add_up(deltas: DataFrame) -> DataFrame:
             return deltas.groupBy(*MINUTE_KEY).agg(*named(delta_contracts=F.sum("delta_contracts")))
 
@@ -287,21 +348,21 @@ class RegimeAlerts(IncrementalTable):
             kept = first_rows(rows, [F.desc("minute")], self.rule.bars, by)
             return kept.select(*MINUTE_KEY, "delta_contracts", "alert")
 
-        touched = tables.periods_in(ticks, "utc_now")
         fresh = bars.minute_flow(ticks).select(*MINUTE_KEY, "delta_contracts")
-        tables.merge("deltas", fresh, add_up, "minute", touched)
+        tables, touched = update.tables, update.merge("deltas", fresh, add_up, "minute")
 
-        settled, affected = _from_first(tables.periods("deltas"), touched)
+        settled, affected = _from_first(tables.parts("deltas"), touched)
         lead_in = last_bars(tables.read("last_bars", settled), "symbol") if settled else None
         marked = regime.with_alert(tables.read("deltas", affected), self.rule, lead_in)
         redone = marked.withColumn("period", tables.period_of("minute")).where(~F.col("is_lead_in"))
         closing = last_bars(redone, "symbol", "period")
-        cleared_in = tables.period_of("cleared_minute")
-        alerts = regime.alert_stretches(marked).where(cleared_in >= min([*affected, UNDATED]))
+        unsettled = affected | {Part(UNDATED, part.bucket) for part in affected}
+        cleared_in = F.concat_ws("/", tables.period_of("cleared_minute"), tables.bucket())
+        alerts = regime.alert_stretches(marked).where(cleared_in.isin([*map(str, unsettled)]))
         run_together(
             self.spark,
             partial(tables.replace, "last_bars", closing, "minute", affected),
-            partial(tables.replace, "alerts", alerts, "cleared_minute", [*affected, UNDATED]),
+            partial(tables.replace, "alerts", alerts, "cleared_minute", unsettled),
         )
 
     def read(self) -> DataFrame:

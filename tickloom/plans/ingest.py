@@ -26,11 +26,11 @@ from tickloom.operators.catalog import (
 )
 from tickloom.operators.frames import stack
 from tickloom.operators.log_lines import judge_lines, line_audit, typed_records
-from tickloom.runtime import broadcast_if_small, materialize, run_together
+from tickloom.runtime import Scratch, materialize, run_together
 from tickloom.schemas import KINDS, LogKind
 from tickloom.sources.exports import CODEC, export_parquet
 from tickloom.sources.lake import Lake, Load
-from tickloom.sources.logs import LogSource
+from tickloom.sources.logs import LineReader, LogSource
 
 
 def _catalog_with_history(logs: LogSource, lake: Lake) -> DataFrame:
@@ -72,13 +72,14 @@ def audit_logs(catalog: DataFrame, lines: DataFrame, logs: LogSource) -> DataFra
 
 
 def _audit_due_logs(
-    logs: LogSource, lake: Lake, policy: IngestPolicy
-) -> tuple[DataFrame, DataFrame]:
-    """The audit of the whole catalog, and the lines of the due logs, which alone are read."""
-    catalog = materialize(_catalog_with_history(logs, lake))
-    lines = logs.lines(idle_files(catalog, policy).where(~F.col("in_lake")))
+    logs: LogSource, lake: Lake, policy: IngestPolicy, scratch: Scratch
+) -> tuple[DataFrame, LineReader]:
+    """The audit of the whole catalog, and a reader of the due logs, which alone are read."""
+    catalog = scratch.store(_catalog_with_history(logs, lake))
+    due = idle_files(catalog, policy).where(~F.col("in_lake"))
+    lines = logs.reader(due)
     waiting = F.col("verified").isNotNull()
-    audit = audit_logs(catalog, lines, logs).withColumns(
+    audit = audit_logs(catalog, lines(due), logs).withColumns(
         {
             "convert": ~F.col("in_lake"),
             "csv_rows": F.coalesce("csv_rows", "verified.csv_rows", F.lit(0)),
@@ -87,7 +88,7 @@ def _audit_due_logs(
             "changed": F.col("changed") | (waiting & (F.col("mtime") != F.col("verified.mtime"))),
         }
     )
-    return materialize(audit), lines
+    return audit, lines
 
 
 def _rechecked(audit: DataFrame, written: Sequence[DataFrame], logs: LogSource) -> DataFrame:
@@ -95,7 +96,7 @@ def _rechecked(audit: DataFrame, written: Sequence[DataFrame], logs: LogSource)
     counts = parquet_row_counts(*written).withColumnRenamed("source_file", "file_name")
     earlier = audit.drop("mtime_after", "lake_rows").withColumnRenamed("changed", "had_changed")
     all_there = ~F.col("staged") | (F.zeroifnull("lake_rows") == F.col("csv_rows"))
-    return materialize(
+    return (
         changed_files(earlier, logs.relisting())
         .join(counts, "file_name", "left")
         .withColumn("changed", F.col("changed") | F.col("had_changed"))
@@ -120,7 +121,7 @@ def _write_ledger(load: Load, audit: DataFrame, policy: IngestPolicy) -> None:
 
 def convert_audited(
     audit: DataFrame,
-    lines: DataFrame,
+    lines: LineReader,
     logs: LogSource,
     load: Load,
     policy: IngestPolicy,
@@ -129,31 +130,33 @@ def convert_audited(
 ) -> DataFrame:
     """Write the sound logs marked ``convert`` into a load, with a ledger of all.
 
-    If a log fails the checks that follow the writing, the load is written again without it.
-    Returns the audit rows of the logs that were converted.
+    A log that fails the checks that follow the writing is withdrawn from the load. Returns the
+    ``lake_files`` rows of the logs that were converted.
     """
     chosen = F.col("convert") & policy.status.isin(*VERIFIED)
-    while True:
-        names = broadcast_if_small(audit.where(chosen).select("file_name"))
-        chosen_lines = lines.join(names, "file_name", "left_semi")
-        writes = [
-            partial(load.write, kind.table, typed_records(chosen_lines, kind), compression)
-            for kind in kinds
-        ]
-        written = run_together(logs.spark, *writes)
-        audit = _rechecked(audit.withColumn("staged", chosen), written, logs)
-        if audit.where(F.col("staged") & ~chosen).isEmpty():
-            _write_ledger(load, audit, policy)
-            return audit.where("staged")
+
+    def write(kind: LogKind) -> DataFrame:
+        of_kind = lines(audit.where(chosen & (F.col("kind") == kind.name)))
+        return load.write(kind.table, typed_records(of_kind, kind), compression)
+
+    written = run_together(logs.spark, *(partial(write, kind) for kind in kinds))
+    with Scratch() as scratch:
+        while True:
+            audit = scratch.store(_rechecked(audit.withColumn("staged", chosen), written, logs))
+            failed = audit.where(F.col("staged") & ~chosen).selectExpr("file_name AS source_file")
+            if failed.isEmpty():
+                _write_ledger(load, audit, policy)
+                return load.read("lake_files")
+            written = [load.withdraw(kind.table, failed, compression) for kind in kinds]
 
 
 def stage_ingest(
     logs: LogSource, lake: Lake, policy: IngestPolicy, compression: str = CODEC
 ) -> Load:
     """Do all the work of a run short of publishing it."""
-    load = lake.begin_load()
-    audit, lines = _audit_due_logs(logs, lake, policy)
-    convert_audited(audit, lines, logs, load, policy, compression)
+    with lake.begin_load() as load, Scratch() as scratch:
+        audit, lines = _audit_due_logs(logs, lake, policy, scratch)
+        convert_audited(scratch.store(audit), lines, logs, load, policy, compression)
     return load
 
 
@@ -161,21 +164,26 @@ def ingest_logs(
     logs: LogSource, lake: Lake, policy: IngestPolicy, compression: str = CODEC
 ) -> Load:
     """Run a conversion. The returned load holds the run's ``ledger`` and its ``totals``."""
-    load = stage_ingest(logs, lake, policy, compression)
-    load.publish()
+    with stage_ingest(logs, lake, policy, compression) as load:
+        load.publish()
     return load
 
 
+def _stored_audit(logs: LogSource, lake: Lake, policy: IngestPolicy) -> DataFrame:
+    with Scratch() as scratch:
+        return materialize(_audit_due_logs(logs, lake, policy, scratch)[0])
+
+
 def dry_run(logs: LogSource, lake: Lake, policy: IngestPolicy) -> DataFrame:
     """The outcome that each log would have in a run. Nothing is written to the lake."""
-    audit, _ = _audit_due_logs(logs, lake, policy)
+    audit = _stored_audit(logs, lake, policy)
     return ingest_status(audit, policy).select("file_name", "kind", "status", "csv_rows")
 
 
 def preview_ingest(logs: LogSource, lake: Lake, policies: Mapping[str, IngestPolicy]) -> DataFrame:
     """The totals that a run would have under each named policy, from one reading of the logs."""
     widest = max(policies.values(), key=lambda policy: policy.idle_since)
-    audit, _ = _audit_due_logs(logs, lake, widest)
+    audit = _stored_audit(logs, lake, widest)
     return stack(
         ingest_summary(ingest_status(audit, policy)).select(F.lit(name).alias("policy"), "*")
         for name, policy in policies.items()
@@ -191,10 +199,12 @@ def compact_to_parquet(logs: LogSource, out: str, compression: str = CODEC) -> L
     """Copy every good record of every log, idle or not, into a lake of its own.
 
     This keeps no ledger and accepts damaged logs, so it suits a look at today's data or a salvage.
+    What is left out is written to ``quarantine/<table>.parquet`` there.
     """
 
     def convert(kind: LogKind) -> None:
-        export_parquet(logs.records(kind), f"{out}/{kind.table}.parquet", compression)
+        records = logs.records(kind, quarantine=f"{out}/quarantine/{kind.table}.parquet")
+        export_parquet(records, f"{out}/{kind.table}.parquet", compression)
 
     run_together(logs.spark, *(partial(convert, kind) for kind in KINDS))
     return Lake(logs.spark, out)

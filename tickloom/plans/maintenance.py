@@ -18,7 +18,7 @@ from tickloom.operators.catalog import (
 )
 from tickloom.operators.frames import stack
 from tickloom.plans.ingest import audit_logs, convert_audited
-from tickloom.runtime import materialize, run_together
+from tickloom.runtime import Scratch, run_together
 from tickloom.schemas import KINDS, TAPE_ORDER, TICKS, LogKind
 from tickloom.sources.lake import Lake
 from tickloom.sources.logs import LogSource
@@ -40,21 +40,23 @@ def repair_lake(
     Only those logs are written; their old rows are hidden at the moment the new ones appear.
     Returns each replaced ``source_file`` with its ``rows_before``.
     """
-    load = lake.begin_load()
-    listed = idle_files(with_in_lake(logs.catalog(), lake.files()), policy)
-    candidates = materialize(listed.where(F.col("in_lake") & (F.col("kind") == kind.name)))
-    lines = logs.lines(candidates)
-    stored = parquet_row_counts(lake.records(kind)).toDF("file_name", "rows_before")
-    differing = (
-        audit_logs(candidates, lines, logs)
-        .join(stored, "file_name", "left")
-        .fillna(0, subset=["csv_rows", "rows_before"])
-        .where(F.col("csv_rows") != F.col("rows_before"))
-        .withColumns({"retired": F.lit(False), "convert": F.lit(True)})
-    )
-    converted = convert_audited(materialize(differing), lines, logs, load, policy, kinds=[kind])
-    load.write("replaced", converted.select(F.col("file_name").alias("source_file"), "rows_before"))
-    load.publish()
+    with lake.begin_load() as load, Scratch() as scratch:
+        listed = idle_files(with_in_lake(logs.catalog(), lake.files()), policy)
+        stored = parquet_row_counts(lake.records(kind)).toDF("file_name", "rows_before")
+        candidates = scratch.store(listed.where(F.col("in_lake") & (F.col("kind") == kind.name)))
+        lines = logs.reader(candidates)
+        differing = scratch.store(
+            audit_logs(candidates, lines(candidates), logs)
+            .join(stored, "file_name", "left")
+            .fillna(0, subset=["csv_rows", "rows_before"])
+            .where(F.col("csv_rows") != F.col("rows_before"))
+            .withColumns({"retired": F.lit(False), "convert": F.lit(True)})
+        )
+        converted = convert_audited(differing, lines, logs, load, policy, kinds=[kind])
+        log = F.col("file_name").alias("source_file")
+        before = differing.select(log, "rows_before").join(converted, "source_file", "left_semi")
+        load.write("replaced", before)
+        load.publish()
     return load.read("replaced")
 
 
@@ -77,11 +79,15 @@ def repair_report(ticks: DataFrame, replaced: DataFrame) -> DataFrame:
     )
 
 
-def _compact_kind(records: DataFrame, kind: LogKind, target: PeriodTables) -> None:
+def _compact_kind(
+    lake: Lake, kind: LogKind, days: Sequence[date] | None, target: PeriodTables
+) -> None:
+    records = lake.records(kind, days, missing_ok=True)
+    named_days = target.parts(kind.table, [str(day) for day in days or ()])
     # Ranges of the full sort key make files of even size, in which a symbol filter skips the rest.
     order = [*(["symbol"] if "symbol" in kind.columns else []), *TAPE_ORDER]
     clustered = records.repartitionByRange(day_of("utc_now"), *order)
-    written = target.replace(kind.table, clustered, "utc_now", order=order)
+    written = target.replace(kind.table, clustered, "utc_now", named_days, order)
     signed = stack(
         rows.select("source_file", F.lit(sign).alias("sign"))
         for rows, sign in ((records, 1), (written, -1))
@@ -102,7 +108,7 @@ def compact_lake(lake: Lake, out: str, days: Sequence[date] | None = None) -> La
     target = compacted.daily_tables()
     run_together(
         lake.spark,
-        *(partial(_compact_kind, lake.records(k, days, missing_ok=True), k, target) for k in KINDS),
+        *(partial(_compact_kind, lake, kind, days, target) for kind in KINDS),
         partial(target.replace, "lake_files", lake.files()),
         partial(target.replace, "ledger", lake.ledger()),
     )

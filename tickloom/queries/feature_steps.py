@@ -122,8 +122,9 @@ LARGE_TRADES_SQL = f"SELECT symbol, minute, large_trades_count FROM ({TRADE_SPEE
 
 
 def join_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset's rows straight from ticks and quotes, unsorted and without storing anything."""
-    return inputs.dataset(spark, folder)
+    """The three feature tables joined, unsorted and without storing anything."""
+    ticks, pressure = inputs.ticks(spark, folder), quote_pressure(spark, folder)
+    return dataset.join_features(bars.features_1m(ticks), pressure, speed.trade_speed_1m(ticks))
 
 
 def load_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +156,7 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset as it reads back from CSV."""
     rows, path = inputs.dataset(spark, folder), inputs.output(spark, "dataset.csv")
     exports.export_csv(rows, path)
-    return exports.load_csv(spark, path, rows.schema).fillna("", subset=["symbol"])
+    return exports.load_csv(spark, path, rows.schema)
 
 
 def export_ndjson(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Writers for results. Each replaces an earlier result at its path and loses nothing."""
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -53,9 +55,10 @@ def load_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``export_csv`` wrote. Spark's reader takes empty text for null."""
+    """Read what ``export_csv`` wrote."""
     reader = spark.read.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST")
-    return reader.csv(escape_glob(path), schema)
+    # An empty field is always null. With a null marker that no text equals, ``""`` stays text.
+    return reader.csv(escape_glob(path), schema, nullValue=uuid.uuid4().hex)
 
 
 def load_ndjson(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

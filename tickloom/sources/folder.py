@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -42,25 +43,24 @@ class Folder:
             raise FileNotFoundError(f"{what} not found: {self.path}")
         return self
 
-    def find(self, pattern: str) -> list[str]:
-        """The relative paths below this folder that match a glob, in order."""
+    def _matches(self, pattern: str) -> Sequence:
         glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(self.path)}/{pattern}")
+        return self._fs.globStatus(glob) or ()
+
+    def has(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob."""
+        return len(self._matches(pattern)) > 0
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob, in order. This is for a handful of them."""
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in self._fs.globStatus(glob) or ())
+        found = (status.getPath().toString() for status in self._matches(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
     def paths(self, pattern: str) -> list[str]:
         """The same matches in the form that Spark's readers take."""
         return [escape_glob(f"{self.path}/{name}") for name in self.find(pattern)]
 
-    def files(self) -> list[tuple[str, int, int]]:
-        """Each file's name, length and modification time in milliseconds since the epoch."""
-        return [
-            (status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(self._path)
-            if status.isFile()
-        ]
-
     def read_text(self) -> str:
         """The file's content. One that fails its checksum is a ``ValueError``."""
         stream = self._fs.open(self._path)
@@ -81,7 +81,18 @@ class Folder:
             stream.close()
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
+    """A path that this run has made itself, which is the only kind that it may remove."""
+
+    def __truediv__(self, name: str) -> "OwnFolder":
+        return OwnFolder(self.spark, f"{self.path}/{name}")
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(OwnFolder):
     """A new folder inside ``parent``.
 
     Unless published, it ends with the application, or with the ``with`` block that opened it.
@@ -112,7 +123,3 @@ class TemporaryFolder(Folder):
             self._fs.rename(misplaced._path, self._path)
             self._fs.deleteOnExit(self._path)
             raise FileExistsError(target.path)
-
-    def discard(self) -> None:
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)

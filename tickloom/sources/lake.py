@@ -45,23 +45,49 @@ class Load:
         self._target = lake_folder / f"loads/load={number}"
         self._folder = self._staging
 
-    def write(self, table: str, rows: DataFrame, compression: str = CODEC) -> DataFrame:
-        """Write or rewrite one table of the load, and return its rows as stored."""
+    def _append(self, table: str, rows: DataFrame, compression: str) -> None:
         if "utc_now" in rows.columns:
             writer = rows.withColumn("day", day_of("utc_now")).write.partitionBy("day")
         else:
             writer = rows.write
-        writer.parquet(f"{self._staging.path}/table={table}", "overwrite", compression=compression)
+        writer.parquet(f"{self._staging.path}/table={table}", "append", compression=compression)
+
+    def write(self, table: str, rows: DataFrame, compression: str = CODEC) -> DataFrame:
+        """Write one table of the load, and return its rows as stored."""
+        self._append(table, rows, compression)
         return self.read(table)
 
-    def read(self, table: str) -> DataFrame:
+    def _scan(self, table: str) -> DataFrame:
         reader = self._folder.spark.read.schema(TABLE_SCHEMAS[table])
-        return reader.parquet(f"{escape_glob(self._folder.path)}/table={table}").drop("day")
+        return reader.parquet(f"{escape_glob(self._folder.path)}/table={table}")
+
+    def read(self, table: str) -> DataFrame:
+        return self._scan(table).drop("day")
+
+    def withdraw(self, table: str, logs: DataFrame, compression: str = CODEC) -> DataFrame:
+        """Take each ``source_file`` of ``logs`` out again, rewriting only the files that hold one."""
+        file = F.substring_index("_metadata.file_path", "/", -2)
+        stored, logs = self._scan(table).withColumn("file", file), broadcast_if_small(logs)
+        affected = stored.join(logs, "source_file", "left_semi").select("file").distinct()
+        if files := [row.file for row in affected.collect()]:
+            kept = stored.where(F.col("file").isin(files)).join(logs, "source_file", "left_anti")
+            self._append(table, kept.select(self.read(table).columns), compression)
+            for name in files:
+                (self._staging / f"table={table}/{name}").discard()
+        return self.read(table)
 
     def publish(self) -> None:
         self._staging.publish(self._target)
         self._folder = self._target
 
+    def __enter__(self) -> "Load":
+        return self
+
+    def __exit__(self, failure: type | None, *details) -> None:
+        """Clear a load away if the block that fills it fails."""
+        if failure:
+            self._staging.discard()
+
 
 class Lake:
     """A lake in ``folder``. It may continue a ``base`` lake, which is only read, in place."""
@@ -130,8 +156,8 @@ class Lake:
         if (self.folder / f"{table}.parquet").exists():
             yield read_table(self.spark, self.folder.path, table)
         if not self._skips_daily and (daily := self.daily_tables()).has(table):
-            yield daily.read(table, days)
-        if kind and self.folder.find(session_file_pattern(kind)):
+            yield daily.read(table, daily.parts(table, days))
+        if kind and self.folder.has(session_file_pattern(kind)):
             yield read_session_files(self.spark, self.folder.path, kind)
         if table == "lake_files":
             yield session_file_logs(self.spark, self.folder.path)
@@ -149,7 +175,9 @@ class Lake:
         rows = stack(parts)
         if days is not None:
             rows = rows.where(F.col("day").isin([date.fromisoformat(day) for day in days]))
+        known = None if self._only_loads is None else self._only_loads.stop
         if "source_file" in rows.columns and (replaced := self._loaded("replaced")) is not None:
+            replaced = replaced if known is None else replaced.where(F.col("load") < known)
             # A load that lists a log as replaced hides whatever came before of that log.
             marks = replaced.select(F.col("source_file").alias("log"), F.col("load").alias("since"))
             outdated = (F.col("source_file") == F.col("log")) & (F.col("load") < F.col("since"))

@@ -1,22 +1,31 @@
 """Where CSV logs are read from: plain files, the logger's output or a shipper's tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
-from tickloom.functions.clock import from_epoch_micros, instant_as_utc
+from tickloom.functions.clock import instant_as_utc
 from tickloom.functions.columns import named
 from tickloom.functions.text import file_name_of, log_name_parts
 from tickloom.operators import log_lines
 from tickloom.operators.catalog import session_catalog
-from tickloom.operators.frames import earlier
-from tickloom.runtime import broadcast_if_small, local_frame, materialize
-from tickloom.schemas import DEFAULT_PREFIX, EVENTS, KINDS, QUOTES, TABLE_SCHEMAS, TICKS, LogKind
-from tickloom.sources.exports import export_parquet
+from tickloom.operators.frames import stack
+from tickloom.runtime import broadcast_if_small, local_frame, materialize, spread
+from tickloom.schemas import DEFAULT_PREFIX, EVENTS, KINDS, QUOTES, TICKS, LogKind
+from tickloom.sources.exports import CSV_OPTIONS, export_parquet
+from tickloom.sources.files import count_records, list_entries, plan_blocks, read_lines
 from tickloom.sources.folder import Folder, escape_glob
 from tickloom.sources.tables import read_table
 
+# Where the streaming logger lists the logs that it has opened.
+OPENED_LOGS = "_index/opened"
+
+# Gives ``file_name``, ``kind``, ``line_no`` and ``line``, with its end, of some rows of a catalog.
+LineReader = Callable[[DataFrame], DataFrame]
+
 
 class LogSource(ABC):
     """A set of files; those named ``<prefix>__<key>__<session>__<kind>.csv`` are logs."""
@@ -34,135 +43,128 @@ class LogSource(ABC):
         return self.listing()
 
     @abstractmethod
-    def raw_lines(self, files: DataFrame) -> DataFrame:
-        """``file_name``, ``line_no`` and ``line`` with its end, of at least the given files."""
+    def reader(self, logs: DataFrame) -> LineReader:
+        """Prepare to read some rows of the catalog, or any part of them, any number of times."""
+
+    @abstractmethod
+    def row_counts(self, files: DataFrame) -> DataFrame:
+        """``csv_rows`` of each of some listed files: 0 if it is empty, null if it is unreadable."""
 
     def catalog(self) -> DataFrame:
         return session_catalog(self.listing(), self.prefix)
 
     def lines(self, logs: DataFrame) -> DataFrame:
-        """The lines of some rows of the catalog, with their ``kind``."""
-        logs = logs.select("file_name", "kind")
-        return self.raw_lines(logs).join(broadcast_if_small(logs), "file_name")
+        """The lines of some rows of the catalog. A stretch that cannot be read is a null line."""
+        return self.reader(logs)(logs)
 
     def records(self, kind: LogKind, quarantine: str | None = None) -> DataFrame:
         """The typed records of all logs of one kind.
 
         Bad lines are left out, and written with their reasons to ``quarantine`` if that is given.
+        A log that cannot be read is an error, unless the quarantine says so.
         """
-        judged = log_lines.judge_lines(self.lines(self.catalog().where(F.col("kind") == kind.name)))
+        lines = self.lines(self.catalog().where(F.col("kind") == kind.name))
         if quarantine:
-            export_parquet(log_lines.bad_lines(judged), quarantine)
+            bad = export_parquet(log_lines.bad_lines(log_lines.judge_lines(lines)), quarantine)
+            # What the quarantine has noted as unreadable goes on as an empty, and so bad, line.
+            noted = bad.where(F.col("line").isNull()).select("file_name", F.lit("").alias("blank"))
+            lines = lines.join(broadcast_if_small(noted.distinct()), "file_name", "left")
+            lines = lines.withColumn("line", F.coalesce("line", "blank"))
+        judged = log_lines.judge_lines(log_lines.require_readable(lines))
         return log_lines.typed_records(log_lines.good_lines(judged), kind)
 
     def bad_lines(self) -> DataFrame:
         return log_lines.bad_lines(log_lines.judge_lines(self.lines(self.catalog())))
 
-    def row_counts(self, files: DataFrame) -> DataFrame:
-        """``csv_rows`` of each of the given files, empty ones included."""
-        counts = log_lines.csv_row_counts(self.raw_lines(files))
-        return files.select("file_name").join(counts, "file_name", "left").fillna(0)
-
 
 class ShippedLogs(LogSource):
     """Logs held as the tables ``log_files``, with both listings, and ``log_lines``."""
 
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder.path, name)
+
     def listing(self) -> DataFrame:
-        return read_table(self.spark, self.folder.path, "log_files").drop("mtime_after")
+        return self._table("log_files").drop("mtime_after")
 
     def relisting(self) -> DataFrame:
-        files = read_table(self.spark, self.folder.path, "log_files")
+        files = self._table("log_files")
         return files.select("file_name", F.col("mtime_after").alias("mtime")).dropna()
 
-    def raw_lines(self, files: DataFrame) -> DataFrame:
-        return read_table(self.spark, self.folder.path, "log_lines")
+    def reader(self, logs: DataFrame) -> LineReader:
+        lines = self._table("log_lines")
+        return lambda some: lines.join(broadcast_if_small(some["file_name", "kind"]), "file_name")
+
+    def row_counts(self, files: DataFrame) -> DataFrame:
+        counts = log_lines.csv_row_counts(self._table("log_lines"))
+        return files.select("file_name").join(counts, "file_name", "left").fillna(0)
+
+
+def _with_kind(lines: DataFrame) -> DataFrame:
+    endings = (F.when(F.col("file_name").endswith(f"__{k.name}.csv"), k.name) for k in KINDS)
+    return lines.withColumn("kind", F.coalesce(*endings))
 
 
 class LogFolder(LogSource):
-    """Logs as CSV files in one folder. A large file is read by many tasks."""
+    """Logs as CSV files in one folder, which tasks list and read. Only chosen files are opened."""
 
     def listing(self) -> DataFrame:
-        schema = "file_name string, length bigint, millis bigint"
-        files = local_frame(self.spark, schema, self.folder.files())
-        return files.withColumn("mtime", from_epoch_micros(F.col("millis") * 1000)).drop("millis")
-
-    def raw_lines(self, files: DataFrame) -> DataFrame:
-        wanted = {row.file_name for row in files.select("file_name").collect()}
-        names = [name for name, length, _ in self.folder.files() if length and name in wanted]
-        if not names:
-            return local_frame(self.spark, TABLE_SCHEMAS["log_lines"])
-        # A file that vanishes or breaks off ends up without a header or with a torn last line.
-        reader = self.spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
-        paths = [escape_glob(f"{self.folder.path}/{name}") for name in names]
-        scanned, blocks = _scan(reader.text(paths, lineSep="\n"))
-
-        whole_file = Window.partitionBy("file_path")
-        # The reader drops each LF and a byte-order mark. Any other difference is a missing last LF.
-        unaccounted = F.col("file_size") - F.sum("bytes").over(whole_file)
-        is_torn = ~unaccounted.isin(0, len(log_lines.BYTE_ORDER_MARK.encode()))
-        places = {
-            "file_name": file_name_of("file_path"),
-            "lines_before": F.sum("lines").over(earlier(["file_path"], ["file_block_start"])),
-            "torn_line": F.when(is_torn, F.sum("lines").over(whole_file) - 1),
-        }
-        return _numbered(scanned, blocks.withColumns(places))
-
-
-class CapturedLogs(LogSource):
-    """The logs that the streaming logger has written. All parts of a log count as one file."""
-
-    def _parts(self) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        log = file_name_of(F.regexp_extract("path", r"/file_name=([^/]*)/[^/]*\z", 1))
-        parts = reader.load(escape_glob(self.folder.path)).withColumn("file_name", log)
-        return log_lines.with_kind(parts.drop("content"), self.prefix)
+        files = list_entries(self.folder).where("NOT is_folder")
+        return files.select(F.col("path").alias("file_name"), "length", "mtime")
 
-    def listing(self) -> DataFrame:
-        mtime = instant_as_utc(F.max("modificationTime"))
-        return self._parts().groupBy("file_name").agg(*named(length=F.sum("length"), mtime=mtime))
+    def _parts(self, files: DataFrame) -> DataFrame:
+        """The ``batch``, ``path`` and ``length`` of whatever makes up each listed file."""
+        return files.select("file_name", "length", *named(batch=F.lit(0), path=F.col("file_name")))
 
-    def raw_lines(self, files: DataFrame) -> DataFrame:
-        parts = self._parts().join(files, "file_name", "left_semi")
-        paths = [escape_glob(row.path) for row in parts.select("path").collect()]
-        if not paths:
-            return local_frame(self.spark, TABLE_SCHEMAS["log_lines"])
-        text = self.spark.read.option("basePath", self.folder.path).text(paths)
-        records = text.where(~F.col("value").isin([kind.header for kind in KINDS]))
-        scanned, blocks = _scan(records, "file_name", "batch")
+    def reader(self, logs: DataFrame) -> LineReader:
+        blocks = plan_blocks(self.folder, self._parts(logs))
 
-        records_before = F.sum("lines").over(earlier(["file_name"], ["batch", *_BLOCK]))
-        places = {"lines_before": F.zeroifnull(records_before) + 1, "torn_line": F.lit(None)}
-        header = F.concat(log_lines.for_kind(lambda kind: F.lit(kind.header)), F.lit("\n"))
-        first_lines = parts.select("file_name", *named(line_no=F.lit(0), line=header)).distinct()
-        return _numbered(scanned, blocks.withColumns(places)).unionByName(first_lines)
+        def read(some: DataFrame) -> DataFrame:
+            return _with_kind(read_lines(self.folder, blocks.join(some, "file_name", "left_semi")))
 
+        return read
 
-_BLOCK = ["file_path", "file_block_start"]
+    def lines(self, logs: DataFrame) -> DataFrame:
+        # Listed once, so that a log that vanishes is still asked for and shows as unreadable.
+        return super().lines(materialize(logs))
+
+    def row_counts(self, files: DataFrame) -> DataFrame:
+        files = materialize(files)
+        counts = files.join(count_records(self.folder, self._parts(files)), "file_name", "left")
+        rows = F.when(F.col("length") == 0, 0).otherwise(F.col("csv_rows"))
+        return counts.select("file_name", rows.alias("csv_rows"))
 
 
-def _scan(text: DataFrame, *labels: str) -> tuple[DataFrame, DataFrame]:
-    """The lines of text files, and one row with the counts of each block that a task read.
+class CapturedLogs(LogFolder):
+    """The logs that the streaming logger has written. All parts of a log count as one file.
 
-    The lines are stored once, so that every later step sees the same ones even if a file grows.
+    A log that was opened but has no record yet has a length of 0, and reads as its header.
     """
-    origin = [f"_metadata.{name}" for name in (*_BLOCK, "file_size")]
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    scanned = materialize(text.select(*origin, *labels, "value", row_id))
-    blocks = scanned.groupBy(*_BLOCK, "file_size", *labels).agg(
-        F.min("row_id").alias("first_id"),
-        F.count("*").alias("lines"),
-        F.sum(F.octet_length("value") + 1).alias("bytes"),
-    )
-    return scanned.select(*_BLOCK, "value", "row_id"), materialize(blocks)
-
-
-def _numbered(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Restore line numbers and line ends from the blocks' places, without shuffling the lines."""
-    line_no = F.zeroifnull("lines_before") + F.col("row_id") - F.col("first_id")
-    line_end = F.when(line_no == F.col("torn_line"), "").otherwise("\n")
-    return scanned.join(broadcast_if_small(blocks), _BLOCK).select(
-        "file_name", line_no.alias("line_no"), F.concat("value", line_end).alias("line")
-    )
+
+    def _all_parts(self) -> DataFrame:
+        kinds = local_frame(self.spark, "path string", [(f"kind={kind.name}",) for kind in KINDS])
+        batches = spread(list_entries(self.folder, kinds).where("is_folder"), "path")
+        layout = r"/batch=(\d+)/[^/]*/file_name=([^/]*)/part-[^/]*\z"
+        batch, log = (F.regexp_extract("path", layout, group) for group in (1, 2))
+        parts = list_entries(self.folder, batches, recursive=True).where(batch != "")
+        return parts.withColumns({"batch": batch.cast("bigint"), "file_name": file_name_of(log)})
+
+    def _parts(self, files: DataFrame) -> DataFrame:
+        return self._all_parts().join(files, "file_name", "left_semi")
+
+    def listing(self) -> DataFrame:
+        found = [self._all_parts()]
+        if (index := self.folder / OPENED_LOGS).has("*/part-*"):
+            reader = self.spark.read.schema("file_name string, kind string").options(**CSV_OPTIONS)
+            opened = instant_as_utc("_metadata.file_modification_time").alias("mtime")
+            found.append(reader.csv(f"{escape_glob(index.path)}/*").select("file_name", opened))
+        figures = named(length=F.zeroifnull(F.sum("length")), mtime=F.max("mtime"))
+        return stack(found).groupBy("file_name").agg(*figures)
+
+    def reader(self, logs: DataFrame) -> LineReader:
+        written = super().reader(logs)
+        header = log_lines.for_kind(lambda kind: F.lit(f"{kind.header}\n"))
+        first_line = ["file_name", "kind", *named(line_no=F.lit(0), line=header)]
+        return lambda some: written(some).unionByName(some.where("length = 0").select(first_line))
 
 
 def read_ticks_csv(logs: LogSource, quarantine: str | None = None) -> DataFrame:
@@ -185,11 +187,15 @@ def read_events_csv(logs: LogSource, quarantine: str | None = None) -> DataFrame
 def read_csv_inferred(spark: SparkSession, path: str, sample_records: int = 1000) -> DataFrame:
     """Read a log of unknown layout, with types inferred from its first records.
 
-    A later value that does not fit is an error. ``infer_log_types`` finds such values beforehand.
+    Whole numbers get 64 bits. A later value that does not fit is an error; ``infer_log_types``
+    finds such values beforehand.
     """
     options = {"header": True, "escape": '"'}
     head = spark.read.text(escape_glob(path)).head(sample_records + 1)
     sample = spark.sparkContext.parallelize([line.value for line in head], 1)
     schema = spark.read.csv(sample, inferSchema=True, **options).schema
+    for field in schema:
+        if field.dataType == IntegerType():
+            field.dataType = LongType()
     reader = spark.read.option("timeZone", "UTC")
     return reader.csv(escape_glob(path), schema, mode="FAILFAST", **options)

@@ -1,18 +1,24 @@
-"""Parquet tables that are replaced a day, or an hour, at a time, and all together or not at all.
+"""Parquet tables that are replaced a part at a time, and all together or not at all.
 
-Plain Parquet cannot update rows, and an overwrite that stops halfway leaves a damaged table. So
-each period of a table has two folders, ``<table>/day=2025-03-04/slot=0`` and ``slot=1``, and a
-small JSON file says which one is current. An update writes the spare slots and then that file.
-Until then readers see the old tables, and a job that is stopped simply starts again.
+Plain Parquet cannot update rows, and an overwrite that stops halfway leaves a damaged table. So a
+table is cut into *parts*, by day or hour and by a hash of the symbol, and every update writes its
+parts to new folders: ``<table>/day=2025-03-04/bucket=3/version=<id>``. A small JSON file, written
+last, says which are current. Until then readers see the old tables, and a job that is stopped
+simply starts again.
 
 There may be one writer at a time, which replaces a table at most once per commit. What a reader has
-opened stays valid through the next commit.
+opened stays valid for ``RETENTION_SECONDS`` after it has been replaced. A running job then removes
+the folders that it wrote itself; those of earlier runs are only listed, by ``unused_folders``.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from contextlib import suppress
 from copy import deepcopy
+from time import monotonic
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,33 +27,48 @@ from pyspark.sql.types import StructType
 from tickloom.functions.clock import day_of
 from tickloom.functions.columns import ColumnLike
 from tickloom.sources.exports import CODEC
-from tickloom.sources.folder import Folder, escape_glob
+from tickloom.sources.folder import Folder, OwnFolder, escape_glob
 
 GRAINS = ("day", "hour")
+RETENTION_SECONDS = 3600
 
 # The period of rows whose time is null. It sorts after all others.
 UNDATED = "undated"
 
-# An update of more periods than this is first shuffled by period, to avoid many small files.
-_PERIODS_PER_TASK = 16
+# By root folder, the folders that this run has written, and since when each has been out of use.
+_written: dict[str, dict[str, float | None]] = defaultdict(dict)
+
+
+class Part(NamedTuple):
+    period: str
+    bucket: int = 0
+
+    def __str__(self) -> str:
+        return f"{self.period}/{self.bucket}"
+
+    @classmethod
+    def named(cls, name: str) -> "Part":
+        period, bucket = name.split("/")
+        return cls(period, int(bucket))
 
 
 class PeriodTables:
     """The tables in one folder as last committed, plus this object's own uncommitted changes.
 
-    ``grain`` only matters for a new folder; an existing one keeps its own.
+    ``grain`` and ``buckets`` only matter for a new folder; an existing one keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "day"):
-        if grain not in GRAINS:
-            raise ValueError(f"the grain is one of {GRAINS}, not {grain}")
+    def __init__(self, spark: SparkSession, folder: str, grain: str = "day", buckets: int = 1):
+        if grain not in GRAINS or buckets < 1:
+            raise ValueError(f"the grain is one of {GRAINS}, and there is at least one bucket")
         self.spark, self.folder = spark, Folder(spark, folder)
-        self._committed = self._read_state() or {"version": 0, "grain": grain, "tables": {}}
+        empty = {"version": 0, "grain": grain, "buckets": buckets, "tables": {}}
+        self._committed = self._read_state() or empty
         self._state = deepcopy(self._committed)
-        self.grain = self._state["grain"]
+        self.grain, self.buckets = self._state["grain"], self._state["buckets"]
 
     def _read_state(self) -> dict | None:
-        # The state file has two slots as well: if writing one was cut short, the other still holds.
+        # The state file has two slots: if writing one was cut short, the other still holds.
         states = []
         for name in self.folder.find("_state-[01].json"):
             with suppress(ValueError):
@@ -73,11 +94,23 @@ class PeriodTables:
         """How far the tables' source had been read, as last given with a commit."""
         return self._committed.get("source_position", {})
 
+    def names(self) -> list[str]:
+        return list(self._state["tables"])
+
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 
-    def periods(self, table: str) -> list[str]:
-        return sorted(self._state["tables"][table]["slots"]) if self.has(table) else []
+    def _versions(self, table: str) -> dict[str, str]:
+        return self._state["tables"].get(table, {}).get("versions", {})
+
+    def parts(self, table: str, periods: Collection[str] | None = None) -> set[Part]:
+        """The parts that a table has, in all periods or in some."""
+        stored = map(Part.named, self._versions(table))
+        return {part for part in stored if periods is None or part.period in periods}
+
+    def bucket(self) -> Column:
+        """The bucket of a row's symbol."""
+        return F.pmod(F.xxhash64("symbol"), F.lit(self.buckets)).cast("int")
 
     def period_of(self, time: ColumnLike) -> Column:
         """The name of a time's period, such as ``2025-03-04`` or ``2025-03-04T16``."""
@@ -86,66 +119,66 @@ class PeriodTables:
             name = F.concat(name, F.lit("T"), F.lpad(F.hour(time).cast("string"), 2, "0"))
         return F.coalesce(name, F.lit(UNDATED))
 
-    def periods_in(self, rows: DataFrame, time: ColumnLike) -> list[str]:
-        return sorted(row[0] for row in rows.select(self.period_of(time)).distinct().collect())
+    def parts_of(self, rows: DataFrame, time: ColumnLike) -> set[Part]:
+        """The parts that rows fall in. The calendar and the number of buckets bound them."""
+        found = rows.select(self.period_of(time), self.bucket()).distinct()
+        return {Part(*row) for row in found.collect()}
 
-    def read(self, table: str, periods: Iterable[str] | None = None) -> DataFrame:
-        """Some periods of a table, or all. Only their folders are listed."""
+    def _folder_of(self, table: str, part: Part) -> str:
+        version = self._versions(table)[str(part)]
+        return f"{table}/{self.grain}={part.period}/bucket={part.bucket}/version={version}"
+
+    def read(self, table: str, parts: Iterable[Part] | None = None) -> DataFrame:
+        """Some parts of a table, or all. Only their folders are listed."""
         if not self.has(table):
             raise FileNotFoundError(f"no table {table} in {self.folder.path}")
-        stored = self._state["tables"][table]
-        slots, root = stored["slots"], escape_glob(f"{self.folder.path}/{table}")
-        wanted = slots.keys() if periods is None else slots.keys() & periods
-        paths = [f"{root}/{self.grain}={period}/slot={slots[period]}" for period in sorted(wanted)]
-        return self.spark.read.schema(StructType.fromJson(stored["schema"])).parquet(*paths)
+        wanted = self.parts(table) if parts is None else self.parts(table) & set(parts)
+        paths = [escape_glob(f"{self.folder.path}/{self._folder_of(table, p)}") for p in wanted]
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        return self.spark.read.schema(schema).parquet(*sorted(paths))
+
+    def clear(self, table: str, parts: Iterable[Part]) -> None:
+        """Empty some parts of a table."""
+        for part in parts:
+            self._versions(table).pop(str(part), None)
 
     def replace(
         self,
         table: str,
         rows: DataFrame,
         time: str | None = None,
-        periods: Collection[str] = (),
+        parts: Collection[Part] = (),
         order: Sequence[str] = (),
     ) -> DataFrame:
-        """Replace the periods that ``rows`` fall in, and return the rows as stored.
+        """Replace the parts that ``rows`` fall in, and return the rows as stored.
 
-        Without a ``time`` column the table has a single period. Any of ``periods`` that gets no
-        rows is emptied. ``order`` sorts the rows within each file.
+        Without a ``time`` column the table has a single period, and without a symbol a single
+        bucket. Any of ``parts`` that gets no rows is emptied. With an ``order``, the rows stay in
+        their partitions and are sorted there; otherwise each part's rows are brought together.
         """
         self._require_sole_writer()
-        current = self._committed["tables"].get(table, {}).get("slots", {})
-        in_slot_zero = [period for period, slot in current.items() if slot == 0]
-        dated = rows.withColumn(self.grain, self.period_of(time or F.lit(None)))
-        if len(periods) > _PERIODS_PER_TASK:
-            dated = dated.hint("rebalance", self.grain)
-        seen = Observation()
+        is_bucketed = self.buckets > 1 and "symbol" in rows.columns
+        version = f"{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        place = {
+            self.grain: self.period_of(time or F.lit(None)),
+            "bucket": self.bucket() if is_bucketed else F.lit(0),
+            "version": F.lit(version),
+        }
+        placed, seen = rows.withColumns(place), Observation()
         (
-            dated.observe(seen, F.collect_set(self.grain).alias("periods"))
-            .withColumn("slot", F.col(self.grain).isin(in_slot_zero).cast("int"))
-            .sortWithinPartitions(self.grain, "slot", *order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.grain, "slot")
-            .parquet(f"{self.folder.path}/{table}", compression=CODEC)
+            (placed if order else placed.hint("rebalance", self.grain, "bucket"))
+            .observe(seen, F.collect_set(F.concat_ws("/", self.grain, "bucket")).alias("parts"))
+            .sortWithinPartitions(*place, *order)
+            .write.partitionBy(*place)
+            .parquet(f"{self.folder.path}/{table}", "append", compression=CODEC)
         )
-        written = seen.get["periods"]
-        slots = {period: slot for period, slot in current.items() if period not in periods}
-        slots |= {period: int(current.get(period) == 0) for period in written}
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "slots": slots}
+        self.clear(table, parts)
+        versions = self._versions(table) | dict.fromkeys(seen.get["parts"], version)
+        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "versions": versions}
+        written = [Part.named(name) for name in seen.get["parts"]]
+        _written[self.folder.path].update((self._folder_of(table, part), None) for part in written)
         return self.read(table, written)
 
-    def merge(
-        self,
-        table: str,
-        fresh: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        time: str | None = None,
-        periods: Sequence[str] = (UNDATED,),
-    ) -> DataFrame:
-        """Replace some periods by ``combine`` of their stored rows and fresh ones."""
-        rows = fresh.unionByName(self.read(table, periods)) if self.has(table) else fresh
-        return self.replace(table, combine(rows), time, periods)
-
     def commit(self, load: int | None = None, source_position: dict | None = None) -> None:
         """Show all changes to readers at once."""
         self._require_sole_writer()
@@ -153,3 +186,19 @@ class PeriodTables:
         self._state.update(version=self.version + 1, load=load, source_position=position)
         (self.folder / f"_state-{self.version % 2}.json").write_text(json.dumps(self._state))
         self._committed = deepcopy(self._state)
+        self._retire_own_folders()
+
+    def _current_folders(self) -> set[str]:
+        return {self._folder_of(table, part) for table in self.names() for part in self.parts(table)}
+
+    def _retire_own_folders(self) -> None:
+        own, now = _written[self.folder.path], monotonic()
+        for name in own.keys() - self._current_folders():
+            own[name] = own[name] or now
+            if now - own[name] > RETENTION_SECONDS:
+                OwnFolder(self.spark, f"{self.folder.path}/{name}").discard()
+                del own[name]
+
+    def unused_folders(self) -> list[str]:
+        """Folders that no table refers to. They may go once no reader or writer is at work."""
+        return sorted(set(self.folder.find("*/*/bucket=*/version=*")) - self._current_folders())

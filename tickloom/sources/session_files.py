@@ -1,15 +1,12 @@
 """Older lakes: a flat folder with one Parquet file per log, each with its own inferred types."""
 
 import json
-import re
-from collections import defaultdict
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import LongType, StructType
@@ -17,14 +14,17 @@ from pyspark.sql.types import LongType, StructType
 from tickloom.functions.clock import floor_div, from_epoch_micros
 from tickloom.functions.text import file_name_of
 from tickloom.operators.ticks import union_sessions
-from tickloom.runtime import local_frame
+from tickloom.runtime import cached, local_frame
 from tickloom.schemas import KINDS, TABLE_SCHEMAS, LogKind
+from tickloom.sources.files import file_system
 from tickloom.sources.folder import Folder, escape_glob
 
+_FILE_HASH = "xxhash64(_metadata.file_path)"
+
 
 def _stored_schema(uri: str) -> str:
     """A file's schema, from its footer. Spark can read nanosecond times only as numbers."""
-    files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe="%/:@")))
+    files, path = file_system(quote(uri, safe="%/:@"))
     schema = StructType()
     with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
         for field in file.schema_arrow:
@@ -38,14 +38,20 @@ def _stored_schemas(uris: pd.Series) -> pd.Series:
     return uris.map(_stored_schema)
 
 
-def _read_alike(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
+def _read_alike(spark: SparkSession, schema: StructType, glob: str, chosen: Column) -> DataFrame:
     """Files of one schema. Rows that do not name their log come from the log of the file's name."""
     log = F.regexp_replace(file_name_of("_metadata.file_path"), r"\.parquet\z", ".csv")
     identity = {"source_file": log, "seq": F.col("_metadata.row_index") + 1}
     derived = {name: value for name, value in identity.items() if name not in schema.names}
     if schema["utc_now"].dataType == LongType():
         derived["utc_now"] = from_epoch_micros(floor_div(F.col("utc_now"), 1000))
-    return spark.read.schema(schema).parquet(*paths).withColumns(derived)
+    return spark.read.schema(schema).parquet(glob).where(chosen).withColumns(derived)
+
+
+def _among(files: DataFrame) -> Column:
+    """A filter that Spark applies to its own listing, before it opens any file."""
+    (hashes,) = files.agg(F.concat_ws(",", F.collect_list(F.col("hash").cast("string")))).first()
+    return F.expr(f"{_FILE_HASH} IN ({hashes})") if hashes else F.lit(False)
 
 
 def session_file_pattern(kind: LogKind) -> str:
@@ -55,27 +61,34 @@ def session_file_pattern(kind: LogKind) -> str:
 def read_session_files(spark: SparkSession, folder: str, kind: LogKind) -> DataFrame:
     """All ``*__<kind>.parquet`` files as one typed table; finding none is an error.
 
-    Executors read the files' footers, and files with equal types are then scanned together.
+    Executors read the files' footers, and files with equal types are then scanned together. Only
+    the distinct schemas are collected, and a hash of each file that lacks the most common one.
     """
     pattern = session_file_pattern(kind)
-    if not (found := Folder(spark, folder).paths(pattern)):
+    if not Folder(spark, folder).has(pattern):
         raise FileNotFoundError(f"no {pattern} files in {folder}")
-    listed = spark.read.schema(kind.lake_schema).parquet(*found)
-    files = spark.createDataFrame([(uri,) for uri in listed.inputFiles()], "uri string")
-    described = files.withColumn("schema", F.pandas_udf(_stored_schemas, "string")("uri"))
-    alike = defaultdict(list)
-    for uri, schema in described.collect():
-        alike[schema].append(escape_glob(unquote(uri)))
-    sessions = [
-        _read_alike(spark, StructType.fromJson(json.loads(schema)), paths)
-        for schema, paths in alike.items()
-    ]
-    return union_sessions(local_frame(spark, kind.lake_schema), *sessions).select(kind.lake_columns)
+    glob = f"{escape_glob(folder)}/{pattern}"
+    footer = F.pandas_udf(_stored_schemas, "string")("_metadata.file_path").alias("schema")
+    listed = spark.read.format("binaryFile").load(glob)
+    sessions = [local_frame(spark, kind.lake_schema)]
+    with cached(listed.select(F.expr(_FILE_HASH).alias("hash"), footer)) as files:
+        schemas = files.groupBy("schema").count().orderBy(F.desc("count")).collect()
+        for rank, (schema, _) in enumerate(schemas):
+            is_alike = F.col("schema") == schema
+            chosen = _among(files.where(is_alike)) if rank else ~_among(files.where(~is_alike))
+            stored = StructType.fromJson(json.loads(schema))
+            sessions.append(_read_alike(spark, stored, glob, chosen))
+    return union_sessions(*sessions).select(kind.lake_columns)
 
 
 def session_file_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The logs that such files are copies of, so that they are not converted a second time."""
-    patterns = ",".join(session_file_pattern(kind) for kind in KINDS)
-    names = Folder(spark, folder).find(f"{{{patterns}}}")
-    logs = [(f"{name.removesuffix('.parquet')}.csv", None) for name in names]
-    return local_frame(spark, TABLE_SCHEMAS["lake_files"], logs)
+    pattern = f"{{{','.join(map(session_file_pattern, KINDS))}}}"
+    if not (lake := Folder(spark, folder)).has(pattern):
+        return local_frame(spark, TABLE_SCHEMAS["lake_files"])
+    # A copy may also be a folder of parts.
+    stem = rf"([^/]*__(?:{'|'.join(kind.name for kind in KINDS)}))\.parquet(?:/[^/]*)?\z"
+    log = F.concat(file_name_of(F.regexp_extract("_metadata.file_path", stem, 1)), F.lit(".csv"))
+    listed = spark.read.format("binaryFile").load(f"{escape_glob(lake.path)}/{pattern}")
+    converted_at = F.lit(None).cast("timestamp_ntz").alias("converted_at")
+    return listed.select(log.alias("source_file"), converted_at).distinct()

@@ -23,6 +23,7 @@ from tickloom.runtime import local_frame, shuffle_partitions
 from tickloom.schemas import EVENTS, KINDS, QUOTES, TICKS, LogKind
 from tickloom.sources.exports import CSV_OPTIONS
 from tickloom.sources.folder import Folder, TemporaryFolder, escape_glob
+from tickloom.sources.logs import OPENED_LOGS
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.control import start
 
@@ -38,7 +39,6 @@ _LOG_OPTIONS = {
     "fs.file.impl.disable.cache": True,
 }
 _LOG_FOLDERS = ("symbol_key", "file_name")
-_OPENED = "_index/opened"
 
 
 def _log_writer(records: DataFrame, kind: LogKind) -> DataFrameWriter:
@@ -67,9 +67,9 @@ class SessionLogs:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             target = self.folder / f"{table}/batch={batch_id}"
             if not target.exists():
-                staging = TemporaryFolder(self.folder / "_staging", "batch")
-                writer_of(batch).options(**_LOG_OPTIONS).csv(staging.path, "append")
-                staging.publish(target)
+                with TemporaryFolder(self.folder / "_staging", "batch") as staging:
+                    writer_of(batch).options(**_LOG_OPTIONS).csv(staging.path, "append")
+                    staging.publish(target)
 
         return start(stream, write_batch, f"{self.folder.path}/_checkpoints/{table}", self.every)
 
@@ -84,9 +84,8 @@ class SessionLogs:
         self, stream: DataFrame, kind: LogKind, records_of: Callable[[DataFrame], DataFrame]
     ) -> StreamingQuery:
         """Turn each batch of a stream into records, and append them to their sessions' logs."""
-        return self._append(
-            stream, f"kind={kind.name}", lambda batch: _log_writer(records_of(batch), kind)
-        )
+        stamped, table = feed.stamp_receipt(stream), f"kind={kind.name}"
+        return self._append(stamped, table, lambda batch: _log_writer(records_of(batch), kind))
 
     def capture_ticks(self, trades: DataFrame, settings: Settings) -> StreamingQuery:
         return self.write_sessions(trades, TICKS, lambda rows: feed.capture_ticks(rows, settings()))
@@ -101,7 +100,7 @@ class SessionLogs:
 
     def register_logs(self, changes: DataFrame) -> StreamingQuery:
         """Keep a list of all opened logs, since one that gets no record has no folder."""
-        return self._append(changes, _OPENED, lambda rows: feed.opened_logs(rows).write)
+        return self._append(changes, OPENED_LOGS, lambda rows: feed.opened_logs(rows).write)
 
     def capture_all(self, tables: str, files_per_batch: int | None = None) -> list[StreamingQuery]:
         """Start the whole logger on ``trade_feed``, ``quote_feed`` and ``logger_settings``."""
@@ -129,7 +128,7 @@ class SessionLogs:
             for kind in KINDS
         ]
         return (
-            stack([*written, self._stored(_OPENED, ("file_name", "kind"))])
+            stack([*written, self._stored(OPENED_LOGS, ("file_name", "kind"))])
             .groupBy("file_name", "kind")
             .agg(
                 F.count("utc_now").alias("records"),
