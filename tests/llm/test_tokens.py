@@ -32,7 +32,7 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def tokenizer(spark):
-    return Tokenizer(spark)
+    return Tokenizer(spark, end_id=7)
 
 
 @pytest.fixture
@@ -42,13 +42,15 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+LETTERS = st.text(st.characters(max_codepoint=0x500), max_size=4)
 AWKWARD = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "^", "'s", "Σ", "\u0301", "<|endoftext|>"])
 
 
 @settings(max_examples=25, deadline=None, database=None)
-@given(st.lists(st.lists(st.text(max_size=4) | AWKWARD).map("".join), min_size=20, max_size=40))
+@given(st.lists(st.lists(st.text(max_size=4) | LETTERS | AWKWARD).map("".join), min_size=20, max_size=40))
 def test_cached_words_give_the_ids_of_whole_texts(tokenizer, texts):
-    ((_, ids, offsets),) = tokenizer.encode([pa.record_batch({"text": texts})], end_id=7)
+    assert tokenizer.by_word
+    ((_, ids, offsets),) = tokenizer.encode([pa.record_batch({"text": texts})])
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == plain_ids(texts, 7)
 
 

@@ -29,10 +29,26 @@ def list_array(pieces: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate(pieces))
 
 
+def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The stretches of an array between consecutive offsets as byte strings, without a copy."""
+    buffers = map(pa.py_buffer, ((offsets * values.itemsize).astype(np.int32), values))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
+def from_binary(strings: pa.BinaryArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of :func:`as_binary`."""
+    _, bounds, data = strings.buffers()
+    offsets = np.frombuffer(bounds, np.int32, len(strings) + 1, 4 * strings.offset)
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]).astype(np.int64) // values.itemsize
+
+
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words between ASCII white space, and the offsets of each text's words among them."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
     words = pieces.flatten()
-    filled = pc.binary_length(words).to_numpy() > 0
-    offsets = offsets_of(filled)[pieces.offsets.to_numpy()]
-    return words.filter(filled).dictionary_encode(), offsets
+    # White space at either end of a text leaves an empty piece.
+    filled, offsets = pc.binary_length(words).to_numpy() > 0, pieces.offsets.to_numpy()
+    empty = np.flatnonzero(~filled)
+    words = words.filter(filled) if len(empty) else words
+    return words.dictionary_encode(), offsets - np.searchsorted(empty, offsets)

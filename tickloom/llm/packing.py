@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.batches import as_binary, from_binary
 from tickloom.llm.hilbert import hilbert_keys
 from tickloom.llm.tokenizer import Tokenizer
 from tickloom.operators.frames import earlier
@@ -24,12 +25,13 @@ END_ID = 1
 _FEATURES = 1 << 16
 _DIMENSIONS, _BITS = 6, 10
 _ID_BYTES = 4
+_BATCH_PIECES = 512
 
 
 def _curve_keys(documents: list[np.ndarray], projection: np.ndarray) -> np.ndarray:
     points = np.empty((len(documents), _DIMENSIONS))
     for point, ids in zip(points, documents):
-        features, counts = np.unique(ids % _FEATURES, return_counts=True)
+        features, counts = np.unique(ids, return_counts=True)
         point[:] = np.sqrt(counts / len(ids)) @ projection[features]
     # Projections of unit vectors are standard normal, which this spreads evenly over the grid.
     shares = 1 / (1 + np.exp(-1.702 * points))
@@ -37,21 +39,30 @@ def _curve_keys(documents: list[np.ndarray], projection: np.ndarray) -> np.ndarr
 
 
 def _encode(
-    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int, seed: int
+    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, seed: int
 ) -> Iterator[pa.RecordBatch]:
     projection = np.random.default_rng(seed).standard_normal((_FEATURES, _DIMENSIONS))
-    for rows, ids, offsets in tokenizer.encode(batches, end_id):
-        documents = np.split(ids.astype("<u4", copy=False), offsets[1:-1])
+    for rows, ids, offsets in tokenizer.encode(batches):
+        hashed = np.split(ids.astype(np.uint16, copy=False), offsets[1:-1])
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
-                "curve_key": _curve_keys(documents, projection),
+                "curve_key": _curve_keys(hashed, projection),
                 "doc_tokens": np.diff(offsets),
-                "token_ids": [document.tobytes() for document in documents],
+                "token_ids": as_binary(ids, offsets),
             }
         )
 
 
+def _widen(batches: Iterable[pa.RecordBatch], id_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Ids are stored and shuffled as narrow as they fit, and handed out with 32 bits."""
+    for batch in batches:
+        for rows in (batch.slice(at, _BATCH_PIECES) for at in range(0, len(batch), _BATCH_PIECES)):
+            ids, offsets = from_binary(rows["token_ids"].cast(pa.binary()), f"<u{id_bytes}")
+            wide = as_binary(ids.astype(f"<u{_ID_BYTES}"), offsets)
+            yield rows.drop_columns("token_ids").append_column("token_ids", wide)
+
+
 def _positions(encoded: DataFrame) -> DataFrame:
     """For each ``row_no``, the number of tokens before it on the curve."""
     order = ["curve_key", "doc_id", "ids_hash", "row_no"]
@@ -87,15 +98,16 @@ def pack_documents(
     text is the end id alone, and a long one runs over as many sequences as it needs. Ties on the
     curve go by ``doc_id``, nulls first. No rows give no pieces. Other columns are ignored.
     """
-    tokenizer = Tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = Tokenizer(docs.sparkSession, end_id, tokenizer_path)
     encoded = materialize(
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(
-            partial(_encode, tokenizer=tokenizer, end_id=end_id, seed=seed),
+            partial(_encode, tokenizer=tokenizer, seed=seed),
             "doc_id long, curve_key long, doc_tokens long, token_ids binary",
         )
         .withColumn("ids_hash", F.xxhash64("token_ids"))
-        .withColumn("row_no", F.monotonically_increasing_id())
+        .withColumn("row_no", F.monotonically_increasing_id()),
+        compression="snappy",
     )
     sequences = F.sequence(
         F.expr(f"position div {sequence_tokens:d}"),
@@ -104,7 +116,8 @@ def pack_documents(
     opening = F.col("sequence_id") * sequence_tokens - F.col("position")
     start = F.greatest(opening, F.lit(0))
     length = F.least(opening + sequence_tokens, F.col("doc_tokens")) - start
-    return (
+    width = tokenizer.id_bytes
+    pieces = (
         encoded.join(_positions(encoded), "row_no")
         .withColumn("sequence_id", F.explode(sequences))
         .select(
@@ -115,9 +128,10 @@ def pack_documents(
             "sequence_id",
             (start - opening).alias("offset"),
             "curve_key",
-            F.substring("token_ids", start * _ID_BYTES + 1, length * _ID_BYTES).alias("token_ids"),
+            F.substring("token_ids", start * width + 1, length * width).alias("token_ids"),
         )
     )
+    return pieces.mapInArrow(partial(_widen, id_bytes=width), pieces.schema)
 
 
 def assemble_sequences(

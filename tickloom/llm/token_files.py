@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.batches import as_binary
 from tickloom.llm.task_files import new_file, new_folder, open_file
 from tickloom.llm.tokenizer import Tokenizer
 from tickloom.operators.frames import earlier
@@ -29,17 +30,16 @@ from tickloom.sources.folder import Folder, escape_glob
 END_ID = 2
 
 _SHARD = "shard string, id_bytes int, n_docs long, n_tokens long"
-_IDS_PER_BATCH = 2 << 20
+_IDS_PER_BATCH = 1 << 19
 
 
 def _write_shard(
-    batches: Iterable[pa.RecordBatch], folder_uri: str, tokenizer: Tokenizer, end_id: int
+    batches: Iterable[pa.RecordBatch], folder_uri: str, tokenizer: Tokenizer
 ) -> Iterator[pa.RecordBatch]:
-    slices = tokenizer.encode(batches, end_id)
+    slices = tokenizer.encode(batches)
     if (first := next(slices, None)) is None:
         return
     shard = f"part-{TaskContext.get().partitionId():08d}"
-    id_bytes = 2 if max(tokenizer.max_id, end_id) < 1 << 16 else 4
     n_docs = n_tokens = 0
     with (
         new_file(folder_uri, f"{shard}.bin") as tokens,
@@ -48,12 +48,12 @@ def _write_shard(
     ):
         index.write(bytes(8))
         for rows, ids, offsets in chain([first], slices):
-            tokens.write(ids.astype(f"<u{id_bytes}").tobytes())
+            tokens.write(ids.tobytes())
             index.write((n_tokens + offsets[1:]).astype("<u8").tobytes())
             doc_ids.write(rows["doc_id"].drop_null().to_numpy().astype("<i8").tobytes())
             n_docs += rows.num_rows
             n_tokens += len(ids)
-    width = pa.array([id_bytes], pa.int32())
+    width = pa.array([tokenizer.id_bytes], pa.int32())
     yield pa.record_batch(
         {"shard": [shard], "id_bytes": width, "n_docs": [n_docs], "n_tokens": [n_tokens]}
     )
@@ -73,9 +73,9 @@ def write_token_files(
     order = [F.col("doc_id"), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    tokenizer = Tokenizer(spark, tokenizer_path)
+    tokenizer = Tokenizer(spark, end_id, tokenizer_path)
     with new_folder(spark, path) as folder:
-        write = partial(_write_shard, folder_uri=folder.uri(), tokenizer=tokenizer, end_id=end_id)
+        write = partial(_write_shard, folder_uri=folder.uri(), tokenizer=tokenizer)
         # The window is over one row per partition.
         base = F.coalesce(F.sum("n_tokens").over(earlier(["id_bytes"], ["shard"])), F.lit(0))
         shards = ranges.mapInArrow(write, _SHARD).withColumn("base", base)
@@ -92,13 +92,12 @@ def _read_shard(uri: str, id_bytes: int, base: int) -> Iterator[pa.RecordBatch]:
         for first, end in pairwise([*cuts, len(doc_ids)]):
             local = offsets[first : end + 1] - offsets[first]
             ids = np.frombuffer(tokens.read_buffer(local[-1] * id_bytes), f"<u{id_bytes}")
-            wide = ids.astype("<u4")
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids[first:end],
                     "start": base + offsets[first:end],
                     "n_tokens": np.diff(local),
-                    "token_ids": [wide[a:b].tobytes() for a, b in pairwise(local)],
+                    "token_ids": as_binary(ids.astype("<u4"), local),
                 }
             )
 

@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +12,12 @@ import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
-from tickloom.llm.batches import list_array, offsets_of, split_words, text_slices
+from tickloom.llm.batches import as_binary, from_binary, split_words, text_slices
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
 _SLICE_BYTES = 4 << 20
-_CACHE_BYTES = 64 << 20
-_WORDS_PER_CALL = 256
-_WORD_MARK = "^"
+_MEMO_BYTES = 48 << 20
 
 # Steps that cannot look across white space, and a splitting rule that drops it.
 _LOCAL_NORMALIZERS = [
@@ -32,26 +31,62 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_BYTE_MAPPING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+_ASCII_NON_LETTERS = "".join(sign for sign in map(chr, range(128)) if not sign.isalpha())
 
 
-def _steps(definition: dict, name: str) -> list[dict]:
-    step = definition.get(name)
-    return step.get(f"{name}s", [step]) if step else []
+def _steps(step: dict | None, sequence_key: str) -> list[dict]:
+    return step.get(sequence_key, [step]) if step else []
 
 
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether a text's ids are certain to be those of its words, one after the other."""
-    splitters = (_WORD_SPLIT, {"type": "Whitespace"}, {"type": "WhitespaceSplit"})
-    first, *later = _steps(definition, "pre_tokenizer") or [None]
+    first, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [None]
+    normalizers = _steps(definition["normalizer"], "normalizers")
+    specials = (token["content"] for token in definition["added_tokens"])
     return (
-        first in splitters
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in _LOCAL_NORMALIZERS for step in _steps(definition, "normalizer"))
-        and all([t["content"]] == t["content"].split() for t in definition["added_tokens"])
+        first == _WORD_SPLIT
+        and all(step.items() >= _BYTE_MAPPING.items() for step in later)
+        and all(step in _LOCAL_NORMALIZERS for step in normalizers)
+        and all(re.fullmatch(r"[<\[]\S+", special) for special in specials)
+        and not any(token["single_word"] for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
 
 
+def _packed(id_lists: Iterable[list[int]]) -> pa.BinaryArray:
+    ids, offsets = [], [0]
+    for more in id_lists:
+        ids += more
+        offsets.append(len(ids))
+    return as_binary(np.array(ids, "<u4"), np.array(offsets))
+
+
+class _Memo:
+    """The ids of the strings seen so far, in Arrow arrays that start afresh when they are full."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids_of(self, strings: pa.Array) -> pa.BinaryArray:
+        if self._strings.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        strings = strings.dictionary_encode()
+        wanted = pc.index_in(self._strings, value_set=strings.dictionary)
+        places = np.full(len(strings.dictionary), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+
+        new = strings.dictionary.filter(places < 0)
+        places[places < 0] = len(self._strings) + np.arange(len(new))
+        new_ids = _packed(map(self._encode, new.to_numpy(zero_copy_only=False)))
+        self._strings, self._ids = map(pa.concat_arrays, ([self._strings, new], [self._ids, new_ids]))
+        return self._ids.take(places[strings.indices.to_numpy()])
+
+
 class _TextEncoder:
     """Encodes whole texts, without truncation, padding or special tokens of its own."""
 
@@ -60,58 +95,45 @@ class _TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._ids(text or "") for text in texts.to_pylist()]
-        return np.concatenate(ids), offsets_of([len(each) for each in ids])
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        return _packed(self._text_ids(text or "") for text in texts.to_pylist())
 
 
 class _WordEncoder(_TextEncoder):
-    """Gives the same ids several times faster, by encoding each distinct word only once."""
+    """Gives the same ids several times faster, by encoding each distinct word only once.
+
+    Most words are Latin, Greek or Cyrillic letters and perhaps some punctuation. Their letters go
+    straight to the tokenizer's model, spelled as its earlier steps would spell them.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._mark = self._ids(_WORD_MARK)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """One call for many words, with a mark after each, unless the mark is ambiguous."""
-        if len(self._mark) == 1:
-            ids = self._ids(f" {_WORD_MARK} ".join([*words, ""]))
-            is_mark = ids == self._mark[0]
-            if is_mark.sum() == len(words):
-                offsets = np.append(0, np.flatnonzero(is_mark) - np.arange(len(words)))
-                return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_mark])
-        return list_array([self._ids(word) for word in words])
-
-    def _places(self, words: pa.Array) -> np.ndarray:
-        """Where distinct words stand in the cache, after the new ones have been added."""
-        if self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
-            self._forget()
-        wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        new_ids = [self._encode_words(call.to_pylist()) for call in calls]
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        self._words = pa.concat_arrays([self._words, new])
-        return places
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, offsets = split_words(texts)
-        places = self._places(words.dictionary.cast(pa.string()))
-        ids = self._word_ids.take(places).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
+        pieces = {sign: self._pieces(sign) for sign in map(chr, range(0x500)) if sign.isalpha()}
+        spelling = {ord(letter): each[0] for letter, each in pieces.items() if len(each) == 1}
+        merge = self._tokenizer.model.tokenize
+        self._letters, self._ignores_case = "".join(map(chr, spelling)), pieces["A"] == pieces["a"]
+        self._stems = _Memo(lambda stem: [token.id for token in merge(stem.translate(spelling))])
+        self._rests = _Memo(self._text_ids)
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer = self._tokenizer.normalizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        words, offsets = split_words(texts.cast(pa.string()))
+        distinct, size = words.dictionary, pc.binary_length
+        stems = pc.ascii_rtrim(distinct, _ASCII_NON_LETTERS)
+        rests = pc.utf8_ltrim(distinct, self._letters)
+        is_plain = pc.equal(pc.add(size(stems), size(rests)), size(distinct))
+        stems = pc.if_else(is_plain, pc.ascii_lower(stems) if self._ignores_case else stems, "")
+        rests = pc.if_else(is_plain, rests, distinct)
+        both = pc.binary_join_element_wise(self._stems.ids_of(stems), self._rests.ids_of(rests), b"")
+        ids, word_offsets = from_binary(both.take(words.indices), "<u4")
+        return as_binary(ids, word_offsets[offsets])
 
 
 class Tokenizer:
@@ -120,11 +142,12 @@ class Tokenizer:
     ``path`` defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, end_id: int, path: str | None = None):
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
         definition = file.read_text(encoding="utf-8")
-        self.max_id = max(tokenizers.Tokenizer.from_str(definition).get_vocab().values())
-        self._by_word = _encodes_words_apart(json.loads(definition))
+        largest = max(end_id, *tokenizers.Tokenizer.from_str(definition).get_vocab().values())
+        self.end_id, self.id_bytes = end_id, 2 if largest < 1 << 16 else 4
+        self.by_word = _encodes_words_apart(json.loads(definition))
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def _encoder(self) -> _TextEncoder:
@@ -132,17 +155,18 @@ class Tokenizer:
         state = self._shared.value
         if "encoder" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            kind = _WordEncoder if self._by_word else _TextEncoder
+            kind = _WordEncoder if self.by_word else _TextEncoder
             state["encoder"] = kind(state["definition"])
         return state["encoder"]
 
     def encode(
-        self, batches: Iterable[pa.RecordBatch], end_id: int
+        self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """In a task, yield slices of rows with the ids of their texts and each text's offset.
 
-        Every text ends in ``end_id``; a null text has no other id.
+        Ids have ``id_bytes`` bytes. Every text ends in ``end_id``; a null one has no other id.
         """
         for rows in text_slices(batches, _SLICE_BYTES):
-            ids, offsets = self._encoder().encode(rows["text"])
-            yield rows, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            ids, offsets = from_binary(self._encoder().encode(rows["text"]), "<u4")
+            ended = np.insert(ids.astype(f"<u{self.id_bytes}"), offsets[1:], self.end_id)
+            yield rows, ended, offsets + np.arange(len(offsets))
