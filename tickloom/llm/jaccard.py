@@ -36,9 +36,9 @@ THRESHOLD = 0.75
 GROUP_MEMBERS = 1024
 
 _LANDMARKS = 8
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _BATCH_TOKENS = 1 << 20
-_BUCKET_TOKENS, _MIN_BUCKETS = 2 << 20, 64
+_BUCKET_TOKENS, _MIN_BUCKETS = 1 << 20, 128
 
 Batches = Iterable[pa.RecordBatch]
 
