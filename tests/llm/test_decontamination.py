@@ -10,7 +10,7 @@ from tickloom.llm.decontamination import cut_contaminated, drop_contaminated, fi
 from tickloom.runtime import local_frame
 
 QUESTION = "one two three four five six seven eight nine ten eleven twelve"
-ITEMS = [(10, QUESTION), (9, "Größe, 7 X"), (9, "Größe, 7 X"), (3, None), (4, " - "), (None, "solo")]
+ITEMS = [(10, QUESTION), *[(9, "Größe, 7 X")] * 2, (3, None), (4, " - "), (None, "solo")]
 
 
 def benchmark(spark, rows=ITEMS):
@@ -57,9 +57,9 @@ def test_overlaps_equal_a_plain_search(spark, broadcast_bytes):
 def test_removal_keeps_everything_else(spark):
     clean = [(2, "Nothing here."), (2, "Nothing here."), (None, None), (3, "")]
     docs = documents(spark, [(1, f"- Start, {QUESTION}. Middle SOLO; end!"), *clean])
-    dropped, cut = (remove(docs, benchmark(spark)) for remove in (drop_contaminated, cut_contaminated))
-    assert_same(dropped, documents(spark, clean))
-    assert_same(cut, documents(spark, [(1, "- Start, Middle end!"), *clean]))
+    assert_same(drop_contaminated(docs, benchmark(spark)), documents(spark, clean))
+    expected = documents(spark, [(1, "- Start, Middle end!"), *clean])
+    assert_same(cut_contaminated(docs, benchmark(spark)), expected)
 
 
 def test_empty_tables(spark):

@@ -46,7 +46,8 @@ def test_links_equal_a_comparison_of_all_pairs(spark, percent, group_members):
         *(" ".join(chain[at : at + 50]) for at in range(0, 200, 5)),
         *(" ".join(rng.choices("ab", k=rng.randrange(60))) for _ in range(60)),
         *(prose(rng, 30) for _ in range(20)),
-        *(None, "", " \n", "A b", "a\tB\n", "b a", "É", "é", "a\xa0b", "a b c d e f g", "a b c d e f g h"),
+        *(None, "", " \n", "A b", "a\tB\n", "b a", "É", "é", "a\xa0b"),
+        *("a b c d e f g", "a b c d e f g h"),
     ]
     rng.shuffle(texts)
     rows = list(enumerate(texts, -5))

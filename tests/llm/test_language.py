@@ -27,7 +27,7 @@ def test_held_out_accuracy(spark, market):
     docs = queries.read_corpus_table(spark, market, "documents")
     is_example = F.pmod(F.hash("text"), F.lit(2)) == 0
     judged = identify_documents(docs.where(~is_example), fit_trigrams(docs.where(is_example), 40))
-    both = judged.select("doc_key.doc_id", F.col("lang").alias("found"), "accepted").join(docs, "doc_id")
+    both = judged.selectExpr("doc_key.doc_id", "lang AS found", "accepted").join(docs, "doc_id")
     assert both.selectExpr("avg(int(accepted AND found = lang))").first()[0] > 0.98
 
 
@@ -62,7 +62,7 @@ def test_other_evidence_settles_only_what_the_text_leaves_open(spark, model):
 
 def test_only_wanted_languages_stay(spark, model):
     kept = [(1, ENGLISH, "de", "s"), (1, ENGLISH, "de", "s"), (None, ENGLISH, None, None)]
-    gone = [(1, GERMAN, "en", "s"), (2, None, "en", "s"), (None, "", "en", "s"), (4, "12", "en", "")]
+    gone = [(1, GERMAN, "en", "s"), (2, None, "en", "s"), (None, "", "en", ""), (4, "1", "en", "")]
     assert_same(keep_languages(labelled(spark, kept + gone), model, ["en"]), labelled(spark, kept))
 
 

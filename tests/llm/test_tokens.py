@@ -29,6 +29,12 @@ ROWS = [
     *((n, prose(RNG, RNG.randrange(60))) for n in range(4, 80)),
 ]
 
+FRAGMENTS = st.one_of(
+    st.text(max_size=4),
+    st.text(st.characters(max_codepoint=0x500), max_size=4),
+    st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", ".", "'s", "Σ", "\u0301", "<|endoftext|>"]),
+)
+
 
 @pytest.fixture(scope="module")
 def tokenizer(spark):
@@ -42,12 +48,8 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-LETTERS = st.text(st.characters(max_codepoint=0x500), max_size=4)
-AWKWARD = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "^", "'s", "Σ", "\u0301", "<|endoftext|>"])
-
-
 @settings(max_examples=25, deadline=None, database=None)
-@given(st.lists(st.lists(st.text(max_size=4) | LETTERS | AWKWARD).map("".join), min_size=20, max_size=40))
+@given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=20, max_size=40))
 def test_cached_words_give_the_ids_of_whole_texts(tokenizer, texts):
     assert tokenizer.by_word
     ((_, ids, offsets),) = tokenizer.encode([pa.record_batch({"text": texts})])

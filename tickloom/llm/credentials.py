@@ -160,7 +160,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 
 
 def redact_secrets(docs: DataFrame, report: DataFrame, mask: str = "<SECRET>") -> DataFrame:
-    """All rows, with the ``live`` and ``shared`` secrets of a :func:`scan_secrets` report masked."""
+    """All rows, with the ``live`` and ``shared`` secrets of their scan's ``report`` masked."""
     risky = F.filter("secrets", lambda secret: secret.verdict.isin("live", "shared"))
     cuts = report.select("doc_key", let(risky, merged).alias("spans")).where(F.size("spans") > 0)
     rows = join_back(keyed_rows(docs), cuts.distinct(), ["doc_key"], "left")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import named
 from tickloom.llm.documents import doc_key, or_empty, without
 from tickloom.llm.spans import let
 from tickloom.llm.trigrams import UNKNOWN, TrigramModel, score_texts
@@ -54,10 +55,10 @@ def _from_logs(logs: Column) -> Column:
 
 def _totals(scored: DataFrame, languages: int) -> DataFrame:
     """The summed votes of each ``name`` at each ``level``, and of the whole corpus."""
-    levels = [F.struct(F.lit(level).alias("level"), F.col(level).alias("name")) for level in _LEVELS]
-    corpus = F.struct(F.lit("corpus").alias("level"), F.lit("all").alias("name"))
+    names = {level: F.col(level) for level in _LEVELS} | {"corpus": F.lit("all")}
+    levels = (F.struct(*named(level=F.lit(level), name=name)) for level, name in names.items())
     return (
-        scored.select("votes", F.inline(F.array(corpus, *levels)))
+        scored.select("votes", F.inline(F.array(*levels)))
         .where(F.col("name") != "")
         .groupBy("level", "name")
         .agg(F.array(*(F.sum(F.col("votes")[i]) for i in range(languages))).alias("total"))
@@ -134,9 +135,9 @@ def fuse_evidence(
         # A row of totals is as wide as one narrow row for every 16 languages.
         narrow_rows = totals.count() * -(-count // 16)
         for level in _LEVELS:
-            named = totals.where(F.col("level") == level).select("name", "total")
-            named = broadcast_if_small(named.toDF(level, f"{level}_total"), narrow_rows)
-            scored = scored.join(named, level, "left")
+            sums = totals.where(F.col("level") == level).select("name", "total")
+            sums = broadcast_if_small(sums.toDF(level, f"{level}_total"), narrow_rows)
+            scored = scored.join(sums, level, "left")
         judged = scored.withColumn("posterior", _posterior(languages, corpus)).select(
             "key",
             likeliest("posterior").alias("lang"),

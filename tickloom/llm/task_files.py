@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from tickloom.sources.files import file_system
 from tickloom.sources.folder import Folder, TemporaryFolder
 
 
@@ -25,7 +26,7 @@ def new_folder(spark: SparkSession, path: str) -> Iterator[Folder]:
 @contextmanager
 def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """A stream that gets its name once it is complete, so that task attempts cannot mix."""
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, folder = file_system(folder_uri)
     draft = f"{folder}/.{uuid.uuid4().hex}"
     try:
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
@@ -38,7 +39,7 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """A file for reading at any offset, memory-mapped if its file system is mounted."""
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = file_system(uri)
     if isinstance(system, fs.LocalFileSystem):
         return pa.memory_map(path)
     return system.open_input_file(path)

@@ -83,7 +83,8 @@ class _Memo:
         new = strings.dictionary.filter(places < 0)
         places[places < 0] = len(self._strings) + np.arange(len(new))
         new_ids = _packed(map(self._encode, new.to_numpy(zero_copy_only=False)))
-        self._strings, self._ids = map(pa.concat_arrays, ([self._strings, new], [self._ids, new_ids]))
+        self._strings = pa.concat_arrays([self._strings, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(places[strings.indices.to_numpy()])
 
 
@@ -131,8 +132,9 @@ class _WordEncoder(_TextEncoder):
         is_plain = pc.equal(pc.add(size(stems), size(rests)), size(distinct))
         stems = pc.if_else(is_plain, pc.ascii_lower(stems) if self._ignores_case else stems, "")
         rests = pc.if_else(is_plain, rests, distinct)
-        both = pc.binary_join_element_wise(self._stems.ids_of(stems), self._rests.ids_of(rests), b"")
-        ids, word_offsets = from_binary(both.take(words.indices), "<u4")
+        halves = self._stems.ids_of(stems), self._rests.ids_of(rests)
+        word_ids = pc.binary_join_element_wise(*halves, b"")
+        ids, word_offsets = from_binary(word_ids.take(words.indices), "<u4")
         return as_binary(ids, word_offsets[offsets])
 
 

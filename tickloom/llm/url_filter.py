@@ -16,9 +16,7 @@ from tickloom.operators.frames import join_back
 from tickloom.runtime import materialize
 
 # Words that mark the name of a gambling, adult, pill or spam site.
-SUSPECT_WORDS = (
-    "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx"
-)
+SUSPECT_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
 
 # Kinds of entries; of two that fit equally well, the greater decides.
 _BLOCKED_HOST, _ALLOW, _BLOCK = 0, 1, 2

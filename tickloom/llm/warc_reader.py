@@ -8,13 +8,13 @@ from functools import partial
 from itertools import count
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm.warc_writer import CHUNK_BYTES
 from tickloom.runtime import materialize, spread
+from tickloom.sources.files import file_system
 from tickloom.sources.folder import Folder, escape_glob
 
 _CHUNK = pa.schema(
@@ -98,7 +98,7 @@ def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _read_archive(uri: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = file_system(uri)
     rows, size = [], 0
     with io.BufferedReader(system.open_input_stream(path), 1 << 20) as stream:
         for row in _archive_chunks(stream, chunk_bytes):
