@@ -42,7 +42,8 @@ def ticks(request, spark, tiny_slices):
 
 def test_sums_equal_fsum_over_the_whole_range_of_doubles(spark):
     groups = [[1e300, 5e-324, -1e300], [0.1] * 10, [1e12, 0.001, -1e12], [0.0], DELTAS["mixed"]]
-    values = local_frame(spark, "g int, x double", [(g, x) for g, xs in enumerate(groups) for x in xs])
+    numbered = [(g, x) for g, group in enumerate(groups) for x in group]
+    values = local_frame(spark, "g int, x double", numbered)
     exact = ExactSum(values, "x")
     sums = exact.split(values).groupBy("g").agg(*(F.sum(limb).alias(limb) for limb in exact.limbs))
     found = exact.rounded(sums, "total").select("g", "total")

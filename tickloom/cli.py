@@ -72,7 +72,7 @@ _ARGUMENTS = {
     "--large-trade": {"type": float, "default": LARGE_TRADE, "help": "least size of a large trade"},
     "--by-symbol": {**_FLAG, "help": "report on each symbol by itself"},
     "--grain": {"choices": GRAINS, "default": "day", "help": "period that is rewritten at a time"},
-    "--buckets": {"type": int, "default": incremental.BUCKETS, "help": "groups of symbols, likewise"},
+    "--buckets": {"type": int, "default": incremental.BUCKETS, "help": "symbol groups per period"},
     "--every": {"help": "keep running, for example every '10 seconds' (default: catch up and end)"},
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of so many files"},
     "--before": {"type": datetime.fromisoformat, "help": "learn only from earlier minutes (UTC)"},

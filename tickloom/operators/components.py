@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.frames import join_back
-from tickloom.runtime import materialize
+from tickloom.runtime import Scratch
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
@@ -53,7 +53,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
+    latest = Scratch()
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        # Each pass's table goes as soon as the next one has been written.
+        with latest.pop_all():
+            edges = latest.store(_small_star(_large_star(edges)))
         if _only_stars(edges):
             return edges.withColumnRenamed("parent", "root")

@@ -65,7 +65,7 @@ class _Path:
         return Fraction(int(self.moved[trade]), self.scale)
 
     def closes(self, start: int, lead: Fraction) -> Iterator[int]:
-        """Where bars close from trade ``start`` on, if the open one is at ``lead`` plus the path."""
+        """Where bars close from trade ``start`` on, if the open one has ``lead`` plus the path."""
         low = math.floor((-self.limit - lead) * self.scale)
         high = math.ceil((self.limit - lead) * self.scale)
         width = 16

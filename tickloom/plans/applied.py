@@ -63,7 +63,7 @@ class AppliedLogs:
         return {name: rows.where("NOT is_known").drop("is_known") for name, rows in marked.items()}
 
     def altered_days(self, records: Records, logs: DataFrame | None = None) -> set[Part]:
-        """Where applied records differ or are gone, among the records' logs and further ``logs``."""
+        """Where applied records differ or are gone, in the records' logs and further ``logs``."""
         if self._is_empty:
             return set()
         found = [self._tally(n, self._marked(n, r), F.col("is_known")) for n, r in records.items()]

@@ -66,7 +66,7 @@ def build_trade_speed(
 def build_features(
     lake: Lake, folder: str, symbol: str | None = None, large_trade: float = LARGE_TRADE
 ) -> Features:
-    """Write all three tables into a feature folder, from one pass over ticks and one over quotes."""
+    """Write all three tables into a feature folder, reading ticks and quotes once each."""
     ticks = filter_symbol(symbol_records(lake, TICKS), symbol)
     pressure = quote_pressure_1m(symbol_records(lake, QUOTES), symbol)
     with cached(cumulative_delta(bars_with_size_counts(ticks, large_trade))) as bars:

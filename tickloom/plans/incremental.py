@@ -119,8 +119,11 @@ class IncrementalTable(ABC):
         is_same_lake = tables.source_position.keys() == position.keys()
 
         def records_of(part: Lake, days: list[date] | None = None) -> Records:
-            kinds = [kind for kind in KINDS if kind.table in self.inputs]
-            return {k.table: part.records(k, days, is_same_lake).dropna(subset="symbol") for k in kinds}
+            return {
+                kind.table: part.records(kind, days, is_same_lake).dropna(subset="symbol")
+                for kind in KINDS
+                if kind.table in self.inputs
+            }
 
         changes = lake.between(tables.source_position, position)
         if is_same_lake and lake.is_filled_line_by_line():
@@ -152,7 +155,10 @@ class IncrementalTable(ABC):
             at_hand = [*whole.values(), *given.values(), *([] if logs is None else [logs])]
             applied.require_logs(redone, stack(r.select("source_file").distinct() for r in at_hand))
             is_redone = applied.day_part().isin(*map(str, redone))
-            fresh = {n: stack([fresh[n].where(~is_redone), whole[n].where(is_redone)]) for n in fresh}
+            fresh = {
+                name: rows.where(~is_redone).unionByName(whole[name].where(is_redone))
+                for name, rows in fresh.items()
+            }
         return self._take_in(tables, applied, fresh, redone)
 
     def _take_in(

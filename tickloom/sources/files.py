@@ -51,7 +51,9 @@ def _list(batches: Batches, root_uri: str, recursive: bool) -> Iterator[pa.Recor
         yield from pa.table(entries).to_batches(10_000)
 
 
-def list_entries(root: Folder, folders: DataFrame | None = None, recursive: bool = False) -> DataFrame:
+def list_entries(
+    root: Folder, folders: DataFrame | None = None, recursive: bool = False
+) -> DataFrame:
     """``path``, ``is_folder``, ``length`` and ``mtime`` of all in ``root`` or in some ``folders``.
 
     Paths are relative to the root. Every action lists anew, so store the result to keep it.

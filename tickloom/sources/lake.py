@@ -65,7 +65,7 @@ class Load:
         return self._scan(table).drop("day")
 
     def withdraw(self, table: str, logs: DataFrame, compression: str = CODEC) -> DataFrame:
-        """Take each ``source_file`` of ``logs`` out again, rewriting only the files that hold one."""
+        """Take each ``source_file`` of ``logs`` out, rewriting only the files that hold one."""
         file = F.substring_index("_metadata.file_path", "/", -2)
         stored, logs = self._scan(table).withColumn("file", file), broadcast_if_small(logs)
         affected = stored.join(logs, "source_file", "left_semi").select("file").distinct()

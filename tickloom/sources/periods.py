@@ -189,7 +189,7 @@ class PeriodTables:
         self._retire_own_folders()
 
     def _current_folders(self) -> set[str]:
-        return {self._folder_of(table, part) for table in self.names() for part in self.parts(table)}
+        return {self._folder_of(name, part) for name in self.names() for part in self.parts(name)}
 
     def _retire_own_folders(self) -> None:
         own, now = _written[self.folder.path], monotonic()
