@@ -125,9 +125,11 @@ def cut_repeated_runs(
         raise ValueError("min_lines and min_words must be positive")
     runs = F.when(F.col("runs").isNotNull(), _counting_blank_lines(F.col("runs"), F.col("lines")))
     remaining = F.array_join(outside(F.col("lines"), F.col("runs")), "\n")
+    # The cuts grow with the corpus, so they are not broadcast. Hashing them spares sorting text.
+    cuts = _repeated_runs(docs, min_lines, min_words).hint("shuffle_hash")
     return (
         keyed_rows(docs)
-        .join(_repeated_runs(docs, min_lines, min_words), "doc_key", "left")
+        .join(cuts, "doc_key", "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("runs", F.coalesce(runs, F.array()))
         .select(
