@@ -117,8 +117,9 @@ def pack_documents(
     start = F.greatest(opening, F.lit(0))
     length = F.least(opening + sequence_tokens, F.col("doc_tokens")) - start
     width = tokenizer.id_bytes
+    # The positions grow with the corpus, so they are not broadcast. Hashing spares sorting tokens.
     pieces = (
-        encoded.join(_positions(encoded), "row_no")
+        encoded.join(_positions(encoded).hint("shuffle_hash"), "row_no")
         .withColumn("sequence_id", F.explode(sequences))
         .select(
             "doc_id",
