@@ -1,6 +1,7 @@
 """Token files and packing."""
 
 import random
+import zlib
 from collections import Counter
 from itertools import accumulate, groupby, pairwise, product
 
@@ -10,7 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.compare import assert_rows, run_sql
 from tests.llm.corpus import documents, plain_ids, prose, tokenizer_file, unpacked
+from tickloom.llm import queries
 from tickloom.llm.hilbert import hilbert_keys
 from tickloom.llm.packing import assemble_sequences, pack_documents
 from tickloom.llm.task_files import new_file
@@ -139,3 +142,21 @@ def test_a_power_of_two_is_not_padded_and_no_rows_give_no_pieces(spark):
     pieces = pack_documents(documents(spark, [(n, None) for n in range(4)]))
     assert unpacked(assemble_sequences(pieces).first().token_ids) == [1] * 4
     assert pack_documents(documents(spark, [])).isEmpty()
+
+
+def test_queries_give_the_checksums_of_plain_encoding(spark, market):
+    table = run_sql("SELECT doc_id, text FROM documents ORDER BY doc_id", market).to_pydict()
+    ids = dict(zip(table["doc_id"], plain_ids(table["text"], 2)))
+
+    def checksum(some: list[int]) -> int:
+        return zlib.crc32(np.array(some, "<u4").tobytes())
+
+    starts = accumulate(map(len, ids.values()), initial=0)
+    expected = [(n, start, len(ids[n]), checksum(ids[n])) for n, start in zip(ids, starts)]
+    assert_rows(queries.token_files(spark, market), expected)
+
+    pieces = queries.curve_packing(spark, market).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        document = [*ids[piece.doc_id][:-1], 1]
+        assert piece.ids_crc32 == checksum(document[piece.start : piece.start + piece.length])

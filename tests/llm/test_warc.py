@@ -7,8 +7,9 @@ import zlib
 
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, run_sql
 from tests.llm.corpus import prose, with_clashing_columns
+from tickloom.llm import queries
 from tickloom.llm.warc_reader import read_chunks, read_records
 from tickloom.llm.warc_writer import write_warc
 from tickloom.runtime import local_frame
@@ -86,6 +87,16 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
         read_chunks(spark, str(tmp_path)).collect()
 
 
+def test_query_describes_every_page(spark, market):
+    crawl = run_sql("SELECT page_id, html FROM pages ORDER BY page_id", market).to_pydict()
+    firsts, expected = {}, []
+    for page_id, html in zip(*crawl.values()):
+        first = firsts.setdefault(html, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, *described(html.encode()), *kind, True))
+    assert_rows(queries.warc_round_trip(spark, market), expected)
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path / "crawl")) == 0
     assert read_records(spark, str(tmp_path / "crawl")).isEmpty()

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.documents import or_empty
 from tickloom.llm.task_files import new_file, new_folder
-from tickloom.operators.frames import join_back
-from tickloom.runtime import Scratch
+from tickloom.operators.frames import join_back, stack
+from tickloom.runtime import Scratch, broadcast_if_small
 
 CHUNK_BYTES = 64 << 10
 
@@ -35,20 +35,50 @@ def _base32(sha1_hex: str) -> Column:
     )
 
 
-def _payloads(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each page's ``payload``, with a ``content`` key that spreads those too small to revisit."""
-    rows = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
-    salt = F.when(F.length("payload") < min_revisit_bytes, F.xxhash64("page_id", "url"))
-    return rows.withColumn("content", F.concat_ws(":", F.sha2("payload", 256), salt))
+def _records(pages: DataFrame) -> DataFrame:
+    """Each page with its ``payload``, all that its header says, and a ``content`` key."""
+    uri = F.coalesce(F.nullif(F.col("url"), F.lit("")), F.lit("about:blank"))
+    for character in " \t\r\n":
+        uri = F.replace(uri, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    payload = or_empty("html").cast("binary").alias("payload")
+    return pages.select("page_id", uri.alias("uri"), payload).withColumns(
+        {
+            "page_hash": F.xxhash64("page_id", "uri"),
+            "content": F.sha2("payload", 256),
+            "sha1": F.sha1("payload"),
+            "length": F.length("payload").cast("long"),
+            "record_id": F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">")),
+        }
+    )
 
 
-def _records(described: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add to the records that repeat an earlier payload the ``original`` that they revisit."""
-    identity = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "uri", "record_id")
-    firsts = described.groupBy("content").agg(F.min(identity).alias("original"))
-    repeats = F.col("record_id") != F.col("original.record_id")
-    original = F.when(repeats & (F.col("length") >= min_revisit_bytes), F.col("original"))
-    return join_back(described, firsts, ["content"]).withColumn("original", original)
+def _revisits(described: DataFrame) -> DataFrame:
+    """The records that repeat an earlier payload, each with that ``original``."""
+    unnamed = F.col("page_id").isNull().alias("unnamed")
+    first = F.min(F.struct(unnamed, "page_id", "uri", "page_hash", "record_id")).alias("original")
+    repeated = described.groupBy("content").count().where("count > 1").drop("count")
+    copies = join_back(described, repeated, ["content"])
+    paired = join_back(copies, copies.groupBy("content").agg(first), ["content"])
+    return paired.where(F.col("record_id") != F.col("original.record_id"))
+
+
+def _responses(records: DataFrame, revisits: DataFrame) -> DataFrame:
+    """All other records. One that is revisited gets the id by which its revisits name it."""
+    originals = revisits.groupBy(
+        "content",
+        F.col("original.page_hash").alias("first_page"),
+        F.col("original.record_id").alias("first_id"),
+    ).agg(F.bool_or(F.col("page_hash") == F.col("original.page_hash")).alias("is_repeated"))
+    count, repeated_rows = originals.agg(F.count("*"), F.count_if("is_repeated")).first()
+    firsts = (
+        records.join(broadcast_if_small(originals.hint("rebalance"), count), "content", "left")
+        .where(F.col("page_hash") == F.coalesce("first_page", "page_hash"))
+        .withColumn("record_id", F.coalesce("first_id", "record_id"))
+    )
+    if not repeated_rows:
+        return firsts
+    is_repeated = F.col("is_repeated").eqNullSafe(True)
+    return firsts.where(~is_repeated).union(firsts.where(is_repeated).dropDuplicates(["content"]))
 
 
 def _head(date: datetime) -> Column:
@@ -115,35 +145,20 @@ def write_warc(
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the least id is a
-    ``response`` and the others ``revisit`` it. Each distinct payload is shuffled once. Records
-    bear ``date``, by default the present. Returns their number.
+    ``response`` and the others ``revisit`` it. Payloads are shuffled only if too many of them
+    repeat to broadcast their digests. Records bear ``date``, by default now. Returns their number.
 
     A null ``html`` is an empty payload, and one of any length is written whole. A null or empty
     ``url`` is ``about:blank``; spaces and line breaks in one are percent-encoded. Pages without an
     id come last, and ties go by URL. Of repeated rows, one is the response. No rows give an empty
     folder. Other columns are ignored.
     """
-    uri = F.coalesce(F.nullif(F.col("url"), F.lit("")), F.lit("about:blank"))
-    for character in " \t\r\n":
-        uri = F.replace(uri, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    head = _head(date or datetime.now(UTC)).alias("head")
-    payloads = _payloads(pages, min_revisit_bytes)
-    described = payloads.select(
-        "page_id",
-        "content",
-        uri.alias("uri"),
-        F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">")).alias("record_id"),
-        F.sha1("payload").alias("sha1"),
-        F.length("payload").cast("long").alias("length"),
-    )
+    records, head = _records(pages), _head(date or datetime.now(UTC)).alias("head")
     with new_folder(pages.sparkSession, path) as folder, Scratch() as scratch:
-        records = _records(scratch.store(described), min_revisit_bytes)
-        is_response = F.col("original").isNull().alias("is_response")
-        heads = scratch.store(records.select("content", head, is_response))
-        distinct = payloads.select("content", "payload").dropDuplicates(["content"])
-        responses = heads.where("is_response").join(distinct, "content").select("head", "payload")
-        revisits = heads.where("NOT is_response").select("head", F.lit(b""))
-        written = _chunks(responses.union(revisits), chunk_bytes).mapInArrow(
+        described = scratch.store(records.drop("payload"))
+        revisits = scratch.store(_revisits(described.where(F.col("length") >= min_revisit_bytes)))
+        both = stack([_responses(records, revisits), revisits.withColumn("payload", F.lit(b""))])
+        written = _chunks(both.select(head, "payload"), chunk_bytes).mapInArrow(
             partial(_write_archive, folder_uri=folder.uri(), level=gzip_level), "records long"
         )
         return written.agg(F.sum("records")).first()[0] or 0
