@@ -55,8 +55,6 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     )
     latest = Scratch()
     while True:
-        # Each pass's table goes as soon as the next one has been written.
-        with latest.pop_all():
-            edges = latest.store(_small_star(_large_star(edges)))
+        edges = latest.store_instead(_small_star(_large_star(edges)))
         if _only_stars(edges):
             return edges.withColumnRenamed("parent", "root")

@@ -69,6 +69,11 @@ class Scratch(ExitStack):
         """Like :func:`materialize`, for rows that nothing reads once the block has ended."""
         return _write_and_read(rows, self.enter_context(scratch_folder(rows.sparkSession, "step")))
 
+    def store_instead(self, rows: DataFrame) -> DataFrame:
+        """Store rows, then remove all earlier tables, from which they may have been computed."""
+        with self.pop_all():
+            return self.store(rows)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
