@@ -72,5 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     with Scratch() as scratch:
         for _, stage in filters:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+            docs = scratch.store_instead(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
