@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.llm.corpus import degrees_and_components, documents, prose
-from tickloom.llm import queries
+from tickloom.llm import jaccard, queries
 from tickloom.llm.jaccard import drop_near_duplicates, jaccard_join
 
 COLUMNS = ["doc_id", "n_shingles", "n_links", "component_id"]
@@ -55,6 +55,21 @@ def test_links_equal_a_comparison_of_all_pairs(spark, percent, group_members):
     assert_rows(found.select(COLUMNS), plain_join(rows, percent))
 
 
+def test_a_passage_in_every_document_opens_no_group(spark, monkeypatch):
+    rng = random.Random(0)
+    passage = prose(rng, 100)
+    docs = documents(spark, [(n, f"{passage} {prose(rng, 20)}") for n in range(300)])
+    candidates, opened = jaccard._candidates, []
+
+    def counting(*arguments):
+        opened.append((found := candidates(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(jaccard, "_candidates", counting)
+    assert jaccard_join(docs, group_members=1).where("n_links > 0").isEmpty()
+    assert opened == [0]
+
+
 def test_one_row_of_each_family_stays(spark):
     rng = random.Random(0)
     long, other = prose(rng, 120_000), prose(rng, 30)

@@ -198,11 +198,13 @@ def _choose_probes(batches: Batches, threshold: Fraction) -> Iterator[pa.RecordB
             )
             for group, shared in zip(batch["group"], batch["shared"])
         ]
-        yield batch.drop_columns(["group", "shared"]).append_column("probes", list_array(probes))
+        for name, tokens in zip(("probes", "postings"), zip(*probes)):
+            batch = batch.append_column(name, list_array(tokens))
+        yield batch.drop_columns(["group", "shared"])
 
 
 def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The entries of the token-group matrix through which groups can find each other."""
+    """Each group's ``probes`` into the token-group matrix, and the ``postings`` it is found by."""
     matrix = groups.select("group_id", F.explode("group.tokens").alias("token"))
     holders = matrix.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = (
@@ -216,22 +218,23 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("largest", F.array_max("group.sizes"))
         .mapInArrow(
             partial(_choose_probes, threshold=threshold),
-            "group_id long, smallest long, largest long, probes array<long>",
+            "group_id long, smallest long, largest long, probes array<long>, postings array<long>",
         )
-        .select("group_id", "smallest", "largest", F.explode("probes").alias("token"))
     )
 
 
 def _candidates(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``left`` and ``right`` groups to compare, including each larger group with itself."""
-    other = probes.toDF("other_id", "other_smallest", "other_largest", "token")
+    outline = F.struct("group_id", "smallest", "largest")
+    seekers = probes.select(outline.alias("a"), F.explode("probes").alias("token"))
+    sought = probes.select(outline.alias("b"), F.explode("postings").alias("token"))
+    ids = F.col("a.group_id"), F.col("b.group_id")
     above, below = threshold.numerator, threshold.denominator
     neighbours = (
-        probes.join(other, "token")
-        .where(F.col("group_id") < F.col("other_id"))
-        .where(F.col("largest") * below >= F.col("other_smallest") * above)
-        .where(F.col("other_largest") * below >= F.col("smallest") * above)
-        .select("group_id", "other_id")
+        seekers.join(sought, "token")
+        .where("a.group_id != b.group_id AND a.largest >= b.smallest")
+        .where(F.col("b.largest") * below >= F.col("a.smallest") * above)
+        .select(F.least(*ids).alias("group_id"), F.greatest(*ids).alias("other_id"))
         .distinct()
         .join(groups.toDF("group_id", "left"), "group_id")
         .join(groups.toDF("other_id", "right"), "other_id")

@@ -38,9 +38,11 @@ class TokenGroup(NamedTuple):
         flags = np.unpackbits(np.frombuffer(self.bits, np.uint8), count=shape[0] * shape[1])
         return flags.view(bool).reshape(shape)
 
-    def least_overlap(self, threshold: Fraction) -> np.ndarray:
-        """How many tokens each member must share with any set that it links to."""
-        return -(-self.sizes * threshold.numerator // threshold.denominator)
+
+def _least_overlap(sizes: np.ndarray, partner: np.ndarray | int, threshold: Fraction) -> np.ndarray:
+    """How many tokens sets must share with a partner of at least the given size to link to it."""
+    above, below = threshold.numerator, threshold.denominator
+    return -np.minimum(-sizes * above // below, -(sizes + partner) * above // (above + below))
 
 
 def _group_of(members: list[Member]) -> TokenGroup:
@@ -83,28 +85,33 @@ def from_struct(group: pa.StructScalar) -> TokenGroup:
 
 def probe_tokens(
     group: TokenGroup, shared: np.ndarray, holders: np.ndarray, threshold: Fraction
-) -> np.ndarray:
-    """The shared tokens through which the group must look for others.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The shared tokens by which the members find any partner, and those that do for larger ones.
 
     With all tokens ordered by how many groups hold them, two sets that link have a common token
-    among the first few of each: one more than the set can do without (Chaudhuri et al., 2006).
+    among the first few of each: one more than the set can do without (Xiao et al., 2008).
     """
     frequency = np.ones(len(group.tokens), np.int64)
     frequency[np.searchsorted(group.tokens, shared)] = holders
     rarest_first = np.argsort(frequency, kind="stable")
     holds = group.holds()[:, rarest_first]
-    leading = group.sizes - group.least_overlap(threshold) + 1
-    is_leading = holds & (holds.cumsum(axis=1, dtype=np.int32) <= leading[:, None])
-    probes = rarest_first[is_leading.any(axis=0)]
-    return group.tokens[probes[frequency[probes] > 1]]
+    rank = holds.cumsum(axis=1, dtype=np.int32)
+
+    def leading(partner: np.ndarray | int) -> np.ndarray:
+        spare = group.sizes - _least_overlap(group.sizes, partner, threshold)
+        columns = rarest_first[(holds & (rank <= spare[:, None] + 1)).any(axis=0)]
+        return group.tokens[columns[frequency[columns] > 1]]
+
+    return leading(0), leading(group.sizes)
 
 
 def _qualifying(
-    group: TokenGroup, columns: np.ndarray, threshold: Fraction
+    group: TokenGroup, other: TokenGroup, columns: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The members that share enough with another group's union, and what they hold of it."""
+    """The members that share enough with the other group's union, and what they hold of it."""
     holds = group.holds()[:, columns]
-    members = np.flatnonzero(holds.sum(axis=1) >= group.least_overlap(threshold))
+    needed = _least_overlap(group.sizes, other.sizes.min(), threshold)
+    members = np.flatnonzero(holds.sum(axis=1) >= needed)
     return members, holds[members].astype(np.float32 if len(columns) < 1 << 24 else np.float64)
 
 
@@ -117,8 +124,8 @@ def compare(left: TokenGroup, right: TokenGroup, threshold: Fraction) -> pa.Reco
     _, in_left, in_right = np.intersect1d(
         left.tokens, right.tokens, assume_unique=True, return_indices=True
     )
-    rows, left_holds = _qualifying(left, in_left, threshold)
-    columns, right_holds = _qualifying(right, in_right, threshold)
+    rows, left_holds = _qualifying(left, right, in_left, threshold)
+    columns, right_holds = _qualifying(right, left, in_right, threshold)
     common = (left_holds @ right_holds.T).astype(np.int64)
     union = left.sizes[rows, None] + right.sizes[columns] - common
     linked = common * threshold.denominator >= union * threshold.numerator
