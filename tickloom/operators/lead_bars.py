@@ -57,28 +57,39 @@ class _Path:
         ratios = [delta.as_integer_ratio() for delta in deltas.tolist()]
         self.scale = max(denominator for _, denominator in ratios)
         steps = [numerator * (self.scale // denominator) for numerator, denominator in ratios]
-        fits = max(map(abs, steps)) * len(trades) < 2**62
-        self.moved = np.cumsum(np.array(steps, np.int64 if fits else object)[which])
+        self.moved = np.cumsum(np.array(steps, object)[which])
         self.limit, self.reach = limit, math.ceil(limit * self.scale)
+        # The extremes of every 1, 2, 4, ... trades, so that a search can leap over quiet stretches.
+        self._extremes = [(self.moved, self.moved)]
+        for _ in range(len(trades).bit_length()):
+            lows, highs = self._extremes[-1]
+            pairs = np.arange(0, len(lows), 2)
+            lows, highs = np.minimum.reduceat(lows, pairs), np.maximum.reduceat(highs, pairs)
+            self._extremes.append((lows, highs))
 
     def at(self, trade: int) -> Fraction:
         return Fraction(int(self.moved[trade]), self.scale)
 
+    def _first_outside(self, start: int, low: int, high: int) -> int | None:
+        level, place = 0, start
+        while place << level < len(self.moved):
+            lows, highs = self._extremes[level]
+            if low < lows[place] and highs[place] < high:
+                level, place = (level + 1, place // 2 + 1) if place % 2 else (level, place + 1)
+            elif level:
+                level, place = level - 1, 2 * place
+            else:
+                return place
+        return None
+
     def closes(self, start: int, lead: Fraction) -> Iterator[int]:
         """Where bars close from trade ``start`` on, if the open one has ``lead`` plus the path."""
         low = math.floor((-self.limit - lead) * self.scale)
         high = math.ceil((self.limit - lead) * self.scale)
-        width = 16
-        while start < len(self.moved):
-            ahead = self.moved[start : start + width]
-            beyond = (ahead <= low) | (ahead >= high)
-            first = int(beyond.argmax())
-            if beyond[first]:
-                yield start + first
-                low, high = int(ahead[first]) - self.reach, int(ahead[first]) + self.reach
-                start, width = start + first + 1, 16 + 2 * first
-            else:
-                start, width = start + width, 2 * width
+        while (close := self._first_outside(start, low, high)) is not None:
+            yield close
+            start, level = close + 1, self.moved[close]
+            low, high = level - self.reach, level + self.reach
 
 
 def _list_cases(trades: pa.Table, limit: Fraction) -> pa.Table:

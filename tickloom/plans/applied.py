@@ -33,6 +33,8 @@ _COLUMNS = {kind.table: kind.lake_columns for kind in KINDS}
 class AppliedLogs:
     def __init__(self, tables: PeriodTables):
         self._tables, self._is_empty = tables, not tables.has(APPLIED_FILES)
+        if self._is_empty and tables.last_load is not None:
+            raise ValueError(f"{tables.folder.path} holds loads whose logs were not noted")
         self._notes = (
             local_frame(tables.spark, _SCHEMA) if self._is_empty else tables.read(APPLIED_FILES)
         )
