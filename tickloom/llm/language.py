@@ -35,6 +35,9 @@ _SUFFIX_LANGUAGES = {
     "ru": "ru", "se": "sv", "tr": "tr", "ua": "uk", "uk": "en", "us": "en", "vn": "vi",
 }
 
+# No real host name is longer, and the limit bounds the rows that are broadcast.
+_MAX_HOST_CHARS = 253
+
 _LEVELS = ("suffix", "domain", "host", "declared")
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
 _DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
@@ -104,11 +107,12 @@ def fuse_evidence(
     ``text_lang`` that the text alone gives, and whether it is ``accepted``: that takes letters, a
     language other than ``und`` and at least ``min_confidence``.
 
-    Null or empty evidence says nothing, so a row without text is judged by the rest and is not
-    accepted. A text of any length is read whole. Ties go to ``und``, then to the first language by
-    name. Repeated rows each vote and get the same result. No rows give no rows.
+    Null or empty evidence says nothing, nor does an overlong host. So a row without text is judged
+    by the rest, and is not accepted. A text of any length is read whole. Ties go to ``und``, then
+    by name. Repeated rows each vote and get the same result. No rows give no rows, and other
+    columns are ignored.
     """
-    host = or_empty("host")
+    host = F.when(F.length("host") <= _MAX_HOST_CHARS, F.col("host")).otherwise("")
     rows = evidence.select(
         "key",
         "text",
@@ -128,14 +132,15 @@ def fuse_evidence(
         scored = score_texts(rows, model).withColumn("by_text", _from_logs(F.col("text_scores")))
         scored = scratch.store(scored.drop("text_scores")).withColumn("votes", votes)
         totals = scratch.store(_totals(scored, count))
-        overall = totals.where(F.col("level") == "corpus").first()
-        pages = [n + 1 for n in (overall.total if overall else [0.0] * count)]
+        summary = totals.groupBy("level").agg(F.count("*").alias("names"), F.first("total"))
+        levels = {level: (names, total) for level, names, total in summary.collect()}
+        pages = [n + 1 for n in levels["corpus"][1]] if levels else [1.0] * count
         corpus = F.lit([n / sum(pages) for n in pages])
 
-        # A row of totals is as wide as one narrow row for every 16 languages.
-        narrow_rows = totals.count() * -(-count // 16)
         for level in _LEVELS:
             sums = totals.where(F.col("level") == level).select("name", "total")
+            # A row of totals is as wide as one narrow row for every 16 languages.
+            narrow_rows = levels[level][0] * -(-count // 16) if level in levels else 0
             sums = broadcast_if_small(sums.toDF(level, f"{level}_total"), narrow_rows)
             scored = scored.join(sums, level, "left")
         judged = scored.withColumn("posterior", _posterior(languages, corpus)).select(
