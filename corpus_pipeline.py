@@ -5,16 +5,18 @@ tables. Its result is written as Parquet and read again, so a lost executor cost
 one stage. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.decontamination import drop_contaminated
 from tickloom.llm.jaccard import drop_near_duplicates
 from tickloom.llm.language import keep_languages
-from tickloom.llm.packing import pack_documents
+from tickloom.llm.packing import assemble_sequences, pack_documents
 from tickloom.llm.queries import describe_pieces, read_corpus_table
 from tickloom.llm.repeated_lines import dedup_lines
 from tickloom.llm.trigrams import fit_trigrams
-from tickloom.runtime import Scratch, materialize
+from tickloom.runtime import Scratch, build_session, materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.store_instead(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.tables)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
