@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -149,7 +149,11 @@ class CapturedLogs(LogFolder):
         return parts.withColumns({"batch": batch.cast("bigint"), "file_name": file_name_of(log)})
 
     def _parts(self, files: DataFrame) -> DataFrame:
-        return self._all_parts().join(files, "file_name", "left_semi")
+        listed = files.select("file_name", F.col("length").alias("listed"))
+        parts = listed.join(self._all_parts(), "file_name", "left").fillna(0).fillna("")
+        # If parts have gone since the listing, the others are asked for their bytes too, and fail.
+        missing = F.col("listed") - F.sum("length").over(Window.partitionBy("file_name"))
+        return parts.withColumn("length", F.col("length") + F.greatest(missing, F.lit(0)))
 
     def listing(self) -> DataFrame:
         found = [self._all_parts()]
