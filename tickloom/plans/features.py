@@ -67,12 +67,20 @@ def build_features(
     lake: Lake, folder: str, symbol: str | None = None, large_trade: float = LARGE_TRADE
 ) -> Features:
     """Write all three tables into a feature folder, reading ticks and quotes once each."""
-    ticks = filter_symbol(symbol_records(lake, TICKS), symbol)
-    pressure = quote_pressure_1m(symbol_records(lake, QUOTES), symbol)
-    with cached(cumulative_delta(bars_with_size_counts(ticks, large_trade))) as bars:
-        tables = zip((business_columns(bars), pressure, speed_from_sums(bars)), FEATURE_TABLES)
-        writes = (partial(export_parquet, rows, f"{folder}/{name}") for rows, name in tables)
-        return Features(*run_together(lake.spark, *writes))
+    spark, ticks = lake.spark, filter_symbol(symbol_records(lake, TICKS), symbol)
+    bars_out, pressure_out, speed_out = (f"{folder}/{table}" for table in FEATURE_TABLES)
+
+    def build_from_ticks() -> list[DataFrame]:
+        with cached(cumulative_delta(bars_with_size_counts(ticks, large_trade))) as minutes:
+            return run_together(
+                spark,
+                partial(export_parquet, business_columns(minutes), bars_out),
+                partial(export_parquet, speed_from_sums(minutes), speed_out),
+            )
+
+    build_from_quotes = partial(build_quote_pressure, lake, pressure_out, symbol)
+    (bars, speed), pressure = run_together(spark, build_from_ticks, build_from_quotes)
+    return Features(bars, pressure, speed)
 
 
 def load_features(spark: SparkSession, folder: str) -> Features:
