@@ -17,6 +17,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             end = max(fitting, start + 1)
             yield batch.slice(start, end - start)
             start = end
+    # The worker outlives the task, and Arrow would keep the freed memory for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

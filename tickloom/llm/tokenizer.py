@@ -4,6 +4,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from tickloom.llm.batches import as_binary, from_binary, split_words, text_slice
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _MEMO_BYTES = 48 << 20
 
 # Steps that cannot look across white space, and a splitting rule that drops it.
@@ -88,6 +89,10 @@ class _Memo:
         return self._ids.take(places[strings.indices.to_numpy()])
 
 
+def _text_ids(tokenizer: tokenizers.Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 class _TextEncoder:
     """Encodes whole texts, without truncation, padding or special tokens of its own."""
 
@@ -96,11 +101,8 @@ class _TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def _text_ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        return _packed(self._text_ids(text or "") for text in texts.to_pylist())
+        return _packed(_text_ids(self._tokenizer, text or "") for text in texts.to_pylist())
 
 
 class _WordEncoder(_TextEncoder):
@@ -117,7 +119,7 @@ class _WordEncoder(_TextEncoder):
         merge = self._tokenizer.model.tokenize
         self._letters, self._ignores_case = "".join(map(chr, spelling)), pieces["A"] == pieces["a"]
         self._stems = _Memo(lambda stem: [token.id for token in merge(stem.translate(spelling))])
-        self._rests = _Memo(self._text_ids)
+        self._rests = _Memo(partial(_text_ids, self._tokenizer))
 
     def _pieces(self, text: str) -> list[str]:
         normalizer = self._tokenizer.normalizer
