@@ -33,6 +33,7 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
             "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
