@@ -21,7 +21,7 @@ from tickloom.runtime import Scratch, broadcast_if_small, materialize, spread
 THRESHOLD = 0.95
 
 _TILE = ["cell", "length", "left_block", "right_block"]
-_PRODUCT_ROWS = 512
+_PRODUCT_ROWS = 128
 
 
 def _class_key() -> Column:
@@ -73,21 +73,39 @@ def _found_elsewhere(residents: pa.Table, others: pa.Table, cell: int) -> np.nda
     return goes_to[:, home_of]
 
 
+def _units(side: pa.Table, length: int) -> np.ndarray:
+    return unit_rows(side["vector"].combine_chunks(), length)
+
+
+def _suspects(
+    left: np.ndarray, right: np.ndarray, threshold: float, same: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which unit vectors of each side may link: single precision, with room for its rounding."""
+    least = threshold - (left.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    left, right = left.astype(np.float32), right.astype(np.float32)
+    rows, columns = np.zeros(len(left), bool), np.zeros(len(right), bool)
+    for start in range(0, len(left), _PRODUCT_ROWS):
+        close = left[start : start + _PRODUCT_ROWS] @ right.T >= least
+        if same:
+            np.fill_diagonal(close[:, start:], False)
+        rows[start : start + _PRODUCT_ROWS] = close.any(axis=1)
+        columns |= close.any(axis=0)
+    return rows, columns
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     cell, length, *blocks = (tile[column][0].as_py() for column in _TILE)
-    left, right = (tile.filter(pc.equal(tile["block"], block)) for block in blocks)
-    linked = np.zeros((len(left), len(right)), bool)
-    if linked.size:
-        rows, columns = (unit_rows(s["vector"].combine_chunks(), length) for s in (left, right))
-        for start in range(0, len(rows), _PRODUCT_ROWS):
-            part = slice(start, start + _PRODUCT_ROWS)
-            linked[part] = rows[part] @ columns.T >= threshold
-        if blocks[0] == blocks[1]:
-            linked = np.triu(linked, 1)
-        else:
-            linked &= ~_found_elsewhere(left, right, cell)
-    sides = (Block(side["node"].to_numpy(), side["copies"].to_numpy()) for side in (left, right))
-    return pa.Table.from_batches([summarize(linked, *sides)])
+    same = blocks[0] == blocks[1]
+    sides = [tile.filter(pc.equal(tile["block"], block)) for block in blocks]
+    suspects = _suspects(*(_units(side, length) for side in sides), threshold, same)
+    left, right = (side.filter(mask) for side, mask in zip(sides, suspects))
+
+    rows, columns = _units(left, length), _units(right, length)
+    parts = np.split(rows, range(_PRODUCT_ROWS, len(rows), _PRODUCT_ROWS))
+    linked = np.concatenate([part @ columns.T >= threshold for part in parts])
+    linked = np.triu(linked, 1) if same else linked & ~_found_elsewhere(left, right, cell)
+    ends = (Block(side["node"].to_numpy(), side["copies"].to_numpy()) for side in (left, right))
+    return pa.Table.from_batches([summarize(linked, *ends)])
 
 
 def link_embeddings(
