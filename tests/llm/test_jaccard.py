@@ -1,12 +1,16 @@
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.llm.corpus import degrees_and_components, documents, prose
 from tickloom.llm import jaccard, queries
+from tickloom.llm.batches import list_array
 from tickloom.llm.jaccard import drop_near_duplicates, jaccard_join
 
 COLUMNS = ["doc_id", "n_shingles", "n_links", "component_id"]
@@ -91,3 +95,22 @@ def test_empty_table(spark):
 def test_query_equals_a_comparison_of_all_pairs(spark, market):
     rows = zip(*run_sql("SELECT doc_id, text FROM documents", market).to_pydict().values())
     assert_rows(queries.near_duplicates(spark, market).select(COLUMNS), plain_join(rows))
+
+
+def test_a_passage_in_every_slice_does_not_fill_its_bucket(monkeypatch):
+    monkeypatch.setattr(jaccard, "_BUCKET_TOKENS", 5_000)
+    passage, slices = np.arange(1_000, dtype=np.int32), 2_000
+
+    def bucket():
+        for owner in range(1, slices + 1):
+            tokens = np.append(passage, np.int32(-owner))
+            owners = np.full(len(tokens), owner)
+            yield pa.record_batch({"tokens": list_array([tokens]), "owners": list_array([owners])})
+
+    tracemalloc.start()
+    (counts,) = jaccard._count_private(bucket())
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert counts.to_pydict() == {"owner": [*range(1, slices + 1)], "private": [1] * slices}
+    assert peak_bytes < slices * passage.nbytes / 2

@@ -114,10 +114,21 @@ def _deal_tokens(batches: Batches, width: int, buckets: int) -> Iterator[pa.Reco
         )
 
 
-def _count_private(bucket: pa.Table) -> pa.Table:
-    tokens, owners = (bucket[c].combine_chunks().flatten().to_numpy() for c in ("tokens", "owners"))
-    owner, private = np.unique(_sole_owners(tokens, owners)[1], return_counts=True)
-    return pa.table({"owner": owner, "private": private}).filter(owner != 0)
+def _count_private(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count by owner the tokens of a bucket that no other set has.
+
+    Every slice may send the tokens of a common passage, so repeats are folded as they arrive.
+    """
+    held, unfolded = [], 0
+    for batch in bucket:
+        if unfolded > _BUCKET_TOKENS:
+            held, unfolded = [_sole_owners(*map(np.concatenate, zip(*held)))], 0
+        tokens, owners = (batch[name].flatten().to_numpy() for name in ("tokens", "owners"))
+        held.append((tokens, owners))
+        unfolded += len(tokens)
+    _, owners = _sole_owners(*map(np.concatenate, zip(*held)))
+    owner, private = np.unique(owners[owners != 0], return_counts=True)
+    yield pa.record_batch({"owner": owner, "private": private})
 
 
 def _linkable(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
