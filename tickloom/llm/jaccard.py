@@ -16,6 +16,7 @@ groups, which different tasks compare block against block.
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ GROUP_MEMBERS = 1024
 
 _LANDMARKS = 8
 _SLICE_BYTES = 2 << 20
-_BATCH_TOKENS = 1 << 20
+_BATCH_TOKENS, _BATCH_COMPARISONS = 1 << 20, 256
 _BUCKET_TOKENS, _MIN_BUCKETS = 1 << 20, 128
 
 Batches = Iterable[pa.RecordBatch]
@@ -234,30 +235,45 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _candidates(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``left`` and ``right`` groups to compare, including each larger group with itself."""
+def _candidates(probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ids of the different groups to compare, the lesser as ``left``."""
     outline = F.struct("group_id", "smallest", "largest")
     seekers = probes.select(outline.alias("a"), F.explode("probes").alias("token"))
     sought = probes.select(outline.alias("b"), F.explode("postings").alias("token"))
     ids = F.col("a.group_id"), F.col("b.group_id")
     above, below = threshold.numerator, threshold.denominator
-    neighbours = (
+    return (
         seekers.join(sought, "token")
         .where("a.group_id != b.group_id AND a.largest >= b.smallest")
         .where(F.col("b.largest") * below >= F.col("a.smallest") * above)
-        .select(F.least(*ids).alias("group_id"), F.greatest(*ids).alias("other_id"))
+        .select(F.least(*ids).alias("left"), F.greatest(*ids).alias("right"))
         .distinct()
-        .join(groups.toDF("group_id", "left"), "group_id")
-        .join(groups.toDF("other_id", "right"), "other_id")
     )
-    selves = groups.where(F.size("group.nodes") > 1).select("group", "group")
-    return spread(neighbours, "group_id", "other_id").select("left", "right").union(selves)
 
 
 def _compare(batches: Batches, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = (map(token_groups.from_struct, batch[side]) for side in ("left", "right"))
-        yield pa.concat_batches([token_groups.compare(a, b, threshold) for a, b in zip(*sides)])
+    """Compare the first ``group`` with the second, the third with the fourth, and so on."""
+    groups = (token_groups.from_struct(group) for batch in batches for group in batch["group"])
+    found = (token_groups.compare(*pair, threshold) for pair in zip(groups, groups, strict=True))
+    while some := list(islice(found, _BATCH_COMPARISONS)):
+        yield pa.concat_batches(some)
+
+
+def _links(groups: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links between the candidates, and within each group of several members.
+
+    Both groups of a candidate come from one join on ids, so each is shuffled to its task once.
+    """
+    sides = candidates.withColumn("group_id", F.explode(F.array("left", "right")))
+    neighbours = (
+        spread(groups.join(sides.hint("shuffle_hash"), "group_id"), "left", "right")
+        .sortWithinPartitions("left", "right", "group_id")
+        .select("group")
+    )
+    twice = F.explode(F.array("group", "group")).alias("group")
+    selves = groups.where(F.size("group.nodes") > 1).select(twice)
+    compare = partial(_compare, threshold=threshold)
+    return neighbours.mapInArrow(compare, LINKS).union(selves.mapInArrow(compare, LINKS))
 
 
 def jaccard_join(
@@ -291,8 +307,8 @@ def jaccard_join(
         linkable = scratch.store(_linkable(texts, sets, shingle_words, ratio))
         ordered = scratch.store(_with_common_landmarks_first(linkable))
         groups = scratch.store(_groups(texts, ordered, shingle_words, group_members))
-        candidates = _candidates(groups, scratch.store(_probes(groups, ratio)), ratio)
-        found = scratch.store(candidates.mapInArrow(partial(_compare, threshold=ratio), LINKS))
+        candidates = _candidates(scratch.store(_probes(groups, ratio)), ratio)
+        found = scratch.store(_links(groups, candidates, ratio))
         return materialize(resolve(documents.drop("landmarks"), "doc_id", sets, found))
 
 
