@@ -48,7 +48,7 @@ _PLACEHOLDER = re.compile("example|sample|dummy|placeholder|changeme|your[_-]|xx
 _MIN_BITS_PER_CHARACTER = 2.5
 
 _CANDIDATE = pa.struct(
-    {"start": pa.int32(), "rank": pa.int32(), "end": pa.int32()}
+    {"start": pa.int32(), "rank": pa.int32(), "end": pa.int32(), "match_start": pa.int32()}
     | {"digest": pa.string(), "looks_live": pa.bool_()}
 )
 
@@ -75,7 +75,8 @@ def _candidates(texts: pa.Array) -> pa.Array:
                 if len(match[2]) >= least:
                     digest = hashlib.sha256(match[1].encode()).hexdigest()
                     live = _looks_live(kind, match[1])
-                    found[row].append((match.start(1), rank, match.end(1), digest, live))
+                    place = (match.start(1), rank, match.end(1), match.start())
+                    found[row].append((*place, digest, live))
     return pa.array(found, pa.list_(_CANDIDATE))
 
 
@@ -103,7 +104,8 @@ def scan_secrets(
 ) -> DataFrame:
     """For every row its ``doc_key``, ``doc_id`` and ``secrets``, ordered by start, then kind.
 
-    A secret has ``kind``, ``start`` and ``end`` in code points, the ``digest`` of its value,
+    A secret has ``kind``, the ``start`` and ``end`` of its value in code points, a ``match_start``
+    that takes in what introduces the value (such as ``token=``), the ``digest`` of its value,
     ``n_repositories``, ``n_owners`` and a ``verdict``:
 
     * ``example``: at least ``example_owners`` owners have it.
@@ -124,8 +126,8 @@ def scan_secrets(
         "text",
     )
     schema = (
-        f"{rows.drop('text').schema.toNullable().toDDL()}, candidates"
-        " array<struct<start int, rank int, end int, digest string, looks_live boolean>>"
+        f"{rows.drop('text').schema.toNullable().toDDL()}, candidates array<struct<"
+        "start int, rank int, end int, match_start int, digest string, looks_live boolean>>"
     )
     verdict = (
         F.when(F.col("n_owners") >= example_owners, "example")
@@ -134,7 +136,7 @@ def scan_secrets(
         .otherwise("shared")
     )
     fields = ["start", "rank", "kind", "end", "digest", "n_repositories", "n_owners", "verdict"]
-    in_order = F.sort_array(F.collect_set(F.struct(*fields)))
+    in_order = F.sort_array(F.collect_set(F.struct(*fields, "match_start")))
     with Scratch() as scratch:
         scanned = scratch.store(rows.mapInArrow(_scan, schema))
         candidates = scanned.select("doc_key", "repository", "owner", F.inline("candidates"))

@@ -7,7 +7,7 @@ result, a plain DuckDB statement stands beside the query, and the tests compare
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.credentials import BASE_KINDS, scan_secrets
+from tickloom.llm.credentials import BASE_KINDS, KINDS, scan_secrets
 from tickloom.llm.decontamination import find_overlaps
 from tickloom.llm.embeddings import link_embeddings
 from tickloom.llm.jaccard import jaccard_join
@@ -97,7 +97,15 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _span_list(secrets: Column) -> Column:
-    spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    """Spans by start, then kind. That of a base kind is its whole match, name and value."""
+
+    def placed(secret: Column) -> Column:
+        kind = secret["kind"]
+        start = F.when(kind.isin(BASE_KINDS), secret["match_start"]).otherwise(secret["start"])
+        text = F.concat_ws(":", kind, start, secret["end"]).alias("text")
+        return F.struct(start, F.array_position(F.lit(KINDS), kind), text)
+
+    spans = F.sort_array(F.transform(secrets, placed))["text"]
     return F.array_join(spans, ",")
 
 
