@@ -10,7 +10,7 @@ from tests import rows
 from tests.compare import assert_rows, assert_same
 from tests.rows import at, dump, trade
 from tickloom.functions.clock import utc_literal
-from tickloom.operators.bars import features_1m
+from tickloom.operators.bars import assemble_bars, features_1m
 from tickloom.operators.dataset import minute_features
 from tickloom.operators.frames import stack
 from tickloom.plans import incremental
@@ -114,6 +114,59 @@ def test_a_log_that_has_grown_adds_only_its_new_records(spark, tmp_path):
     assert_rows(table.read().select("last_load"), [(1,), (2,), (2,)])
 
 
+def test_a_late_log_rebuilds_only_the_bars_of_its_symbol_and_hour(spark, tmp_path, monkeypatch):
+    hourly = [trade(at(minutes=60 * hour), hour, symbol) for symbol in "AB" for hour in (1, 2, 3)]
+    known = rows.ticks(spark, hourly, "known.csv")
+    late = rows.ticks(spark, [trade(at(minutes=120), -5, "A")], "late.csv")
+    quotes, assembled = rows.quotes(spark, [(at(minutes=120), "A", dump(1, 1, 2, 1))]), []
+    table = incremental.SequentialDataset(spark, tmp_path, buckets=1)
+    table.apply_new_files(known, quotes)
+
+    def watched(parts, **options):
+        assembled.extend(map(tuple, parts.select("symbol", "minute").distinct().collect()))
+        return assemble_bars(parts, **options)
+
+    monkeypatch.setattr(incremental.bars, "assemble_bars", watched)
+    table.apply_new_files(known.union(late), quotes)
+    assert assembled == [("A", at(minutes=120))]
+    assert_same(table.read(), minute_features(known.union(late), quotes))
+
+
+def test_price_levels_are_rewritten_only_once_several_loads_have_piled_up(spark, tmp_path):
+    trades = [trade(at(n), n + 1, price=n % 2) for n in range(incremental.UNMERGED_LOADS + 1)]
+    logs = [rows.ticks(spark, [one], f"{n}.csv") for n, one in enumerate(trades)]
+    table, files = incremental.Bars(spark, tmp_path), []
+    for number, log in enumerate(logs):
+        table.apply(number, log)
+        files.append(set(table.tables().read("parts").inputFiles()))
+        assert_same(table.read().drop("last_load"), features_1m(stack(logs[: number + 1])))
+        unused = table.tables().unused_folders()
+        assert not any(folder in file for folder in unused for file in files[-1])
+    assert files[0] < files[-2]
+    assert len(files[-1]) == 1
+
+
+def test_logs_too_many_to_broadcast_are_read_only_twice(spark, tmp_path, monkeypatch):
+    logs = [rows.ticks(spark, [trade(at(n), n), trade(at(99), 1)], f"{n}.csv") for n in (1, 2, 3)]
+    table, everything = incremental.Bars(spark, tmp_path), stack(logs)
+    table.apply_new_files(logs[0].union(logs[1].where("seq = 1")))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr("tickloom.plans.applied.BROADCAST_ROWS", 0, raising=False)
+    table.apply_new_files(everything.mapInArrow(counted, everything.schema))
+    assert rows_read.value == 2 * everything.count()
+    table.apply_new_files(everything)
+    assert_same(table.read().drop("last_load"), features_1m(everything))
+    noted = table.tables().read(incremental.APPLIED_FILES).groupBy("source_file")
+    expected = [("1.csv", 2, 1), ("2.csv", 2, 2), ("3.csv", 2, 2)]
+    assert_rows(noted.agg(F.sum("records"), F.max("load")), expected)
+
+
 def test_an_altered_log_is_not_redone_without_its_neighbours(spark, tmp_path):
     one, other = (rows.ticks(spark, [trade(at(0), 1)], name) for name in ("1.csv", "2.csv"))
     table = incremental.FeedBars(spark, tmp_path)

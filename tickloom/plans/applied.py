@@ -6,14 +6,15 @@ to the number and the checksum, the log has been altered there, and that day has
 """
 
 from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import day_of
 from tickloom.functions.columns import named
 from tickloom.operators.frames import stack
-from tickloom.runtime import broadcast_if_small, local_frame
+from tickloom.runtime import BROADCAST_ROWS, Scratch, broadcast_if_small, local_frame
 from tickloom.schemas import KINDS
 from tickloom.sources.periods import Part, PeriodTables
 
@@ -30,6 +31,38 @@ _SCHEMA = (
 _COLUMNS = {kind.table: kind.lake_columns for kind in KINDS}
 
 
+def records_of_logs(
+    rows: DataFrame, logs: DataFrame, is_wanted: Column, scratch: Scratch
+) -> DataFrame:
+    """The rows of the wanted logs. ``logs`` is a stored table that lists every log of the rows.
+
+    Either the wanted names or the others are broadcast, whichever are fewer. If both are too many,
+    the rows are shuffled once and kept in ``scratch``, however often they are read afterwards.
+    """
+    is_wanted = is_wanted.eqNullSafe(True)
+    wanted, others = logs.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    if not others:
+        return rows
+    is_listed, how = (is_wanted, "left_semi") if wanted <= others else (~is_wanted, "left_anti")
+    names = logs.where(is_listed).select(F.col("source_file").alias("_log"))
+    matches = F.col("source_file").eqNullSafe(F.col("_log"))
+    if min(wanted, others) <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(names), matches, how)
+    return scratch.store(rows.join(names, matches, how))
+
+
+def _days_of(notes: DataFrame) -> set[Part]:
+    return {Part.named(name) for (name,) in notes.select("day_part").distinct().collect()}
+
+
+class Changes(NamedTuple):
+    """The records that a load adds, their ``tally``, and the days that it has to build anew."""
+
+    fresh: Records
+    tally: DataFrame
+    redone: set[Part]
+
+
 class AppliedLogs:
     def __init__(self, tables: PeriodTables):
         self._tables, self._is_empty = tables, not tables.has(APPLIED_FILES)
@@ -38,46 +71,70 @@ class AppliedLogs:
         self._notes = (
             local_frame(tables.spark, _SCHEMA) if self._is_empty else tables.read(APPLIED_FILES)
         )
-        self._reached = broadcast_if_small(self._notes.select(*_KEY, "last_seq"))
 
     def day_part(self) -> Column:
         """The name of a record's day and bucket, as a :class:`Part` has it."""
         return F.concat_ws("/", day_of("utc_now"), self._tables.bucket())
 
-    def _keyed(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"input": F.lit(name), "day_part": self.day_part()})
-
-    def _marked(self, name: str, rows: DataFrame) -> DataFrame:
+    def _marked(self, name: str, rows: DataFrame, reached: DataFrame) -> DataFrame:
         is_known = (F.col("seq") <= F.col("last_seq")).eqNullSafe(True)
-        joined = self._keyed(name, rows).join(self._reached, _KEY, "left")
-        return joined.select(*rows.columns, is_known.alias("is_known"))
+        keyed = rows.withColumns({"input": F.lit(name), "day_part": self.day_part()})
+        return keyed.join(reached, _KEY, "left").select(*rows.columns, is_known.alias("is_known"))
+
+    def _tally(self, name: str, rows: DataFrame) -> DataFrame:
+        checksum = F.bit_xor(F.xxhash64(*_COLUMNS[name]))
+        figures = {"records": F.count("*"), "last_seq": F.max("seq"), "checksum": checksum}
+        place = named(day=day_of("utc_now"), bucket=self._tables.bucket())
+        return (
+            rows.groupBy("source_file", *place)
+            .agg(*named(**figures))
+            .withColumns({"input": F.lit(name), "day_part": F.concat_ws("/", "day", "bucket")})
+            .select(*_KEY, *figures)
+        )
 
-    def _tally(self, name: str, rows: DataFrame, counts: Column | bool = True) -> DataFrame:
-        checksum = F.bit_xor(F.when(F.lit(counts), F.xxhash64(*_COLUMNS[name])))
-        figures = named(records=F.count_if(F.lit(counts)), last_seq=F.max("seq"), checksum=checksum)
-        return self._keyed(name, rows).groupBy(_KEY).agg(*figures)
+    def adding(self, records: Records, redone: Collection[Part] = ()) -> Changes:
+        """The changes of a load that takes in all of some records."""
+        return Changes(records, stack(self._tally(*each) for each in records.items()), set(redone))
 
-    def new_records(self, records: Records) -> Records:
-        """Of each input, the records beyond what has been applied of their log on their day."""
-        if self._is_empty:
-            return records
-        marked = {name: self._marked(name, rows) for name, rows in records.items()}
-        return {name: rows.where("NOT is_known").drop("is_known") for name, rows in marked.items()}
+    def compare(self, records: Records, logs: DataFrame | None, scratch: Scratch) -> Changes:
+        """The records beyond what has been applied, and where applied ones differ or are gone.
 
-    def altered_days(self, records: Records, logs: DataFrame | None = None) -> set[Part]:
-        """Where applied records differ or are gone, in the records' logs and further ``logs``."""
+        ``logs`` names further logs that the records speak for. One pass without a join tallies all
+        records, which settles the logs that are unchanged and those that are wholly new. Only the
+        rest are compared by position.
+        """
+        everything = self.adding(records)
         if self._is_empty:
-            return set()
-        found = [self._tally(n, self._marked(n, r), F.col("is_known")) for n, r in records.items()]
-        entry = F.struct("input", "day_part", "records", "checksum")
-        examined = stack(found if logs is None else [*found, logs.select("source_file")])
-        per_log = examined.groupBy("source_file").agg(F.collect_list(entry).alias("found"))
-        altered = self._notes.join(per_log, "source_file").where(~F.array_contains("found", entry))
-        return {Part.named(name) for (name,) in altered.select("day_part").distinct().collect()}
+            return everything
+        noted = self._notes.select(*_KEY, *named(noted=F.struct("records", "last_seq", "checksum")))
+        excess = {
+            "records": F.col("records") - F.zeroifnull("noted.records"),
+            "checksum": F.col("checksum").bitwiseXOR(F.zeroifnull("noted.checksum")),
+        }
+        differs = (excess["records"] != 0) | (excess["checksum"] != 0)
+        log_differs = F.max(differs).over(Window.partitionBy("source_file", "input"))
+        found = everything.tally.join(noted, _KEY, "left").withColumn("log_differs", log_differs)
+        found = scratch.store(found)
+
+        fresh, tallies = {}, [found]
+        for name, rows in records.items():
+            own = found.where(F.col("input") == name)
+            fresh[name] = records_of_logs(rows, own, F.col("log_differs"), scratch)
+            reached = own.where("log_differs AND noted IS NOT NULL").select(*_KEY, "noted.last_seq")
+            if count := reached.count():
+                marked = self._marked(name, fresh[name], broadcast_if_small(reached, count))
+                fresh[name] = marked.where("NOT is_known").drop("is_known")
+                tallies.append(self._tally(name, marked.where("is_known")))
+
+        examined = stack(some.select("source_file") for some in (found, logs) if some is not None)
+        expected = self._notes.join(examined, "source_file", "left_semi")
+        altered = expected.join(stack(tallies), [*_KEY, "records", "checksum"], "left_anti")
+        added = found.where(differs).withColumns(excess).select(everything.tally.columns)
+        return Changes(fresh, added, _days_of(altered))
 
     def days(self) -> set[Part]:
         """All days and buckets of which anything has been applied."""
-        return {Part.named(name) for (name,) in self._notes.select("day_part").distinct().collect()}
+        return _days_of(self._notes)
 
     def require_logs(self, days: Collection[Part], logs: DataFrame) -> None:
         """Make sure that every log that was applied on some days is still at hand."""
@@ -85,14 +142,14 @@ class AppliedLogs:
         if absent := needed.join(logs, "source_file", "left_anti").first():
             raise FileNotFoundError(f"cannot redo {absent.day_part} without {absent.source_file}")
 
-    def note(self, load: int, fresh: Records, redone: Collection[Part] = ()) -> None:
+    def note(self, load: int, changes: Changes) -> None:
         """Add a load's records, after forgetting the days that it builds anew."""
-        kept = self._notes.where(~F.col("day_part").isin([str(day) for day in redone]))
-        added = (self._tally(n, rows).withColumn("load", F.lit(load)) for n, rows in fresh.items())
+        kept = self._notes.where(~F.col("day_part").isin([str(day) for day in changes.redone]))
+        added = changes.tally.withColumn("load", F.lit(load))
         figures = named(
             records=F.sum("records"),
             last_seq=F.max("last_seq"),
             checksum=F.bit_xor("checksum"),
             load=F.max("load"),
         )
-        self._tables.replace(APPLIED_FILES, stack([kept, *added]).groupBy(_KEY).agg(*figures))
+        self._tables.replace(APPLIED_FILES, stack([kept, added]).groupBy(_KEY).agg(*figures))

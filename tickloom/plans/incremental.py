@@ -11,25 +11,46 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import interval
+from tickloom.functions.clock import day_of, interval
 from tickloom.functions.columns import named
 from tickloom.operators import activity, bars, quotes, regime, speed
 from tickloom.operators.dataset import join_features
 from tickloom.operators.frames import stack
 from tickloom.operators.leaderboards import first_rows
-from tickloom.plans.applied import APPLIED_FILES, AppliedLogs, Records
-from tickloom.runtime import Scratch, run_together
+from tickloom.plans.applied import APPLIED_FILES, AppliedLogs, Changes, Records
+from tickloom.runtime import Scratch, broadcast_if_small, run_together
 from tickloom.schemas import KINDS, MINUTE_KEY
 from tickloom.sources.lake import Lake
 from tickloom.sources.periods import UNDATED, Part, PeriodTables
 
 BUCKETS = 8
 
+# How many loads' price levels may lie side by side in a part before they are merged into one.
+UNMERGED_LOADS = 4
+
+
+def _symbol_hour() -> Column:
+    """A number for a row's symbol and hour. Hours that share one are merely revised together."""
+    return F.xxhash64("symbol", day_of("minute"), F.hour("minute"))
+
+
+class Touched(NamedTuple):
+    """The parts of a one-minute table that a load touches, and the symbols' hours within them."""
+
+    parts: set[Part]
+    hours: DataFrame
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hours, _symbol_hour() == F.col("symbol_hour"), "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hours, _symbol_hour() == F.col("symbol_hour"), "left_anti")
+
 
 class Update(Scratch):
     """The changes that one ``load`` makes to ``tables``."""
@@ -37,13 +58,13 @@ class Update(Scratch):
     def __init__(self, tables: PeriodTables, load: int):
         super().__init__()
         self.tables, self.load = tables, load
-        self._cleared: set[Part] = set()
+        self.cleared: set[Part] = set()
 
     def clear(self, table: str, is_redone: Callable[[Part], bool]) -> None:
         """Empty the parts whose records this load brings anew. They count as touched."""
         parts = set(filter(is_redone, self.tables.parts(table)))
         self.tables.clear(table, parts)
-        self._cleared |= parts
+        self.cleared |= parts
 
     def merge(
         self,
@@ -54,10 +75,22 @@ class Update(Scratch):
     ) -> set[Part]:
         """Combine fresh sums with the stored ones of their parts, and return the touched parts."""
         sums = self.store(sums)
-        touched = self.tables.parts_of(sums, time or F.lit(None)) | self._cleared
+        touched = self.tables.parts_of(sums, time or F.lit(None)) | self.cleared
         self.tables.replace(table, combine(self.with_stored(table, sums, touched)), time, touched)
         return touched
 
+    def touched_by(self, rows: DataFrame) -> Touched:
+        """Where a load's stored one-minute rows lie."""
+        part = F.concat_ws("/", self.tables.period_of("minute"), self.tables.bucket())
+        by_hour = rows.groupBy("symbol", *named(day=day_of("minute"), hour=F.hour("minute")))
+        hours = by_hour.agg(F.min("minute").alias("minute"))
+        hours = self.store(hours.select(*named(part=part, symbol_hour=_symbol_hour())))
+        counts = dict(hours.groupBy("part").count().collect())
+        return Touched(
+            set(map(Part.named, counts)) | self.cleared,
+            broadcast_if_small(hours.select("symbol_hour"), sum(counts.values())),
+        )
+
     def with_stored(self, table: str, rows: DataFrame, parts: set[Part]) -> DataFrame:
         return stack([rows, self.tables.read(table, parts)]) if self.tables.has(table) else rows
 
@@ -128,7 +161,8 @@ class IncrementalTable(ABC):
         changes = lake.between(tables.source_position, position)
         if is_same_lake and lake.is_filled_line_by_line():
             # Such lines come once each and in any order, so all of them are new.
-            load = self._take_in(tables, AppliedLogs(tables), records_of(changes), set())
+            applied = AppliedLogs(tables)
+            load = self._take_in(tables, applied, applied.adding(records_of(changes)))
         else:
             source = partial(records_of, lake.between({}, position))
             load = self._reconcile(tables, records_of(changes), source, changes.files())
@@ -146,24 +180,26 @@ class IncrementalTable(ABC):
         ``logs`` names further logs that the records speak for, even if they hold nothing of them.
         """
         applied = AppliedLogs(tables)
-        fresh, redone = applied.new_records(given), applied.altered_days(given, logs)
-        if redone:
-            if not self.daily_sums:
-                buckets = {day.bucket for day in redone}
-                redone = {day for day in applied.days() if day.bucket in buckets}
-            whole = source(sorted({date.fromisoformat(day.period) for day in redone}))
-            at_hand = [*whole.values(), *given.values(), *([] if logs is None else [logs])]
-            applied.require_logs(redone, stack(r.select("source_file").distinct() for r in at_hand))
-            is_redone = applied.day_part().isin(*map(str, redone))
-            fresh = {
-                name: rows.where(~is_redone).unionByName(whole[name].where(is_redone))
-                for name, rows in fresh.items()
-            }
-        return self._take_in(tables, applied, fresh, redone)
-
-    def _take_in(
-        self, tables: PeriodTables, applied: AppliedLogs, fresh: Records, redone: set[Part]
-    ) -> int:
+        with Scratch() as scratch:
+            changes = applied.compare(given, logs, scratch)
+            if redone := changes.redone:
+                if not self.daily_sums:
+                    buckets = {day.bucket for day in redone}
+                    redone = {day for day in applied.days() if day.bucket in buckets}
+                whole = source(sorted({date.fromisoformat(day.period) for day in redone}))
+                at_hand = [*whole.values(), *given.values(), *([] if logs is None else [logs])]
+                names = stack(rows.select("source_file").distinct() for rows in at_hand)
+                applied.require_logs(redone, names)
+                is_redone = applied.day_part().isin(*map(str, redone))
+                fresh = {
+                    name: rows.where(~is_redone).unionByName(whole[name].where(is_redone))
+                    for name, rows in changes.fresh.items()
+                }
+                changes = applied.adding(fresh, redone)
+            return self._take_in(tables, applied, changes)
+
+    def _take_in(self, tables: PeriodTables, applied: AppliedLogs, changes: Changes) -> int:
+        fresh, _, redone = changes
         buckets = {day.bucket for day in redone}
 
         def is_redone(part: Part) -> bool:
@@ -176,7 +212,7 @@ class IncrementalTable(ABC):
             run_together(
                 self.spark,
                 partial(self.merge, update, *fresh.values()),
-                partial(applied.note, update.load, fresh, redone),
+                partial(applied.note, update.load, changes),
             )
         return update.load
 
@@ -189,13 +225,31 @@ def _from_first(stored: set[Part], touched: set[Part]) -> tuple[set[Part], set[P
     return settled, parts - settled
 
 
-def _merge_bars(update: Update, ticks: DataFrame) -> set[Part]:
-    """Revise the ticks' bars and their buckets' later cumulative deltas, and return those parts."""
-    tables, last_load = update.tables, F.max("last_load").alias("last_load")
+def _revise_bars(update: Update, ticks: DataFrame) -> tuple[DataFrame, set[Part]]:
+    """Store the ticks' price levels, and return the bars of the parts they touch, and those parts.
+
+    A few late logs touch nearly every part, but few of its bars. So a load's levels are added
+    beside the stored ones, and merged with them only for the hours in which a symbol has new ticks.
+    """
+    tables, extra = update.tables, [F.max("last_load").alias("last_load")]
     fresh = bars.bar_parts(ticks).withColumn("last_load", F.lit(update.load).cast("bigint"))
-    touched = update.merge("parts", fresh, partial(bars.merge_parts, extra=[last_load]), "minute")
-    revised = bars.assemble_bars(tables.read("parts", touched), extra=[last_load])
+    stored = tables.parts("parts")
+    touched = update.touched_by(tables.append("parts", fresh, "minute"))
+    revised = bars.assemble_bars(tables.read("parts", touched.parts - stored), extra=extra)
+    if shared := touched.parts & stored:
+        if crowded := {p for p in shared if len(tables.folders_of("parts", p)) > UNMERGED_LOADS}:
+            compacted = bars.merge_parts(tables.read("parts", crowded), extra=extra)
+            tables.replace("parts", compacted, "minute", crowded)
+        # One shuffle by bar serves both aggregations.
+        levels = touched.inside(tables.read("parts", shared)).repartition(*MINUTE_KEY)
+        rebuilt = bars.assemble_bars(bars.merge_parts(levels, extra=extra), extra=extra)
+        revised = stack([revised, rebuilt, touched.outside(tables.read("bars", shared))])
+    return revised, touched.parts
+
 
+def _merge_bars(update: Update, ticks: DataFrame) -> set[Part]:
+    """Revise the ticks' bars and their buckets' later cumulative deltas, and return those parts."""
+    tables, (revised, touched) = update.tables, _revise_bars(update, ticks)
     settled, affected = _from_first(tables.parts("bars"), touched)
     revised = update.with_stored("bars", revised, affected - touched)
     # Each period's net delta stands in for its bars, so earlier bars are not read at all.

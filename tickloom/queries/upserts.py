@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_literal
+from tickloom.plans.applied import records_of_logs
 from tickloom.plans.incremental import Bars, IncrementalTable, SequentialDataset
 from tickloom.queries import inputs
 from tickloom.queries.features import BARS_SQL
-from tickloom.runtime import broadcast_if_small
+from tickloom.runtime import Scratch, run_together
 from tickloom.sources.tables import read_table
 
 # When the scheduled refreshes ran, before the last one that takes in everything else.
@@ -21,10 +23,16 @@ def _catch_up(table: IncrementalTable, folder: str, refresh_times: Sequence[date
     """Refresh a table from the lake as it stood at each time, and then as it stands now."""
     records = [read_table(table.spark, folder, name) for name in table.inputs]
     lake_files = read_table(table.spark, folder, "lake_files")
-    for time in refresh_times:
-        converted = broadcast_if_small(lake_files.where(F.col("converted_at") < utc_literal(time)))
-        arrived = [rows.join(converted, "source_file", "left_semi") for rows in records]
-        table.apply_new_files(*arrived)
+    converted = lake_files.groupBy("source_file").agg(F.min("converted_at").alias("converted_at"))
+    with Scratch() as scratch:
+        names = (rows.select("source_file").distinct() for rows in records)
+        dated = (partial(scratch.store, n.join(converted, "source_file", "left")) for n in names)
+        logs = run_together(table.spark, *dated)
+        for time in refresh_times:
+            has_come = F.col("converted_at") < utc_literal(time)
+            with Scratch() as load:
+                arrived = (records_of_logs(*each, has_come, load) for each in zip(records, logs))
+                table.apply_new_files(*arrived)
     table.apply_new_files(*records)
     return table.read()
 

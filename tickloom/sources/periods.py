@@ -6,9 +6,9 @@ parts to new folders: ``<table>/day=2025-03-04/bucket=3/version=<id>``. A small
 last, says which are current. Until then readers see the old tables, and a job that is stopped
 simply starts again.
 
-There may be one writer at a time, which replaces a table at most once per commit. What a reader has
-opened stays valid for ``RETENTION_SECONDS`` after it has been replaced. A running job then removes
-the folders that it wrote itself; those of earlier runs are only listed, by ``unused_folders``.
+There may be one writer at a time. What a reader has opened stays valid for ``RETENTION_SECONDS``
+after it has been replaced. A running job then removes the folders that it wrote itself; those of
+earlier runs are only listed, by ``unused_folders``.
 """
 
 import json
@@ -124,18 +124,25 @@ class PeriodTables:
         found = rows.select(self.period_of(time), self.bucket()).distinct()
         return {Part(*row) for row in found.collect()}
 
-    def _folder_of(self, table: str, part: Part) -> str:
-        version = self._versions(table)[str(part)]
+    def _folder_of(self, table: str, part: Part, version: str) -> str:
         return f"{table}/{self.grain}={part.period}/bucket={part.bucket}/version={version}"
 
+    def folders_of(self, table: str, part: Part) -> list[str]:
+        """A part's current folders: one, and one more for each time that it was appended to."""
+        versions = self._versions(table)[str(part)].split(",")
+        return [self._folder_of(table, part, version) for version in versions]
+
+    def _read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
+        paths = [escape_glob(f"{self.folder.path}/{folder}") for folder in folders]
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        return self.spark.read.schema(schema).parquet(*sorted(paths))
+
     def read(self, table: str, parts: Iterable[Part] | None = None) -> DataFrame:
         """Some parts of a table, or all. Only their folders are listed."""
         if not self.has(table):
             raise FileNotFoundError(f"no table {table} in {self.folder.path}")
         wanted = self.parts(table) if parts is None else self.parts(table) & set(parts)
-        paths = [escape_glob(f"{self.folder.path}/{self._folder_of(table, p)}") for p in wanted]
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        return self.spark.read.schema(schema).parquet(*sorted(paths))
+        return self._read_folders(table, (f for p in wanted for f in self.folders_of(table, p)))
 
     def clear(self, table: str, parts: Iterable[Part]) -> None:
         """Empty some parts of a table."""
@@ -156,6 +163,17 @@ class PeriodTables:
         bucket. Any of ``parts`` that gets no rows is emptied. With an ``order``, the rows stay in
         their partitions and are sorted there; otherwise each part's rows are brought together.
         """
+        version, written = self._write(table, rows, time, order)
+        self.clear(table, [*parts, *written])
+        return self._enter(table, rows.schema, version, written)
+
+    def append(self, table: str, rows: DataFrame, time: str) -> DataFrame:
+        """Add rows to their parts without rewriting those, and return the added rows as stored."""
+        return self._enter(table, rows.schema, *self._write(table, rows, time))
+
+    def _write(
+        self, table: str, rows: DataFrame, time: str | None, order: Sequence[str] = ()
+    ) -> tuple[str, list[Part]]:
         self._require_sole_writer()
         is_bucketed = self.buckets > 1 and "symbol" in rows.columns
         version = f"{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -172,12 +190,16 @@ class PeriodTables:
             .write.partitionBy(*place)
             .parquet(f"{self.folder.path}/{table}", "append", compression=CODEC)
         )
-        self.clear(table, parts)
-        versions = self._versions(table) | dict.fromkeys(seen.get["parts"], version)
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "versions": versions}
-        written = [Part.named(name) for name in seen.get["parts"]]
-        _written[self.folder.path].update((self._folder_of(table, part), None) for part in written)
-        return self.read(table, written)
+        return version, [Part.named(name) for name in seen.get["parts"]]
+
+    def _enter(self, table: str, schema: StructType, version: str, parts: list[Part]) -> DataFrame:
+        versions = dict(self._versions(table))
+        for name in map(str, parts):
+            versions[name] = f"{versions[name]},{version}" if name in versions else version
+        self._state["tables"][table] = {"schema": schema.jsonValue(), "versions": versions}
+        folders = [self._folder_of(table, part, version) for part in parts]
+        _written[self.folder.path].update(dict.fromkeys(folders))
+        return self._read_folders(table, folders)
 
     def commit(self, load: int | None = None, source_position: dict | None = None) -> None:
         """Show all changes to readers at once."""
@@ -189,7 +211,8 @@ class PeriodTables:
         self._retire_own_folders()
 
     def _current_folders(self) -> set[str]:
-        return {self._folder_of(name, part) for name in self.names() for part in self.parts(name)}
+        parts = [(name, part) for name in self.names() for part in self.parts(name)]
+        return {folder for name, part in parts for folder in self.folders_of(name, part)}
 
     def _retire_own_folders(self) -> None:
         own, now = _written[self.folder.path], monotonic()
